@@ -1,0 +1,38 @@
+"""RFC 4180 splitting for CSV text held in a column.
+
+Spark's CSV reader binds all files of a scan to one column order and cannot tell a short record
+from one that ends in empty fields. Exports need both, so their text is split with two patterns.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What exports write for a missing value.
+NULL_MARKERS = ["", "NA", "N/A", "null"]
+
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
+# A quote is special only at the start of a field. All quantifiers are possessive, so matching takes
+# linear time and no stack however long a field is.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_NON_EMPTY_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+
+
+def split_records(text: Column | str) -> Column:
+    """A file's records, header included. A byte-order mark and empty lines are ignored."""
+    return F.regexp_extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit(_NON_EMPTY_RECORD), 0)
+
+
+def split_fields(record: Column) -> Column:
+    """A record's fields, unquoted and untrimmed."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
+
+
+def unless_missing(field: Column) -> Column:
+    """The field, or null if it is one of the :data:`NULL_MARKERS`."""
+    return F.when(~field.isin(NULL_MARKERS), field)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
