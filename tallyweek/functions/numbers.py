@@ -58,3 +58,8 @@ def pct_change(current: Column | str, previous: Column | str) -> Column:
 def comparable(value: Column | str) -> Column:
     """Six decimals, so that floating-point noise never decides a tie or a threshold."""
     return F.round(value, 6)
+
+
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """``value`` held between two bounds; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

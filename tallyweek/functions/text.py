@@ -34,9 +34,9 @@ def joined(separator: str, *parts: Column) -> Column:
 
 
 def ordered_list(text: Column, order: Column | str, separator: str) -> Column:
-    """Aggregate a group's non-null texts into one, sorted by ``order``; null if there are none."""
+    """Aggregate a group's distinct non-null texts into one, sorted by ``order``; null if there are none."""
     entries = F.array_sort(F.collect_list(F.struct(as_column(order).alias("order"), text.alias("text"))))
-    return F.nullif(F.array_join(entries["text"], separator), F.lit(""))
+    return F.nullif(F.array_join(F.array_distinct(entries["text"]), separator), F.lit(""))
 
 
 def or_else(text: Column, fallback: str) -> Column:
@@ -48,6 +48,12 @@ def one_line(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\R+", " ")
 
 
+def short_label(text: Column | str, words: int = 12) -> Column:
+    """A name as shown in a message with a word limit: on one line, and elided after ``words`` words."""
+    spaced = F.regexp_replace(text, r"(?U)\s", " ")
+    return F.regexp_replace(spaced, rf"^( *+(?:[^ ]++ ++){{{words}}})[^ ].*", "$1...")
+
+
 def money(value: Column | str) -> Column:
     """``$1,234.50`` or ``-$3.00``."""
     sign = F.when(as_column(value) < 0, "-$").otherwise("$")

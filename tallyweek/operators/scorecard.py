@@ -12,7 +12,7 @@ from tallyweek.operators.attribution import attribution_lines
 from tallyweek.operators.calendar import join_week_exact
 from tallyweek.operators.frames import join_null_safe, union_all, with_group_totals
 from tallyweek.operators.spend import payout_lines, weekly_spend_lines
-from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_MEASURES, WEEK
+from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK
 from tallyweek.sources.tables import Feeds
 
 _LABELS = [*WEEK, "affiliate_id", "affiliate_name", "traffic_source"]
@@ -53,22 +53,15 @@ def with_traffic_source(rows: DataFrame, traffic_sources: DataFrame) -> DataFram
     return rows.join(labels, "affiliate_id", "left")
 
 
-def score_spend_only(
-    unified: DataFrame, campaigns: DataFrame, calendar: DataFrame, traffic_sources: DataFrame
-) -> DataFrame:
-    """The scorecard of campaigns without an attribution tool: spend and its share of the week."""
-    weeks = calendar.join(spend_only_campaigns(campaigns), "campaign", "left_semi")
-    rows = join_week_exact(unified.select(*PERIOD, "affiliate_id", "affiliate_name", "total_spend"), weeks)
+def score_spend_only(unified: DataFrame, calendar: DataFrame, traffic_sources: DataFrame) -> DataFrame:
+    """A scorecard from unified spend alone: each affiliate's spend and its share of the calendar week."""
+    rows = join_week_exact(unified.select(*PERIOD, "affiliate_id", "affiliate_name", "total_spend"), calendar)
     shared = with_group_totals(rows, ["campaign", "week_name"], week_spend=F.sum("total_spend"))
     return with_traffic_source(shared, traffic_sources).select(
         *_LABELS, "total_spend", ratio("total_spend", "week_spend").alias("spend_share")
     )
 
 
-def spend_only_campaigns(campaigns: DataFrame) -> DataFrame:
-    return campaigns.where("spend_only").select("campaign")
-
-
 def changes_since(scorecard: DataFrame, old: DataFrame) -> DataFrame:
     """Each row's measures, marked ``inserted``, ``updated`` or ``unchanged`` against an older scorecard."""
     measures = F.struct(*SCORECARD_MEASURES)

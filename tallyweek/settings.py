@@ -1,9 +1,11 @@
-"""The agency's reporting conventions. Jobs take each of them as a parameter with this default."""
+"""The agency's reporting conventions, which are the defaults of the jobs' parameters."""
 
 from datetime import date
 
-# Weekly spend files name no year; their periods start in this one.
+# Weekly spend files name no year; their periods start in this one. Nearly every job depends on it,
+# so it is changed for a whole session with the Spark setting.
 EXPORT_YEAR = 2024
+EXPORT_YEAR_SETTING = "spark.tallyweek.exportYear"
 
 # The cost per new customer that separates top performers from the red zone.
 NCAC_THRESHOLD = 310

@@ -21,9 +21,9 @@ class PublishedScorecards:
     path: str
     build: Callable[[Feeds], DataFrame]
 
-    def publish(self, feeds: Feeds) -> DataFrame:
-        """Replace all campaigns, and return the store."""
-        return self._write(self.build(feeds), "static")
+    def publish(self, feeds: Feeds, until: str) -> DataFrame:
+        """Replace all campaigns from the rows landed before ``until``, and return the store."""
+        return self._write(self.build(feeds.each(lambda rows: rows.where(landed_before(until)))), "static")
 
     def refresh(self, feeds: Feeds, since: str) -> DataFrame:
         """Replace the campaigns that have rows landed at or after ``since``, and return the store.
