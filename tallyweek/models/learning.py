@@ -74,9 +74,10 @@ def segment_affiliates(scorecard: DataFrame, segments: int = 5) -> DataFrame:
         .where(F.least(*map(or_zero, measures)) > 0)
         .select("affiliate_id", *kpis(*traits))
     )
-    if affiliates.isEmpty():
-        return affiliates.withColumn("segment", F.lit(0))
     points = _with_standard_features(affiliates, [F.log(trait) for trait in traits])
+    # K-means needs two different points, and then one of them lies above the mean.
+    if points.where(F.array_max(vector_to_array(F.col("features"))) > 0).isEmpty():
+        return affiliates.withColumn("segment", F.lit(0))
     model = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 

@@ -1,8 +1,10 @@
 """Helpers for building inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +36,25 @@ def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.table(columns, schema=schema), path)
 
 
+def write_files(root: Path, files: dict[str, str]) -> str:
+    for path, text in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(text.encode())
+    return str(root)
+
+
+def read_csv_folder(folder: Path) -> list[dict]:
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
+def read_campaign_csv(folder: Path) -> dict[str, list[dict]]:
+    return {unquote(part.name.removeprefix("campaign=")): read_csv_folder(part) for part in folder.glob("campaign=*")}
+
+
 def duck(data_dir: str, **replaced: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per input table. ``replaced`` gives the SQL of some instead."""
     connection = duckdb.connect()
