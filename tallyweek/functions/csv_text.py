@@ -24,15 +24,25 @@ def split_records(text: Column | str) -> Column:
 
 def split_fields(record: Column) -> Column:
     """A record's fields, unquoted and untrimmed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
+    return F.transform(raw_fields(record), unquoted)
 
 
-def unless_missing(field: Column) -> Column:
-    """The field, or null if it is one of the :data:`NULL_MARKERS`."""
-    return F.when(~field.isin(NULL_MARKERS), field)
+def raw_fields(record: Column) -> Column:
+    """A record's fields as written. Unlike :func:`split_fields` this compiles to generated code."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """What a raw field stands for: its unquoted text, or null for a missing value."""
+    return F.when(~field.isin(*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)), unquoted(field))
+
+
+def is_missing_or(field: Column, pattern: str) -> Column:
+    """Whether a raw field, quoted or not, is a missing value or matches ``pattern`` in full."""
+    return field.rlike(rf'^("?)(?:{pattern}|{"|".join(NULL_MARKERS)})\1\z')

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import clamp
-from tallyweek.operators.frames import with_running_totals
+from tallyweek.operators.frames import look_up, with_running_totals
 from tallyweek.settings import DEEPEST_CUT, LARGEST_RAISE
 from tallyweek.workspace import materialize
 
@@ -30,8 +30,7 @@ def fill_budget(
     """
     if not 0 <= floor < 1 < ceiling:
         raise ValueError("The floor must lie below 1 and the ceiling above it.")
-    line = F.struct(*(value.cast("double").alias(name) for name, value in
-                      {"spend": spend, "slope": slope, "offset": offset}.items()))
+    line = F.struct(spend, slope, offset).cast("struct<spend: double, slope: double, offset: double>")
     members = materialize(rows.withColumn("line", line))
     spend, slope, offset = (F.col(f"line.{name}") for name in ("spend", "slope", "offset"))
 
@@ -54,4 +53,4 @@ def fill_budget(
     levels = swept.groupBy("campaign").agg((short["level"] + fraction * (over["level"] - short["level"])).alias("level"))
 
     budget = clamp(slope * F.col("level") + offset, floor * spend, ceiling * spend)
-    return members.join(levels, "campaign", "left").select(*rows.columns, budget.alias("new_budget"))
+    return look_up(members, levels, ["campaign"]).select(*rows.columns, budget.alias("new_budget"))

@@ -9,7 +9,7 @@ is solved by preconditioned conjugate gradients, in which only dot products leav
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.operators.frames import union_all, with_group_totals
+from tallyweek.operators.frames import look_up, union_all, with_group_totals
 from tallyweek.operators.rollups import partnership_costs
 from tallyweek.schemas import PARTNERSHIP
 from tallyweek.workspace import materialize
@@ -80,7 +80,7 @@ def _with_response(state: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy("affiliate_id")
         .agg(F.sum(F.col("pull") * F.col("direction")).alias("absorbed"))
     )
-    returned = pairs.join(absorbed, "affiliate_id").groupBy("campaign").agg(F.sum("absorbed").alias("returned"))
+    returned = look_up(pairs, absorbed, ["affiliate_id"]).groupBy("campaign").agg(F.sum("absorbed").alias("returned"))
     response = (F.col("pairs") + 1) * F.col("direction") - F.col("returned")
     return state.join(returned, "campaign").withColumn("response", response).drop("returned")
 

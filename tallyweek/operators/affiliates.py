@@ -8,7 +8,7 @@ from tallyweek.functions.dates import monday_of
 from tallyweek.functions.numbers import or_zero, ratio
 from tallyweek.functions.text import ascii_lower
 from tallyweek.operators.components import connected_components
-from tallyweek.operators.frames import top_k, union_all, with_group_totals
+from tallyweek.operators.frames import look_up, top_k, union_all, with_group_totals
 from tallyweek.operators.spend import dated_payouts, earnings
 from tallyweek.schemas import PARTNERSHIP, TOTAL
 from tallyweek.workspace import materialize
@@ -82,8 +82,9 @@ def identity_groups(payouts: DataFrame, weekly_spend: DataFrame) -> DataFrame:
     name = if_identifying(ascii_lower(trading_name("affiliate_name")))
     spellings = _spend_rows(payouts, weekly_spend).select("affiliate_id", "affiliate_name").distinct()
     aliases = materialize(spellings.select(F.col("affiliate_id").alias("node"), name.alias("name")))
-    owners = aliases.groupBy("name").agg(F.min("node").alias("root"))
-    edges = aliases.join(owners, "name").where(F.col("node") != F.col("root")).select("node", "root")
+    named = aliases.where(F.col("name").isNotNull())
+    owners = named.groupBy("name").agg(F.min("node").alias("root"))
+    edges = look_up(named, owners, ["name"]).where(F.col("node") != F.col("root")).select("node", "root")
     members = (
         aliases.select("node")
         .distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import monday_of, report_day
-from tallyweek.operators.frames import with_parsed
+from tallyweek.operators.frames import broadcast_if_small, look_up, with_parsed
 from tallyweek.schemas import PERIOD, WEEK
 
 
@@ -52,8 +52,7 @@ def flag_covered_days(rows: DataFrame, periods: DataFrame, keys: Sequence[str],
         .agg(F.bit_or((F.pow(2, last + 1) - F.pow(2, first)).cast("int")).alias("weekdays"))
     )
     return (
-        rows.withColumn("monday", monday_of("report_day"))
-        .join(covered, [*keys, "monday"], "left")
+        look_up(rows.withColumn("monday", monday_of("report_day")), covered, [*keys, "monday"])
         .withColumn(flag, F.bit_get("weekdays", F.weekday("report_day")).eqNullSafe(1))
         .drop("monday", "weekdays")
     )
@@ -63,7 +62,7 @@ def flag_listed_periods(rows: DataFrame, periods: DataFrame, keys: Sequence[str]
     """Add ``flag``: whether a period with the row's ``keys`` has exactly the row's two dates."""
     match = [*keys, "week_start_date", "week_end_date"]
     listed = periods.select(*match).distinct().withColumn(flag, F.lit(True))
-    return rows.join(listed, match, "left").fillna(False, [flag])
+    return look_up(rows, listed, match).fillna(False, [flag])
 
 
 def week_calendar(spans: DataFrame) -> DataFrame:
@@ -128,7 +127,7 @@ def latest_weeks(rows: DataFrame, week: str, count: int = 1) -> DataFrame:
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         .withColumn(week, F.col(week) - F.col("weeks_back"))
     )
-    return rows.join(wanted, ["campaign", week])
+    return rows.join(broadcast_if_small(wanted), ["campaign", week])
 
 
 def week_before(value: Column | str, series: Sequence[str], week: str) -> Column:

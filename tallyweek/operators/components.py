@@ -7,6 +7,7 @@ edges, each is an aggregation and a join, and long chains shrink geometrically.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweek.operators.frames import look_up
 from tallyweek.workspace import materialize
 
 
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lesser end on to that end's own least neighbour."""
     parents = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("parent"))
-    moved = edges.withColumnRenamed("root", "via").join(parents, "via", "left")
+    moved = look_up(edges.withColumnRenamed("root", "via"), parents, ["via"])
     return moved.select("node", F.coalesce("parent", "via").alias("root"))
 
 
@@ -32,7 +33,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach a node and all its lesser neighbours to the least of them."""
     parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
     child = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(parents, "node").select(child.alias("node"), F.col("parent").alias("root")).distinct()
+    return look_up(edges, parents, ["node"]).select(child.alias("node"), F.col("parent").alias("root")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -5,11 +5,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.csv_text import NULL_MARKERS, split_fields, split_records, unless_missing
+from tallyweek.functions.csv_text import field_value, is_missing_or, raw_fields, split_fields, split_records
 from tallyweek.functions.numbers import total_or_zero
 from tallyweek.operators.frames import union_all, with_parsed
 from tallyweek.schemas import AMOUNT, FEED_AMOUNTS
@@ -60,9 +62,10 @@ LAYOUTS = {
 }
 
 _FILE = ["file_path", "campaign", "feed", "file_name", "landed_at"]
-_FITS_AMOUNT = r"^-?\d{1,14}(\.\d{1,4})?\z"
-# From narrowest to widest; a column takes the widest type among its values.
-_COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
+_FITS_AMOUNT = r"-?\d{1,14}(?:\.\d{1,4})?"
+_MOST_AMOUNTS = max(len(layout.amounts) for layout in LAYOUTS.values())
+# A column has the first type whose pattern all its values match, and otherwise holds text.
+_COLUMN_TYPES = {"empty": "", "integer": r"-?\d++", "decimal": r"-?\d++(?:\.\d++)?"}
 
 
 def locate(files: DataFrame) -> DataFrame:
@@ -98,8 +101,8 @@ def parse(exports: DataFrame) -> DataFrame:
     """Split :func:`feed_files` into judged records, binding each file's columns by its own header.
 
     ``record_no`` 0 stands for the file itself, so even an empty file has a row. ``reason`` says why
-    a file or record cannot be loaded and is null if it can. ``values`` holds the required fields in
-    the order of the feed's :class:`ExportLayout`.
+    a file or record cannot be loaded and is null if it can. ``positions`` says where in ``fields``
+    the headers of the feed's :class:`ExportLayout` are.
     """
     status = (
         F.when(F.col("header").isNull(), "empty")
@@ -110,28 +113,24 @@ def parse(exports: DataFrame) -> DataFrame:
         _with_header(exports)
         .withColumn("positions", _header_positions(_per_feed(lambda feed: LAYOUTS[feed].headers)))
         .withColumn("amount_positions", _header_positions(_per_feed(lambda feed: list(LAYOUTS[feed].amounts))))
-        .withColumn("status", status)
+        .withColumns({"status": status, "record_count": F.greatest(F.size("records") - 1, F.lit(0))})
     )
-    bad_amount = F.exists("amount_positions", lambda at: ~unless_missing(F.get("fields", at)).rlike(_FITS_AMOUNT))
+    amounts = [F.get("fields", F.get("amount_positions", at)) for at in range(_MOST_AMOUNTS)]
+    bad_amount = reduce(or_, (~is_missing_or(amount, _FITS_AMOUNT) for amount in amounts))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.size("fields") != F.size("header"), "field_count")
         .when(_is_record() & bad_amount, "bad_amount")
     )
     return _explode_records(bound).select(
-        *_FILE,
-        "status",
-        "record_no",
-        "record_text",
-        reason.alias("reason"),
-        F.transform("positions", lambda at: unless_missing(F.get("fields", at))).alias("values"),
+        *_FILE, "status", "record_count", "record_no", "record_text", "fields", "positions", reason.alias("reason")
     )
 
 
 def good_records(records: DataFrame, feed: str) -> DataFrame:
     """One feed's loadable records, typed and named like the feed's table."""
     types = LAYOUTS[feed].types.items()
-    columns = [F.get("values", at).try_cast(kind).alias(name) for at, (name, kind) in enumerate(types)]
+    columns = [_required_value(at).try_cast(kind).alias(name) for at, (name, kind) in enumerate(types)]
     loadable = records.where((F.col("feed") == feed) & _is_good())
     return loadable.select("campaign", "file_name", "landed_at", *columns)
 
@@ -141,16 +140,25 @@ def rejects(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select(*_FILE, "record_no", "reason", "record_text")
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
-    """Each file's status, its numbers of good and bad records, and the money in the good ones."""
-    amount = F.get("values", _per_feed(lambda feed: list(LAYOUTS[feed].types).index(FEED_AMOUNTS[feed])))
+def findings(records: DataFrame) -> DataFrame:
+    """Each file's own row and its bad records, which is all that :func:`rejects` and :func:`file_verdicts` need."""
+    return records.where(~_is_good())
+
+
+def file_verdicts(records: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each file's status, its numbers of good and bad records, and any further ``aggregates``."""
+    bad = F.count_if(_is_record() & ~_is_good())
     return records.groupBy("file_path", "campaign", "feed", "status").agg(
-        F.count_if(_is_good()).alias("good_records"),
-        F.count_if(_is_record() & ~_is_good()).alias("bad_records"),
-        total_or_zero(F.when(_is_good(), amount.try_cast(AMOUNT))).alias("total_amount"),
+        (F.max("record_count") - bad).alias("good_records"), bad.alias("bad_records"), *aggregates
     )
 
 
+def loaded_amount() -> Column:
+    """The money column of a good record of any feed; null for other records."""
+    amount = _required_value(_per_feed(lambda feed: list(LAYOUTS[feed].types).index(FEED_AMOUNTS[feed])))
+    return F.when(_is_good(), amount.try_cast(AMOUNT))
+
+
 def feed_amounts(feeds: Feeds) -> DataFrame:
     """The rows of all four feeds, cut down to their delivery and their money column, ``amount``."""
     return union_all(
@@ -177,13 +185,10 @@ def control_totals(feeds: Feeds) -> DataFrame:
 
 def schema_drift(exports: DataFrame) -> DataFrame:
     """Every combination of column name, position and inferred type that a feed's files show."""
-    value = F.col("value")
-    width = (
-        F.when(~_is_record() | value.isin(NULL_MARKERS), 0)
-        .when(value.rlike(r"^-?\d++\z"), 1)
-        .when(value.rlike(r"^-?\d++\.\d++\z"), 2)
-        .otherwise(3)
-    )
+    first_fit = F.when(~_is_record(), 0)
+    for at, pattern in enumerate(_COLUMN_TYPES.values()):
+        first_fit = first_fit.when(is_missing_or(F.col("value"), pattern), at)
+    inferred_type = F.get(F.lit([*_COLUMN_TYPES, "text"]), F.max(first_fit.otherwise(len(_COLUMN_TYPES))))
     cells = (
         _explode_records(_with_header(exports))
         .where(F.size("fields") == F.size("header"))
@@ -196,7 +201,7 @@ def schema_drift(exports: DataFrame) -> DataFrame:
         "landed_at",
         F.get("header", "offset").alias("column_name"),
         (F.col("offset") + 1).alias("column_position"),
-    ).agg(F.get(F.lit(_COLUMN_TYPES), F.max(width)).alias("inferred_type"))
+    ).agg(inferred_type.alias("inferred_type"))
     return file_columns.groupBy("feed", "column_name", "column_position", "inferred_type").agg(
         F.count("*").alias("files"),
         F.count_distinct("campaign").alias("campaigns"),
@@ -222,7 +227,11 @@ def _header_positions(wanted: Column) -> Column:
 def _explode_records(files: DataFrame) -> DataFrame:
     records = files.select("*", F.posexplode_outer("records").alias("record_no", "record_text"))
     records = records.drop("records").fillna(0, ["record_no"])
-    return with_parsed(records, "fields", split_fields(F.col("record_text")))
+    return with_parsed(records, "fields", raw_fields(F.col("record_text")))
+
+
+def _required_value(at: Column | int) -> Column:
+    return field_value(F.get("fields", F.get("positions", at)))
 
 
 def _is_record() -> Column:

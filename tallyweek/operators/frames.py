@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyweek.functions.numbers import or_zero
 from tallyweek.workspace import materialize
 
+BROADCAST_BYTES = 16 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats. Columns that a frame lacks are null."""
@@ -24,11 +26,27 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti equi-join in which null keys match each other."""
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each row to the one ``summary`` row with its keys; null keys match each other.
+
+    Use this to join many rows to an aggregate. A plain join would reuse the aggregate's partitions,
+    and adaptive execution splits a hot key only where both sides come fresh from a shuffle, which
+    null-safe keys bring about.
+    """
     renamed = {key: f"other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute and measure ``summary``, and have it broadcast only if it is within :data:`BROADCAST_BYTES`.
+
+    Spark learns an aggregate's size only after it has begun to shuffle the join's other side. That
+    is too late where the join is there to spare a large table from being shuffled.
+    """
+    summary = materialize(summary)
+    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(summary) if size <= BROADCAST_BYTES else summary
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -39,7 +57,7 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Colum
     """
     rows = materialize(rows)
     summary = rows.groupBy(*group).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return join_null_safe(rows, summary, group)
+    return look_up(rows, summary, group)
 
 
 def unpivot_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -84,7 +102,7 @@ def with_running_totals(
     )
     so_far = Window.partitionBy(*group, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        join_null_safe(ranged, carries, [*group, "range"])
+        look_up(ranged, carries, [*group, "range"])
         .withColumns({name: F.col(f"{name}_carry") + or_zero(F.sum(name).over(so_far)) for name in addends})
         .drop("range", *(f"{name}_carry" for name in addends))
     )

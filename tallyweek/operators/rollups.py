@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import kpis, or_zero, ratio, total_or_zero, totals
 from tallyweek.functions.text import ascii_lower
-from tallyweek.operators.frames import join_null_safe, unpivot_metrics, with_group_totals, with_running_totals
+from tallyweek.operators.frames import look_up, unpivot_metrics, with_group_totals, with_running_totals
 from tallyweek.operators.scorecard import identified, with_traffic_source
 from tallyweek.schemas import PARTNERSHIP, SCORECARD_MEASURES, WEEK
 
@@ -52,7 +52,7 @@ def source_evaluation(scorecard: DataFrame, traffic: DataFrame, traffic_sources:
         .agg(F.sum("hits").alias("hits"), F.sum("tracked").alias("tracked_conversions"))
     )
     sources = with_group_totals(source_totals(scorecard), ["campaign"], brand_revenue=F.sum("all_revenue"))
-    return join_null_safe(sources, source_visits, SOURCE).select(
+    return look_up(sources, source_visits, SOURCE).select(
         *SOURCE,
         *_HEADLINE_MEASURES,
         *kpis("ncac"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.numbers import kpis, ratio, total, totals
 from tallyweek.operators.attribution import attribution_lines
 from tallyweek.operators.calendar import join_week_exact
-from tallyweek.operators.frames import join_null_safe, union_all, with_group_totals
+from tallyweek.operators.frames import look_up, union_all, with_group_totals
 from tallyweek.operators.spend import payout_lines, weekly_spend_lines
 from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK
 from tallyweek.sources.tables import Feeds
@@ -49,8 +49,8 @@ def score(sums: DataFrame, traffic_sources: DataFrame) -> DataFrame:
 
 def with_traffic_source(rows: DataFrame, traffic_sources: DataFrame) -> DataFrame:
     """Look up ``traffic_source``. An id entered more than once takes its least label."""
-    labels = traffic_sources.groupBy("affiliate_id").agg(F.min("traffic_source").alias("traffic_source"))
-    return rows.join(labels, "affiliate_id", "left")
+    labels = identified(traffic_sources).groupBy("affiliate_id").agg(F.min("traffic_source").alias("traffic_source"))
+    return look_up(rows, labels, ["affiliate_id"])
 
 
 def score_spend_only(unified: DataFrame, calendar: DataFrame, traffic_sources: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def changes_since(scorecard: DataFrame, old: DataFrame) -> DataFrame:
     change_type = (
         F.when(F.col("old").isNull(), "inserted").when(F.col("old") == measures, "unchanged").otherwise("updated")
     )
-    return join_null_safe(scorecard, old.select(*SCORECARD_KEY, measures.alias("old")), SCORECARD_KEY).select(
+    return look_up(scorecard, old.select(*SCORECARD_KEY, measures.alias("old")), SCORECARD_KEY).select(
         *SCORECARD_KEY,
         *SCORECARD_MEASURES,
         F.col("old.total_spend").alias("old_total_spend"),
@@ -76,9 +76,9 @@ def changes_since(scorecard: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def identified(scorecard: DataFrame) -> DataFrame:
-    """The rows of real affiliates, without each week's row for attribution that has no id."""
-    return scorecard.where(F.col("affiliate_id").isNotNull())
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that have an affiliate id."""
+    return rows.where(F.col("affiliate_id").isNotNull())
 
 
 def _spend_on_calendar(feeds: Feeds, calendar: DataFrame, year: int) -> DataFrame:
@@ -91,4 +91,4 @@ def _spend_on_calendar(feeds: Feeds, calendar: DataFrame, year: int) -> DataFram
     )
     columns = [*WEEK, "affiliate_id", "affiliate_name", "spend"]
     lines = union_all([weekly.select(*columns), payout_lines(feeds.daily_payouts, listed).select(*columns)])
-    return lines.where(F.col("affiliate_id").isNotNull())
+    return identified(lines)

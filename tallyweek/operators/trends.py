@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import comparable, kpis, or_zero, pct_change, ratio, totals
 from tallyweek.operators.calendar import week_before
-from tallyweek.operators.frames import top_k, unpivot_metrics, with_group_totals
+from tallyweek.operators.frames import look_up, top_k, unpivot_metrics, with_group_totals
 from tallyweek.operators.scorecard import identified
 from tallyweek.schemas import PARTNERSHIP, SCORECARD_KEY, SCORECARD_MEASURES, TOTAL
 from tallyweek.settings import NCAC_THRESHOLD
@@ -93,7 +93,7 @@ def red_zone_streaks(scorecard: DataFrame, threshold: float = NCAC_THRESHOLD) ->
             F.count("*").cast("int").alias("weeks"),
             *totals("total_spend", "new_conversions"),
         )
-        .join(latest, "campaign")
+        .transform(look_up, latest, ["campaign"])
         .withColumns({"excess_spend": excess.cast(TOTAL), "ongoing": F.col("last_week") == F.col("latest_week")})
         .drop("run", "latest_week")
     )

@@ -52,7 +52,7 @@ def attribution_tool_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 def tracked_conversion_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions that networks claim for each affiliate against those the tools credit."""
     inputs = Inputs(spark, data_dir)
-    return traffic.conversion_gaps(inputs["affiliate_traffic"], inputs.scorecard())
+    return traffic.conversion_gaps(inputs["affiliate_traffic"], inputs.affiliate_weeks())
 
 
 def traffic_spike_detection(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:

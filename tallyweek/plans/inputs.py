@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyweek.functions.numbers import kpis
 from tallyweek.operators import attribution, scorecard, spend
 from tallyweek.settings import EXPORT_YEAR, EXPORT_YEAR_SETTING
 from tallyweek.sources.tables import Feeds, Tables
@@ -29,5 +30,9 @@ class Inputs(Tables):
             feeds or self.feeds(), self["campaigns"], self["campaign_weeks"], self.year, keep_unattributed
         )
 
+    def affiliate_weeks(self) -> DataFrame:
+        """The scorecard's measures and ``ncac``, for jobs that need no traffic source."""
+        return self.weekly_sums().select("*", *kpis("ncac"))
+
     def scorecard(self, feeds: Feeds | None = None, keep_unattributed: bool = False) -> DataFrame:
         return scorecard.score(self.weekly_sums(feeds, keep_unattributed), self["traffic_sources"])

@@ -9,7 +9,7 @@ from tallyweek.settings import NCAC_THRESHOLD
 
 def brand_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's weekly spend, revenue, customers and acquisition costs over all its affiliates."""
-    return rollups.brand_totals(Inputs(spark, data_dir).scorecard())
+    return rollups.brand_totals(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def brand_trend_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def traffic_medium_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affiliate's share of its brand's revenue, and how few affiliates carry most of it."""
-    return rollups.revenue_contribution(Inputs(spark, data_dir).scorecard())
+    return rollups.revenue_contribution(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,42 +40,42 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_campaign_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a brand pays an affiliate per new customer against what all other brands pay it."""
-    return rollups.cross_campaign_benchmark(Inputs(spark, data_dir).scorecard())
+    return rollups.cross_campaign_benchmark(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def affiliate_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly change in every affiliate's spend, revenue, customers and cost per new customer."""
-    return trends.week_over_week(Inputs(spark, data_dir).scorecard())
+    return trends.week_over_week(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def classify_affiliates(spark: SparkSession, data_dir: str, threshold: float = NCAC_THRESHOLD) -> DataFrame:
     """Affiliate weeks marked top or red zone by cost and its trend, noting growth that offsets a red zone."""
-    return trends.classify(Inputs(spark, data_dir).scorecard(), threshold)
+    return trends.classify(Inputs(spark, data_dir).affiliate_weeks(), threshold)
 
 
 def red_zone_streaks(spark: SparkSession, data_dir: str, threshold: float = NCAC_THRESHOLD) -> DataFrame:
     """Unbroken runs of red-zone weeks per affiliate, and what each cost above the threshold."""
-    return trends.red_zone_streaks(Inputs(spark, data_dir).scorecard(), threshold)
+    return trends.red_zone_streaks(Inputs(spark, data_dir).affiliate_weeks(), threshold)
 
 
 def affiliate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which an affiliate's cost per new customer is unusual for it or changed sharply."""
-    return trends.outliers(Inputs(spark, data_dir).scorecard())
+    return trends.outliers(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def biggest_movers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The ``k`` affiliates with the largest improvement and decline in each brand's week."""
-    return trends.biggest_movers(Inputs(spark, data_dir).scorecard(), k=k)
+    return trends.biggest_movers(Inputs(spark, data_dir).affiliate_weeks(), k=k)
 
 
 def rolling_four_week_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affiliate's trailing four-week cost per new customer and return on spend, to smooth noise."""
-    return trends.rolling_kpis(Inputs(spark, data_dir).scorecard(), weeks=4)
+    return trends.rolling_kpis(Inputs(spark, data_dir).affiliate_weeks(), weeks=4)
 
 
 def ncac_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's weekly change in cost per new customer, split among its affiliates."""
-    return trends.ncac_contributions(Inputs(spark, data_dir).scorecard())
+    return trends.ncac_contributions(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def affiliate_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,9 @@ def landing_file_validation(spark: SparkSession, data_dir: str, output_dir: str
     Replaces ``quarantine`` with whatever cannot be loaded and why.
     """
     records = exports.parse(exports.feed_files(Inputs(spark, data_dir)["landing_files"]))
-    exports.rejects(records).write.parquet(f"{job_folder(spark, output_dir)}/quarantine", mode="overwrite")
-    return exports.file_verdicts(records).select("file_path", "feed", "status", "good_records", "bad_records")
+    findings = materialize(exports.findings(records))
+    exports.rejects(findings).write.parquet(f"{job_folder(spark, output_dir)}/quarantine", mode="overwrite")
+    return exports.file_verdicts(findings).drop("campaign")
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

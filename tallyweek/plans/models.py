@@ -37,12 +37,12 @@ def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_effects_by_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cost factor for each brand and affiliate, which tells expensive affiliates from expensive brands."""
-    return cost_effects.cost_effects(Inputs(spark, data_dir).scorecard())
+    return cost_effects.cost_effects(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def affiliate_ncac_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affiliate's trend in cost per new customer, projected to the coming week."""
-    return curves.ncac_trend(Inputs(spark, data_dir).scorecard())
+    return curves.ncac_trend(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def channel_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_zone_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affiliate's probability of turning red next week, tested on every brand's latest week."""
-    return learning.predict_red_zone(Inputs(spark, data_dir).scorecard())
+    return learning.predict_red_zone(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def affiliate_segments(spark: SparkSession, data_dir: str) -> DataFrame:

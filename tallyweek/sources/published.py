@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import landed_before
 from tallyweek.operators.deliveries import PAYOUT_DAY, latest_deliveries, superseding, unkeyed_payouts
-from tallyweek.operators.frames import union_all
+from tallyweek.operators.frames import broadcast_if_small, look_up, union_all
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.tables import Feeds
-from tallyweek.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -32,8 +31,9 @@ class PublishedScorecards:
         that stopped at any point is completed by running it again.
         """
         arrivals = feeds.each(lambda rows: rows.where(~landed_before(since)).select("campaign"))
-        touched = materialize(union_all(arrivals).distinct())
-        return self._write(self.build(feeds.each(lambda rows: rows.join(touched, "campaign", "left_semi"))), "dynamic")
+        touched = broadcast_if_small(union_all(arrivals).distinct())
+        their_rows = feeds.each(lambda rows: look_up(rows, touched, ["campaign"], "left_semi"))
+        return self._write(self.build(their_rows), "dynamic")
 
     def _write(self, scorecard: DataFrame, overwrite_mode: str) -> DataFrame:
         writer = scorecard.hint("rebalance", "campaign").write.option("partitionOverwriteMode", overwrite_mode)

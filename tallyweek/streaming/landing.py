@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import totals
+from tallyweek.functions.numbers import total_or_zero, totals
 from tallyweek.operators import exports
 from tallyweek.sources.files import finished_folders
 from tallyweek.sources.landing import write_feeds
@@ -24,7 +24,8 @@ def ingest(files: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) ->
         records = exports.parse(arrived).persist()
         try:
             write_feeds(records, folder, part)
-            exports.file_verdicts(records).write.parquet(f"{folder}/loaded_files/{part}", mode="overwrite")
+            ledger = exports.file_verdicts(records, total_or_zero(exports.loaded_amount()).alias("total_amount"))
+            ledger.write.parquet(f"{folder}/loaded_files/{part}", mode="overwrite")
         finally:
             records.unpersist()
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallyweek.functions.numbers import kpis
 from tallyweek.operators.calendar import latest_weeks
+from tallyweek.operators.frames import look_up
 from tallyweek.operators.scorecard import score
 from tallyweek.operators.trends import with_status
 from tallyweek.schemas import PARTNERSHIP, SCORECARD_KEY
@@ -39,10 +40,10 @@ def live_alerts(
 
     def revise(costs: KeyedTable, batch_id: int) -> None:
         touched = costs.written_in(batch_id).select("campaign").distinct()
-        recent = latest_weeks(costs.read().join(touched, "campaign", "left_semi"), "week_name", 2)
+        recent = latest_weeks(look_up(costs.read(), touched, ["campaign"], "left_semi"), "week_name", 2)
         in_red = (F.col("weeks_back") == 0) & (F.col("status") == "red_zone")
         now_open = materialize(with_status(recent, threshold).where(in_red).select(*alerts.schema.names))
-        were_open = alerts.read(before=batch_id).join(touched, "campaign", "left_semi")
+        were_open = look_up(alerts.read(before=batch_id), touched, ["campaign"], "left_semi")
         alerts.upsert(now_open, batch_id, withdrawn=were_open.join(now_open, PARTNERSHIP, "left_anti"))
 
     weekly_costs = sums.select(*SCORECARD_KEY, "all_revenue", "all_conversions", *kpis("ncac"))
