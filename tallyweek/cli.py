@@ -1,16 +1,19 @@
-"""The command line: list the jobs, run one, run SQL or ask a question."""
+"""The command line: list the jobs, run one, run SQL, ask a question or rank a CSV export."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweek.operators.ranking import latest_top_and_bottom
 from tallyweek.plans.adhoc import QUERYABLE_TABLES
 from tallyweek.plans.registry import JOBS
 from tallyweek.plans.reports import question_to_report
 from tallyweek.session import build_session
+from tallyweek.sources.csv_files import read_csv
 from tallyweek.sources.sql_access import Workbench
 from tallyweek.sources.tables import Tables
 
@@ -28,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = args.action(build_session(args.master), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"tallyweek: {error}\n")
     if args.save:
         result.write.parquet(args.save)
@@ -40,27 +43,34 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     shared.add_argument("--save", help="write the whole result to this new Parquet folder")
-    shared.add_argument("--rows", type=int, default=20, help="rows to show when not saving")
+    shared.add_argument("--rows", type=int, default=50, help="rows to show when not saving")
+    on_tables = argparse.ArgumentParser(add_help=False, parents=[shared])
+    on_tables.add_argument("--data", default=".", help="folder of the input tables")
 
     parser = argparse.ArgumentParser(prog="tallyweek", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[shared], help="run a job")
+    run = commands.add_parser("run", parents=[on_tables], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
     run.set_defaults(action=_run)
 
-    sql = commands.add_parser("sql", parents=[shared], help="check and run a read-only query")
+    sql = commands.add_parser("sql", parents=[on_tables], help="check and run a read-only query")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
 
-    ask = commands.add_parser("ask", parents=[shared], help="answer a question about channels or affiliates")
+    ask = commands.add_parser("ask", parents=[on_tables], help="answer a question about channels or affiliates")
     ask.add_argument("question")
     ask.set_defaults(action=_ask)
+
+    rank = commands.add_parser("rank", parents=[shared], help="best and worst of a CSV export's latest week")
+    rank.add_argument("csv_path")
+    rank.add_argument("--week", default="Week", help="column of the week number")
+    rank.add_argument("--entity", default="Channel", help="column of what is ranked")
+    rank.set_defaults(action=_rank)
     return parser
 
 
@@ -77,6 +87,11 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return question_to_report(spark, args.data, asked=[args.question])
 
 
+def _rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    ends = latest_top_and_bottom(read_csv(spark, args.csv_path), args.week, args.entity)
+    return ends.orderBy("metric", ends["side"].desc(), "place")
+
+
 def _parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     settable = {
         name: _CONVERSIONS[parameter.annotation]

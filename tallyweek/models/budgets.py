@@ -50,7 +50,8 @@ def fill_budget(
     bend = F.struct("level", surplus.alias("surplus"))
     short, over = F.max(F.when(surplus <= 0, bend)), F.min(F.when(surplus > 0, bend))
     fraction = short["surplus"] / (short["surplus"] - over["surplus"])
-    levels = swept.groupBy("campaign").agg((short["level"] + fraction * (over["level"] - short["level"])).alias("level"))
+    balanced = short["level"] + fraction * (over["level"] - short["level"])
+    levels = swept.groupBy("campaign").agg(balanced.alias("level"))
 
     budget = clamp(slope * F.col("level") + offset, floor * spend, ceiling * spend)
     return look_up(members, levels, ["campaign"]).select(*rows.columns, budget.alias("new_budget"))

@@ -40,7 +40,9 @@ def cost_effects(scorecard: DataFrame, tolerance: float = 0.005) -> DataFrame:
         )
     )
     return union_all(
-        effects.select(F.lit(kind).alias("kind"), F.col(key).alias("entity"), "pairs", F.exp("effect").alias("cost_factor"))
+        effects.select(
+            F.lit(kind).alias("kind"), F.col(key).alias("entity"), "pairs", F.exp("effect").alias("cost_factor")
+        )
         for kind, key, effects in (("campaign", "campaign", brands), ("affiliate", "affiliate_id", affiliates))
     )
 

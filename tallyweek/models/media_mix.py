@@ -73,7 +73,9 @@ def _with_season(channel_weeks: DataFrame) -> DataFrame:
     )
     weeks = (
         channel_weeks.where((F.col("spend") >= 0) & (F.col("all_revenue") >= 0))
-        .select(*CHANNEL, "week_no", F.col("spend").cast("double"), F.col("all_revenue").cast("double").alias("revenue"))
+        .select(
+            *CHANNEL, "week_no", F.col("spend").cast("double"), F.col("all_revenue").cast("double").alias("revenue")
+        )
         .withColumn("surprise", log_revenue - explained)
         .withColumn("others", others)
     )
@@ -119,7 +121,7 @@ def _best_curves(weeks: DataFrame) -> DataFrame:
         "carry_over": F.col("carry_over"),
         "half_saturation_spend": F.col("multiple") * F.col("weekly_spend"),
         "ceiling": F.col("ceiling"),
-        "caused_revenue": F.col("ceiling") * F.col("seasonal_response"),
+        "caused_revenue": F.least(F.col("ceiling") * F.col("seasonal_response"), "reported_revenue"),
         "r_squared": 1 - F.try_divide(misfit, "variation"),
     }
     return top_k(fits, CHANNEL, [misfit, "carry_over", "multiple"], 1).select(

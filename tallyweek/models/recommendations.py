@@ -85,7 +85,9 @@ def _nominations(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """
     community = ["grouping", "community"]
     usage = materialize(pairs.join(members, "campaign").groupBy(*community, "affiliate_id").count())
-    ranked = with_running_totals(usage, community, [F.desc("count"), "affiliate_id"], rank=F.lit(1), uses=F.col("count"))
+    ranked = with_running_totals(
+        usage, community, [F.desc("count"), "affiliate_id"], rank=F.lit(1), uses=F.col("count")
+    )
     weight = F.when(F.col("grouping") == _EVERYONE, _EVERYONE_WEIGHT).otherwise(1.0)
     score = (weight * F.col("count") / (F.col("uses_total") + _SMOOTHING)).cast("decimal(18,16)")
     charts = ranked.select(*community, "rank", "affiliate_id", score.alias("score"))

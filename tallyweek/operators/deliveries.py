@@ -125,7 +125,8 @@ def superseding(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The :func:`latest_deliveries` that are new to ``stored`` or later than what it holds."""
     arrival = F.struct("landed_at", "file_name")
     held = stored.select(*PAYOUT_DAY, arrival.alias("held"))
-    return deliveries.join(held, PAYOUT_DAY, "left").where(F.col("held").isNull() | (arrival > F.col("held"))).drop("held")
+    is_newer = F.col("held").isNull() | (arrival > F.col("held"))
+    return deliveries.join(held, PAYOUT_DAY, "left").where(is_newer).drop("held")
 
 
 def unkeyed_payouts(payouts: DataFrame) -> DataFrame:

@@ -62,8 +62,9 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Colum
 
 def unpivot_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per input row and metric, with ``metric`` and a double ``metric_value``."""
-    doubles = rows.select(*keys, *(F.col(metric).cast("double") for metric in metrics))
-    return doubles.unpivot(list(keys), list(metrics), "metric", "metric_value")
+    quoted = [f"`{metric}`" for metric in metrics]
+    doubles = rows.select(*keys, *(F.col(metric).cast("double") for metric in quoted))
+    return doubles.unpivot(list(keys), quoted, "metric", "metric_value")
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyweek.functions.numbers import comparable
 from tallyweek.operators.frames import top_k, unpivot_metrics
@@ -46,6 +47,13 @@ def top_and_bottom(
     return ends.select(*group, "metric", "side", "place", entity, "metric_value")
 
 
+def latest_top_and_bottom(rows: DataFrame, week: str, entity: str, k: int = 2) -> DataFrame:
+    """:func:`top_and_bottom` of the latest week of any one brand's table, on all its numeric columns."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    latest = rows.where(F.col(week) == rows.agg(F.max(week)).scalar())
+    return top_and_bottom(latest, [week], entity, [name for name in numeric if name not in (week, entity)], k)
+
+
 def both_ends(rows: DataFrame, group: Sequence[str], merit: Column, entity: str, k: int) -> DataFrame:
     """The ``k`` rows of most and of least ``merit`` per group, with ``side`` and ``place``.
 

@@ -6,7 +6,14 @@ from tallyweek.sources.sql_access import Workbench, profile_tables, register_vie
 from tallyweek.sources.tables import Feeds, Tables
 from tallyweek.workspace import job_folder
 
-QUERYABLE_TABLES = ["campaigns", "campaign_weeks", "traffic_sources", *Feeds._fields, "affiliate_traffic", "channel_metrics"]
+QUERYABLE_TABLES = [
+    "campaigns",
+    "campaign_weeks",
+    "traffic_sources",
+    *Feeds._fields,
+    "affiliate_traffic",
+    "channel_metrics",
+]
 DESCRIBED_TABLES = "campaign_weeks, traffic_sources, daily_payouts, weekly_spend, affiliate_traffic, channel_metrics"
 
 

@@ -1,4 +1,8 @@
-"""The four feeds in canonical form, and the stand-alone weekly spend tables."""
+"""The four feeds in canonical form, and the stand-alone weekly spend tables.
+
+The stand-alone jobs need no campaign settings. Given ``csv_folder``, they read the exports in that
+folder instead of the feed table and set bad records aside in ``<feed>_quarantine``.
+"""
 
 from datetime import date
 
@@ -8,6 +12,7 @@ from tallyweek.operators import attribution, spend
 from tallyweek.plans.inputs import Inputs
 from tallyweek.settings import ANCHOR_DAY, FIRST_WEEK_DAYS
 from tallyweek.sources.catalog import TableStore
+from tallyweek.sources.landing import read_feed_folder
 from tallyweek.workspace import job_folder
 
 
@@ -47,32 +52,39 @@ def unified_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.sum_attribution_by_week(Inputs(spark, data_dir).attribution_lines())
 
 
-def iso_weekly_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def iso_weekly_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Each affiliate's spend per ISO week, needing no campaign calendar.
 
     Replaces the tables ``clean_payouts`` and ``iso_weekly_spend``.
     """
-    store = TableStore(spark, job_folder(spark, output_dir))
-    cleaned = store.replace("clean_payouts", spend.payouts_by_iso_week(Inputs(spark, data_dir)["daily_payouts"]))
+    folder = job_folder(spark, output_dir)
+    payouts = _feed_rows(Inputs(spark, data_dir), "daily_payouts", csv_folder, folder)
+    store = TableStore(spark, folder)
+    cleaned = store.replace("clean_payouts", spend.payouts_by_iso_week(payouts))
     return store.replace("iso_weekly_spend", spend.sum_spend_by_iso_week(cleaned))
 
 
-def compiled_weekly_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compiled_weekly_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """The short-named weekly exports as one spend table with clean affiliate names.
 
     Replaces the table ``compiled_weekly_spend``, whose files are in ascending week order.
     """
-    inputs = Inputs(spark, data_dir)
-    compiled = spend.compile_short_exports(inputs["weekly_spend"], inputs.year)
+    inputs, folder = Inputs(spark, data_dir), job_folder(spark, output_dir)
+    compiled = spend.compile_short_exports(_feed_rows(inputs, "weekly_spend", csv_folder, folder), inputs.year)
     # The keys after the week let one large week spread over many tasks.
     in_order = compiled.orderBy("week", "start_date", "campaign", "affiliate_id", "spend")
-    return TableStore(spark, job_folder(spark, output_dir)).replace("compiled_weekly_spend", in_order)
+    return TableStore(spark, folder).replace("compiled_weekly_spend", in_order)
 
 
 def anchored_weekly_spend(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    csv_folder: str | None = None,
     anchor: date = ANCHOR_DAY,
     first_week_days: int = FIRST_WEEK_DAYS,
 ) -> DataFrame:
@@ -80,5 +92,13 @@ def anchored_weekly_spend(
 
     Replaces the table ``anchored_weekly_spend``.
     """
-    labelled = spend.payouts_by_anchored_week(Inputs(spark, data_dir)["daily_payouts"], anchor, first_week_days)
-    return TableStore(spark, job_folder(spark, output_dir)).replace("anchored_weekly_spend", labelled)
+    folder = job_folder(spark, output_dir)
+    payouts = _feed_rows(Inputs(spark, data_dir), "daily_payouts", csv_folder, folder)
+    labelled = spend.payouts_by_anchored_week(payouts, anchor, first_week_days)
+    return TableStore(spark, folder).replace("anchored_weekly_spend", labelled)
+
+
+def _feed_rows(inputs: Inputs, feed: str, csv_folder: str | None, output: str) -> DataFrame:
+    if csv_folder is None:
+        return inputs[feed]
+    return read_feed_folder(inputs.spark, csv_folder, feed, f"{output}/{feed}_quarantine")

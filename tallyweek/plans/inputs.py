@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 
 from tallyweek.functions.numbers import kpis
 from tallyweek.operators import attribution, scorecard, spend
+from tallyweek.schemas import TABLE_SCHEMAS
 from tallyweek.settings import EXPORT_YEAR, EXPORT_YEAR_SETTING
+from tallyweek.sources.csv_files import read_csv
+from tallyweek.sources.landing import read_sheet_exports
 from tallyweek.sources.tables import Feeds, Tables
 
 
@@ -16,6 +19,14 @@ class Inputs(Tables):
         """The year in which the periods of weekly spend files start."""
         return int(self.spark.conf.get(EXPORT_YEAR_SETTING, str(EXPORT_YEAR)))
 
+    def sheet_rows(self, csv_folder: str | None = None) -> DataFrame:
+        """The workbook table, or the sheets exported as CSV into ``csv_folder``."""
+        return self["sheet_rows"] if csv_folder is None else read_sheet_exports(self.spark, csv_folder)
+
+    def table_or_csv(self, name: str, csv_path: str | None) -> DataFrame:
+        """An input table, or a CSV export of it with the same columns."""
+        return self[name] if csv_path is None else read_csv(self.spark, csv_path, TABLE_SCHEMAS[name])
+
     def spend_lines(self) -> DataFrame:
         return spend.spend_lines(self["weekly_spend"], self["daily_payouts"], self["campaign_weeks"], self.year)
 

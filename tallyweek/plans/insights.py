@@ -88,11 +88,11 @@ def affiliate_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.conversion_rates(Inputs(spark, data_dir)["affiliate_traffic"])
 
 
-def sheet_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_unpivot(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """The first sheet of every workbook, with periods as columns, as long numeric rows."""
-    return sheets.unpivot_periods(Inputs(spark, data_dir)["sheet_rows"])
+    return sheets.unpivot_periods(Inputs(spark, data_dir).sheet_rows(csv_folder))
 
 
-def sheet_last_two_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_last_two_periods(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """The growth of every company's metrics between the two most recent columns of its workbook."""
-    return sheets.last_two_periods(Inputs(spark, data_dir)["sheet_rows"])
+    return sheets.last_two_periods(Inputs(spark, data_dir).sheet_rows(csv_folder))

@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyweek.plans import adhoc, audits, channels, feeds, insights, landing, maintenance, models, reports, scorecards, streams
+from tallyweek.plans import (
+    adhoc,
+    audits,
+    channels,
+    feeds,
+    insights,
+    landing,
+    maintenance,
+    models,
+    reports,
+    scorecards,
+    streams,
+)
 
 MODULES = [landing, feeds, scorecards, insights, channels, reports, audits, maintenance, adhoc, streams, models]
 

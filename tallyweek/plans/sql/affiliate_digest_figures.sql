@@ -12,7 +12,8 @@ WITH earlier AS (
     FROM biggest_movers WHERE metric = 'ncac' AND place = 1 GROUP BY campaign, week_name
 )
 SELECT campaign, week_name, total_spend, all_revenue, ncac, previous_ncac, coalesce(tops, 0) AS top_affiliates,
-       coalesce(reds, 0) AS red_zone_affiliates, coalesce(growers, 0) AS growing_affiliates, most_improved, most_declined
+       coalesce(reds, 0) AS red_zone_affiliates, coalesce(growers, 0) AS growing_affiliates, most_improved,
+       most_declined
 FROM brand_weekly_totals
 LEFT JOIN earlier USING (campaign, week_name)
 LEFT JOIN statuses USING (campaign, week_name)

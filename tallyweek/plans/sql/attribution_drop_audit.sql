@@ -11,7 +11,8 @@ WITH judged AS (
     FROM daily_attribution_rows r
 )
 SELECT campaign, feed,
-       coalesce(broken_rule, CASE WHEN NOT has_week THEN 'no_week' WHEN affiliate_id IS NULL THEN 'kept_without_id' END, 'kept')
+       coalesce(broken_rule,
+       CASE WHEN NOT has_week THEN 'no_week' WHEN affiliate_id IS NULL THEN 'kept_without_id' END, 'kept')
            AS outcome,
        count(*) AS row_count, coalesce(sum(revenue), 0) AS revenue
 FROM judged

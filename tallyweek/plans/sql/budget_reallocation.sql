@@ -14,6 +14,6 @@ WITH sources AS (
     FROM trials GROUP BY campaign
 )
 SELECT campaign, traffic_source, total_spend, new_conversions,
-       least(greatest((low + (high - low) * short / (short - spare)) * new_conversions, 0.85 * spend), 1.2 * spend) AS new_budget
+       least(greatest(level * new_conversions, 0.85 * spend), 1.2 * spend) AS new_budget
 FROM sources
-JOIN brackets USING (campaign)
+JOIN (SELECT campaign, low + (high - low) * short / (short - spare) AS level FROM brackets) USING (campaign)

@@ -4,7 +4,8 @@ WITH paid AS (
 ), known AS (
     SELECT campaign, max(week_name) AS last_week, max(week_end_date) AS last_end FROM campaign_weeks GROUP BY ALL
 ), starts AS (
-    SELECT *, coalesce(last_end + 1, date_trunc('week', first_day)::DATE) AS start FROM paid LEFT JOIN known USING (campaign)
+    SELECT *, coalesce(last_end + 1, date_trunc('week', first_day)::DATE) AS start
+    FROM paid LEFT JOIN known USING (campaign)
 )
 SELECT campaign, (coalesce(last_week, 0) + 1 + days // 7)::INT AS week_name, start + days AS week_start_date,
        start + days + 6 AS week_end_date

@@ -6,6 +6,7 @@ WITH excess AS (
     FROM (SELECT 'tiered_attribution' AS feed, * FROM tiered_attribution_feed
           UNION ALL SELECT 'daily_attribution', * FROM daily_attribution_feed)
 )
-SELECT *, min(greatest(excess_conversions, excess_revenue)) OVER (PARTITION BY feed, campaign, week_name) > 0 AS whole_week
+SELECT *, min(greatest(excess_conversions, excess_revenue)) OVER (PARTITION BY feed, campaign, week_name) > 0
+           AS whole_week
 FROM excess
 QUALIFY greatest(excess_conversions, excess_revenue) > 0

@@ -16,12 +16,14 @@ WITH lines AS (
             attributed_rev::VARCHAR, attributed_rev_1st_time::VARCHAR]
     FROM daily_attribution
 ), files AS (
-    SELECT feed, campaign, file_name, min(landed_at) AS arrived, count(*) AS row_count, coalesce(sum(money), 0) AS amount,
+    SELECT feed, campaign, file_name, min(landed_at) AS arrived, count(*) AS row_count,
+           coalesce(sum(money), 0) AS amount,
            list_sort(list(DISTINCT to_json(line)::VARCHAR)) AS content
     FROM lines GROUP BY feed, campaign, file_name
 )
 SELECT feed, campaign, file_name,
-       first_value(file_name) OVER (PARTITION BY feed, campaign, content ORDER BY arrived, file_name) AS original_file_name,
+       first_value(file_name) OVER (PARTITION BY feed, campaign, content ORDER BY arrived, file_name)
+           AS original_file_name,
        row_count, amount
 FROM files
 QUALIFY file_name <> original_file_name

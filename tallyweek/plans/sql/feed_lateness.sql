@@ -6,6 +6,7 @@ WITH sorted AS (
     WHERE report_day IS NOT NULL
     GROUP BY campaign, feed
 )
-SELECT campaign, feed, n AS row_count, lags[(n + 1) // 2] AS median_lag_days, lags[(95 * n + 99) // 100] AS p95_lag_days,
+SELECT campaign, feed, n AS row_count, lags[(n + 1) // 2] AS median_lag_days,
+       lags[(95 * n + 99) // 100] AS p95_lag_days,
        lags[n] AS max_lag_days
 FROM sorted

@@ -2,7 +2,8 @@
 WITH kinds AS (
     SELECT campaign, 'weekly_spend' AS export_kind FROM campaigns WHERE list_contains(networks, 'weekly_spend')
     UNION ALL
-    SELECT campaign, unnest(['all_customers', 'new_customers']) FROM campaigns WHERE attribution_tool = 'tiered_attribution'
+    SELECT campaign, unnest(['all_customers', 'new_customers'])
+    FROM campaigns WHERE attribution_tool = 'tiered_attribution'
 ), received AS (
     SELECT campaign, feed AS export_kind, week_start_date::VARCHAR AS start_text, week_end_date::VARCHAR AS end_text
     FROM delivered_files JOIN export_periods USING (file_name) WHERE feed = 'weekly_spend' AND week_name IS NOT NULL

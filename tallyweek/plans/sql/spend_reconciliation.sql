@@ -6,7 +6,8 @@ WITH outcomes AS (
                                  AND w.week_start_date = r.week_start_date AND w.week_end_date = r.week_end_date)
                     THEN 'outside_calendar'
                 WHEN affiliate_id IS NULL THEN 'no_affiliate'
-                WHEN NOT EXISTS (FROM affiliate_scorecard s WHERE s.campaign = r.campaign AND s.affiliate_id = r.affiliate_id
+                WHEN NOT EXISTS (FROM affiliate_scorecard s WHERE s.campaign = r.campaign
+                                 AND s.affiliate_id = r.affiliate_id
                                  AND s.week_start_date = r.week_start_date AND s.week_end_date = r.week_end_date)
                     THEN 'unattributed'
                 ELSE 'scored' END AS outcome
@@ -18,7 +19,8 @@ WITH outcomes AS (
                                  AND report_day BETWEEN week_start_date AND week_end_date)
                     THEN 'outside_calendar'
                 WHEN affiliate_id IS NULL THEN 'no_affiliate'
-                WHEN NOT EXISTS (FROM affiliate_scorecard s WHERE s.campaign = r.campaign AND s.affiliate_id = r.affiliate_id
+                WHEN NOT EXISTS (FROM affiliate_scorecard s WHERE s.campaign = r.campaign
+                                 AND s.affiliate_id = r.affiliate_id
                                  AND report_day BETWEEN week_start_date AND week_end_date)
                     THEN 'unattributed'
                 ELSE 'scored' END

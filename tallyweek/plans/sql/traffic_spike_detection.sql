@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT campaign, affiliate_id, week_no, sum(hits)::BIGINT AS hits, coalesce(sum(conversions), 0)::BIGINT AS conversions
+    SELECT campaign, affiliate_id, week_no, sum(hits)::BIGINT AS hits,
+           coalesce(sum(conversions), 0)::BIGINT AS conversions
     FROM affiliate_traffic
     WHERE week_no IS NOT NULL AND affiliate_id IS NOT NULL AND hits IS NOT NULL
     GROUP BY ALL

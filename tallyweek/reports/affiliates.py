@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import comparable, kpis, or_zero, pct_change
+from tallyweek.functions.numbers import comparable, or_zero, pct_change
 from tallyweek.functions.text import fill, joined, money, movement, one_line, or_else, ordered_list
 from tallyweek.operators.calendar import latest_weeks, week_before
 from tallyweek.operators.frames import top_k
@@ -23,7 +23,7 @@ def digest(scorecard: DataFrame, threshold: float = NCAC_THRESHOLD, named: int =
 
     All affiliates are counted; the message names the ``named`` cheapest and dearest of them.
     """
-    scorecard = materialize(scorecard.select(*WEEK, "affiliate_id", *SCORECARD_MEASURES, *kpis("ncac")))
+    scorecard = materialize(scorecard.select(*WEEK, "affiliate_id", *SCORECARD_MEASURES, "ncac"))
     two_weeks = materialize(with_status(latest_weeks(scorecard, "week_name", 2), threshold))
     brands = (
         _latest_totals(scorecard)

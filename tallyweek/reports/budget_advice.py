@@ -68,7 +68,12 @@ def brand_notes(actions: DataFrame, named: int = 3) -> DataFrame:
     sections = (
         top_k(actions, ["campaign", "action"], [F.desc_nulls_last("total_spend"), "traffic_source"], named)
         .groupBy("campaign")
-        .agg(*(ordered_list(F.when(F.col("action") == action, bullet), "place", "\n").alias(action) for action in ACTIONS))
+        .agg(
+            *(
+                ordered_list(F.when(F.col("action") == action, bullet), "place", "\n").alias(action)
+                for action in ACTIONS
+            )
+        )
     )
     message = joined(
         "\n\n",
@@ -97,7 +102,9 @@ def _reason() -> Column:
 
 
 def _next_step() -> Column:
-    resize = fill("Take its budget {change} to {budget}", change=movement("budget_change_pct"), budget=money("new_budget"))
+    resize = fill(
+        "Take its budget {change} to {budget}", change=movement("budget_change_pct"), budget=money("new_budget")
+    )
     return (
         F.when(F.col("action").isin("scale", "cut"), resize)
         .when(F.col("action") == "investigate", "Check its tracking and invoices before funding it further")

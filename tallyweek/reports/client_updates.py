@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import comparable, or_zero
-from tallyweek.functions.text import ascii_lower, figure, fill, joined, movement, one_line, or_else, ordered_list, percent
+from tallyweek.functions.text import (
+    ascii_lower,
+    figure,
+    fill,
+    joined,
+    movement,
+    one_line,
+    or_else,
+    ordered_list,
+    percent,
+)
 from tallyweek.operators.frames import top_k
 from tallyweek.workspace import materialize
 

@@ -5,6 +5,8 @@ process, and would silently skip empty files and names that start with ``_`` or
 functions are closures over Arrow alone, so executors need not have this package installed.
 """
 
+from pathlib import PurePosixPath
+
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from tallyweek.functions.csv_text import split_fields, split_records
 from tallyweek.operators import exports
 from tallyweek.sources.files import task_filesystem
 from tallyweek.sources.tables import Feeds, Tables
-from tallyweek.workspace import run_together
+from tallyweek.workspace import materialize, run_together
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +61,17 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     return exports.locate(read_files(exports.feed_files(list_tree(spark, root)), root))
 
 
-def read_feed_folder(spark: SparkSession, folder: str, feed: str, campaign: str) -> DataFrame:
-    """The good records of the CSV files directly in one folder, shaped like the table of ``feed``."""
+def read_feed_folder(spark: SparkSession, folder: str, feed: str, quarantine: str) -> DataFrame:
+    """The good records of the CSV files directly in one folder, shaped like the table of ``feed``.
+
+    The folder's name stands in for the campaign. Whatever cannot be loaded replaces ``quarantine``.
+    """
     files = _csv_files_in(spark, folder).withColumns(
-        {"campaign": F.lit(campaign), "feed": F.lit(feed), "file_name": F.col("file_path")}
+        {"campaign": F.lit(PurePosixPath(folder).name), "feed": F.lit(feed), "file_name": F.col("file_path")}
     )
-    return exports.good_records(exports.parse(files), feed)
+    records = materialize(exports.parse(files))
+    exports.rejects(records).write.parquet(quarantine, mode="overwrite")
+    return exports.good_records(records, feed)
 
 
 def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:

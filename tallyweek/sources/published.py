@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import landed_before
 from tallyweek.operators.deliveries import PAYOUT_DAY, latest_deliveries, superseding, unkeyed_payouts

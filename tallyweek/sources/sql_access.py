@@ -84,13 +84,13 @@ class Workbench:
     def check(self, requests: DataFrame) -> DataFrame:
         """A verdict for each request (``request_id``, ``sql_text``). Nothing is run."""
 
-        def judge(request) -> Verdict:
+        def verdict_on(request) -> Verdict:
             try:
                 return Verdict(request.request_id, True, ",".join(self.query(request.sql_text).columns), None)
             except RejectedQuery as reason:
                 return Verdict(request.request_id, False, None, str(reason))
 
-        verdicts = run_together(self._caller, judge, _statements(requests))
+        verdicts = run_together(self._caller, verdict_on, _statements(requests))
         schema = "request_id bigint, accepted boolean, field_names string, error_text string"
         return self._caller.createDataFrame(verdicts, schema)
 

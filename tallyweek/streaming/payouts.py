@@ -13,7 +13,9 @@ from tallyweek.schemas import SCORECARD_KEY
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, upsert_into_table
 
 
-def weekly_spend(payouts: DataFrame, calendar: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningJob:
+def weekly_spend(
+    payouts: DataFrame, calendar: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> RunningJob:
     """Keep each affiliate's spend per calendar week in the table ``weekly_payouts``."""
     weeks = (
         payout_lines(payouts, calendar)

@@ -15,7 +15,9 @@ from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, upsert_into_table
 from tallyweek.workspace import materialize
 
-_ALERT_SCHEMA = "campaign string, affiliate_id string, week_name int, ncac double, previous_ncac double, growing boolean"
+_ALERT_SCHEMA = (
+    "campaign string, affiliate_id string, week_name int, ncac double, previous_ncac double, growing boolean"
+)
 
 
 def live_scorecard(

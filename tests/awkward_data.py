@@ -30,9 +30,31 @@ WEEKS = [
     (10, "2024-12-27", "2024-12-24"),
 ]
 IDS = ["7", "7", "8", "8", "9", "007", "10", "", " 7", "é", None]
-NAMES = ["Acme", "acme", " Acme (7)", "Acme\t(7) (8)x", "ÉCLAIR", "éclair", "test partner", "Test Partner", "(9)", "", None]
+NAMES = [
+    "Acme",
+    "acme",
+    " Acme (7)",
+    "Acme\t(7) (8)x",
+    "ÉCLAIR",
+    "éclair",
+    "test partner",
+    "Test Partner",
+    "(9)",
+    "",
+    None,
+]
 AMOUNTS = [0, 0.5, 1, 1, 2, 3, 250, 310, 620, 900.0001, -4, None]
-BAD_DATES = [None, "", "2024-02-30", "2024-11-5", "2024-11-5 1", " 2024-11-05", "0000-11-05", "11/05/2024", "２０２４-11-05"]
+BAD_DATES = [
+    None,
+    "",
+    "2024-02-30",
+    "2024-11-5",
+    "2024-11-5 1",
+    " 2024-11-05",
+    "0000-11-05",
+    "11/05/2024",
+    "２０２４-11-05",
+]
 PLATFORMS = [
     *(f'{{"source": "net", "medium": "{medium}"}}' for medium in ("7", "8", "8", "9", "net", "{affiliate_id}", "")),
     '{"medium":8}',
@@ -76,7 +98,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         "campaigns": CAMPAIGNS,
         "campaign_weeks": [(brand, *week) for brand in [*BRANDS[:5], "silent"] for week in WEEKS],
-        "traffic_sources": [("7", "B + a,, b"), ("7", "Z"), ("7", None), ("8", " + "), ("10", "É"), ("lookup only", None)],
+        "traffic_sources": [
+            ("7", "B + a,, b"),
+            ("7", "Z"),
+            ("7", None),
+            ("8", " + "),
+            ("10", "É"),
+            ("lookup only", None),
+        ],
         **{feed: _with_copies(_feed_rows(feed, rng, 900)) for feed in LAYOUTS},
         "landing_files": _landing_files(rng),
         "affiliate_traffic": [(pick(BRANDS), pick(weeks), pick(IDS), pick(counts), pick(counts)) for _ in range(500)],
@@ -154,7 +183,9 @@ def _sheet_rows(rng: random.Random) -> list[tuple]:
     rows = []
     for workbook, periods in enumerate([0, 1, 2, 5]):
         for sheet in (3, 4):
-            rows.append((workbook, sheet, "Figures", 2, ["Company", "Metric", *(f"P{9 - at}" for at in range(periods))]))
+            rows.append(
+                (workbook, sheet, "Figures", 2, ["Company", "Metric", *(f"P{9 - at}" for at in range(periods))])
+            )
             for row_no in range(3, 60):
                 labels = [rng.choice(["Acme", "Acme", "100% B\nCo", "", None]), rng.choice(["Spend", "Q4 Sales", ""])]
                 values = [rng.choice(cells) for _ in range(periods + rng.choice([0, 0, 0, 0, -1, 1]))]

@@ -42,7 +42,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
-    """Enough rows to judge a model's accuracy."""
+    """Enough rows to measure a model's accuracy."""
     return str(data_root / "sf0.1")
 
 

@@ -47,7 +47,9 @@ class Export:
         whole = [record for record in self.records if self.status == "ok" and len(record) == len(self.header)]
         bound = [{name: record[self.header.index(name)] for name in texts + amounts} for record in whole]
         return [
-            row for row in bound if all(re.fullmatch(r"-?[0-9]{1,14}(\.[0-9]{1,4})?", row[name] or "0") for name in amounts)
+            row for row in bound if all(
+                re.fullmatch(r"-?[0-9]{1,14}(\.[0-9]{1,4})?", row[name] or "0") for name in amounts
+            )
         ]
 
     @property
@@ -80,5 +82,7 @@ def read_exports(data_dir: str) -> list[Export]:
 def feed_tables(exports: list[Export]) -> dict[str, list[tuple]]:
     tables = {feed: [] for feed in HEADERS}
     for export in exports:
-        tables[export.feed] += [(export.campaign, export.file_name, export.landed_at, *row.values()) for row in export.good]
+        tables[export.feed] += [
+            (export.campaign, export.file_name, export.landed_at, *row.values()) for row in export.good
+        ]
     return tables

@@ -58,7 +58,11 @@ def test_numbered_file_names(check):
 
 
 def test_short_file_names(check):
-    cases = {"Jul1_jul7.csv": (27, date(2025, 7, 1), date(2025, 7, 7)), "July1_July7.csv": NOTHING, "Feb29_Mar6.csv": NOTHING}
+    cases = {
+        "Jul1_jul7.csv": (27, date(2025, 7, 1), date(2025, 7, 7)),
+        "July1_July7.csv": NOTHING,
+        "Feb29_Mar6.csv": NOTHING,
+    }
     check(lambda name: file_names.short_period(name, 2025), cases)
 
 
@@ -87,8 +91,23 @@ def test_ids_from_json(check):
         '{"medium": "1", "medium": "2"}': "2",
         '{"medium": 123456789012345678901234}': "123456789012345678901234",
     }
-    others = ['{"medium": 42.0}', '{"medium": true}', '{"medium": ""}', '{"x": {"medium": "1"}}', '{"Medium": "1"}', "{}"]
-    malformed = ['{"medium": "1"', '{"medium": "1",}', '{"medium": "1"}x', '{"medium": "1"},{}', "{'medium': '1'}", "", None]
+    others = [
+        '{"medium": 42.0}',
+        '{"medium": true}',
+        '{"medium": ""}',
+        '{"x": {"medium": "1"}}',
+        '{"Medium": "1"}',
+        "{}",
+    ]
+    malformed = [
+        '{"medium": "1"',
+        '{"medium": "1",}',
+        '{"medium": "1"}x',
+        '{"medium": "1"},{}',
+        "{'medium': '1'}",
+        "",
+        None,
+    ]
     check(affiliates.id_from_platform, ids | dict.fromkeys(others + malformed))
 
 

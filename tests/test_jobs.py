@@ -4,7 +4,7 @@ import pytest
 
 from tallyweek.cli import main
 from tallyweek.plans.registry import JOBS
-from tests.support import write_tables
+from tests.support import tuples_of, write_files, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,17 @@ def test_sql_and_ask_print_their_answers(spark, messy_dir, capsys):
     assert "|silent|" in printed and "revenue: highest of" in printed
 
 
+def test_rank_takes_whatever_metrics_an_export_has(spark, tmp_path):
+    export = "Week,Channel,Avg. Spend,Note\n1,Mail,99,x\n2,Mail,1.5,x\n2,Radio,7,x\n2,Print,7,x\n2,Blimp,,x\n"
+    main(["rank", write_files(tmp_path / "in", {"weeks.csv": export}), "--save", f"{tmp_path}/out"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/out")) == [
+        (2, "Avg. Spend", "bottom", 1, "Mail", 1.5),
+        (2, "Avg. Spend", "bottom", 2, "Print", 7.0),
+        (2, "Avg. Spend", "top", 1, "Print", 7.0),
+        (2, "Avg. Spend", "top", 2, "Radio", 7.0),
+    ]
+
+
 @pytest.mark.parametrize("command", [["sql", "DROP VIEW campaigns"], ["run", "calendar_audit", "--set", "k=1"]])
 def test_a_mistake_ends_with_a_message(spark, messy_dir, capsys, command):
     with pytest.raises(SystemExit, match="1"):

@@ -5,7 +5,6 @@ import io
 import re
 from collections import defaultdict
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -14,9 +13,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyweek.functions.csv_text import split_fields, split_records
-from tallyweek.operators import sheets, spend
-from tallyweek.plans import landing, streams
-from tallyweek.sources.landing import list_tree, read_feed_folder, read_files, read_sheet_exports, restore_tree
+from tallyweek.plans import feeds, insights, landing, streams
+from tallyweek.sources.landing import list_tree, read_files, restore_tree
 from tallyweek.sources.tables import Tables
 from tests import csv_by_hand
 from tests.support import assert_same_rows, defined_rows, read_campaign_csv, rows_of, tuples_of, write_files
@@ -113,7 +111,13 @@ def test_schema_drift_agrees_with_a_plain_csv_reader(spark, messy_dir, exports):
             kind = next(kind for kind, shape in patterns.items() if all(re.fullmatch(shape, v) for v in values))
             seen[export.feed, name, at + 1, kind].append(export)
     expected = [
-        (*key, len(files), len({e.campaign for e in files}), min(e.landed_at for e in files), max(e.landed_at for e in files))
+        (
+            *key,
+            len(files),
+            len({e.campaign for e in files}),
+            min(e.landed_at for e in files),
+            max(e.landed_at for e in files),
+        )
         for key, files in sorted(seen.items())
     ]
     assert tuples_of(landing.landing_schema_drift(spark, messy_dir)) == expected
@@ -150,7 +154,9 @@ def test_campaigns_get_their_own_csv_and_a_rerun_replaces_all(spark, tables, tmp
 
     landing.landing_tree_scorecard(spark, data, tmp_path / "out", write_files(tmp_path / "both", files))
     written = read_campaign_csv(tmp_path / "out/scorecards")
-    assert {brand: [row["ncac"] for row in rows] for brand, rows in written.items()} == {"Café & Co": ["50.0"], "Tea+": [""]}
+    assert {
+        brand: [row["ncac"] for row in rows] for brand, rows in written.items()
+    } == {"Café & Co": ["50.0"], "Tea+": [""]}
     assert next(iter(written["Tea+"][0])) == "week_name"
 
     smaller = write_files(tmp_path / "one", {f"Tea+/{SALES}/a.csv": sales})
@@ -158,20 +164,27 @@ def test_campaigns_get_their_own_csv_and_a_rerun_replaces_all(spark, tables, tmp
     assert list(read_campaign_csv(tmp_path / "out/scorecards")) == ["Tea+"]
 
 
-def test_a_single_folder_of_short_named_exports_compiles(spark, tmp_path):
-    files = {
-        "Jul1_Jul7.csv": "affiliate_id,affiliate_name,money\n7,Acme (7),5\n8,Zero,0\n",
+def test_stand_alone_jobs_read_a_plain_folder_of_exports(spark, tmp_path):
+    weekly = {
+        "Jul1_Jul7.csv": "affiliate_id,affiliate_name,money\n7,Acme (7),5\n8,Zero,0\n9,Late,pending\n",
         "Jul8_Jul14.csv": "money,affiliate_id,affiliate_name\n6,7,Acme\n",
         "Jul15_Jul21.txt": "affiliate_id,affiliate_name,money\n7,Acme,9\n",
     }
-    rows = read_feed_folder(spark, write_files(tmp_path, files), "weekly_spend", "brand")
-    assert tuples_of(spend.compile_short_exports(rows, 2024), "start_date", "affiliate_name", "spend") == [
-        (date(2024, 7, 1), "Acme", Decimal(5)),
-        (date(2024, 7, 8), "Acme", Decimal(6)),
+    compiled = feeds.compiled_weekly_spend(spark, "", tmp_path / "out", write_files(tmp_path / "Tea", weekly))
+    assert tuples_of(compiled, "campaign", "start_date", "affiliate_name", "spend") == [
+        ("Tea", date(2024, 7, 1), "Acme", 5),
+        ("Tea", date(2024, 7, 8), "Acme", 6),
     ]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/weekly_spend_quarantine")
+    assert tuples_of(set_aside, "record_text", "reason") == [("9,Late,pending", "bad_amount")]
+
+    daily = {"a.csv": "date,network_affiliate_id,affiliate_name,payout\n2024-08-01,7,A,1\n2024-08-02,7,A,2\n"}
+    folder = write_files(tmp_path / "Wool", daily)
+    assert tuples_of(feeds.iso_weekly_spend(spark, "", csv_folder=folder), "week", "spend") == [(31, 3)]
+    assert tuples_of(feeds.anchored_weekly_spend(spark, "", csv_folder=folder), "week", "spend") == [(1, 1), (2, 2)]
 
 
 def test_exported_sheets_read_as_workbooks(spark, tmp_path):
     files = {"a.csv": 'Company,Metric,W1,W2\nAcme,Spend,"$1,000","$1,100"\n', "b.csv": "Company,Metric,W1\nBo,Spend\n"}
-    growth = sheets.last_two_periods(read_sheet_exports(spark, write_files(tmp_path, files)))
+    growth = insights.sheet_last_two_periods(spark, "", csv_folder=write_files(tmp_path, files))
     assert tuples_of(growth, "company", "latest_label", "growth_pct") == [("Acme", "W2", 10.0), ("Bo", "W1", None)]

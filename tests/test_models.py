@@ -31,7 +31,8 @@ def messy_scorecard(spark, messy_dir):
 
 def test_active_affiliates_are_within_five_percent(spark, large_dir):
     weeks = defaultdict(list)
-    for campaign, affiliate, day in duck(large_dir).execute(f"SELECT campaign, affiliate_id, report_day {PAID}").fetchall():
+    paid = duck(large_dir).execute(f"SELECT campaign, affiliate_id, report_day {PAID}").fetchall()
+    for campaign, affiliate, day in paid:
         if day is not None:
             weeks[day - timedelta(day.weekday())].append((campaign, affiliate))
 
@@ -56,7 +57,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(scorecard):
     assert {row[0]: row[1] for row in estimated} == {source: len(values) for source, values in costs.items()}
     for source, size, *quantiles in estimated:
         for q, value in zip((0.1, 0.5, 0.9), quantiles, strict=True):
-            assert value in sorted(costs[source])[max(math.floor((q - 0.01) * size) - 1, 0) : math.ceil((q + 0.01) * size) + 1]
+            first, last = max(math.floor((q - 0.01) * size), 1), math.ceil((q + 0.01) * size) + 1
+            assert value in sorted(costs[source])[first - 1 : last]
 
 
 def test_heavy_affiliates_have_their_true_share(spark, messy_dir):
@@ -79,8 +81,12 @@ def test_budgets_keep_the_total_and_the_limits_for_any_number_of_sources(spark,
     schema = "campaign string, traffic_source string, total_spend double, new_conversions double"
     moved = budgets.reallocate(spark.createDataFrame(rows, schema)).collect()
 
-    assert sorted(row.new_budget for row in moved if row.campaign != "many") == pytest.approx([10, 10, 10, 100, 340, 360])
-    many = sorted((row for row in moved if row.campaign == "many"), key=lambda row: row.new_conversions / row.total_spend)
+    assert sorted(row.new_budget for row in moved if row.campaign != "many") == pytest.approx(
+        [10, 10, 10, 100, 340, 360]
+    )
+    many = sorted(
+        (row for row in moved if row.campaign == "many"), key=lambda row: row.new_conversions / row.total_spend
+    )
     factors = [row.new_budget / row.total_spend for row in many]
     assert factors == pytest.approx(sorted(factors))
     assert [factors[0], factors[-1]] == pytest.approx([0.85, 1.2])
@@ -88,7 +94,9 @@ def test_budgets_keep_the_total_and_the_limits_for_any_number_of_sources(spark,
 
 
 def test_cost_effects_are_within_one_percent_of_a_direct_solution(scorecard):
-    sums = scorecard.dropna(subset=["affiliate_id", "total_spend", "new_conversions"]).groupBy("campaign", "affiliate_id")
+    sums = scorecard.dropna(
+        subset=["affiliate_id", "total_spend", "new_conversions"]
+    ).groupBy("campaign", "affiliate_id")
     pairs = [row for row in sums.sum("total_spend", "new_conversions").collect() if min(row[2:]) > 0]
     uses = Counter(entity for row in pairs for entity in (("campaign", row[0]), ("affiliate", row[1])))
     column = {entity: at for at, entity in enumerate(uses)}
@@ -100,7 +108,9 @@ def test_cost_effects_are_within_one_percent_of_a_direct_solution(scorecard):
 
     fitted = cost_effects.cost_effects(scorecard).collect()
     assert {row[:2]: row.pairs for row in fitted} == uses
-    assert [row.cost_factor for row in fitted] == pytest.approx([math.exp(effects[column[row[:2]]]) for row in fitted], rel=0.01)
+    assert [row.cost_factor for row in fitted] == pytest.approx(
+        [math.exp(effects[column[row[:2]]]) for row in fitted], rel=0.01
+    )
 
 
 def test_forecast_beats_the_last_known_week_without_seeing_the_answer(spark, large_dir):
@@ -109,7 +119,9 @@ def test_forecast_beats_the_last_known_week_without_seeing_the_answer(spark, lar
     rows = forecast.collect()
     assert len(rows) >= 100
     assert all(0 <= row.predicted < math.inf for row in rows)
-    assert sum(abs(row.predicted - row.actual) for row in rows) <= 0.85 * sum(abs(row.baseline - row.actual) for row in rows)
+    assert sum(abs(row.predicted - row.actual) for row in rows) <= 0.85 * sum(
+        abs(row.baseline - row.actual) for row in rows
+    )
 
     held_out = forecast.select("campaign", "week_no", F.lit(7).alias("factor")).distinct()
     altered = weeks.join(held_out, ["campaign", "week_no"], "left").withColumn(
@@ -120,7 +132,12 @@ def test_forecast_beats_the_last_known_week_without_seeing_the_answer(spark, lar
 
 def test_media_mix_recovers_planted_effects(spark):
     # Per channel: baseline, ceiling and carry-over. All share one season.
-    planted = {"lasting": (1000, 40000, 0.6), "instant": (5000, 20000, 0.0), "idle": (8000, 0, 0.0), "idle too": (3000, 0, 0.0)}
+    planted = {
+        "lasting": (1000, 40000, 0.6),
+        "instant": (5000, 20000, 0.0),
+        "idle": (8000, 0, 0.0),
+        "idle too": (3000, 0, 0.0),
+    }
     rng, rows, caused = random.Random(4), [("a", "new", 1, 500.0, 900.0)], Counter()
     for channel, (baseline, ceiling, carry_over) in planted.items():
         spends = [rng.lognormvariate(7, 0.7) for _ in range(104)]
@@ -131,12 +148,16 @@ def test_media_mix_recovers_planted_effects(spark):
             effect = season * ceiling * pressure / (pressure + np.mean(spends))
             caused[channel] += effect
             rows.append(("a", channel, week, spend, float(season * baseline + effect)))
-    weeks = spark.createDataFrame(rows, "campaign string, channel string, week_no int, spend double, all_revenue double")
+    weeks = spark.createDataFrame(
+        rows, "campaign string, channel string, week_no int, spend double, all_revenue double"
+    )
     fitted = {row.channel: row for row in media_mix.media_mix(weeks).collect()}
 
     assert (fitted["lasting"].carry_over, fitted["instant"].carry_over) == (0.6, 0.0)
     for channel in planted:
-        assert fitted[channel].caused_revenue == pytest.approx(caused[channel], abs=0.15 * fitted[channel].reported_revenue)
+        assert fitted[channel].caused_revenue == pytest.approx(
+            caused[channel], abs=0.15 * fitted[channel].reported_revenue
+        )
     assert fitted["lasting"].proposed_weekly_spend > fitted["lasting"].weekly_spend
     assert fitted["idle"].proposed_weekly_spend == pytest.approx(0.85 * fitted["idle"].weekly_spend)
     assert (fitted["new"].caused_revenue, fitted["new"].proposed_weekly_spend) == (None, 500)
@@ -152,7 +173,10 @@ def test_red_zone_probabilities_rank_the_held_out_week(scorecard):
 
 
 def test_red_zone_rows_and_no_leak_from_the_held_out_week(messy_scorecard, messy_dir):
-    statuses = {(row["campaign"], row["affiliate_id"], row["week_name"]): row for row in defined_rows("classify_affiliates", messy_dir)}
+    statuses = {
+        (row["campaign"], row["affiliate_id"], row["week_name"]): row
+        for row in defined_rows("classify_affiliates", messy_dir)
+    }
     latest = {brand: week for brand, _, week in sorted(statuses, key=lambda key: key[2])}
     expected = [
         (brand, affiliate, week + 1, statuses.get((brand, affiliate, week + 1), {}).get("status") == "red_zone")
@@ -163,7 +187,9 @@ def test_red_zone_rows_and_no_leak_from_the_held_out_week(messy_scorecard, messy
     assert [row[:4] for row in predicted] == sorted(expected)
 
     latest_week = F.create_map(*(F.lit(part) for item in latest.items() for part in item))[F.col("campaign")]
-    altered = messy_scorecard.withColumn("ncac", F.when(F.col("week_name") == latest_week, 1e6).otherwise(F.col("ncac")))
+    altered = messy_scorecard.withColumn(
+        "ncac", F.when(F.col("week_name") == latest_week, 1e6).otherwise(F.col("ncac"))
+    )
     repeated = tuples_of(learning.predict_red_zone(altered))
     assert [row[4] for row in repeated] == pytest.approx([row[4] for row in predicted], abs=1e-6)
 
@@ -190,7 +216,9 @@ def test_imputed_sources_beat_the_most_common_label_without_seeing_held_out_ones
 
     masked = F.when(F.col("affiliate_id").rlike("[05]$"), "secret").otherwise(F.col("traffic_source"))
     repeated = learning.impute_traffic_sources(scorecard.withColumn("traffic_source", masked), traffic)
-    assert tuples_of(repeated, "affiliate_id", "predicted_source") == tuples_of(imputed, "affiliate_id", "predicted_source")
+    assert tuples_of(repeated, "affiliate_id", "predicted_source") == tuples_of(
+        imputed, "affiliate_id", "predicted_source"
+    )
 
 
 def test_learners_cope_with_a_single_affiliate_week(spark, messy_scorecard, messy_dir):
@@ -206,7 +234,10 @@ def test_learners_cope_with_a_single_affiliate_week(spark, messy_scorecard, mess
 @pytest.mark.parametrize("size", ["messy_dir", "large_dir"])
 def test_recommendations_are_complete_and_beat_popularity(spark, request, size):
     data_dir = request.getfixturevalue(size)
-    newest_first = f"SELECT campaign, affiliate_id {PAID} AND report_day IS NOT NULL GROUP BY ALL ORDER BY min(report_day) DESC, 2"
+    newest_first = (
+        f"SELECT campaign, affiliate_id {PAID} AND report_day IS NOT NULL "
+        "GROUP BY ALL ORDER BY min(report_day) DESC, affiliate_id"
+    )
     rosters = defaultdict(list)
     for campaign, affiliate in duck(data_dir).execute(newest_first).fetchall():
         rosters[campaign].append(affiliate)

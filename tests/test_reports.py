@@ -26,7 +26,9 @@ def lines_in(folder) -> list[str]:
 def test_channel_digest_covers_the_four_channels_and_no_others(spark, tables):
     names = ["Radio", "Print", "Cinema", "Mail", "Posters"]
     latest = [("Tea", 2, name, 100 if at else None, 10 * (at + 1), 4, 25, 25) for at, name in enumerate(names)]
-    (row,) = reports.channel_digest(spark, tables(channel_metrics=[("Tea", 1, "Blimp", 1, 999, 1, 99, 1), *latest])).collect()
+    (row,) = reports.channel_digest(
+        spark, tables(channel_metrics=[("Tea", 1, "Blimp", 1, 999, 1, 99, 1), *latest])
+    ).collect()
     assert row.message == (
         "Tea, week 2\n"
         "Highest revenue: Posters earned $1,250.00 from 50 customers (spend $100.00, $25.00 per new customer); "
@@ -65,7 +67,9 @@ def test_affiliate_digest_tells_the_weeks_story(spark, tables):
         campaigns=[("Tea", False, [], None, ["7", "8"], None, None)],
         campaign_weeks=[("Tea", 1, "2024-07-01", "2024-07-07"), ("Tea", 2, "2024-07-08", "2024-07-14")],
         daily_payouts=[("Tea", "f", "2024-08-01", f"2024-07-{day}", who, None, spend) for who, day, spend, _ in weeks],
-        daily_attribution=[("Tea", "f", "2024-08-01", f"2024-07-{day}", who, None, n, n, 100 * n, 0) for who, day, _, n in weeks],
+        daily_attribution=[
+            ("Tea", "f", "2024-08-01", f"2024-07-{day}", who, None, n, n, 100 * n, 0) for who, day, _, n in weeks
+        ],
     )
     assert reports.affiliate_digest(spark, data).first().message.splitlines() == [
         "## Tea: week 2",
@@ -99,7 +103,9 @@ def test_drafts_are_checked_against_the_sheet(spark, tables, tmp_path):
         None: (0, 2, False, False),
     }
     drafts = [(at, "100% Wool", draft) for at, draft in enumerate(findings)]
-    spark.createDataFrame(drafts, "workbook_id bigint, company string, draft string").write.parquet(f"{tmp_path}/drafts")
+    spark.createDataFrame(
+        drafts, "workbook_id bigint, company string, draft string"
+    ).write.parquet(f"{tmp_path}/drafts")
     data = tables(sheet_rows=[(at, *row[1:]) for at in range(len(drafts)) for row in SHEET])
 
     checked = tuples_of(reports.report_quality_review(spark, data, tmp_path, f"{tmp_path}/drafts"))

@@ -9,6 +9,7 @@ from tallyweek.operators import ranking, trends
 from tallyweek.plans import audits, channels, feeds, insights, scorecards
 from tallyweek.plans.inputs import Inputs
 from tallyweek.settings import EXPORT_YEAR_SETTING
+from tallyweek.sources.tables import Feeds
 from tests.awkward_data import cohort_file
 from tests.support import assert_same_rows, read_campaign_csv, read_csv_folder, rows_of, tuples_of
 
@@ -53,6 +54,12 @@ def test_networks_and_labels_never_multiply_and_brands_never_mix(spark, two_bran
     ]
 
 
+def test_absent_feeds_count_as_empty(spark, two_brands):
+    inputs = Inputs(spark, two_brands)
+    delivered = Feeds.of(spark, weekly_spend=inputs["weekly_spend"], tiered_attribution=inputs["tiered_attribution"])
+    assert tuples_of(inputs.scorecard(delivered), "campaign", "total_spend") == [("a", None), ("a", 60), ("b", None)]
+
+
 def test_every_unit_of_spend_is_accounted_for(spark, two_brands):
     assert tuples_of(audits.spend_reconciliation(spark, two_brands), "feed", "outcome", "amount") == [
         ("daily_payouts", "no_affiliate", 5),
@@ -93,15 +100,28 @@ def test_row_order_and_partitioning_do_not_matter(spark, messy_dir):
 
 
 def test_contributions_add_up_to_the_brands_change(spark, messy_dir):
-    costs = {row[:2]: row[2] for row in tuples_of(insights.brand_weekly_totals(spark, messy_dir), "campaign", "week_name", "ncac")}
-    explained = insights.ncac_change_drivers(spark, messy_dir).groupBy("campaign", "week_name").sum("contribution").collect()
+    costs = {
+        row[:2]: row[2]
+        for row in tuples_of(insights.brand_weekly_totals(spark, messy_dir), "campaign", "week_name", "ncac")
+    }
+    explained = insights.ncac_change_drivers(spark, messy_dir).groupBy("campaign", "week_name").sum(
+        "contribution"
+    ).collect()
     assert explained
     for brand, week, change in explained:
         assert change == pytest.approx(costs[brand, week] - costs[brand, week - 1], abs=1e-6)
 
 
 def test_status_needs_both_the_level_and_the_trend(spark):
-    weeks = [(1, 300.0, 1), (2, 290.0, 1), (3, 310.0000001, 1), (4, 320.0, 2), (5, 400.0, 2), (6, 350.0, 3), (8, 500.0, 4)]
+    weeks = [
+        (1, 300.0, 1),
+        (2, 290.0, 1),
+        (3, 310.0000001, 1),
+        (4, 320.0, 2),
+        (5, 400.0, 2),
+        (6, 350.0, 3),
+        (8, 500.0, 4),
+    ]
     scorecard = spark.createDataFrame(
         [("a", week, "7", cost, sales, sales) for week, cost, sales in weeks],
         "campaign string, week_name int, affiliate_id string, ncac double, all_revenue int, all_conversions int",

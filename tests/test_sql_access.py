@@ -55,7 +55,9 @@ def submitted(spark, tables, tmp_path):
 def test_only_single_valid_read_only_queries_are_accepted(spark, submitted):
     verdicts = tuples_of(adhoc.check_sql(spark, submitted))
     accepted, rejected = verdicts[: len(SOUND) + 1], verdicts[len(SOUND) + 1 :]
-    assert [verdict[1:] for verdict in accepted] == [(True, names, None) for names in (*SOUND.values(), "channel,spend")]
+    assert [verdict[1:] for verdict in accepted] == [
+        (True, names, None) for names in (*SOUND.values(), "channel,spend")
+    ]
     assert [(verdict[1], verdict[2], bool(verdict[3])) for verdict in rejected] == [(False, None, True)] * len(UNSOUND)
 
 

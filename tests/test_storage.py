@@ -21,7 +21,27 @@ from tallyweek.sources.tables import Feeds
 from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files
 
 # Made-up names that CSV writers and readers tend to alter.
-TRICKY_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#a", "NA", "null", "Télé 通販", "\ufeffa", "\t"]
+TRICKY_TEXTS = [
+    None,
+    "",
+    " ",
+    " a ",
+    '"',
+    '""',
+    "a,b",
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\n",
+    "\\",
+    '\\"',
+    "#a",
+    "NA",
+    "null",
+    "Télé 通販",
+    "\ufeffa",
+    "\t",
+]
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -137,7 +157,9 @@ def test_payout_batches_merge_in_any_order_and_any_number_of_times(spark, messy_
 
 def test_late_refresh_reports_the_difference_between_two_full_builds(spark, messy_dir):
     def by_key(rows):
-        return {tuple(row[name] for name in SCORECARD_KEY): tuple(row[name] for name in SCORECARD_MEASURES) for row in rows}
+        return {
+            tuple(row[name] for name in SCORECARD_KEY): tuple(row[name] for name in SCORECARD_MEASURES) for row in rows
+        }
 
     early = {feed: f"FROM '{messy_dir}/{feed}.parquet' WHERE landed_at < '2024-12-01'" for feed in Feeds._fields}
     old = by_key(defined_rows("affiliate_scorecard", messy_dir, **early))
@@ -157,7 +179,9 @@ def test_refresh_touches_only_late_campaigns_and_heals_a_stopped_one(spark, tabl
     data = tables(
         campaigns=[(brand, False, [], None, ["7"], None, None) for brand in ("quiet", "late")],
         campaign_weeks=[(brand, 1, "2024-07-01", "2024-07-07") for brand in ("quiet", "late")],
-        daily_attribution=[(brand, "a.csv", landed, "2024-07-02", "7", None, 1, 1, 10, 10) for brand, landed in arrivals],
+        daily_attribution=[
+            (brand, "a.csv", landed, "2024-07-02", "7", None, 1, 1, 10, 10) for brand, landed in arrivals
+        ],
     )
     inputs = Inputs(spark, data)
     store = PublishedScorecards(str(tmp_path), inputs.scorecard)

@@ -6,9 +6,8 @@ import pytest
 
 from tallyweek.plans.inputs import Inputs
 from tallyweek.plans.registry import JOBS
-from tallyweek.sources.landing import watch_tree
 from tallyweek.sources.tables import Feeds
-from tallyweek.streaming import landing, scorecard
+from tallyweek.streaming import scorecard
 from tallyweek.streaming.runs import read_stream
 from tests import csv_by_hand
 from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files, write_table
@@ -32,7 +31,13 @@ def run_twice(spark, name: str, data_dir: str, folder: Path):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_weekly_payouts", "stream_payout_dedup", "stream_daily_ncac", "stream_scorecard", "stream_red_zone_alerts"]
+    "name", [
+        "stream_weekly_payouts",
+        "stream_payout_dedup",
+        "stream_daily_ncac",
+        "stream_scorecard",
+        "stream_red_zone_alerts",
+    ]
 )
 def test_a_restart_neither_loses_nor_doubles_rows(spark, messy_dir, tmp_path, name):
     assert_same_rows(rows_of(run_twice(spark, name, messy_dir, tmp_path)), defined_rows(name, messy_dir))
@@ -60,7 +65,7 @@ def test_a_watched_folder_is_loaded_file_by_file(spark, tmp_path):
     root, folder = tmp_path / "drop folder", "Café 100%+/Affiliate Network Platform/weekly_spend"
     for week in (1, 2):
         write_files(root, {f"{folder}/W{week}.csv": "affiliate_id,affiliate_name,money\n7,Acme,5\n7,Acme,pending\n"})
-        totals = landing.ingest(watch_tree(spark, root), str(tmp_path / "out")).result()
+        totals = JOBS["stream_landing_ingest"](spark, "", tmp_path / "out", root)
         assert tuples_of(totals) == [("Café 100%+", "weekly_spend", week, week, week, 5 * week)]
 
 
@@ -80,9 +85,13 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, tables, tmp_path):
         for feed, row in arrivals:
             write_table(tmp_path / feed / f"{len(list((tmp_path / feed).iterdir()))}.parquet", feed, [row])
         live = Feeds(*(read_stream(spark, str(tmp_path / feed), feed, 100) for feed in Feeds._fields))
-        return tuples_of(scorecard.live_alerts(inputs.weekly_sums(live), str(tmp_path)).result(), "affiliate_id", "ncac")
+        return tuples_of(
+            scorecard.live_alerts(inputs.weekly_sums(live), str(tmp_path)).result(), "affiliate_id", "ncac"
+        )
 
     assert alerts_after(pay("7", "01", 100), pay("7", "08", 400), pay("8", "01", 100), pay("8", "08", 500)) == []
-    assert alerts_after(*(credit(affiliate, day) for affiliate in "78" for day in ("01", "08"))) == [("7", 400), ("8", 500)]
+    assert alerts_after(
+        *(credit(affiliate, day) for affiliate in "78" for day in ("01", "08"))
+    ) == [("7", 400), ("8", 500)]
     assert alerts_after(credit("7", "09"), pay("8", "09", 1)) == [("8", 501)]
     assert alerts_after(credit("7", "15")) == []
