@@ -33,7 +33,7 @@ def total_or_zero(value: Column | str) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """The :func:`total` of each column, under its own name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in names]
 
 
 def or_zero(value: Column | str) -> Column:

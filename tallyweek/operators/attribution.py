@@ -2,12 +2,10 @@
 
 Each feed is first *labelled* (every row gets its affiliate, period and measures) and then filtered
 by an ordered set of rules. The drop audit reads the same rules, so it cannot drift from the feeds.
+A feed's *lines* are the rows that remain, each with its calendar week.
 """
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.affiliates import UNFILLED_ID_MACRO, id_from_platform, id_from_tier
@@ -17,95 +15,78 @@ from tallyweek.operators.calendar import join_week_exact, join_week_range, with_
 from tallyweek.operators.frames import union_all, with_parsed
 from tallyweek.schemas import ATTRIBUTION_MEASURES, WEEK
 
-_LINE_COLUMNS = [*WEEK, "affiliate_id", *ATTRIBUTION_MEASURES]
+_ALLOW_LISTED = "array_contains(campaign_numbers, campaign_id)"
+_UNDER_NETWORK_LABEL = "campaign_id = network_label"
 
-# The daily tool's names for the four measures.
-_DAILY_MEASURES = {
-    "all_conversions": "transactions",
-    "all_revenue": "attributed_rev",
-    "new_conversions": "transactions_1st_time",
-    "new_revenue": "attributed_rev_1st_time",
+# What a labelled row must satisfy, keyed by the reason for dropping it otherwise.
+TIERED_RULES = {
+    "other_channel": "tier_1 = 'Affiliate'",
+    "excluded_network": "(tier_2 = excluded_network) IS NOT TRUE",
+    "no_numeric_tier": "tier_3 NOT RLIKE '^[A-Za-z]'",
+}
+DAILY_RULES = {
+    "unknown_campaign": "configured",
+    "other_channel": f"{_ALLOW_LISTED} OR {_UNDER_NETWORK_LABEL}",
+    "placeholder_id": f"(affiliate_id IN (network_label, '{UNFILLED_ID_MACRO}')) IS NOT TRUE",
 }
 
+# The four measures in each tool's own terms. A cohort file adds 0 to the other cohort's pair.
+_TIERED_MEASURES = [
+    "if(period.all_customers, conversions, 0) AS all_conversions",
+    "if(period.all_customers, revenue, 0) AS all_revenue",
+    "if(period.all_customers, 0, conversions) AS new_conversions",
+    "if(period.all_customers, 0, revenue) AS new_revenue",
+]
+_DAILY_MEASURES = [
+    "transactions AS all_conversions",
+    "attributed_rev AS all_revenue",
+    "transactions_1st_time AS new_conversions",
+    "attributed_rev_1st_time AS new_revenue",
+]
+
 
 def label_tiered(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add the period, the affiliate id and the four measures; the other cohort's pair is 0."""
-    configured = rows.join(campaigns.select("campaign", "excluded_network"), "campaign", "left")
-    everyone = F.col("period.all_customers")
-    return with_parsed(configured, "period", cohort_period("file_name")).withColumns(
-        {
-            "week_start_date": F.col("period.week_start_date"),
-            "week_end_date": F.col("period.week_end_date"),
-            "affiliate_id": id_from_tier("tier_3"),
-            "all_conversions": F.when(everyone, F.col("conversions")).otherwise(0),
-            "all_revenue": F.when(everyone, F.col("revenue")).otherwise(0),
-            "new_conversions": F.when(~everyone, F.col("conversions")).otherwise(0),
-            "new_revenue": F.when(~everyone, F.col("revenue")).otherwise(0),
-        }
+    """Add the period from the file name, the affiliate id from the third tier, and the measures."""
+    return (
+        rows.join(campaigns.select("campaign", "excluded_network"), "campaign", "left")
+        .transform(with_parsed, "period", cohort_period("file_name"))
+        .withColumn("affiliate_id", id_from_tier("tier_3"))
+        .selectExpr("*", "'tiered_attribution' AS feed", "period.*", *_TIERED_MEASURES)
     )
 
 
-def tiered_rules() -> dict[str, Column]:
-    """What a labelled tiered row must satisfy, keyed by the reason for dropping it otherwise."""
-    return {
-        "other_channel": F.col("tier_1") == "Affiliate",
-        "excluded_network": F.col("tier_2").isNull() | ~F.col("tier_2").eqNullSafe(F.col("excluded_network")),
-        "no_numeric_tier": ~F.col("tier_3").rlike("^[A-Za-z]"),
-    }
-
-
 def label_daily(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add the day and the affiliate id: an allow-listed ``campaign_id``, else the network's ``medium``."""
-    settings = campaigns.select("campaign", "campaign_numbers", "network_label", F.lit(True).alias("configured"))
-    network_json = F.when(_under_network_label(), F.col("platform"))
-    affiliate_id = F.when(_allow_listed(), F.col("campaign_id")).otherwise(F.col("medium"))
+    """Add the day, the measures and the affiliate id: an allow-listed ``campaign_id``, else the JSON's."""
+    settings = campaigns.selectExpr("campaign", "campaign_numbers", "network_label", "true AS configured")
+    from_network = F.when(F.expr(_UNDER_NETWORK_LABEL), id_from_platform("platform"))
+    affiliate_id = F.when(F.expr(_ALLOW_LISTED), F.col("campaign_id")).otherwise(from_network)
     return (
         rows.join(settings, "campaign", "left")
         .transform(with_report_day)
-        .transform(with_parsed, "medium", id_from_platform(network_json))
-        .withColumn("affiliate_id", affiliate_id)
-        .withColumns({measure: F.col(source) for measure, source in _DAILY_MEASURES.items()})
+        .transform(with_parsed, "affiliate_id", affiliate_id)
+        .selectExpr("*", "'daily_attribution' AS feed", *_DAILY_MEASURES)
     )
 
 
-def daily_rules() -> dict[str, Column]:
-    """What a labelled daily row must satisfy, keyed by the reason for dropping it otherwise."""
-    affiliate_id = F.col("affiliate_id")
-    placeholder = affiliate_id.eqNullSafe(F.col("network_label")) | (affiliate_id == UNFILLED_ID_MACRO)
-    return {
-        "unknown_campaign": F.col("configured"),
-        "other_channel": _allow_listed() | _under_network_label(),
-        "placeholder_id": affiliate_id.isNull() | ~placeholder,
-    }
-
-
 def affiliate_days(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The dated daily rows that belong to affiliates, before any calendar applies."""
-    kept = label_daily(rows, campaigns).where(reduce(and_, daily_rules().values()))
-    return kept.where(F.col("report_day").isNotNull()).select(
-        "campaign", "report_day", "affiliate_id", *ATTRIBUTION_MEASURES
-    )
+    return label_daily(rows, campaigns).where(_all_of(*DAILY_RULES.values(), "report_day IS NOT NULL"))
 
 
 def tiered_lines(rows: DataFrame, campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Tiered rows of managed affiliates whose file covers exactly one of the campaign's weeks."""
-    kept = label_tiered(rows, campaigns).where(reduce(and_, tiered_rules().values()))
-    return join_week_exact(kept, calendar).select(*_LINE_COLUMNS)
+    return join_week_exact(label_tiered(rows, campaigns).where(_all_of(*TIERED_RULES.values())), calendar)
 
 
 def daily_lines(rows: DataFrame, campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily rows of affiliates, once for every calendar week that contains their day."""
-    return join_week_range(affiliate_days(rows, campaigns), calendar).select(*_LINE_COLUMNS)
+    return join_week_range(affiliate_days(rows, campaigns), calendar)
 
 
 def attribution_lines(tiered: DataFrame, daily: DataFrame, campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
     """The lines of both tools, with the name of their ``feed``."""
-    return union_all(
-        [
-            tiered_lines(tiered, campaigns, calendar).withColumn("feed", F.lit("tiered_attribution")),
-            daily_lines(daily, campaigns, calendar).withColumn("feed", F.lit("daily_attribution")),
-        ]
-    )
+    both = [tiered_lines(tiered, campaigns, calendar), daily_lines(daily, campaigns, calendar)]
+    return union_all(lines.selectExpr("feed", *WEEK, "affiliate_id", *ATTRIBUTION_MEASURES) for lines in both)
 
 
 def sum_attribution_by_week(lines: DataFrame) -> DataFrame:
@@ -113,9 +94,5 @@ def sum_attribution_by_week(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*WEEK, "affiliate_id").agg(*totals(*ATTRIBUTION_MEASURES))
 
 
-def _allow_listed() -> Column:
-    return F.array_contains("campaign_numbers", F.col("campaign_id"))
-
-
-def _under_network_label() -> Column:
-    return F.col("campaign_id") == F.col("network_label")
+def _all_of(*conditions: str) -> str:
+    return " AND ".join(f"({condition})" for condition in conditions)

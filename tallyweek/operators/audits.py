@@ -30,10 +30,10 @@ def reconcile_spend(feeds: Feeds, credited: DataFrame, calendar: DataFrame, year
     outcomes = []
     for feed, (rows, dates, flag) in stages.items():
         rules = {
-            "no_period": F.col(dates[0]).isNotNull(),
-            "outside_calendar": F.col("on_calendar"),
-            "no_affiliate": F.col("affiliate_id").isNotNull(),
-            "unattributed": F.col("attributed"),
+            "no_period": f"{dates[0]} IS NOT NULL",
+            "outside_calendar": "on_calendar",
+            "no_affiliate": "affiliate_id IS NOT NULL",
+            "unattributed": "attributed",
         }
         outcomes.append(
             rows.groupBy(*PARTNERSHIP, *dates)
@@ -54,10 +54,10 @@ def attribution_outcomes(feeds: Feeds, campaigns: DataFrame, calendar: DataFrame
     tiered = attribution.label_tiered(feeds.tiered_attribution, campaigns)
     daily = attribution.label_daily(feeds.daily_attribution, campaigns)
     stages = {
-        "tiered_attribution": (tiered, attribution.tiered_rules(), flag_listed_periods),
-        "daily_attribution": (daily, attribution.daily_rules(), flag_covered_days),
+        "tiered_attribution": (tiered, attribution.TIERED_RULES, flag_listed_periods),
+        "daily_attribution": (daily, attribution.DAILY_RULES, flag_covered_days),
     }
-    last_rules = {"no_week": F.col("on_calendar"), "kept_without_id": F.col("affiliate_id").isNotNull()}
+    last_rules = {"no_week": "on_calendar", "kept_without_id": "affiliate_id IS NOT NULL"}
     return {
         feed: flag(labelled, calendar, ["campaign"], "on_calendar").select(
             *getattr(feeds, feed).columns, _first_broken(rules | last_rules, otherwise="kept").alias("outcome")
@@ -139,6 +139,7 @@ def compare_tools(credited: DataFrame) -> DataFrame:
     )
 
 
-def _first_broken(rules: dict[str, Column], otherwise: str) -> Column:
+def _first_broken(rules: dict[str, str], otherwise: str) -> Column:
     """The name of the first rule that is false or null for the row."""
-    return F.coalesce(*(F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()), F.lit(otherwise))
+    broken = [F.when(F.expr(f"({rule}) IS NOT TRUE"), name) for name, rule in rules.items()]
+    return F.coalesce(*broken, F.lit(otherwise))

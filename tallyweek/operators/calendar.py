@@ -17,7 +17,7 @@ def with_report_day(rows: DataFrame) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have a ``report_day``."""
-    return with_report_day(rows).where(F.col("report_day").isNotNull())
+    return with_report_day(rows).where("report_day IS NOT NULL")
 
 
 def join_week_range(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -29,14 +29,14 @@ def join_week_range(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         rows.withColumn("monday", monday_of("report_day"))
         .join(_by_monday(calendar), ["campaign", "monday"])
-        .where(F.col("report_day").between(F.col("week_start_date"), F.col("week_end_date")))
+        .where("report_day BETWEEN week_start_date AND week_end_date")
         .drop("monday")
     )
 
 
 def join_week_exact(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Give rows the ``week_name`` of their exact period; periods off the calendar vanish."""
-    return rows.join(calendar.select(*WEEK), PERIOD)
+    return rows.join(calendar, PERIOD)
 
 
 def flag_covered_days(rows: DataFrame, periods: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -141,10 +141,5 @@ def week_before(value: Column | str, series: Sequence[str], week: str) -> Column
 
 def _by_monday(periods: DataFrame) -> DataFrame:
     """Repeat each period for the Monday of every Monday-to-Sunday week that it touches."""
-    first_monday = monday_of("week_start_date")
-    further_weeks = F.floor(F.datediff("week_end_date", first_monday) / 7).cast("int")
-    return (
-        periods.where(F.col("week_start_date") <= F.col("week_end_date"))
-        .withColumn("monday", F.explode(F.sequence(F.lit(0), further_weeks)))
-        .withColumn("monday", F.date_add(first_monday, 7 * F.col("monday")))
-    )
+    mondays = "sequence(trunc(week_start_date, 'week'), week_end_date, INTERVAL 7 DAYS)"
+    return periods.where("week_start_date <= week_end_date").selectExpr("*", f"explode({mondays}) AS monday")

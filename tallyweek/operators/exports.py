@@ -185,10 +185,11 @@ def control_totals(feeds: Feeds) -> DataFrame:
 
 def schema_drift(exports: DataFrame) -> DataFrame:
     """Every combination of column name, position and inferred type that a feed's files show."""
-    first_fit = F.when(~_is_record(), 0)
-    for at, pattern in enumerate(_COLUMN_TYPES.values()):
-        first_fit = first_fit.when(is_missing_or(F.col("value"), pattern), at)
-    inferred_type = F.get(F.lit([*_COLUMN_TYPES, "text"]), F.max(first_fit.otherwise(len(_COLUMN_TYPES))))
+    # Trying the widest pattern first settles the many text values with a single match.
+    width = F.when(~_is_record(), 0)
+    for at, pattern in reversed(list(enumerate(_COLUMN_TYPES.values()))):
+        width = width.when(~is_missing_or(F.col("value"), pattern), at + 1)
+    inferred_type = F.get(F.lit([*_COLUMN_TYPES, "text"]), F.max(width.otherwise(0)))
     cells = (
         _explode_records(_with_header(exports))
         .where(F.size("fields") == F.size("header"))

@@ -4,7 +4,7 @@ Spend and attribution are not joined. Their lines are appended and summed in one
 needs a single shuffle of partial sums, cannot multiply a measure, and runs unchanged on streams.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import kpis, ratio, total, totals
@@ -85,10 +85,7 @@ def _spend_on_calendar(feeds: Feeds, calendar: DataFrame, year: int) -> DataFram
     weekly = join_week_exact(weekly_spend_lines(feeds.weekly_spend, year).drop("week_name"), calendar)
     # Spend belongs to a period, not to a week number. Where a calendar lists one period under
     # several numbers, each of them shows the period's unified spend, which counts every listing.
-    listings = F.count("*").over(Window.partitionBy(*PERIOD)).cast("int")
-    listed = calendar.withColumn("listing", listings).withColumn(
-        "listing", F.explode(F.sequence(F.lit(1), "listing"))
-    )
+    counted = calendar.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(PERIOD)}) AS listings")
+    daily = payout_lines(feeds.daily_payouts, counted.selectExpr("*", "explode(sequence(1, listings)) AS listing"))
     columns = [*WEEK, "affiliate_id", "affiliate_name", "spend"]
-    lines = union_all([weekly.select(*columns), payout_lines(feeds.daily_payouts, listed).select(*columns)])
-    return identified(lines)
+    return identified(union_all(lines.selectExpr(*columns) for lines in (weekly, daily)))

@@ -38,13 +38,13 @@ def weekly_spend_lines(weekly_spend: DataFrame, year: int) -> DataFrame:
 
     Nothing is dropped or cleaned; rows of other files have null week columns.
     """
-    return with_parsed(weekly_spend, "period", numbered_period("file_name", year)).select(
+    return with_parsed(weekly_spend, "period", numbered_period("file_name", year)).selectExpr(
         "campaign",
         "period.*",
         "affiliate_id",
         "affiliate_name",
-        F.lit("weekly_spend").alias("affiliate_network_platform"),
-        F.col("money").alias("spend"),
+        "'weekly_spend' AS affiliate_network_platform",
+        "money AS spend",
     )
 
 
