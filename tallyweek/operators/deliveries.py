@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.file_names import cohort_period, numbered_period
 from tallyweek.functions.numbers import total_or_zero, totals
 from tallyweek.operators.calendar import dated
-from tallyweek.operators.exports import feed_amounts, feed_files
+from tallyweek.operators.exports import LAYOUTS, feed_amounts, feed_files
 from tallyweek.operators.frames import top_k, union_all, with_group_totals, with_parsed
 from tallyweek.operators.spend import dated_payouts, payout_rows
 from tallyweek.schemas import FEED_AMOUNTS, PERIOD, WEEK
@@ -137,7 +137,7 @@ def unkeyed_payouts(payouts: DataFrame) -> DataFrame:
 
 def _fingerprints(feed: str, rows: DataFrame) -> DataFrame:
     """One row per file; its fingerprint adds up two independent hashes of each distinct row."""
-    content = [name for name in rows.columns if name not in ("campaign", "file_name", "landed_at")]
+    content = list(LAYOUTS[feed].types)
     # The hash skips nulls, so it also takes in which columns are null.
     hashed = [*content, *(F.isnull(name) for name in content)]
     halves = ["first_hash", "second_hash"]

@@ -104,15 +104,16 @@ def payouts_by_anchored_week(payouts: DataFrame, anchor: date, first_length: int
     return _relabel_payouts(payouts, anchored_week_columns("report_day", anchor, first_length))
 
 
+def clean_payouts(payouts: DataFrame) -> DataFrame:
+    """The :func:`payouts_by_iso_week` that have a day, an id and a name, and are not zero."""
+    rows = _without_zero_spend(payouts_by_iso_week(payouts))
+    return rows.where("report_day IS NOT NULL AND affiliate_id IS NOT NULL AND affiliate_name IS NOT NULL")
+
+
 def sum_spend_by_iso_week(cleaned: DataFrame) -> DataFrame:
-    """Sum :func:`payouts_by_iso_week`, leaving out zero payouts and rows without day, id or name."""
+    """Spend per ISO week, affiliate id and name; nothing but unknown amounts gives 0."""
     keys = ["campaign", "week", "start_date", "end_date", "affiliate_id", "affiliate_name"]
-    return (
-        _without_zero_spend(cleaned)
-        .dropna(subset=["start_date", "affiliate_id", "affiliate_name"])
-        .groupBy(*keys)
-        .agg(total_or_zero("spend").alias("spend"))
-    )
+    return cleaned.groupBy(*keys).agg(total_or_zero("spend").alias("spend"))
 
 
 def compile_short_exports(weekly_spend: DataFrame, year: int) -> DataFrame:

@@ -62,7 +62,7 @@ def iso_weekly_spend(
     folder = job_folder(spark, output_dir)
     payouts = _feed_rows(Inputs(spark, data_dir), "daily_payouts", csv_folder, folder)
     store = TableStore(spark, folder)
-    cleaned = store.replace("clean_payouts", spend.payouts_by_iso_week(payouts))
+    cleaned = store.replace("clean_payouts", spend.clean_payouts(payouts))
     return store.replace("iso_weekly_spend", spend.sum_spend_by_iso_week(cleaned))
 
 

@@ -1,45 +1,47 @@
 """Stored results that are brought up to date in part rather than rebuilt."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallyweek.functions.dates import landed_before
 from tallyweek.operators.deliveries import PAYOUT_DAY, latest_deliveries, superseding, unkeyed_payouts
 from tallyweek.operators.frames import broadcast_if_small, look_up, union_all
+from tallyweek.operators.scorecard import changes_since
+from tallyweek.sources.files import finished_folders
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.tables import Feeds
 
 
-@dataclass(frozen=True)
-class PublishedScorecards:
-    """Scorecards in one Parquet folder per campaign. ``build`` computes them from the raw feeds."""
+def refresh_scorecards(feeds: Feeds, build: Callable[[Feeds], DataFrame], folder: str, since: str) -> DataFrame:
+    """Rebuild only the campaigns with rows landed at or after ``since``, and say what changed.
 
-    path: str
-    build: Callable[[Feeds], DataFrame]
-
-    def publish(self, feeds: Feeds, until: str) -> DataFrame:
-        """Replace all campaigns from the rows landed before ``until``, and return the store."""
-        return self._write(self.build(feeds.each(lambda rows: rows.where(landed_before(until)))), "static")
-
-    def refresh(self, feeds: Feeds, since: str) -> DataFrame:
-        """Replace the campaigns that have rows landed at or after ``since``, and return the store.
-
-        Those campaigns are rebuilt from the feeds alone and never from what is stored, so a refresh
-        that stopped at any point is completed by running it again.
-        """
-        arrivals = feeds.each(lambda rows: rows.where(~landed_before(since)).select("campaign"))
-        touched = broadcast_if_small(union_all(arrivals).distinct())
-        their_rows = feeds.each(lambda rows: look_up(rows, touched, ["campaign"], "left_semi"))
-        return self._write(self.build(their_rows), "dynamic")
+    The scorecards are kept in ``<folder>/current``, one Parquet folder per campaign, and are first
+    published from the earlier rows if there are none. ``build`` computes them from raw feeds. Since
+    campaigns are rebuilt from the feeds and never from what is stored, and the old figures are copied
+    aside only once, a refresh that stopped at any point is completed by running it again.
+    """
+    earlier = build(feeds.each(lambda rows: rows.where(landed_before(since))))
+    spark, before = earlier.sparkSession, "before_" + "".join(filter(str.isdigit, since))
 
-    def _write(self, scorecard: DataFrame, overwrite_mode: str) -> DataFrame:
+    def write(scorecard: DataFrame, overwrite_mode: str) -> None:
         writer = scorecard.hint("rebalance", "campaign").write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy="campaign")
-        stored = scorecard.sparkSession.read.schema(scorecard.schema).parquet(self.path)
+        writer.parquet(f"{folder}/current", mode="overwrite", partitionBy="campaign")
+
+    def read(name: str) -> DataFrame:
         # Spark files an empty name under the null partition, and no campaign is null.
-        return stored.fillna("", ["campaign"]).select(*scorecard.columns)
+        return spark.read.schema(earlier.schema).parquet(f"{folder}/{name}").fillna("", ["campaign"])
+
+    finished = finished_folders(spark, folder)
+    if "current" not in finished:
+        write(earlier, "static")
+    if before not in finished:
+        read("current").write.parquet(f"{folder}/{before}", mode="overwrite")
+
+    arrivals = feeds.each(lambda rows: rows.where(~landed_before(since)).select("campaign"))
+    touched = broadcast_if_small(union_all(arrivals).distinct())
+    write(build(feeds.each(lambda rows: look_up(rows, touched, ["campaign"], "left_semi"))), "dynamic")
+    return changes_since(read("current"), read(before))
 
 
 def merge_payouts(payouts: DataFrame, folder: str, batch: str) -> DataFrame:

@@ -37,8 +37,9 @@ class RunningJob:
     def result(self) -> DataFrame:
         """Wait for the job to end and read its result. If one query fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in self.queries:
                 query.stop()

@@ -226,6 +226,8 @@ def test_learners_cope_with_a_single_affiliate_week(spark, messy_scorecard, mess
     traffic = Inputs(spark, messy_dir)["affiliate_traffic"]
     assert tuples_of(learning.segment_affiliates(one), "segment") == [(0,)]
     assert tuples_of(learning.impute_traffic_sources(one, traffic), "predicted_source") == [("b + a,, b",)]
+    blank = one.withColumn("traffic_source", F.lit(" "))
+    assert tuples_of(learning.impute_traffic_sources(blank, traffic)) == [("7", "", False, "")]
     unlabelled = one.withColumn("traffic_source", F.lit(None).cast("string"))
     assert tuples_of(learning.impute_traffic_sources(unlabelled, traffic)) == [("7", None, False, None)]
     assert tuples_of(cost_effects.cost_effects(one), "cost_factor") == [(1.0,), (1.0,)]

@@ -16,7 +16,7 @@ from tallyweek.sources.catalog import TableStore
 from tallyweek.sources.csv_files import read_csv
 from tallyweek.sources.database import Database
 from tallyweek.sources.keyed_table import KeyedTable
-from tallyweek.sources.published import PublishedScorecards, merge_payouts
+from tallyweek.sources.published import merge_payouts
 from tallyweek.sources.tables import Feeds
 from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files
 
@@ -73,7 +73,7 @@ def test_csv_files_with_different_headers_are_never_mixed_up(spark, tmp_path):
 def test_database_totals_are_written_back_in_full_and_replaced(spark, messy_dir):
     channels.database_channel_extract(spark, messy_dir)
     database = Database(Database.embedded(spark).url, connections=3)
-    channels.database_channel_extract(spark, messy_dir, database)
+    channels.database_channel_extract(spark, messy_dir, database.url)
     written = database.read(spark, "channel_weekly_totals", '"week_no"')
     assert_same_rows(rows_of(written), defined_rows("database_channel_extract", messy_dir))
 
@@ -84,7 +84,12 @@ def test_spend_tables_are_replaced_and_the_compiled_one_is_in_week_order(spark,
             job(spark, messy_dir, tmp_path)
     for name in ("iso_weekly_spend", "compiled_weekly_spend", "anchored_weekly_spend"):
         assert spark.table(f"tallyweek.{name}").count() == len(defined_rows(name, messy_dir))
-    assert spark.table("tallyweek.clean_payouts").count() == len(defined_rows("payout_table_rewrite", messy_dir))
+    clean = [
+        row
+        for row in defined_rows("payout_table_rewrite", messy_dir)
+        if row["spend"] != 0 and None not in (row["report_day"], row["affiliate_id"], row["affiliate_name"])
+    ]
+    assert_same_rows(rows_of(spark.table("tallyweek.clean_payouts")), clean)
 
     place = ["_metadata.file_name", "_metadata.row_index"]
     weeks = [row[-1] for row in tuples_of(spark.table("tallyweek.compiled_weekly_spend"), *place, "week")]
@@ -155,7 +160,7 @@ def test_payout_batches_merge_in_any_order_and_any_number_of_times(spark, messy_
     assert spark.read.parquet(f"{tmp_path}/set_aside").count() == deliveries.unkeyed_payouts(payouts).count() > 0
 
 
-def test_late_refresh_reports_the_difference_between_two_full_builds(spark, messy_dir):
+def test_late_refresh_reports_the_difference_between_two_full_builds(spark, messy_dir, tmp_path):
     def by_key(rows):
         return {
             tuple(row[name] for name in SCORECARD_KEY): tuple(row[name] for name in SCORECARD_MEASURES) for row in rows
@@ -168,7 +173,8 @@ def test_late_refresh_reports_the_difference_between_two_full_builds(spark, mess
         change = "inserted" if key not in old else "unchanged" if old[key] == measures else "updated"
         expected.add((*key, *measures, old.get(key, [None])[0], change))
 
-    refreshed = tuples_of(scorecards.scorecard_late_refresh(spark, messy_dir))
+    refreshed = tuples_of(scorecards.scorecard_late_refresh(spark, messy_dir, tmp_path))
+    assert tuples_of(scorecards.scorecard_late_refresh(spark, messy_dir, tmp_path)) == refreshed
     assert {row[-1] for row in refreshed} == {"inserted", "updated", "unchanged"}
     assert len(refreshed) == len(expected)
     assert set(refreshed) == expected
@@ -183,16 +189,20 @@ def test_refresh_touches_only_late_campaigns_and_heals_a_stopped_one(spark, tabl
             (brand, "a.csv", landed, "2024-07-02", "7", None, 1, 1, 10, 10) for brand, landed in arrivals
         ],
     )
-    inputs = Inputs(spark, data)
-    store = PublishedScorecards(str(tmp_path), inputs.scorecard)
-    store.publish(inputs.feeds(), until="2024-08-01")
-    untouched = files_in(tmp_path / "campaign=quiet")
+    store = tmp_path / "published_scorecards/current"
 
-    write_files(tmp_path, {"campaign=late/part-9.parquet": "left by a refresh that stopped"})
-    for _ in range(2):
-        refreshed = store.refresh(inputs.feeds(), since="2024-08-01")
-        assert tuples_of(refreshed, "campaign", "all_revenue") == [("late", 20), ("quiet", 10)]
-    assert untouched and files_in(tmp_path / "campaign=quiet") == untouched
+    def refresh(since):
+        refreshed = scorecards.scorecard_late_refresh(spark, data, tmp_path, since)
+        return tuples_of(refreshed, "campaign", "all_revenue", "change_type")
+
+    assert refresh("2024-08-01") == [("late", 20, "updated"), ("quiet", 10, "unchanged")]
+    untouched = files_in(store / "campaign=quiet")
+    assert max(untouched.values()) < min(files_in(store.parent / "before_20240801").values())
+
+    write_files(store, {"campaign=late/part-9.parquet": "left by a refresh that stopped"})
+    assert refresh("2024-08-01") == [("late", 20, "updated"), ("quiet", 10, "unchanged")]
+    assert refresh("2024-08-01 06:00:00") == [("late", 20, "unchanged"), ("quiet", 10, "unchanged")]
+    assert files_in(store / "campaign=quiet") == untouched
 
 
 def test_working_space_lies_in_the_configured_folder(spark):
