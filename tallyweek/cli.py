@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.operators.ranking import latest_top_and_bottom
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
+    # A faulty statement is reported below in one line, so Spark need not log its stack trace as well.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     try:
         result = args.action(build_session(args.master), args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:

@@ -7,6 +7,7 @@ folder instead of the feed table and set bad records aside in ``<feed>_quarantin
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweek.operators import attribution, spend
 from tallyweek.plans.inputs import Inputs
@@ -75,8 +76,8 @@ def compiled_weekly_spend(
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, output_dir)
     compiled = spend.compile_short_exports(_feed_rows(inputs, "weekly_spend", csv_folder, folder), inputs.year)
-    # The keys after the week let one large week spread over many tasks.
-    in_order = compiled.orderBy("week", "start_date", "campaign", "affiliate_id", "spend")
+    # Sorting last by input split lets a large week, even one of identical rows, spread over many tasks.
+    in_order = compiled.orderBy("week", "start_date", "campaign", F.spark_partition_id())
     return TableStore(spark, folder).replace("compiled_weekly_spend", in_order)
 
 

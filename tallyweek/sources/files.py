@@ -1,4 +1,4 @@
-"""The two file-system questions that DataFrame readers cannot answer."""
+"""The few file-system questions that DataFrame readers cannot answer."""
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -13,6 +13,12 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
 
 
+def full_location(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme and from the root, as Spark's readers and writers understand it."""
+    system, path = _hadoop_path(spark, str(folder))
+    return system.makeQualified(path).toString()
+
+
 def task_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """A file system that Python tasks can use, and the path in it of what Spark calls ``folder``."""
     system, path = _hadoop_path(spark, str(folder))

@@ -16,7 +16,7 @@ from tallyweek.functions.csv_text import split_fields, split_records
 from tallyweek.operators import exports
 from tallyweek.sources.files import task_filesystem
 from tallyweek.sources.tables import Feeds, Tables
-from tallyweek.workspace import materialize, run_together
+from tallyweek.workspace import materialize, run_together, task_count
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -155,4 +155,4 @@ def _decoded(files: DataFrame) -> DataFrame:
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to a stated number of tasks; by their size, Spark would give all paths to one."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(task_count(rows.sparkSession), key)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import total_or_zero, totals
 from tallyweek.operators import exports
-from tallyweek.sources.files import finished_folders
 from tallyweek.sources.landing import write_feeds
-from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, start
+from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, read_batches, start
 
 _LEDGER_SCHEMA = "campaign string, feed string, good_records bigint, bad_records bigint, total_amount decimal(38,4)"
 
@@ -35,10 +34,8 @@ def ingest(files: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) ->
 
 
 def _load_totals(spark: SparkSession, ledger: str) -> DataFrame:
-    batches = [f"{ledger}/{part}" for part in finished_folders(spark, ledger)]
     return (
-        spark.read.schema(_LEDGER_SCHEMA)
-        .parquet(*batches)
+        read_batches(spark, ledger, _LEDGER_SCHEMA)
         .groupBy("campaign", "feed")
         .agg(
             F.count("*").alias("files"),

@@ -7,7 +7,7 @@ from tallyweek.functions.dates import monday_of
 from tallyweek.functions.numbers import ratio, total_or_zero, totals
 from tallyweek.operators.attribution import affiliate_days
 from tallyweek.operators.deliveries import PAYOUT_DAY
-from tallyweek.operators.frames import union_all
+from tallyweek.operators.frames import broadcast_if_small, union_all
 from tallyweek.operators.spend import dated_payouts, payout_lines
 from tallyweek.schemas import SCORECARD_KEY
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, upsert_into_table
@@ -26,9 +26,13 @@ def weekly_spend(
 
 
 def distinct_lines(payouts: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningJob:
-    """Append each dated payout line to ``payout_lines`` the first time any file delivers it."""
+    """Append each dated payout line to ``payout_lines`` the first time any file delivers it.
+
+    The table itself remembers what has been seen. A streaming ``dropDuplicates`` would keep every line
+    a second time as state, and would send all copies of a line to one task.
+    """
     lines = dated_payouts(payouts).select(*PAYOUT_DAY, "affiliate_name", F.col("spend").alias("payout"))
-    return append_to_table(lines.dropDuplicates(), folder, "payout_lines", trigger)
+    return append_to_table(lines, folder, "payout_lines", trigger, choose=_unseen_lines)
 
 
 def daily_costs(
@@ -73,3 +77,18 @@ def close_weeks(payouts: DataFrame, folder: str, grace_days: int = 7, trigger: T
     adjustments = append_to_table(rows.where(late), folder, "adjustments", trigger)
     weeks = upsert_into_table(sums, week, folder, "closed_weeks", trigger)
     return RunningJob([*adjustments.queries, *weeks.queries], weeks.read)
+
+
+def _unseen_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrived lines that are not stored. Only stored lines of the same brand days are shuffled."""
+    brand_day = ["campaign", "report_day"]
+    touched = broadcast_if_small(arrived.select(*brand_day).distinct())
+    first, last = touched.agg(F.min("report_day"), F.max("report_day")).first()
+    rivals = stored.where(F.col("report_day").between(first, last)).join(touched, brand_day, "left_semi")
+    return (
+        union_all([arrived.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
+        .groupBy(*arrived.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

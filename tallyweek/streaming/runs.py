@@ -5,18 +5,21 @@ therefore one small record per key, kept in RocksDB so that it is bounded by dis
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyweek.schemas import TABLE_SCHEMAS
 from tallyweek.sources.files import finished_folders
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.tables import Tables
+from tallyweek.workspace import task_count
 
 Trigger = Mapping[str, str | bool]
 
@@ -67,20 +70,41 @@ def replay(tables: Tables, table: str, folder: str, batches: int = 3) -> DataFra
 
 def start(writer: DataStreamWriter, spark: SparkSession, folder: str, name: str, trigger: Trigger) -> StreamingQuery:
     """Start or resume a query, on RocksDB unless the session names a state store of its own."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
+    settings = {
+        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
+    with _session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start()
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def append_to_table(rows: DataFrame, folder: str, name: str, trigger: Trigger) -> RunningJob:
-    """Append a stream to the Parquet table ``name``. The sink's commit log makes that exactly-once."""
+def append_to_table(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    trigger: Trigger,
+    choose: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> RunningJob:
+    """Append each batch to the table ``name``, as a part that a retry of the batch replaces.
+
+    ``choose`` takes the batch and what earlier batches stored, and picks the rows to append.
+    """
     spark, path = rows.sparkSession, f"{folder}/{name}"
-    query = start(rows.writeStream.format("parquet").option("path", path), spark, folder, name, trigger)
-    return RunningJob([query], lambda: spark.read.schema(rows.schema).parquet(path))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch={batch_id}"
+        if choose is not None:
+            batch = choose(batch, read_batches(spark, path, rows.schema, without=part))
+        batch.write.parquet(f"{path}/{part}", mode="overwrite")
+
+    query = start(rows.writeStream.foreachBatch(append), spark, folder, name, trigger)
+    return RunningJob([query], lambda: read_batches(spark, path, rows.schema))
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, without: str | None = None) -> DataFrame:
+    """The finished parts of a table that is written batch by batch."""
+    parts = [f"{path}/{part}" for part in finished_folders(spark, path) if part != without]
+    return spark.read.schema(schema).parquet(*parts)
 
 
 def upsert_into_table(
@@ -104,3 +128,19 @@ def upsert_into_table(
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     return RunningJob([start(writer, table.spark, folder, name, trigger)], table.read)
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A query keeps a copy of those it was started under."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

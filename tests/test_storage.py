@@ -1,5 +1,6 @@
 """Stored tables: round trips, reruns, and restarts after a stop."""
 
+import os
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -103,6 +104,11 @@ def test_an_extended_calendar_needs_no_more_weeks(spark, messy_dir):
     assert calendar.missing_weeks(extended, inputs["daily_payouts"]).isEmpty()
 
 
+def test_a_relative_folder_is_relative_to_the_working_directory(spark, tmp_path):
+    TableStore(spark, os.path.relpath(tmp_path), "relative").replace("numbers", spark.range(3))
+    assert files_in(tmp_path / "numbers")
+
+
 def test_a_failed_rewrite_keeps_the_old_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), "failed_rewrite")
     store.replace("numbers", spark.range(3))

@@ -7,7 +7,7 @@ import pytest
 from tallyweek.plans.inputs import Inputs
 from tallyweek.plans.registry import JOBS
 from tallyweek.sources.tables import Feeds
-from tallyweek.streaming import scorecard
+from tallyweek.streaming import payouts, scorecard
 from tallyweek.streaming.runs import read_stream
 from tests import csv_by_hand
 from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files, write_table
@@ -43,6 +43,25 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, messy_dir, tmp_path, na
     assert_same_rows(rows_of(run_twice(spark, name, messy_dir, tmp_path)), defined_rows(name, messy_dir))
 
 
+def test_a_job_can_stay_running_and_leaves_the_session_as_it_was(spark, tmp_path):
+    settings = spark.conf.getAll
+    line = ("2024-07-01", "7", None, 5)
+    write_table(tmp_path / "inbox/first.parquet", "daily_payouts", [("a", "first.csv", "2024-07-02", *line)] * 3)
+    arriving = read_stream(spark, f"{tmp_path}/inbox", "daily_payouts", 1)
+    job = payouts.distinct_lines(arriving, str(tmp_path), {"processingTime": "1 second"})
+    (query,) = job.queries
+    try:
+        query.processAllAvailable()
+        restated = [("a", "late.csv", "2025-07-02", *line), ("a", "late.csv", "2025-07-02", *line[:3], 6)]
+        write_table(tmp_path / "late.parquet", "daily_payouts", restated)
+        (tmp_path / "late.parquet").rename(tmp_path / "inbox/late.parquet")
+        query.processAllAvailable()
+        assert tuples_of(job.read(), "payout") == [(5,), (6,)]
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_late_rows_are_booked_once_as_adjustments(spark, messy_dir, tmp_path):
     weeks = rows_of(run_twice(spark, "stream_week_close", messy_dir, tmp_path))
     assert_same_rows(weeks, defined_rows("stream_week_close", messy_dir))
