@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyweek.operators.frames import look_up, union_all, with_group_totals
 from tallyweek.operators.rollups import partnership_costs
 from tallyweek.schemas import PARTNERSHIP
-from tallyweek.workspace import materialize
+from tallyweek.workspace import save_step
 
 
 def cost_effects(scorecard: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -27,7 +27,7 @@ def cost_effects(scorecard: DataFrame, tolerance: float = 0.005) -> DataFrame:
         .select(*PARTNERSHIP, F.log("ncac").alias("log_cost"))
     )
     pairs = with_group_totals(costs, ["affiliate_id"], brands=F.count("*"), usual_log_cost=F.avg("log_cost"))
-    pairs = materialize(pairs.withColumn("pull", 1 / (F.col("brands") + 1)))
+    pairs = save_step(pairs.withColumn("pull", 1 / (F.col("brands") + 1)))
     mean = pairs.agg(F.avg("log_cost")).first()[0] or 0.0
 
     brands = _brand_effects(pairs, mean, tolerance)
@@ -49,7 +49,7 @@ def cost_effects(scorecard: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
 def _brand_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFrame:
     affiliate_alone = F.col("pull") * F.col("brands") * (F.col("usual_log_cost") - mean)
-    state = materialize(
+    state = save_step(
         pairs.groupBy("campaign").agg(
             F.count("*").alias("pairs"),
             (1 + F.sum(1 - F.col("pull"))).alias("diagonal"),
@@ -66,7 +66,7 @@ def _brand_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFrame
         if worst <= tolerance:
             return state
         state = state.withColumn("direction", preconditioned + norm / previous_norm * direction)
-        state = materialize(_with_response(state, pairs))
+        state = save_step(_with_response(state, pairs))
         (curvature,) = _scalars(state, F.sum(direction * F.col("response")))
         step = norm / curvature
         state = state.withColumns(

@@ -8,8 +8,7 @@ from tallyweek.operators import attribution
 from tallyweek.operators.calendar import flag_covered_days, flag_listed_periods
 from tallyweek.operators.frames import union_all, with_group_totals
 from tallyweek.operators.spend import payout_rows, weekly_spend_lines
-from tallyweek.schemas import FEED_AMOUNTS, PARTNERSHIP, PERIOD, SCORECARD_KEY, TOTAL
-from tallyweek.sources.tables import Feeds
+from tallyweek.schemas import FEED_AMOUNTS, PARTNERSHIP, PERIOD, SCORECARD_KEY, TOTAL, Feeds
 from tallyweek.workspace import materialize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.operators.frames import look_up
-from tallyweek.workspace import materialize
+from tallyweek.workspace import save_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the same two columns, with ``node`` greater than ``root`` in every row.
     """
-    edges = materialize(edges.distinct())
+    edges = save_step(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = save_step(_small_star(_large_star(edges)))
     return edges
 
 

@@ -9,8 +9,7 @@ from tallyweek.operators.calendar import dated
 from tallyweek.operators.exports import LAYOUTS, feed_amounts, feed_files
 from tallyweek.operators.frames import top_k, union_all, with_group_totals, with_parsed
 from tallyweek.operators.spend import dated_payouts, payout_rows
-from tallyweek.schemas import FEED_AMOUNTS, PERIOD, WEEK
-from tallyweek.sources.tables import Feeds
+from tallyweek.schemas import FEED_AMOUNTS, PERIOD, WEEK, Feeds
 
 PAYOUT_DAY = ["campaign", "report_day", "affiliate_id"]
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.csv_text import field_value, is_missing_or, raw_fields, split_fields, split_records
 from tallyweek.functions.numbers import total_or_zero
 from tallyweek.operators.frames import union_all, with_parsed
-from tallyweek.schemas import AMOUNT, FEED_AMOUNTS
-from tallyweek.sources.tables import Feeds
+from tallyweek.schemas import AMOUNT, FEED_AMOUNTS, Feeds
 
 
 @dataclass(frozen=True)
@@ -98,7 +97,7 @@ def inventory(files: DataFrame) -> DataFrame:
 
 
 def parse(exports: DataFrame) -> DataFrame:
-    """Split :func:`feed_files` into judged records, binding each file's columns by its own header.
+    """Split :func:`feed_files` into checked records, binding each file's columns by its own header.
 
     ``record_no`` 0 stands for the file itself, so even an empty file has a row. ``reason`` says why
     a file or record cannot be loaded and is null if it can. ``positions`` says where in ``fields``

@@ -12,8 +12,7 @@ from tallyweek.operators.attribution import attribution_lines
 from tallyweek.operators.calendar import join_week_exact
 from tallyweek.operators.frames import look_up, union_all, with_group_totals
 from tallyweek.operators.spend import payout_lines, weekly_spend_lines
-from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK
-from tallyweek.sources.tables import Feeds
+from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK, Feeds
 
 _LABELS = [*WEEK, "affiliate_id", "affiliate_name", "traffic_source"]
 _RATIOS = ["new_customer_share", "returning_customer_share", "all_aov", "new_aov", "ncac", "cac"]

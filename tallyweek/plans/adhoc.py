@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweek.schemas import Feeds
 from tallyweek.sources.sql_access import Workbench, profile_tables, register_views, sample_tables
-from tallyweek.sources.tables import Feeds, Tables
+from tallyweek.sources.tables import Tables
 from tallyweek.workspace import job_folder
 
 QUERYABLE_TABLES = [

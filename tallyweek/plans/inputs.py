@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from tallyweek.functions.numbers import kpis
 from tallyweek.operators import attribution, scorecard, spend
-from tallyweek.schemas import TABLE_SCHEMAS
+from tallyweek.schemas import TABLE_SCHEMAS, Feeds
 from tallyweek.settings import EXPORT_YEAR, EXPORT_YEAR_SETTING
 from tallyweek.sources.csv_files import read_csv
 from tallyweek.sources.landing import read_sheet_exports
-from tallyweek.sources.tables import Feeds, Tables
+from tallyweek.sources.tables import Tables
 
 
 class Inputs(Tables):

@@ -7,8 +7,8 @@ the functions in :mod:`tallyweek.streaming` with streams of your own.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.plans.inputs import Inputs
+from tallyweek.schemas import Feeds
 from tallyweek.sources.landing import watch_tree
-from tallyweek.sources.tables import Feeds
 from tallyweek.streaming import landing, payouts, scorecard
 from tallyweek.streaming.runs import replay
 from tallyweek.workspace import job_folder, run_together

@@ -1,4 +1,9 @@
-"""Input table schemas and the column groups that the operators share."""
+"""The shapes of the data: input table schemas, shared column groups and the bundle of raw feeds."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(38,4)"
@@ -48,3 +53,25 @@ PARTNERSHIP = ["campaign", "affiliate_id"]
 SCORECARD_KEY = ["campaign", "week_name", "affiliate_id"]
 ATTRIBUTION_MEASURES = ["all_conversions", "all_revenue", "new_conversions", "new_revenue"]
 SCORECARD_MEASURES = ["total_spend", *ATTRIBUTION_MEASURES]
+
+
+class Feeds(NamedTuple):
+    """The raw rows of the two spend feeds and the two attribution feeds, batch or streaming."""
+
+    weekly_spend: DataFrame
+    daily_payouts: DataFrame
+    tiered_attribution: DataFrame
+    daily_attribution: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, **delivered: DataFrame) -> "Feeds":
+        """Whichever feeds exist; the others are empty."""
+        empty = {name: spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0) for name in cls._fields}
+        return cls(**(empty | delivered))
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return list(zip(self._fields, self, strict=True))
+
+    def each(self, transform: Callable[[DataFrame], DataFrame]) -> "Feeds":
+        """Apply one transformation, such as a filter, to all four feeds."""
+        return Feeds(*map(transform, self))

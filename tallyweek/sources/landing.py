@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.csv_text import split_fields, split_records
 from tallyweek.operators import exports
+from tallyweek.schemas import Feeds
 from tallyweek.sources.files import task_filesystem
-from tallyweek.sources.tables import Feeds, Tables
+from tallyweek.sources.tables import Tables
 from tallyweek.workspace import materialize, run_together, task_count
 
 

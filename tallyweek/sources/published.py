@@ -8,9 +8,9 @@ from tallyweek.functions.dates import landed_before
 from tallyweek.operators.deliveries import PAYOUT_DAY, latest_deliveries, superseding, unkeyed_payouts
 from tallyweek.operators.frames import broadcast_if_small, look_up, union_all
 from tallyweek.operators.scorecard import changes_since
+from tallyweek.schemas import Feeds
 from tallyweek.sources.files import finished_folders
 from tallyweek.sources.keyed_table import KeyedTable
-from tallyweek.sources.tables import Feeds
 
 
 def refresh_scorecards(feeds: Feeds, build: Callable[[Feeds], DataFrame], folder: str, since: str) -> DataFrame:

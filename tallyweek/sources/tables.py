@@ -1,34 +1,10 @@
 """The input tables: one Parquet file or folder each, side by side in one folder."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweek.schemas import TABLE_SCHEMAS
-
-
-class Feeds(NamedTuple):
-    """The raw rows of the two spend feeds and the two attribution feeds, batch or streaming."""
-
-    weekly_spend: DataFrame
-    daily_payouts: DataFrame
-    tiered_attribution: DataFrame
-    daily_attribution: DataFrame
-
-    @classmethod
-    def of(cls, spark: SparkSession, **delivered: DataFrame) -> "Feeds":
-        """Whichever feeds exist; the others are empty."""
-        empty = {name: spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0) for name in cls._fields}
-        return cls(**(empty | delivered))
-
-    def items(self) -> list[tuple[str, DataFrame]]:
-        return list(zip(self._fields, self, strict=True))
-
-    def each(self, transform: Callable[[DataFrame], DataFrame]) -> "Feeds":
-        """Apply one transformation, such as a filter, to all four feeds."""
-        return Feeds(*map(transform, self))
+from tallyweek.schemas import TABLE_SCHEMAS, Feeds
 
 
 @dataclass(frozen=True)

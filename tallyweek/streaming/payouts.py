@@ -61,7 +61,7 @@ def daily_costs(
 def close_weeks(payouts: DataFrame, folder: str, grace_days: int = 7, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningJob:
     """Keep each week's closed and late spend in ``closed_weeks``, and the late rows in ``adjustments``.
 
-    A Monday-to-Sunday week closes ``grace_days`` after it ends. Lateness is judged by ``landed_at``
+    A Monday-to-Sunday week closes ``grace_days`` after it ends. Lateness is decided by ``landed_at``
     and not by the clock, so a backfill books every row exactly as the live job did.
     """
     closes_at = F.date_add("start_date", 7 + grace_days).cast("timestamp_ntz")

@@ -35,7 +35,7 @@ def live_alerts(
 ) -> RunningJob:
     """Keep the affiliates that are in the red zone in their brand's latest week in the table ``alerts``.
 
-    After each batch the brands it touched are judged again. Their alerts are raised or updated, and
+    After each batch the brands it touched are classified again. Their alerts are raised or updated, and
     withdrawn where late rows or a newer week overturn them.
     """
     alerts = KeyedTable(sums.sparkSession, f"{folder}/alerts", PARTNERSHIP, StructType.fromDDL(_ALERT_SCHEMA))

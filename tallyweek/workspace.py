@@ -55,6 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Write one step of a loop to a table in the shared folder and read it back.
+
+    A checkpoint inherits its plan's size estimate, and a join's estimate is a product. Over many steps
+    that number gets so long that planning stalls. A written table starts again from its real size.
+    """
+    path = job_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item at once, so that small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -33,6 +33,12 @@ def test_group_totals_treat_null_as_a_group(spark):
     assert tuples_of(summed) == [(None, 1, 3), (None, 2, 3), ("a", 4, 4)]
 
 
+def test_a_loop_does_not_inflate_size_estimates(spark):
+    edges = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS root")
+    estimate = connected_components(edges)._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    assert "KiB" in estimate
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     rng = random.Random(5)
     nodes = rng.sample(range(1500), 1500)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyweek.operators import ranking, trends
 from tallyweek.plans import audits, channels, feeds, insights, scorecards
 from tallyweek.plans.inputs import Inputs
+from tallyweek.schemas import Feeds
 from tallyweek.settings import EXPORT_YEAR_SETTING
-from tallyweek.sources.tables import Feeds
 from tests.awkward_data import cohort_file
 from tests.support import assert_same_rows, read_campaign_csv, read_csv_folder, rows_of, tuples_of
 

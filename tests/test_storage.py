@@ -12,13 +12,12 @@ from tallyweek import workspace
 from tallyweek.operators import calendar, deliveries, spend
 from tallyweek.plans import channels, feeds, maintenance, scorecards
 from tallyweek.plans.inputs import Inputs
-from tallyweek.schemas import SCORECARD_KEY, SCORECARD_MEASURES
+from tallyweek.schemas import SCORECARD_KEY, SCORECARD_MEASURES, Feeds
 from tallyweek.sources.catalog import TableStore
 from tallyweek.sources.csv_files import read_csv
 from tallyweek.sources.database import Database
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.published import merge_payouts
-from tallyweek.sources.tables import Feeds
 from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files
 
 # Made-up names that CSV writers and readers tend to alter.

@@ -6,7 +6,7 @@ import pytest
 
 from tallyweek.plans.inputs import Inputs
 from tallyweek.plans.registry import JOBS
-from tallyweek.sources.tables import Feeds
+from tallyweek.schemas import Feeds
 from tallyweek.streaming import payouts, scorecard
 from tallyweek.streaming.runs import read_stream
 from tests import csv_by_hand
