@@ -87,11 +87,12 @@ class Normalizer:
 
     def normalize(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The normalised bytes of one text, and the source offset of each and of their end."""
-        size = len(data)
-        data, sources = self._replace(data)
+        size, matches, leading = len(data), self._chosen_matches(data), 0
+        data, sources = self._replace(data, matches)
         if self.trims:
             data, sources = _drop_repeated_spaces(data, sources)
-        if size == 0 or (self.trims and len(data) == 0):
+            leading = matches[matches[:, 3] != 1, 0].min(initial=sources[0])
+        if leading == size:
             return data, sources
         if self.escapes and SPACE_SYMBOL in data.tobytes():
             symbols = _occurrences(data, SPACE_SYMBOL)
@@ -101,7 +102,7 @@ class Normalizer:
 
         dummy = np.full(self.adds_dummy, SPACE, np.uint8)
         if not self.space_is_suffix:
-            data, sources = np.concatenate([dummy, data]), np.concatenate([sources[: len(dummy)], sources])
+            data, sources = np.concatenate([dummy, data]), np.concatenate([np.full_like(dummy, leading, "i4"), sources])
         if self.trims:
             end = len(data.tobytes().rstrip(b" "))
             data, sources = data[:end], sources[: end + 1]
@@ -109,9 +110,8 @@ class Normalizer:
             data, sources = np.concatenate([data, dummy]), np.concatenate([sources, sources[-1:][: len(dummy)]])
         return data, sources
 
-    def _replace(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _replace(self, data: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All bytes of a character or of a replacement point to the start of their source."""
-        matches = self._chosen_matches(data)
         sources = np.arange(len(data) + 1, dtype=np.int32)
         inside = np.flatnonzero(data & 0xC0 == 0x80)
         for _ in range(3 if len(inside) else 0):
