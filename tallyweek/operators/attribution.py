@@ -3,10 +3,12 @@
 Each feed is first *labelled* (every row gets its affiliate, period and measures) and then filtered
 by an ordered set of rules. The drop audit reads the same rules, so it cannot drift from the feeds.
 A feed's *lines* are the rows that remain, each with its calendar week.
+
+For the lines, the campaigns' settings are joined to the calendar first. A feed then meets both at
+once, on campaign and week, after its file names and JSON have been reduced to dates and ids.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyweek.functions.affiliates import UNFILLED_ID_MACRO, id_from_platform, id_from_tier
 from tallyweek.functions.file_names import cohort_period
@@ -46,26 +48,13 @@ _DAILY_MEASURES = [
 
 
 def label_tiered(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add the period from the file name, the affiliate id from the third tier, and the measures."""
-    return (
-        rows.join(campaigns.select("campaign", "excluded_network"), "campaign", "left")
-        .transform(with_parsed, "period", cohort_period("file_name"))
-        .withColumn("affiliate_id", id_from_tier("tier_3"))
-        .selectExpr("*", "'tiered_attribution' AS feed", "period.*", *_TIERED_MEASURES)
-    )
+    """Add the campaign's settings, the period from the file name, the id from the third tier, and the measures."""
+    return _read_tiered(rows).join(_tiered_settings(campaigns), "campaign", "left")
 
 
 def label_daily(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add the day, the measures and the affiliate id: an allow-listed ``campaign_id``, else the JSON's."""
-    settings = campaigns.selectExpr("campaign", "campaign_numbers", "network_label", "true AS configured")
-    from_network = F.when(F.expr(_UNDER_NETWORK_LABEL), id_from_platform("platform"))
-    affiliate_id = F.when(F.expr(_ALLOW_LISTED), F.col("campaign_id")).otherwise(from_network)
-    return (
-        rows.join(settings, "campaign", "left")
-        .transform(with_report_day)
-        .transform(with_parsed, "affiliate_id", affiliate_id)
-        .selectExpr("*", "'daily_attribution' AS feed", *_DAILY_MEASURES)
-    )
+    """Add the campaign's settings, the day, the measures and the affiliate id."""
+    return _with_affiliate(_read_daily(rows).join(_daily_settings(campaigns), "campaign", "left"))
 
 
 def affiliate_days(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -75,12 +64,14 @@ def affiliate_days(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def tiered_lines(rows: DataFrame, campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Tiered rows of managed affiliates whose file covers exactly one of the campaign's weeks."""
-    return join_week_exact(label_tiered(rows, campaigns).where(_all_of(*TIERED_RULES.values())), calendar)
+    weeks = calendar.join(_tiered_settings(campaigns), "campaign", "left")
+    return join_week_exact(_read_tiered(rows), weeks).where(_all_of(*TIERED_RULES.values()))
 
 
 def daily_lines(rows: DataFrame, campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily rows of affiliates, once for every calendar week that contains their day."""
-    return join_week_range(affiliate_days(rows, campaigns), calendar)
+    weeks = calendar.join(_daily_settings(campaigns), "campaign")
+    return _with_affiliate(join_week_range(_read_daily(rows), weeks)).where(_all_of(*DAILY_RULES.values()))
 
 
 def attribution_lines(tiered: DataFrame, daily: DataFrame, campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -94,5 +85,32 @@ def sum_attribution_by_week(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*WEEK, "affiliate_id").agg(*totals(*ATTRIBUTION_MEASURES))
 
 
+def _read_tiered(rows: DataFrame) -> DataFrame:
+    return (
+        with_parsed(rows, "period", cohort_period("file_name"))
+        .withColumn("affiliate_id", id_from_tier("tier_3"))
+        .selectExpr("*", "'tiered_attribution' AS feed", "period.*", *_TIERED_MEASURES)
+    )
+
+
+def _read_daily(rows: DataFrame) -> DataFrame:
+    with_medium = with_parsed(with_report_day(rows), "medium", id_from_platform("platform"))
+    return with_medium.selectExpr("*", "'daily_attribution' AS feed", *_DAILY_MEASURES)
+
+
+def _tiered_settings(campaigns: DataFrame) -> DataFrame:
+    return campaigns.select("campaign", "excluded_network")
+
+
+def _daily_settings(campaigns: DataFrame) -> DataFrame:
+    return campaigns.selectExpr("campaign", "campaign_numbers", "network_label", "true AS configured")
+
+
+def _with_affiliate(rows: DataFrame) -> DataFrame:
+    """An allow-listed ``campaign_id`` is the affiliate itself; under the network's label the JSON names it."""
+    choice = f"CASE WHEN {_ALLOW_LISTED} THEN campaign_id WHEN {_UNDER_NETWORK_LABEL} THEN medium END"
+    return rows.selectExpr("*", f"{choice} AS affiliate_id")
+
+
 def _all_of(*conditions: str) -> str:
     return " AND ".join(f"({condition})" for condition in conditions)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.numbers import or_zero, ratio, total, total_or_zero
 from tallyweek.operators import attribution
 from tallyweek.operators.calendar import flag_covered_days, flag_listed_periods
-from tallyweek.operators.frames import union_all, with_group_totals
+from tallyweek.operators.frames import sums_with_least, union_all, with_group_totals
 from tallyweek.operators.spend import payout_rows, weekly_spend_lines
 from tallyweek.schemas import FEED_AMOUNTS, PARTNERSHIP, PERIOD, SCORECARD_KEY, TOTAL, Feeds
 from tallyweek.workspace import materialize
@@ -87,14 +87,10 @@ def unattributed_spend(paid: DataFrame, credited: DataFrame) -> DataFrame:
     """
     keys = [*PERIOD, "affiliate_id"]
     reported = credited.where(F.col("affiliate_id").isNotNull()).select(*keys, F.lit(True).alias("attributed"))
+    lines = union_all([paid.withColumns({"attributed": F.lit(False), "total_spend": F.col("spend")}), reported])
+    sums = [*totals("total_spend"), F.bool_or("attributed").alias("attributed")]
     return (
-        union_all([paid.withColumn("attributed", F.lit(False)), reported])
-        .groupBy(*keys)
-        .agg(
-            F.min("affiliate_name").alias("affiliate_name"),
-            total("spend").alias("total_spend"),
-            F.bool_or("attributed").alias("attributed"),
-        )
+        sums_with_least(lines, keys, "affiliate_name", *sums)
         .withColumn("ever_attributed", F.bool_or("attributed").over(Window.partitionBy(*PARTNERSHIP)))
         .where(~F.col("attributed"))
         .drop("attributed")

@@ -60,6 +60,17 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Colum
     return look_up(rows, summary, group)
 
 
+def sums_with_least(rows: DataFrame, keys: Sequence[str], label: str, *sums: Column) -> DataFrame:
+    """Each group's least ``label`` and its ``sums``, which must be able to aggregate their own results.
+
+    The minimum of a text makes Spark sort its input. So rows are first hashed into sums per label, and
+    only those are sorted. A stream may aggregate only once, and takes the minimum directly.
+    """
+    if not rows.isStreaming:
+        rows = rows.groupBy(*keys, label).agg(*sums)
+    return rows.groupBy(*keys).agg(F.min(label).alias(label), *sums)
+
+
 def unpivot_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per input row and metric, with ``metric`` and a double ``metric_value``."""
     quoted = [f"`{metric}`" for metric in metrics]

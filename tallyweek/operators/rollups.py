@@ -51,7 +51,8 @@ def source_evaluation(scorecard: DataFrame, traffic: DataFrame, traffic_sources:
         .groupBy(*SOURCE)
         .agg(F.sum("hits").alias("hits"), F.sum("tracked").alias("tracked_conversions"))
     )
-    sources = with_group_totals(source_totals(scorecard), ["campaign"], brand_revenue=F.sum("all_revenue"))
+    brand_revenue = F.sum("all_revenue").over(Window.partitionBy("campaign"))
+    sources = source_totals(scorecard).withColumn("brand_revenue", brand_revenue)
     return look_up(sources, source_visits, SOURCE).select(
         *SOURCE,
         *_HEADLINE_MEASURES,

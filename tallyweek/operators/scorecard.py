@@ -1,7 +1,7 @@
 """The weekly affiliate scorecard: spend beside conversions, revenue, order value and acquisition cost.
 
-Spend and attribution are not joined. Their lines are appended and summed in one aggregation, which
-needs a single shuffle of partial sums, cannot multiply a measure, and runs unchanged on streams.
+Spend and attribution are not joined. Their lines are appended and summed together, which shuffles
+only partial sums, cannot multiply a measure, and runs unchanged on streams.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.numbers import kpis, ratio, total, totals
 from tallyweek.operators.attribution import attribution_lines
 from tallyweek.operators.calendar import join_week_exact
-from tallyweek.operators.frames import look_up, union_all, with_group_totals
+from tallyweek.operators.frames import look_up, sums_with_least, union_all, with_group_totals
 from tallyweek.operators.spend import payout_lines, weekly_spend_lines
 from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK, Feeds
 
@@ -19,25 +19,23 @@ _RATIOS = ["new_customer_share", "returning_customer_share", "all_aov", "new_aov
 
 
 def weekly_sums(
-    feeds: Feeds, campaigns: DataFrame, calendar: DataFrame, year: int, keep_unattributed: bool = False
+    feeds: Feeds,
+    campaigns: DataFrame,
+    calendar: DataFrame,
+    year: int,
+    keep_unattributed: bool = False,
+    named: bool = True,
 ) -> DataFrame:
-    """The five measures and the name of every affiliate week that an attribution tool reported.
+    """The five measures and, if ``named``, the name of every affiliate week that an attribution tool reported.
 
     Attribution without an id is one row per week and never takes spend. ``keep_unattributed`` adds
     the affiliate weeks that have spend only.
     """
     credited = attribution_lines(feeds.tiered_attribution, feeds.daily_attribution, campaigns, calendar)
-    paid = _spend_on_calendar(feeds, calendar, year)
-    sums = (
-        union_all([credited, paid])
-        .groupBy(*WEEK, "affiliate_id")
-        .agg(
-            F.min("affiliate_name").alias("affiliate_name"),
-            total("spend").alias("total_spend"),
-            *totals(*ATTRIBUTION_MEASURES),
-            F.bool_or(F.col("feed").isNotNull()).alias("attributed"),
-        )
-    )
+    paid = _spend_on_calendar(feeds, calendar, year).withColumnRenamed("spend", "total_spend")
+    lines = union_all([credited, paid]).withColumn("attributed", F.col("feed").isNotNull())
+    keys, measures = [*WEEK, "affiliate_id"], [*totals(*SCORECARD_MEASURES), F.bool_or("attributed").alias("attributed")]
+    sums = sums_with_least(lines, keys, "affiliate_name", *measures) if named else lines.groupBy(*keys).agg(*measures)
     return (sums if keep_unattributed else sums.where("attributed")).drop("attributed")
 
 

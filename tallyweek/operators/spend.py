@@ -10,7 +10,7 @@ from tallyweek.functions.dates import anchored_week_columns, iso_week_columns
 from tallyweek.functions.file_names import numbered_period, short_period
 from tallyweek.functions.numbers import total, total_or_zero, totals
 from tallyweek.operators.calendar import dated, join_week_range, with_report_day
-from tallyweek.operators.frames import union_all, with_parsed
+from tallyweek.operators.frames import sums_with_least, union_all, with_parsed
 from tallyweek.schemas import PARTNERSHIP, PERIOD, WEEK
 
 SPEND_LINE_KEY = [*WEEK, "affiliate_id", "affiliate_name", "affiliate_network_platform"]
@@ -68,14 +68,15 @@ def spend_lines(weekly_spend: DataFrame, payouts: DataFrame, calendar: DataFrame
 def unify_networks(lines: DataFrame) -> DataFrame:
     """One spend figure per campaign, period and affiliate, with each network's part of it."""
     from_weekly_file = F.col("affiliate_network_platform") == "weekly_spend"
-    networks = F.bool_or(from_weekly_file).cast("int") + F.bool_or(~from_weekly_file).cast("int")
-    return lines.groupBy(*PERIOD, "affiliate_id").agg(
-        F.min("affiliate_name").alias("affiliate_name"),
-        total(F.when(from_weekly_file, F.col("spend"))).alias("weekly_file_spend"),
-        total(F.when(~from_weekly_file, F.col("spend"))).alias("daily_payout_spend"),
-        total("spend").alias("total_spend"),
-        networks.alias("networks"),
-    )
+    parts = {
+        "weekly_file_spend": F.when(from_weekly_file, F.col("spend")),
+        "daily_payout_spend": F.when(~from_weekly_file, F.col("spend")),
+        "total_spend": F.col("spend"),
+    }
+    lines = lines.withColumns({**parts, "networks": F.when(from_weekly_file, 0b01).otherwise(0b10)})
+    networks = F.bit_or("networks").alias("networks")
+    unified = sums_with_least(lines, [*PERIOD, "affiliate_id"], "affiliate_name", *totals(*parts), networks)
+    return unified.withColumn("networks", F.bit_count("networks"))
 
 
 def double_payments(unified: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class Inputs(Tables):
 
     def table_or_csv(self, name: str, csv_path: str | None) -> DataFrame:
         """An input table, or a CSV export of it with the same columns."""
-        return self[name] if csv_path is None else read_csv(self.spark, csv_path, TABLE_SCHEMAS[name])
+        return self[name] if csv_path is None else self.chosen(read_csv(self.spark, csv_path, TABLE_SCHEMAS[name]))
 
     def spend_lines(self) -> DataFrame:
         return spend.spend_lines(self["weekly_spend"], self["daily_payouts"], self["campaign_weeks"], self.year)
@@ -35,15 +35,20 @@ class Inputs(Tables):
             self["tiered_attribution"], self["daily_attribution"], self["campaigns"], self["campaign_weeks"]
         )
 
-    def weekly_sums(self, feeds: Feeds | None = None, keep_unattributed: bool = False) -> DataFrame:
+    def weekly_sums(self, feeds: Feeds | None = None, keep_unattributed: bool = False, named: bool = True) -> DataFrame:
         """The scorecard's sums over the feed tables, or over other ``feeds`` such as streams."""
         return scorecard.weekly_sums(
-            feeds or self.feeds(), self["campaigns"], self["campaign_weeks"], self.year, keep_unattributed
+            feeds or self.feeds(), self["campaigns"], self["campaign_weeks"], self.year, keep_unattributed, named
         )
 
     def affiliate_weeks(self) -> DataFrame:
-        """The scorecard's measures and ``ncac``, for jobs that need no traffic source."""
-        return self.weekly_sums().select("*", *kpis("ncac"))
+        """The scorecard's measures and ``ncac``, for jobs that need neither names nor traffic sources."""
+        return self.weekly_sums(named=False).select("*", *kpis("ncac"))
+
+    def sourced_weeks(self) -> DataFrame:
+        """The scorecard without its names, which cost a second aggregation."""
+        sourced = scorecard.with_traffic_source(self.affiliate_weeks(), self["traffic_sources"])
+        return sourced.select("*", *kpis("all_aov", "new_customer_share"))
 
     def scorecard(self, feeds: Feeds | None = None, keep_unattributed: bool = False) -> DataFrame:
         return scorecard.score(self.weekly_sums(feeds, keep_unattributed), self["traffic_sources"])

@@ -20,12 +20,12 @@ def brand_trend_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source's share of a brand's revenue, cost per new customer and conversion rate."""
     inputs = Inputs(spark, data_dir)
-    return rollups.source_evaluation(inputs.scorecard(), inputs["affiliate_traffic"], inputs["traffic_sources"])
+    return rollups.source_evaluation(inputs.sourced_weeks(), inputs["affiliate_traffic"], inputs["traffic_sources"])
 
 
 def traffic_medium_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, revenue and cost per new customer for each single medium in the compound source labels."""
-    return rollups.medium_mix(Inputs(spark, data_dir).scorecard())
+    return rollups.medium_mix(Inputs(spark, data_dir).sourced_weeks())
 
 
 def revenue_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def revenue_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals for every combination of brand, month and traffic source, with subtotals."""
-    return rollups.kpi_cube(Inputs(spark, data_dir).scorecard())
+    return rollups.kpi_cube(Inputs(spark, data_dir).sourced_weeks())
 
 
 def cross_campaign_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def approx_active_affiliates(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_ncac_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency-wide percentiles of weekly cost per new customer, as a benchmark for each traffic source."""
-    return estimates.ncac_quantiles(Inputs(spark, data_dir).scorecard())
+    return estimates.ncac_quantiles(Inputs(spark, data_dir).sourced_weeks())
 
 
 def approx_heavy_affiliates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def approx_heavy_affiliates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's budget shifted toward cheap traffic sources, keeping the total and limiting each change."""
-    sources = rollups.source_totals(Inputs(spark, data_dir).scorecard()).drop("all_revenue")
+    sources = rollups.source_totals(Inputs(spark, data_dir).sourced_weeks()).drop("all_revenue")
     return budgets.reallocate(sources).dropna(subset=["new_budget"])
 
 
@@ -67,13 +67,13 @@ def red_zone_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affiliate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliates in five clusters by acquisition cost, order value and share of new customers."""
-    return learning.segment_affiliates(Inputs(spark, data_dir).scorecard())
+    return learning.segment_affiliates(Inputs(spark, data_dir).affiliate_weeks())
 
 
 def traffic_source_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic sources learned from affiliates' performance, to fill the gaps in the hand-kept lookup."""
     inputs = Inputs(spark, data_dir)
-    return learning.impute_traffic_sources(inputs.scorecard(), inputs["affiliate_traffic"])
+    return learning.impute_traffic_sources(inputs.sourced_weeks(), inputs["affiliate_traffic"])
 
 
 def affiliate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyweek.functions.text import fill, joined, money, movement, one_line, or
 from tallyweek.operators.calendar import latest_weeks, week_before
 from tallyweek.operators.frames import top_k
 from tallyweek.operators.rollups import brand_totals
-from tallyweek.operators.trends import biggest_movers, with_status
+from tallyweek.operators.trends import with_status
 from tallyweek.schemas import SCORECARD_MEASURES, WEEK
 from tallyweek.settings import NCAC_THRESHOLD
 from tallyweek.workspace import materialize
@@ -24,12 +24,11 @@ def digest(scorecard: DataFrame, threshold: float = NCAC_THRESHOLD, named: int =
     All affiliates are counted; the message names the ``named`` cheapest and dearest of them.
     """
     scorecard = materialize(scorecard.select(*WEEK, "affiliate_id", *SCORECARD_MEASURES, "ncac"))
-    two_weeks = materialize(with_status(latest_weeks(scorecard, "week_name", 2), threshold))
+    latest = with_status(latest_weeks(scorecard, "week_name", 2), threshold).where(F.col("weeks_back") == 0)
     brands = (
         _latest_totals(scorecard)
-        .join(_status_counts(two_weeks), _BRAND_WEEK, "left")
-        .join(_leading_affiliates(two_weeks, threshold, named), _BRAND_WEEK, "left")
-        .join(_movers(two_weeks), _BRAND_WEEK, "left")
+        .join(_counts_and_movers(latest), _BRAND_WEEK, "left")
+        .join(_leading_affiliates(latest, threshold, named), _BRAND_WEEK, "left")
         .withColumns({name: or_zero(name) for name in _COUNTS})
     )
     return brands.select(
@@ -54,10 +53,10 @@ def _latest_totals(scorecard: DataFrame) -> DataFrame:
     return brand_totals(scorecard).withColumns(context).where("is_latest")
 
 
-def _status_counts(statuses: DataFrame) -> DataFrame:
+def _counts_and_movers(statuses: DataFrame) -> DataFrame:
     conditions = [F.col("status") == "top", F.col("status") == "red_zone", F.col("growing")]
     counts = [F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions, strict=True)]
-    return statuses.groupBy(*_BRAND_WEEK).agg(*counts)
+    return statuses.groupBy(*_BRAND_WEEK).agg(*counts, _mover(-1).alias("improved"), _mover(1).alias("declined"))
 
 
 def _leading_affiliates(statuses: DataFrame, threshold: float, named: int) -> DataFrame:
@@ -76,13 +75,12 @@ def _leading_affiliates(statuses: DataFrame, threshold: float, named: int) -> Da
     )
 
 
-def _movers(two_weeks: DataFrame) -> DataFrame:
-    mover = F.struct("affiliate_id", "metric_value", "pct_change")
-    return (
-        biggest_movers(two_weeks, ["ncac"], k=1)
-        .groupBy(*_BRAND_WEEK)
-        .agg(*(F.max(F.when(F.col("side") == side, mover)).alias(side) for side in ("improved", "declined")))
-    )
+def _mover(direction: int) -> Column:
+    """The affiliate whose cost per new customer moved furthest in that direction, ties to the least id."""
+    change = pct_change("ncac", "previous_ncac")
+    distance = direction * comparable(change)
+    mover = F.struct(-distance, "affiliate_id", F.col("ncac").alias("metric_value"), change.alias("pct_change"))
+    return F.min(F.when(distance > 0, mover))
 
 
 def _message(threshold: float) -> Column:

@@ -14,12 +14,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, mode="overwrite", **_DIALECT)
 
 
-def write_campaign_csv(rows: DataFrame, path: str) -> None:
+def write_campaign_csv(rows: DataFrame, path: str, keep_others: bool = False) -> None:
     """Replace ``path`` with one ``campaign=<name>`` folder of CSV per campaign.
 
-    Rebalancing gives a campaign a single file unless it is too large for one task.
+    With ``keep_others``, only the folders of the campaigns in ``rows`` are replaced. Rebalancing gives a
+    campaign a single file unless it is too large for one task.
     """
-    rows.hint("rebalance", "campaign").write.partitionBy("campaign").csv(path, mode="overwrite", **_DIALECT)
+    writer = rows.hint("rebalance", "campaign").write.partitionBy("campaign")
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.csv(path, mode="overwrite", **_DIALECT)
 
 
 def write_messages(report: DataFrame, path: str) -> None:

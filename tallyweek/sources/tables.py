@@ -9,13 +9,22 @@ from tallyweek.schemas import TABLE_SCHEMAS, Feeds
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads ``<folder>/<name>.parquet`` with its declared schema, which spares an inference job."""
+    """Reads ``<folder>/<name>.parquet`` with its declared schema, which spares an inference job.
+
+    Given a ``campaign``, every table that has campaigns is filtered to it in the scan.
+    """
 
     spark: SparkSession
     folder: str
+    campaign: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.chosen(self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        if self.campaign is None or "campaign" not in rows.columns:
+            return rows
+        return rows.where(rows["campaign"] == self.campaign)
 
     def feeds(self) -> Feeds:
         return Feeds(*(self[name] for name in Feeds._fields))

@@ -16,6 +16,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def routes_from_scans(node) -> list[list]:
+    """For each leaf of a physical plan, the nodes from there up to ``node``."""
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    return [[*route, node] for child in children for route in routes_from_scans(child)] or [[node]]
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Nothing fits a broadcast, and a few kilobytes count as a skewed partition."""
@@ -40,14 +46,30 @@ def hot_rows(spark):
     return spark.range(30_000, numPartitions=8).select(affiliate.alias("affiliate_id"), F.rand(1).alias("amount"))
 
 
-def test_the_scorecard_reads_and_shuffles_each_feed_once_inside_the_jvm(spark, messy_dir):
+def test_the_scorecard_reads_each_feed_once_inside_the_jvm(spark, messy_dir):
     plan = executed_plan(Inputs(spark, messy_dir).scorecard())
     for amount in ("money", "payout", "revenue", "attributed_rev"):
         assert len(re.findall(rf"FileScan parquet \[[^]]*\b{amount}#", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(campaign#\d+, week_name", plan)) == 1
     assert not re.search("NestedLoop|Cartesian|EvalPython|SinglePartition", plan)
 
 
+def test_without_broadcasts_feed_rows_move_once_by_week_and_are_never_sorted_to_be_summed(spark, messy_dir, as_if_huge):
+    plan = Inputs(spark, messy_dir).scorecard()._jdf.queryExecution().executedPlan().executedPlan()
+    routes = [route for route in routes_from_scans(plan) if re.search("file_name|report_date", str(route[0].output()))]
+    assert len(routes) == 4
+    for route in routes:
+        first_sum = next(at for at, node in enumerate(route) if "Aggregate" in node.nodeName())
+        (exchange,) = (node for node in route[:first_sum] if node.nodeName() == "Exchange")
+        assert route[first_sum].nodeName() == "HashAggregate"
+        assert exchange.outputPartitioning().expressions().size() > 1
+        assert not re.search("platform|file_name", str(exchange.output()))
+
+
+def test_one_campaigns_filter_reaches_every_scan_that_has_campaigns(spark, messy_dir, as_if_huge):
+    scans = re.findall("FileScan parquet .campaign.*", executed_plan(Inputs(spark, messy_dir, "007").scorecard()))
+    assert len(scans) >= 6 and all("EqualTo(campaign,007)" in scan for scan in scans)
+
+
 def test_json_is_parsed_in_one_place(spark, messy_dir):
     plan = executed_plan(feeds.daily_attribution_feed(spark, messy_dir))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
