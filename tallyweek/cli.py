@@ -39,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     elif "message" in result.columns:
-        print(*(row.message for row in result.select("message").take(args.rows)), sep="\n\n")
+        messages = [row.message for row in result.select("message").take(args.rows + 1)]
+        if len(messages) > args.rows:
+            messages[-1] = f"Only the first {args.rows} messages are shown; use --rows or --save for the others."
+        print(*messages, sep="\n\n")
     else:
         result.show(args.rows, truncate=40)
 

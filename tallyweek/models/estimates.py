@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import monday_of
@@ -37,16 +37,16 @@ def active_by_week(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "start_date",
         "row_count",
-        F.hll_sketch_estimate("affiliates").alias("affiliates"),
-        F.hll_sketch_estimate("partnerships").alias("partnerships"),
-        F.hll_sketch_estimate(F.hll_union_agg("affiliates").over(so_far)).alias("affiliates_to_date"),
+        _estimate("affiliates").alias("affiliates"),
+        _estimate("partnerships").alias("partnerships"),
+        _estimate(F.hll_union_agg("affiliates").over(so_far)).alias("affiliates_to_date"),
     )
 
 
 def active_between(sketches: DataFrame, first_monday: date, last_monday: date) -> DataFrame:
     """The distinct affiliates and partnerships of a span of weeks, from the stored sketches alone."""
     return sketches.where(F.col("start_date").between(first_monday, last_monday)).agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("affiliates", "partnerships"))
+        *(_estimate(F.hll_union_agg(name)).alias(name) for name in ("affiliates", "partnerships"))
     )
 
 
@@ -80,3 +80,8 @@ def heavy_affiliates(payouts: DataFrame, min_share: float = 0.0075) -> DataFrame
         .select("affiliate_id", ratio("earned", "total_payout").alias("estimated_share"), "total_payout")
         .where(F.col("estimated_share") >= min_share)
     )
+
+
+def _estimate(sketch: Column | str) -> Column:
+    """A sketch that was never merged estimates from its order of updates. After a merge only its registers count."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

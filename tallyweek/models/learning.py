@@ -82,10 +82,11 @@ def segment_affiliates(scorecard: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(points).drop("features")
 
 
-def impute_traffic_sources(scorecard: DataFrame, traffic: DataFrame) -> DataFrame:
+def impute_traffic_sources(scorecard: DataFrame, traffic: DataFrame, max_examples: int = 200_000) -> DataFrame:
     """Predict every affiliate's traffic source from its performance, by Gaussian naive Bayes.
 
     Labelled ids that end in 0 or 5 are ``held_out`` of training, so they show how far to trust it.
+    At most ``max_examples`` others are learned from, which also bounds the labels that the model holds.
     """
     traits = {
         "cost": F.log("ncac"),
@@ -101,7 +102,8 @@ def impute_traffic_sources(scorecard: DataFrame, traffic: DataFrame) -> DataFram
         .withColumn("held_out", F.col("known_source").isNotNull() & F.col("affiliate_id").rlike(r"[05]\z"))
     )
     examples = _with_standard_features(affiliates, [F.col(name) for name in (*traits, *visit_traits)])
-    training = examples.where(F.col("known_source").isNotNull() & ~F.col("held_out"))
+    labelled = examples.where(F.col("known_source").isNotNull() & ~F.col("held_out"))
+    training = labelled.orderBy(F.xxhash64("affiliate_id"), "affiliate_id").limit(max_examples)
 
     if training.isEmpty():
         predicted = examples.withColumn("predicted_source", F.lit(None).cast("string"))

@@ -1,6 +1,7 @@
 """Ad-hoc SQL for analysts: what there is to query, whether a statement is sound, and its result."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -19,6 +20,8 @@ _RESULT_SCHEMA = "request_id bigint, field_names string, row_text string"
 _SAMPLE_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # Parts of a query that run Java methods or shell commands, and so could change anything.
 _CODE_RUNNERS = ["expressions.CallMethodViaReflection", "expressions.TryReflect", "plans.logical.ScriptTransformation"]
+# In a resolved plan, only the session's own views go without a database or a catalog plug-in.
+_FOREIGN_TABLE = re.compile(r'TableIdentifier","table":"(?:[^"\\]|\\.)*+","database"|\.DataSourceV2Relation","num-children"')
 
 
 class RejectedQuery(ValueError):
@@ -54,10 +57,10 @@ def sample_tables(spark: SparkSession, table_names: str, rows_each: int = 3) ->
 
 
 class Workbench:
-    """Checks and runs statements in a session of its own, where only the given tables have names."""
+    """Checks and runs statements in a session of its own, and only on the given tables."""
 
     def __init__(self, tables: Tables, names: Sequence[str]):
-        self._caller = tables.spark
+        self._caller, self._names = tables.spark, names
         self._session = tables.spark.newSession()
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
         self._session.conf.set("spark.sql.variable.substitute", "false")
@@ -79,6 +82,8 @@ class Workbench:
         plan = result._jdf.queryExecution().analyzed().toJSON()
         if any(f'"class":"org.apache.spark.sql.catalyst.{part}"' in plan for part in _CODE_RUNNERS):
             raise RejectedQuery("A query may not call Java methods or run scripts.")
+        if _FOREIGN_TABLE.search(plan):
+            raise RejectedQuery(f"A query may read only these tables: {', '.join(self._names)}.")
         return result
 
     def check(self, requests: DataFrame) -> DataFrame:
