@@ -1,19 +1,20 @@
 """Raw CSV exports: which feed a file belongs to, which of its records are good, and how files differ.
 
-``files`` always has one row per file, with ``file_path``, ``landed_at`` and ``file_text``.
+``files`` has one row per file, with ``file_path`` and ``landed_at``. ``chunks`` are located files after
+``record_chunks``, and ``records`` is the result of :func:`parse`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.csv_text import field_value, is_missing_or, raw_fields, split_fields, split_records
 from tallyweek.functions.numbers import total_or_zero
-from tallyweek.operators.frames import union_all, with_parsed
+from tallyweek.operators.frames import union_all
 from tallyweek.schemas import AMOUNT, FEED_AMOUNTS, Feeds
 
 
@@ -60,34 +61,53 @@ LAYOUTS = {
     ),
 }
 
+# A tree's layout maps the kind and the folder of an export to its feed. Several folders may fill one feed.
+TreeLayout = Mapping[tuple[str, str], str]
+TREE_LAYOUT: TreeLayout = MappingProxyType({(layout.kind, feed): feed for feed, layout in LAYOUTS.items()})
+# With the folder in which a former network still delivers its payouts.
+VENDOR_LAYOUT: TreeLayout = MappingProxyType({**TREE_LAYOUT, (_NETWORKS, "old_vendor"): "daily_payouts"})
+
+# What exports write for a missing value.
+NULL_MARKERS = ["", "NA", "N/A", "null"]
+
 _FILE = ["file_path", "campaign", "feed", "file_name", "landed_at"]
+_FEED_COLUMNS = {name: kind for layout in LAYOUTS.values() for name, kind in layout.types.items()}
+RECORD_SCHEMA = (
+    "file_path string, campaign string, feed string, file_name string, landed_at timestamp_ntz, status string, "
+    "record_no bigint, reason string, record_text string, "
+    f"{', '.join(f'{name} {kind}' for name, kind in _FEED_COLUMNS.items())}, table string"
+)
+
 _FITS_AMOUNT = r"-?\d{1,14}(?:\.\d{1,4})?"
 _MOST_AMOUNTS = max(len(layout.amounts) for layout in LAYOUTS.values())
 # A column has the first type whose pattern all its values match, and otherwise holds text.
 _COLUMN_TYPES = {"empty": "", "integer": r"-?\d++", "decimal": r"-?\d++(?:\.\d++)?"}
 
 
-def locate(files: DataFrame) -> DataFrame:
+def has_export_shape() -> Column:
+    """Whether ``file_path`` is ``<campaign>/<kind>/<folder>/<name>.csv``."""
+    return (F.size(F.split("file_path", "/")) == 4) & F.col("file_path").endswith(".csv")
+
+
+def locate(files: DataFrame, layout: TreeLayout = TREE_LAYOUT) -> DataFrame:
     """Add ``campaign``, ``feed`` and ``file_name`` from the path. ``feed`` is null off the layout."""
+    if unknown := set(layout.values()) - set(LAYOUTS):
+        raise ValueError(f"A layout can map folders to {', '.join(LAYOUTS)}, but not to {', '.join(sorted(unknown))}.")
     segments = F.split("file_path", "/")
-    feed_folders = [f"{layout.kind}/{feed}" for feed, layout in LAYOUTS.items()]
-    is_export = (
-        (F.size(segments) == 4)
-        & F.col("file_path").endswith(".csv")
-        & F.array_join(F.slice(segments, 2, 2), "/").isin(feed_folders)
-    )
+    feeds = F.create_map(*(F.lit(part) for folders, feed in layout.items() for part in ("/".join(folders), feed)))
+    feed = F.try_element_at(feeds.cast("map<string, string>"), F.array_join(F.slice(segments, 2, 2), "/"))
     return files.withColumns(
         {
             "campaign": F.when(F.size(segments) > 1, segments[0]),
-            "feed": F.when(is_export, F.get(segments, 2)),
+            "feed": F.when(has_export_shape(), feed),
             "file_name": F.element_at(segments, -1),
         }
     )
 
 
-def feed_files(files: DataFrame) -> DataFrame:
+def feed_files(files: DataFrame, layout: TreeLayout = TREE_LAYOUT) -> DataFrame:
     """The located files that belong to a feed."""
-    return locate(files).where(F.col("feed").isNotNull())
+    return locate(files, layout).where(F.col("feed").isNotNull())
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -96,12 +116,22 @@ def inventory(files: DataFrame) -> DataFrame:
     return locate(files).select("file_path", "campaign", "feed", "file_name", size)
 
 
-def parse(exports: DataFrame) -> DataFrame:
-    """Split :func:`feed_files` into checked records, binding each file's columns by its own header.
+def numbered_records(chunks: DataFrame) -> DataFrame:
+    """One row per record with its ``fields``. ``record_no`` 0 is the header, and even an empty file has that row."""
+    records = chunks.select("*", F.posexplode(F.concat(F.array("header"), "records")).alias("offset", "fields"))
+    return (
+        records.where((F.col("offset") > 0) | (F.col("records_before") == 0))
+        .withColumn("record_no", F.col("records_before") + F.col("offset"))
+        .drop("records", "records_before", "offset")
+    )
+
 
-    ``record_no`` 0 stands for the file itself, so even an empty file has a row. ``reason`` says why
-    a file or record cannot be loaded and is null if it can. ``positions`` says where in ``fields``
-    the headers of the feed's :class:`ExportLayout` are.
+def parse(chunks: DataFrame) -> DataFrame:
+    """Check and type the records of exports, binding each file's columns by its own header.
+
+    Gives :data:`RECORD_SCHEMA`, in which ``record_no`` 0 stands for the file itself. ``table`` is the
+    feed for a good record, ``files`` for a sound file, and ``quarantine`` for whatever has a ``reason``
+    not to be loaded. Only that keeps its ``record_text``.
     """
     status = (
         F.when(F.col("header").isNull(), "empty")
@@ -109,53 +139,68 @@ def parse(exports: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     bound = (
-        _with_header(exports)
-        .withColumn("positions", _header_positions(_per_feed(lambda feed: LAYOUTS[feed].headers)))
+        chunks.withColumn("positions", _header_positions(_per_feed(lambda feed: LAYOUTS[feed].headers)))
         .withColumn("amount_positions", _header_positions(_per_feed(lambda feed: list(LAYOUTS[feed].amounts))))
-        .withColumns({"status": status, "record_count": F.greatest(F.size("records") - 1, F.lit(0))})
+        .withColumn("status", status)
     )
     amounts = [F.get("fields", F.get("amount_positions", at)) for at in range(_MOST_AMOUNTS)]
-    bad_amount = reduce(or_, (~is_missing_or(amount, _FITS_AMOUNT) for amount in amounts))
+    bad_amount = reduce(or_, (~_is_missing_or(amount, _FITS_AMOUNT) for amount in amounts))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.size("fields") != F.size("header"), "field_count")
         .when(_is_record() & bad_amount, "bad_amount")
     )
-    return _explode_records(bound).select(
-        *_FILE, "status", "record_count", "record_no", "record_text", "fields", "positions", reason.alias("reason")
-    )
+    is_rejected = F.col("reason").isNotNull()
+    table = F.when(is_rejected, "quarantine").when(_is_record(), F.col("feed")).otherwise("files")
+    checked = numbered_records(bound).withColumn("reason", reason).withColumn("table", table)
+    record_text = F.when(is_rejected, _as_csv(F.col("fields"))).alias("record_text")
+    return checked.select(*_FILE, "status", "record_no", "reason", record_text, *_typed_columns(), "table")
 
 
 def good_records(records: DataFrame, feed: str) -> DataFrame:
-    """One feed's loadable records, typed and named like the feed's table."""
-    types = LAYOUTS[feed].types.items()
-    columns = [_required_value(at).try_cast(kind).alias(name) for at, (name, kind) in enumerate(types)]
-    loadable = records.where((F.col("feed") == feed) & _is_good())
-    return loadable.select("campaign", "file_name", "landed_at", *columns)
+    """One feed's loadable records, with the columns of the feed's table."""
+    return records.where(F.col("table") == feed).select("campaign", "file_name", "landed_at", *LAYOUTS[feed].types)
 
 
 def rejects(records: DataFrame) -> DataFrame:
-    """The files and records that cannot be loaded, as they were delivered, with the reason."""
-    return records.where(F.col("reason").isNotNull()).select(*_FILE, "record_no", "reason", "record_text")
+    """The files and records that cannot be loaded, with the reason."""
+    return records.where(F.col("table") == "quarantine").select(*_FILE, "record_no", "reason", "record_text")
+
+
+def file_rows(records: DataFrame) -> DataFrame:
+    """The one row that stands for each file, sound or not."""
+    return records.where(~_is_good() & ~_is_record())
 
 
 def findings(records: DataFrame) -> DataFrame:
-    """Each file's own row and its bad records, which is all that :func:`rejects` and :func:`file_verdicts` need."""
-    return records.where(~_is_good())
+    """All that :func:`rejects` and :func:`file_verdicts` need: a file's good records shrink to their ``count``."""
+    number = F.when(~_is_good(), F.col("record_no")).alias("record_no")
+    return records.groupBy(*_FILE, "status", "table", number, "reason", "record_text").count()
 
 
-def file_verdicts(records: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each file's status, its numbers of good and bad records, and any further ``aggregates``."""
-    bad = F.count_if(_is_record() & ~_is_good())
-    return records.groupBy("file_path", "campaign", "feed", "status").agg(
-        (F.max("record_count") - bad).alias("good_records"), bad.alias("bad_records"), *aggregates
-    )
+def file_verdicts(found: DataFrame) -> DataFrame:
+    """Each file's status and its numbers of good and bad records, from its :func:`findings`."""
+    good = F.sum(F.when(_is_good(), F.col("count")).otherwise(0)).alias("good_records")
+    return found.groupBy("file_path", "feed", "status").agg(good, F.count_if(_is_bad()).alias("bad_records"))
 
 
-def loaded_amount() -> Column:
-    """The money column of a good record of any feed; null for other records."""
-    amount = _required_value(_per_feed(lambda feed: list(LAYOUTS[feed].types).index(FEED_AMOUNTS[feed])))
-    return F.when(_is_good(), amount.try_cast(AMOUNT))
+def load_totals(records: DataFrame) -> DataFrame:
+    """Per campaign and feed: its files, sound or not, its good and bad records, and the money loaded."""
+    amount = total_or_zero(F.coalesce(*FEED_AMOUNTS.values())).alias("total_amount")
+    return records.where(F.col("feed").isNotNull()).groupBy("campaign", "feed").agg(*_counts(), amount)
+
+
+def folder_yields(records: DataFrame) -> DataFrame:
+    """Per folder of CSV files: its feed, its counts, and whether it is unmapped, gave nothing or was loaded."""
+    segments = F.split("file_path", "/")
+    place = ["campaign", F.get(segments, 1).alias("kind"), F.get(segments, 2).alias("folder"), "feed"]
+    counts = ["files", "good_records", "bad_records"]
+    status = (
+        F.when(F.col("feed").isNull(), "unmapped").when(F.col("good_records") > 0, "loaded").otherwise("nothing_loaded")
+    )
+    files = records.groupBy("file_path", "campaign", "feed").agg(*_counts()).where(has_export_shape())
+    folders = files.groupBy(*place).agg(*(F.sum(name).alias(name) for name in counts))
+    return folders.select("campaign", "kind", "folder", "feed", status.alias("status"), *counts)
 
 
 def feed_amounts(feeds: Feeds) -> DataFrame:
@@ -182,15 +227,15 @@ def control_totals(feeds: Feeds) -> DataFrame:
     )
 
 
-def schema_drift(exports: DataFrame) -> DataFrame:
+def schema_drift(chunks: DataFrame) -> DataFrame:
     """Every combination of column name, position and inferred type that a feed's files show."""
     # Trying the widest pattern first settles the many text values with a single match.
     width = F.when(~_is_record(), 0)
     for at, pattern in reversed(list(enumerate(_COLUMN_TYPES.values()))):
-        width = width.when(~is_missing_or(F.col("value"), pattern), at + 1)
+        width = width.when(~_is_missing_or(F.col("value"), pattern), at + 1)
     inferred_type = F.get(F.lit([*_COLUMN_TYPES, "text"]), F.max(width.otherwise(0)))
     cells = (
-        _explode_records(_with_header(exports))
+        numbered_records(chunks)
         .where(F.size("fields") == F.size("header"))
         .select(*_FILE, "header", "record_no", F.posexplode("fields").alias("offset", "value"))
     )
@@ -210,11 +255,6 @@ def schema_drift(exports: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(exports: DataFrame) -> DataFrame:
-    split = exports.select(*_FILE, split_records("file_text").alias("records"))
-    return split.withColumn("header", split_fields(F.get("records", 0)))
-
-
 def _per_feed(constant_of: Callable[[str], object]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == feed, F.lit(constant_of(feed))) for feed in LAYOUTS))
 
@@ -224,14 +264,30 @@ def _header_positions(wanted: Column) -> Column:
     return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
 
 
-def _explode_records(files: DataFrame) -> DataFrame:
-    records = files.select("*", F.posexplode_outer("records").alias("record_no", "record_text"))
-    records = records.drop("records").fillna(0, ["record_no"])
-    return with_parsed(records, "fields", raw_fields(F.col("record_text")))
+def _typed_columns() -> list[Column]:
+    """Every feed's columns, filled in the good records of the feeds that have them."""
+    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
+    columns = []
+    for name, kind in _FEED_COLUMNS.items():
+        places = (f"WHEN '{feed}' THEN {list(of.types).index(name)}" for feed, of in LAYOUTS.items() if name in of.types)
+        value = f"get(fields, get(positions, CASE `table` {' '.join(places)} END))"
+        columns.append(F.expr(f"CASE WHEN {value} NOT IN ({markers}) THEN try_cast({value} AS {kind}) END AS {name}"))
+    return columns
 
 
-def _required_value(at: Column | int) -> Column:
-    return field_value(F.get("fields", F.get("positions", at)))
+def _as_csv(fields: Column) -> Column:
+    """Fields as one line again, quoted where they need it. A separator stands in for the commas until then."""
+    doubled = F.replace(F.array_join(fields, "\x1f"), F.lit('"'), F.lit('""'))
+    return F.translate(F.regexp_replace(doubled, r'(?<![^\x1f])[^\x1f",\r\n]*+[^\x1f]++', '"$0"'), "\x1f", ",")
+
+
+def _is_missing_or(field: Column, pattern: str) -> Column:
+    return field.rlike(rf"^(?:{pattern}|{'|'.join(NULL_MARKERS)})\z")
+
+
+def _counts() -> list[Column]:
+    conditions = {"files": ~_is_record(), "good_records": _is_good(), "bad_records": _is_bad()}
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
 def _is_record() -> Column:
@@ -239,4 +295,8 @@ def _is_record() -> Column:
 
 
 def _is_good() -> Column:
-    return _is_record() & F.col("reason").isNull()
+    return F.col("table").isin(*LAYOUTS)
+
+
+def _is_bad() -> Column:
+    return _is_record() & ~_is_good()

@@ -1,39 +1,66 @@
-"""Jobs on raw CSV exports: in a drop folder, or archived in the table ``landing_files``."""
+"""Jobs on raw CSV exports: in a drop folder, or archived in the table ``landing_files``.
+
+A ``layout`` maps the two folders between a campaign and its files to a feed. Jobs that are given no
+``root`` restore the archived drop folder as real files and read those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.operators import exports
+from tallyweek.operators.exports import TREE_LAYOUT, VENDOR_LAYOUT, TreeLayout
 from tallyweek.plans.inputs import Inputs
 from tallyweek.sources.csv_files import write_campaign_csv
-from tallyweek.sources.landing import load_tree, restore_tree
-from tallyweek.workspace import job_folder, materialize
+from tallyweek.sources.csv_records import record_chunks
+from tallyweek.sources.landing import LoadedExports, list_tree, read_exports, restore_tree
+from tallyweek.workspace import job_folder, materialize, save_step
 
 
 def landing_tree_scorecard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    layout: TreeLayout = TREE_LAYOUT,
 ) -> DataFrame:
     """The whole campaign job: from the drop folder ``root`` to one scorecard CSV per campaign.
 
     Replaces ``scorecards`` and ``feeds``, which holds the typed tables and the quarantine. Campaign
-    settings, calendars and the traffic-source lookup come from ``data_dir``. Without ``root``, the
-    archived drop folder is restored and read.
+    settings, calendars and the traffic-source lookup come from ``data_dir``.
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, output_dir)
-    feeds = load_tree(spark, root or _restore_archive(inputs), f"{folder}/feeds")
-    rows = materialize(inputs.scorecard(feeds))
+    rows = materialize(inputs.scorecard(_load_tree(inputs, folder, root, layout).feeds()))
     write_campaign_csv(rows, f"{folder}/scorecards")
     return rows
 
 
 def landing_feed_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    layout: TreeLayout = TREE_LAYOUT,
 ) -> DataFrame:
     """Load the drop folder ``root`` into four typed tables, and return control totals read from them.
 
-    Replaces ``feeds``. Without ``root``, the archived drop folder is restored and read.
+    Replaces ``feeds``.
+    """
+    loaded = _load_tree(Inputs(spark, data_dir), job_folder(spark, output_dir), root, layout)
+    return exports.control_totals(loaded.feeds())
+
+
+def vendor_tree_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    layout: TreeLayout = VENDOR_LAYOUT,
+) -> DataFrame:
+    """Load a drop folder whose feed folders carry vendors' names, and say what each folder yielded.
+
+    Replaces ``feeds``. Folders that the layout lacks, or that gave no good record, stand out by ``status``.
     """
-    root = root or _restore_archive(Inputs(spark, data_dir))
-    return exports.control_totals(load_tree(spark, root, f"{job_folder(spark, output_dir)}/feeds"))
+    loaded = _load_tree(Inputs(spark, data_dir), job_folder(spark, output_dir), root, layout)
+    return exports.folder_yields(loaded.records())
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +73,26 @@ def landing_file_validation(spark: SparkSession, data_dir: str, output_dir: str
 
     Replaces ``quarantine`` with whatever cannot be loaded and why.
     """
-    records = exports.parse(exports.feed_files(Inputs(spark, data_dir)["landing_files"]))
-    findings = materialize(exports.findings(records))
+    findings = save_step(exports.findings(exports.parse(_archived_chunks(spark, data_dir))))
     exports.rejects(findings).write.parquet(f"{job_folder(spark, output_dir)}/quarantine", mode="overwrite")
-    return exports.file_verdicts(findings).drop("campaign")
+    return exports.file_verdicts(findings)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a feed's files disagree in columns, positions or inferred types."""
-    return exports.schema_drift(exports.feed_files(Inputs(spark, data_dir)["landing_files"]))
+    return exports.schema_drift(_archived_chunks(spark, data_dir))
+
+
+def _archived_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_chunks(exports.feed_files(Inputs(spark, data_dir)["landing_files"]))
 
 
-def _restore_archive(inputs: Inputs) -> str:
-    root = job_folder(inputs.spark)
-    restore_tree(inputs["landing_files"], root)
-    return root
+def _load_tree(inputs: Inputs, folder: str, root: str | None, layout: TreeLayout) -> LoadedExports:
+    if root is None:
+        root = job_folder(inputs.spark)
+        listing = restore_tree(inputs["landing_files"], root)
+    else:
+        listing = save_step(list_tree(inputs.spark, root))
+    loaded = LoadedExports(inputs.spark, f"{folder}/feeds")
+    loaded.write(read_exports(listing, root, layout))
+    return loaded

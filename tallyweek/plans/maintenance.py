@@ -37,7 +37,7 @@ def payout_restatement_upsert(
     payouts = Inputs(spark, data_dir)["daily_payouts"]
     folder = f"{job_folder(spark, output_dir)}/restated_payouts"
     merge_payouts(payouts.where(landed_before(since)), folder, "history")
-    return merge_payouts(payouts.where(~landed_before(since)), folder, "recent")
+    return merge_payouts(payouts.where(~landed_before(since)), folder, "recent").read()
 
 
 def payout_table_rewrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

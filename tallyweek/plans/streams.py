@@ -6,24 +6,29 @@ the functions in :mod:`tallyweek.streaming` with streams of your own.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweek.operators.exports import TREE_LAYOUT, TreeLayout
 from tallyweek.plans.inputs import Inputs
 from tallyweek.schemas import Feeds
-from tallyweek.sources.landing import watch_tree
 from tallyweek.streaming import landing, payouts, scorecard
 from tallyweek.streaming.runs import replay
 from tallyweek.workspace import job_folder, run_together
 
 
 def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    layout: TreeLayout = TREE_LAYOUT,
 ) -> DataFrame:
     """Load each arriving CSV export exactly once into the typed feed tables, and total what was loaded.
 
     Given the drop folder ``root``, each run loads the files that are new there since the last one.
     """
     inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/landing_ingest"
-    files = replay(inputs, "landing_files", folder) if root is None else watch_tree(spark, root)
-    return landing.ingest(files, folder).result()
+    if root is not None:
+        return landing.watch_tree(spark, root, folder, layout).result()
+    return landing.ingest(replay(inputs, "landing_files", folder), folder, layout).result()
 
 
 def stream_weekly_payouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -30,6 +30,12 @@ def write_messages(report: DataFrame, path: str) -> None:
     report.select("message").write.mode("overwrite").text(path)
 
 
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share one header, with all their columns as text."""
+    header = spark.read.csv(path, multiLine=True, **_DIALECT).schema
+    return read_csv(spark, path, header.toDDL())
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files that share one header, inferring types unless a ``schema`` is given.
 

@@ -1,41 +1,53 @@
-"""Upserts into plain Parquet."""
+"""Upserts into plain Parquet whose cost follows the batch and not the table."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from tallyweek.operators.frames import top_k, union_all
-from tallyweek.sources.files import finished_folders
+from tallyweek.functions.dates import monday_of
+from tallyweek.operators.frames import broadcast_if_small, look_up, top_k, union_all
+from tallyweek.sources.files import matching_names, read_small_file, write_small_file
+
+# The folders that make up each partition.
+Manifest = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which a row replaces any earlier one with the same keys; null keys are equal.
 
-    Each upsert writes only its own rows, to a numbered version folder, so its cost does not grow
-    with the table. Readers take each key from its latest committed version. Every
-    ``snapshot_every``-th version holds the whole table, and readers start from the last of those.
+    Rows are partitioned by a bucket of their first key and, if named, by the week of the key ``period``.
+    A numbered upsert adds one folder to each partition that it touches, merges the folders of those
+    that then have more than ``most_folders``, and commits by writing a manifest. Without ``replaces``
+    the caller adds no key twice, and readers need not look for the latest row.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     schema: StructType
-    snapshot_every: int = 16
+    period: str | None = None
+    replaces: bool = True
+    buckets: int = 4
+    most_folders: int = 8
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before version ``before`` was written."""
-        versions = [version for version in self._versions() if before is None or version < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot = max((version for version in versions if self._is_snapshot(version)), default=0)
-        live = [version for version in versions if version >= snapshot]
-        log = self.written_in(*live)
-        latest = log if len(live) == 1 else top_k(log, self.keys, [F.desc("version")], 1)
-        return latest.where(~F.col("withdrawn")).select(*self.schema.names)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before version ``before`` was written.
+
+        ``matching`` has some of the keys, among them those that decide the partition. Then only its
+        partitions are opened, and only the rows that match one of its rows are returned.
+        """
+        manifest = self._manifest(before)
+        if matching is None:
+            return self._current(self._scan(manifest))
+        wanted = broadcast_if_small(matching.distinct())
+        parts = [row[0] for row in wanted.select(self._part()).distinct().collect()]
+        log = self._scan({part: manifest.get(part, []) for part in parts})
+        return self._current(look_up(log, wanted, wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``withdrawn``.
@@ -45,25 +57,46 @@ class KeyedTable:
         changes = rows.select(*self.schema.names, F.lit(False).alias("withdrawn"))
         if withdrawn is not None:
             changes = union_all([changes, withdrawn.select(*self.keys, F.lit(True).alias("withdrawn"))])
-        if version > 0 and self._is_snapshot(version):
-            earlier = self.read(before=version).withColumns({"withdrawn": F.lit(False), "age": F.lit(1)})
-            merged = top_k(union_all([changes.withColumn("age", F.lit(0)), earlier]), self.keys, ["age"], 1)
-            changes = merged.where(~F.col("withdrawn")).drop("age", "place")
-        changes.write.parquet(self._path(version), mode="overwrite")
-
-    def written_in(self, *versions: int) -> DataFrame:
-        """The rows that these versions wrote, with ``withdrawn`` and ``version``."""
-        reader = self.spark.read.schema(f"{self.schema.toDDL()}, withdrawn boolean, version bigint")
-        return reader.option("basePath", self.folder).parquet(*map(self._path, versions))
+        manifest = self._manifest(before=version)
+        for part, added in self._write(changes, "changes", version).items():
+            manifest[part] = manifest.get(part, []) + added
+        if crowded := {part: folders for part, folders in manifest.items() if len(folders) > self.most_folders}:
+            merged = self._current(self._scan(crowded)).withColumn("withdrawn", F.lit(False))
+            manifest |= dict.fromkeys(crowded, []) | self._write(merged, "merged", version)
+        write_small_file(self.spark, f"{self.folder}/manifests/{version}.json", json.dumps(manifest))
+
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one upsert was given."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/changes/{version}").drop("part")
 
     def next_version(self) -> int:
         return max(self._versions(), default=-1) + 1
 
-    def _versions(self) -> list[int]:
-        return [int(name.removeprefix("version=")) for name in finished_folders(self.spark, self.folder)]
+    def _part(self) -> Column:
+        labels = [F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))]
+        if self.period is not None:
+            labels.append(monday_of(self.period) if self.schema[self.period].dataType == DateType() else self.period)
+        return F.concat_ws("_", *labels)
 
-    def _is_snapshot(self, version: int) -> bool:
-        return version % self.snapshot_every == 0
+    def _write(self, rows: DataFrame, kind: str, version: int) -> Manifest:
+        placed = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": self._part()})
+        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite", partitionBy="part")
+        names = matching_names(self.spark, f"{self.folder}/{kind}/{version}/part=*")
+        return {name.removeprefix("part="): [f"{kind}/{version}/{name}"] for name in names}
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    def _scan(self, manifest: Manifest) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, withdrawn boolean, version bigint")
+        return reader.parquet(*(f"{self.folder}/{name}" for folders in manifest.values() for name in folders))
+
+    def _current(self, log: DataFrame) -> DataFrame:
+        latest = top_k(log, self.keys, [F.desc("version")], 1) if self.replaces else log
+        return latest.where(~F.col("withdrawn")).select(*self.schema.names)
+
+    def _manifest(self, before: int | None) -> Manifest:
+        versions = [version for version in self._versions() if before is None or version < before]
+        path = f"{self.folder}/manifests/{max(versions, default=None)}.json"
+        return json.loads(read_small_file(self.spark, path)) if versions else {}
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in matching_names(self.spark, f"{self.folder}/manifests/*.json")]

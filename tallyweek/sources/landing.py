@@ -1,10 +1,12 @@
 """The drop folder in which raw exports arrive, and the typed tables they are loaded into.
 
-Tasks list and read the folder themselves. Spark's file scan would keep the whole listing in one
-process, and would silently skip empty files and names that start with ``_`` or ``.``. The task
-functions are closures over Arrow alone, so executors need not have this package installed.
+Tasks list the folder themselves. Spark's file scan would keep the whole listing in one process, and
+would silently skip empty files and names that start with ``_`` or ``.``. The task functions are
+closures over Arrow alone, so executors need not have this package installed.
 """
 
+import errno
+from dataclasses import dataclass
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -12,54 +14,60 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.functions.csv_text import split_fields, split_records
 from tallyweek.operators import exports
+from tallyweek.operators.frames import union_all
 from tallyweek.schemas import Feeds
-from tallyweek.sources.files import task_filesystem
-from tallyweek.sources.tables import Tables
-from tallyweek.workspace import materialize, run_together, task_count
+from tallyweek.sources.csv_records import record_chunks
+from tallyweek.sources.files import finished_folders, task_filesystem
+from tallyweek.workspace import materialize, save_step, task_count
+
+_LISTING = "file_path string, landed_at timestamp_ntz, is_file boolean"
+# Failures that say a name cannot be used, rather than that the storage is in trouble.
+_PATH_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` (relative to ``root``) and ``landed_at`` of every file at any depth."""
+    """``file_path`` (relative to ``root``) and ``landed_at`` of every file at any depth.
+
+    Campaigns are dealt out to find their feed folders, and those are dealt out again to find the files.
+    """
     system, base = task_filesystem(spark, root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No such folder: {root}")
-    listing = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us")})
+    listing = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us"), "is_file": pa.bool_()})
 
-    def top_level(_):
-        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
+    def descend(entries: DataFrame, levels: float) -> DataFrame:
+        def below(folder, remaining):
+            for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)):
+                path = entry.path.removeprefix(f"{base}/")
+                if entry.type == fs.FileType.Directory and remaining > 1:
+                    yield from below(path, remaining - 1)
+                elif entry.type in (fs.FileType.File, fs.FileType.Directory):
+                    yield {"file_path": path, "landed_at": entry.mtime, "is_file": entry.is_file}
 
-    def walk(batches):
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            top = system.get_file_info(f"{base}/{name}")
-            found = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, recursive=True))
-            files = [entry for entry in found if entry.is_file]
-            paths = [entry.path.removeprefix(f"{base}/") for entry in files]
-            yield pa.record_batch([paths, [entry.mtime for entry in files]], schema=listing)
+        def walk(batches):
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                found = [entry] if entry["is_file"] else list(below(entry["file_path"], levels))
+                yield pa.RecordBatch.from_pylist(found, listing)
 
-    names = spark.range(1, numPartitions=1).mapInArrow(top_level, "name string")
-    return _spread(names, "name").mapInArrow(walk, "file_path string, landed_at timestamp_ntz")
+        return entries.mapInArrow(walk, _LISTING)
 
+    campaigns = descend(spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "false AS is_file"), 1)
+    feed_folders = descend(_spread(campaigns), 2)
+    return descend(_spread(feed_folders), float("inf")).drop("is_file")
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add ``file_text`` to rows of :func:`list_tree`. Bytes that are not UTF-8 become U+FFFD."""
-    system, base = task_filesystem(listing.sparkSession, root)
 
-    def read(batches):
-        for batch in batches:
-            for at, path in enumerate(batch["file_path"].to_pylist()):
-                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    yield batch.slice(at, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+def read_exports(listing: DataFrame, root: str, layout: exports.TreeLayout = exports.TREE_LAYOUT) -> DataFrame:
+    """The checked records of the listed exports, and one rejected row for every other listed path.
 
-    paths = _spread(listing.select("file_path", "landed_at"), "file_path")
-    return _decoded(paths.mapInArrow(read, "file_path string, landed_at timestamp_ntz, content binary"))
-
-
-def read_exports(spark: SparkSession, root: str) -> DataFrame:
-    """The located feed files under ``root``. A missing root is an error; a missing feed folder is not."""
-    return exports.locate(read_files(exports.feed_files(list_tree(spark, root)), root))
+    A path that already has a ``reason``, as from :func:`restore_tree`, is not opened.
+    """
+    listing = listing if "reason" in listing.columns else listing.withColumn("reason", F.lit(None).cast("string"))
+    reason = F.coalesce("reason", F.when(F.col("feed").isNull(), "not_an_export"))
+    files = exports.locate(_spread(listing), layout).withColumn("reason", reason)
+    records = exports.parse(record_chunks(files.where("reason IS NULL").drop("reason"), root))
+    unread = files.where("reason IS NOT NULL").withColumns({"record_no": F.lit(0), "table": F.lit("quarantine")})
+    return union_all([records, unread])
 
 
 def read_feed_folder(spark: SparkSession, folder: str, feed: str, quarantine: str) -> DataFrame:
@@ -67,93 +75,98 @@ def read_feed_folder(spark: SparkSession, folder: str, feed: str, quarantine: st
 
     The folder's name stands in for the campaign. Whatever cannot be loaded replaces ``quarantine``.
     """
-    files = _csv_files_in(spark, folder).withColumns(
+    chunks = _csv_files_in(spark, folder).withColumns(
         {"campaign": F.lit(PurePosixPath(folder).name), "feed": F.lit(feed), "file_name": F.col("file_path")}
     )
-    records = materialize(exports.parse(files))
+    records = materialize(exports.parse(chunks))
     exports.rejects(records).write.parquet(quarantine, mode="overwrite")
     return exports.good_records(records, feed)
 
 
 def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files directly in one folder as ``sheet_rows``; each is the first sheet of a workbook."""
-    rows = _csv_files_in(spark, folder).select("file_path", F.posexplode(split_records("file_text")).alias("at", "row"))
+    rows = exports.numbered_records(_csv_files_in(spark, folder)).where(F.col("fields").isNotNull())
     return rows.select(
         F.xxhash64("file_path").alias("workbook_id"),
         F.lit(1).alias("sheet_no"),
         F.col("file_path").alias("sheet_title"),
-        (F.col("at") + 1).alias("row_no"),
-        split_fields(F.col("row")).alias("cells"),
+        (F.col("record_no") + 1).cast("int").alias("row_no"),
+        F.col("fields").alias("cells"),
     )
 
 
-def watch_tree(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files arriving under ``root``, as a stream. Spark shows it no empty or hidden files."""
-    _, base = task_filesystem(spark, root)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(str(root), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    )
-    start = F.instr("path", f"{base}/") + len(base) + 1
-    in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return _decoded(arrivals.withColumns({"file_path": F.substr("path", start), "landed_at": in_utc}))
-
-
-def restore_tree(files: DataFrame, root: str) -> None:
-    """Write an archived drop folder (``file_path``, ``file_text``) back out as files under ``root``.
+def restore_tree(files: DataFrame, root: str) -> DataFrame:
+    """Write an archived drop folder back out under ``root``, and list it with its archived ``landed_at``.
 
-    A retried task writes the same bytes to the same paths again.
+    A path that leaves the folder or cannot be a file in it is not written, and is listed with the
+    ``reason`` ``stray_path``. Exports are written first, so no such path can stand in their way. A
+    retried task writes the same bytes to the same paths again.
     """
     system, base = task_filesystem(files.sparkSession, root)
     system.create_dir(base)
 
+    def stored(path, text):
+        if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+            return False
+        try:
+            system.create_dir(f"{base}/{path}".rpartition("/")[0])
+            stream = system.open_output_stream(f"{base}/{path}", compression=None)
+        except OSError as error:
+            if error.errno in _PATH_ERRORS:
+                return False
+            raise
+        with stream:
+            stream.write(text.as_buffer())
+        return True
+
     def write(batches):
         for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"], strict=True):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"Not a path inside the drop folder: {path!r}")
-                system.create_dir(f"{base}/{path}".rpartition("/")[0])
-                with system.open_output_stream(f"{base}/{path}", compression=None) as stream:
-                    stream.write(text.as_py().encode())
-            yield pa.record_batch({"files": [batch.num_rows]})
+            outcomes = map(stored, batch["file_path"].to_pylist(), batch["file_text"])
+            reasons = pa.array([None if is_stored else "stray_path" for is_stored in outcomes], pa.string())
+            yield batch.drop_columns("file_text").append_column("reason", reasons)
 
-    written = _spread(files.select("file_path", "file_text"), "file_path").mapInArrow(write, "files bigint")
-    written.write.format("noop").mode("append").save()
+    archive, schema = files.select("file_path", "landed_at", "file_text"), "file_path string, landed_at timestamp_ntz"
+    in_turn = [archive.where(exports.has_export_shape()), archive.where(~exports.has_export_shape())]
+    return union_all([save_step(_spread(part).mapInArrow(write, f"{schema}, reason string")) for part in in_turn])
 
 
-def write_feeds(records: DataFrame, folder: str, part: str = "") -> None:
-    """Replace ``<feed>.parquet`` for all four feeds, and ``quarantine``, from parsed records.
+@dataclass(frozen=True)
+class LoadedExports:
+    """The four typed feed tables, the quarantine and the list of sound files, as partitions of one folder.
 
-    With ``part``, only that subfolder of each table is replaced. ``records`` is read five times, so
-    persist it first.
+    Records are written once, to ``batch=<number>/table=<name>``, so a batch is committed as a whole.
     """
-    exports.rejects(records).write.parquet(f"{folder}/quarantine/{part}", mode="overwrite")
 
-    def write(feed: str) -> None:
-        exports.good_records(records, feed).write.parquet(f"{folder}/{feed}.parquet/{part}", mode="overwrite")
+    spark: SparkSession
+    folder: str
 
-    run_together(records.sparkSession, write, Feeds._fields)
+    def write(self, records: DataFrame, batch: int = 0) -> None:
+        """Store the result of :func:`read_exports` or ``exports.parse``, in place of an earlier such batch."""
+        writer = records.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/batch={batch}", mode="overwrite", partitionBy="table")
 
+    def batches(self) -> list[int]:
+        return [int(name.removeprefix("batch=")) for name in finished_folders(self.spark, self.folder)]
 
-def load_tree(spark: SparkSession, root: str, folder: str) -> Feeds:
-    """Load the drop folder into four typed tables and a quarantine in ``folder``; return the tables."""
-    records = exports.parse(read_exports(spark, root)).persist()
-    try:
-        write_feeds(records, folder)
-    finally:
-        records.unpersist()
-    return Tables(spark, folder).feeds()
+    def records(self) -> DataFrame:
+        """All committed rows; a filter on ``table`` prunes the folders."""
+        reader = self.spark.read.schema(exports.RECORD_SCHEMA)
+        parts = [f"{self.folder}/batch={batch}" for batch in self.batches()]
+        return (reader.option("basePath", self.folder) if parts else reader).parquet(*parts)
 
+    def feeds(self) -> Feeds:
+        records = self.records()
+        return Feeds(*(exports.good_records(records, feed) for feed in Feeds._fields))
 
-def _csv_files_in(spark: SparkSession, folder: str) -> DataFrame:
-    return read_files(list_tree(spark, folder).where(F.col("file_path").rlike(r"^[^/]*\.csv\z")), folder)
+    def quarantine(self) -> DataFrame:
+        return exports.rejects(self.records())
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    return files.select("file_path", "landed_at", F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"))
+def _csv_files_in(spark: SparkSession, folder: str) -> DataFrame:
+    files = list_tree(spark, folder).where(F.col("file_path").rlike(r"^[^/]*\.csv\z"))
+    return record_chunks(_spread(files), folder)
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to a stated number of tasks; by their size, Spark would give all paths to one."""
-    return rows.repartition(task_count(rows.sparkSession), key)
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal files out to a stated number of tasks; by their size, Spark would give all paths to one."""
+    return files.repartition(task_count(files.sparkSession), "file_path")

@@ -11,6 +11,7 @@ from tallyweek.operators.scorecard import changes_since
 from tallyweek.schemas import Feeds
 from tallyweek.sources.files import finished_folders
 from tallyweek.sources.keyed_table import KeyedTable
+from tallyweek.workspace import materialize
 
 
 def refresh_scorecards(feeds: Feeds, build: Callable[[Feeds], DataFrame], folder: str, since: str) -> DataFrame:
@@ -44,15 +45,16 @@ def refresh_scorecards(feeds: Feeds, build: Callable[[Feeds], DataFrame], folder
     return changes_since(read("current"), read(before))
 
 
-def merge_payouts(payouts: DataFrame, folder: str, batch: str) -> DataFrame:
+def merge_payouts(payouts: DataFrame, folder: str, batch: str) -> KeyedTable:
     """Merge a named batch of payout rows into the daily table in ``folder``, and return that table.
 
     New affiliate days are inserted, and a stored day is replaced only by a later delivery, so
     batches can be merged in any order and any number of times. A batch must hold whole files. Its
-    rows without a day or an id are set aside under its name.
+    rows without a day or an id are set aside under its name. Only the weeks that it touches are read.
     """
     unkeyed_payouts(payouts).write.parquet(f"{folder}/set_aside/batch={batch}", mode="overwrite")
-    deliveries = latest_deliveries(payouts)
-    table = KeyedTable(payouts.sparkSession, f"{folder}/payout_days", PAYOUT_DAY, deliveries.schema)
-    table.upsert(superseding(deliveries, table.read()), table.next_version())
-    return table.read()
+    deliveries = materialize(latest_deliveries(payouts))
+    table = KeyedTable(payouts.sparkSession, f"{folder}/payout_days", PAYOUT_DAY, deliveries.schema, "report_day")
+    rivals = table.read(matching=deliveries.select("campaign", "report_day"))
+    table.upsert(superseding(deliveries, rivals), table.next_version())
+    return table

@@ -1,46 +1,56 @@
-"""Loading raw exports as they arrive in the drop folder."""
+"""Loading raw exports as they arrive, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import total_or_zero, totals
 from tallyweek.operators import exports
-from tallyweek.sources.landing import write_feeds
-from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, read_batches, start
+from tallyweek.sources.csv_records import record_chunks
+from tallyweek.sources.landing import LoadedExports, list_tree, read_exports
+from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, start
+from tallyweek.workspace import save_step
 
-_LEDGER_SCHEMA = "campaign string, feed string, good_records bigint, bad_records bigint, total_amount decimal(38,4)"
 
+def ingest(
+    files: DataFrame, folder: str, layout: exports.TreeLayout = exports.TREE_LAYOUT, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> RunningJob:
+    """Add a stream of archived files to the tables in ``<folder>/feeds``; the result is their load totals.
 
-def ingest(files: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningJob:
-    """Add each arriving export to the four typed tables and the quarantine in ``folder``, exactly once.
-
-    Every batch owns one ``batch=<id>`` part of each table and rewrites it when retried. The ledger
-    ``loaded_files`` is written last, and the job's result is its totals per campaign and feed.
+    A batch that is retried replaces its first attempt.
     """
+    store = LoadedExports(files.sparkSession, f"{folder}/feeds")
 
     def load(arrived: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        records = exports.parse(arrived).persist()
-        try:
-            write_feeds(records, folder, part)
-            ledger = exports.file_verdicts(records, total_or_zero(exports.loaded_amount()).alias("total_amount"))
-            ledger.write.parquet(f"{folder}/loaded_files/{part}", mode="overwrite")
-        finally:
-            records.unpersist()
-
-    spark = files.sparkSession
-    query = start(exports.feed_files(files).writeStream.foreachBatch(load), spark, folder, "ingest", trigger)
-    return RunningJob([query], lambda: _load_totals(spark, f"{folder}/loaded_files"))
-
-
-def _load_totals(spark: SparkSession, ledger: str) -> DataFrame:
-    return (
-        read_batches(spark, ledger, _LEDGER_SCHEMA)
-        .groupBy("campaign", "feed")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("good_records").alias("good_records"),
-            F.sum("bad_records").alias("bad_records"),
-            *totals("total_amount"),
-        )
-    )
+        store.write(exports.parse(record_chunks(arrived)), batch_id)
+
+    writer = exports.feed_files(files, layout).writeStream.foreachBatch(load)
+    query = start(writer, store.spark, folder, "ingest", trigger)
+    return RunningJob([query], lambda: exports.load_totals(store.records()))
+
+
+def watch_tree(
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    layout: exports.TreeLayout = exports.TREE_LAYOUT,
+    files_per_batch: int = 100_000,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> RunningJob:
+    """At every trigger, load the files under ``root`` that ``<folder>/feeds`` does not hold yet.
+
+    Spark's file stream never shows empty files or names that start with ``_`` or ``.``. So the folder
+    is listed, and the tables themselves say what has been loaded.
+    """
+    store = LoadedExports(spark, f"{folder}/feeds")
+
+    def load_arrivals(*_) -> None:
+        known = exports.file_rows(store.records())
+        arrivals = save_step(list_tree(spark, root).join(known, "file_path", "left_anti"))
+        first, batches = max(store.batches(), default=-1) + 1, -(-arrivals.count() // files_per_batch)
+        for batch in range(batches):
+            some = arrivals.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == batch)
+            store.write(read_exports(some, root, layout), first + batch)
+
+    load_arrivals()
+    ticks = spark.readStream.format("rate").load().writeStream.foreachBatch(load_arrivals)
+    queries = [] if trigger == UNTIL_CAUGHT_UP else [start(ticks, spark, folder, "watch", trigger)]
+    return RunningJob(queries, lambda: exports.load_totals(store.records()))

@@ -7,10 +7,11 @@ from tallyweek.functions.dates import monday_of
 from tallyweek.functions.numbers import ratio, total_or_zero, totals
 from tallyweek.operators.attribution import affiliate_days
 from tallyweek.operators.deliveries import PAYOUT_DAY
-from tallyweek.operators.frames import broadcast_if_small, union_all
+from tallyweek.operators.frames import union_all
 from tallyweek.operators.spend import dated_payouts, payout_lines
 from tallyweek.schemas import SCORECARD_KEY
-from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, upsert_into_table
+from tallyweek.sources.keyed_table import KeyedTable
+from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, start, upsert_into_table
 
 
 def weekly_spend(
@@ -22,17 +23,26 @@ def weekly_spend(
         .groupBy(*SCORECARD_KEY)
         .agg(*totals("spend"), F.count("*").alias("row_count"), F.max("landed_at").alias("last_landed_at"))
     )
-    return upsert_into_table(weeks, SCORECARD_KEY, folder, "weekly_payouts", trigger)
+    return upsert_into_table(weeks, SCORECARD_KEY, "week_name", folder, "weekly_payouts", trigger)
 
 
 def distinct_lines(payouts: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningJob:
     """Append each dated payout line to ``payout_lines`` the first time any file delivers it.
 
-    The table itself remembers what has been seen. A streaming ``dropDuplicates`` would keep every line
-    a second time as state, and would send all copies of a line to one task.
+    The table itself remembers what has been seen, and a batch reads only the weeks that it touches. A
+    streaming ``dropDuplicates`` would keep every line a second time as state, and would send all copies
+    of a line to one task.
     """
     lines = dated_payouts(payouts).select(*PAYOUT_DAY, "affiliate_name", F.col("spend").alias("payout"))
-    return append_to_table(lines, folder, "payout_lines", trigger, choose=_unseen_lines)
+    spark = payouts.sparkSession
+    table = KeyedTable(spark, f"{folder}/payout_lines", lines.columns, lines.schema, "report_day", replaces=False)
+
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        rivals = table.read(before=batch_id, matching=arrived.select("campaign", "report_day"))
+        table.upsert(_unseen_lines(arrived, rivals), batch_id)
+
+    query = start(lines.writeStream.foreachBatch(append), spark, folder, "payout_lines", trigger)
+    return RunningJob([query], table.read)
 
 
 def daily_costs(
@@ -55,7 +65,7 @@ def daily_costs(
         .drop("matched")
         .withColumn("ncac", ratio("spend", "new_conversions"))
     )
-    return upsert_into_table(days, PAYOUT_DAY, folder, "daily_ncac", trigger)
+    return upsert_into_table(days, PAYOUT_DAY, "report_day", folder, "daily_ncac", trigger)
 
 
 def close_weeks(payouts: DataFrame, folder: str, grace_days: int = 7, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningJob:
@@ -75,16 +85,12 @@ def close_weeks(payouts: DataFrame, folder: str, grace_days: int = 7, trigger: T
         total_or_zero(F.when(late, F.col("spend"))).alias("late_spend"),
     )
     adjustments = append_to_table(rows.where(late), folder, "adjustments", trigger)
-    weeks = upsert_into_table(sums, week, folder, "closed_weeks", trigger)
+    weeks = upsert_into_table(sums, week, "start_date", folder, "closed_weeks", trigger)
     return RunningJob([*adjustments.queries, *weeks.queries], weeks.read)
 
 
-def _unseen_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrived lines that are not stored. Only stored lines of the same brand days are shuffled."""
-    brand_day = ["campaign", "report_day"]
-    touched = broadcast_if_small(arrived.select(*brand_day).distinct())
-    first, last = touched.agg(F.min("report_day"), F.max("report_day")).first()
-    rivals = stored.where(F.col("report_day").between(first, last)).join(touched, brand_day, "left_semi")
+def _unseen_lines(arrived: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The distinct arrived lines that are not among the stored ``rivals``."""
     return (
         union_all([arrived.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
         .groupBy(*arrived.columns)

@@ -13,10 +13,9 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyweek.schemas import TABLE_SCHEMAS
-from tallyweek.sources.files import finished_folders
+from tallyweek.sources.files import file_count, finished_folders
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.tables import Tables
 from tallyweek.workspace import task_count
@@ -64,8 +63,9 @@ def replay(tables: Tables, table: str, folder: str, batches: int = 3) -> DataFra
     if table not in finished_folders(tables.spark, inbox):
         parts = tables[table].withColumn("part", F.pmod(F.xxhash64("landed_at"), F.lit(batches)))
         parts.write.parquet(f"{inbox}/{table}", mode="overwrite", partitionBy="part")
-    files = tables.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{inbox}/{table}").inputFiles()
-    return read_stream(tables.spark, f"{inbox}/{table}", table, max(1, math.ceil(len(files) / batches)))
+    # One of the files only marks the copy as finished.
+    files = file_count(tables.spark, f"{inbox}/{table}") - 1
+    return read_stream(tables.spark, f"{inbox}/{table}", table, max(1, math.ceil(files / batches)))
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, folder: str, name: str, trigger: Trigger) -> StreamingQuery:
@@ -78,48 +78,27 @@ def start(writer: DataStreamWriter, spark: SparkSession, folder: str, name: str,
         return writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start()
 
 
-def append_to_table(
-    rows: DataFrame,
-    folder: str,
-    name: str,
-    trigger: Trigger,
-    choose: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> RunningJob:
-    """Append each batch to the table ``name``, as a part that a retry of the batch replaces.
-
-    ``choose`` takes the batch and what earlier batches stored, and picks the rows to append.
-    """
+def append_to_table(rows: DataFrame, folder: str, name: str, trigger: Trigger) -> RunningJob:
+    """Append each batch to the Parquet table ``name``, which Spark's file sink does exactly once."""
     spark, path = rows.sparkSession, f"{folder}/{name}"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        if choose is not None:
-            batch = choose(batch, read_batches(spark, path, rows.schema, without=part))
-        batch.write.parquet(f"{path}/{part}", mode="overwrite")
-
-    query = start(rows.writeStream.foreachBatch(append), spark, folder, name, trigger)
-    return RunningJob([query], lambda: read_batches(spark, path, rows.schema))
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType | str, without: str | None = None) -> DataFrame:
-    """The finished parts of a table that is written batch by batch."""
-    parts = [f"{path}/{part}" for part in finished_folders(spark, path) if part != without]
-    return spark.read.schema(schema).parquet(*parts)
+    query = start(rows.writeStream.format("parquet").option("path", path), spark, folder, name, trigger)
+    return RunningJob([query], lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upsert_into_table(
     aggregate: DataFrame,
     keys: Sequence[str],
+    period: str,
     folder: str,
     name: str,
     trigger: Trigger,
     after_batch: Callable[[KeyedTable, int], None] | None = None,
 ) -> RunningJob:
-    """Upsert the groups that each batch changes into the keyed table ``name``.
+    """Upsert the groups that each batch changes into the keyed table ``name``, partitioned by ``period``.
 
     The batch id is the table version, so a batch that is run again replaces its first attempt.
     """
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", keys, aggregate.schema)
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", keys, aggregate.schema, period)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweek.functions.numbers import kpis
-from tallyweek.operators.calendar import latest_weeks
-from tallyweek.operators.frames import look_up
 from tallyweek.operators.scorecard import score
 from tallyweek.operators.trends import with_status
 from tallyweek.schemas import PARTNERSHIP, SCORECARD_KEY
@@ -15,6 +13,7 @@ from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, upsert_into_table
 from tallyweek.workspace import materialize
 
+_BRAND_WEEK = ["campaign", "week_name"]
 _ALERT_SCHEMA = (
     "campaign string, affiliate_id string, week_name int, ncac double, previous_ncac double, growing boolean"
 )
@@ -27,7 +26,7 @@ def live_scorecard(
 
     Spend that arrives first waits in the aggregation's state until its attribution comes.
     """
-    return upsert_into_table(score(sums, traffic_sources), SCORECARD_KEY, folder, "scorecard", trigger)
+    return upsert_into_table(score(sums, traffic_sources), SCORECARD_KEY, "week_name", folder, "scorecard", trigger)
 
 
 def live_alerts(
@@ -36,18 +35,25 @@ def live_alerts(
     """Keep the affiliates that are in the red zone in their brand's latest week in the table ``alerts``.
 
     After each batch the brands it touched are classified again. Their alerts are raised or updated, and
-    withdrawn where late rows or a newer week overturn them.
+    withdrawn where late rows or a newer week overturn them. The table ``latest_weeks`` says which two
+    weeks of a brand that takes, so no other week is read.
     """
-    alerts = KeyedTable(sums.sparkSession, f"{folder}/alerts", PARTNERSHIP, StructType.fromDDL(_ALERT_SCHEMA))
+    spark = sums.sparkSession
+    alerts = KeyedTable(spark, f"{folder}/alerts", PARTNERSHIP, StructType.fromDDL(_ALERT_SCHEMA))
+    latest_weeks = KeyedTable(spark, f"{folder}/latest_weeks", ["campaign"], sums.select(*_BRAND_WEEK).schema)
 
     def revise(costs: KeyedTable, batch_id: int) -> None:
-        touched = costs.written_in(batch_id).select("campaign").distinct()
-        recent = latest_weeks(look_up(costs.read(), touched, ["campaign"], "left_semi"), "week_name", 2)
-        in_red = (F.col("weeks_back") == 0) & (F.col("status") == "red_zone")
-        now_open = materialize(with_status(recent, threshold).where(in_red).select(*alerts.schema.names))
-        were_open = look_up(alerts.read(before=batch_id), touched, ["campaign"], "left_semi")
+        changed = costs.written_in(batch_id).select(*_BRAND_WEEK)
+        known = latest_weeks.read(before=batch_id, matching=changed.select("campaign"))
+        latest = materialize(changed.union(known).groupBy("campaign").agg(F.max("week_name").alias("week_name")))
+        latest_weeks.upsert(latest, batch_id)
+
+        two_weeks = latest.withColumn("week_name", F.explode(F.array("week_name", F.col("week_name") - 1)))
+        in_red = with_status(costs.read(matching=two_weeks), threshold).where(F.col("status") == "red_zone")
+        now_open = materialize(in_red.join(latest, _BRAND_WEEK, "left_semi").select(*alerts.schema.names))
+        were_open = alerts.read(before=batch_id, matching=latest.select("campaign"))
         alerts.upsert(now_open, batch_id, withdrawn=were_open.join(now_open, PARTNERSHIP, "left_anti"))
 
     weekly_costs = sums.select(*SCORECARD_KEY, "all_revenue", "all_conversions", *kpis("ncac"))
-    job = upsert_into_table(weekly_costs, SCORECARD_KEY, folder, "weekly_costs", trigger, after_batch=revise)
+    job = upsert_into_table(weekly_costs, SCORECARD_KEY, "week_name", folder, "weekly_costs", trigger, revise)
     return RunningJob(job.queries, alerts.read)

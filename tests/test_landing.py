@@ -5,16 +5,16 @@ import io
 import re
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
-from tallyweek.functions.csv_text import split_fields, split_records
+from tallyweek.operators.exports import TREE_LAYOUT
 from tallyweek.plans import feeds, insights, landing, streams
-from tallyweek.sources.landing import list_tree, read_files, restore_tree
+from tallyweek.sources.csv_records import CHUNK_BYTES, record_chunks
+from tallyweek.sources.landing import LoadedExports, list_tree, restore_tree
 from tallyweek.sources.tables import Tables
 from tests import csv_by_hand
 from tests.support import assert_same_rows, defined_rows, read_campaign_csv, rows_of, tuples_of, write_files
@@ -36,6 +36,13 @@ def by_campaign_and_feed(exports):
     return sorted(groups.items())
 
 
+def records_of(spark, text: str) -> list[list[str]]:
+    chunks = record_chunks(spark.createDataFrame([("a", text)], "file_path string, file_text string"), chunk_bytes=60)
+    chunks = chunks.coalesce(1).collect()
+    assert [chunk.records_before for chunk in chunks[1:]] == [c.records_before + len(c.records) for c in chunks[:-1]]
+    return [chunks[-1].header, *(record for chunk in chunks for record in chunk.records)]
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(
     st.lists(st.lists(st.text('a ,"\r\né', max_size=5), min_size=1, max_size=4), min_size=10, max_size=40),
@@ -44,15 +51,13 @@ def by_campaign_and_feed(exports):
 def test_splitting_undoes_csv_writing(spark, records, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(records)
-    split = F.transform(split_records(F.lit(text.getvalue())), split_fields)
-    assert spark.range(1).select(split).first()[0] == records
+    assert records_of(spark, text.getvalue()) == records
 
 
 def test_long_fields_and_broken_quotes_do_not_stop_the_split(spark):
     long_field = '"' + 'a,""\n' * 200_000 + '"'
-    texts = spark.createDataFrame([(f"h\n{long_field},x\n",), ('h\n5" disk,x\n"open,y\n',)], "text string")
-    widths = F.transform(split_records("text"), lambda record: F.size(split_fields(record)))
-    assert tuples_of(texts.select(widths)) == [([1, 2],), ([1, 2, 2],)]
+    assert [len(record) for record in records_of(spark, f"h\n{long_field},x\n")] == [1, 2]
+    assert records_of(spark, 'h\n5" disk,x\n"open,y\n') == [["h"], ['5" disk', "x"], ["open,y\n"]]
 
 
 def test_validation_agrees_with_a_plain_csv_reader(spark, messy_dir, exports, tmp_path):
@@ -76,8 +81,8 @@ def test_load_writes_the_good_records_and_a_rerun_replaces_them(spark, messy_dir
     assert tuples_of(totals) == expected
 
     by_hand = Tables(spark, tables(**csv_by_hand.feed_tables(exports)))
-    for feed, loaded in Tables(spark, f"{tmp_path}/feeds").feeds().items():
-        assert tuples_of(loaded.drop("landed_at")) == tuples_of(by_hand[feed].drop("landed_at"))
+    for feed, loaded in LoadedExports(spark, f"{tmp_path}/feeds").feeds().items():
+        assert loaded.dtypes == by_hand[feed].dtypes and tuples_of(loaded) == tuples_of(by_hand[feed])
 
 
 def test_streamed_load_agrees_with_a_plain_csv_reader(spark, messy_dir, exports):
@@ -126,15 +131,59 @@ def test_schema_drift_agrees_with_a_plain_csv_reader(spark, messy_dir, exports):
 def test_restored_tree_reads_back_unchanged(spark, messy_dir, tmp_path):
     archive, root = Tables(spark, messy_dir)["landing_files"], str(tmp_path / "drop folder 100%")
     restore_tree(archive, root)
-    read_back = read_files(list_tree(spark, root), root)
-    assert tuples_of(read_back, "file_path", "file_text") == tuples_of(archive, "file_path", "file_text")
+    listed = tuples_of(list_tree(spark, root), "file_path")
+    read_back = [(path, Path(root, path).read_bytes().decode()) for (path,) in listed]
+    assert read_back == tuples_of(archive, "file_path", "file_text")
+
 
+def test_stray_paths_are_set_aside_and_never_written_outside_the_root(spark, tables, tmp_path):
+    strays = ["A/notes/", "../x.csv", "A", f"A/{SALES}/a.csv/inner", f"../{SALES}/b.csv", "n" * 300]
+    text = f"{SALES_HEADER}\n2024-07-02,7,,8,2,400,150\n"
+    data = tables(landing_files=[(path, "2024-08-01", text) for path in [*strays, "A/readme.txt", f"A/{SALES}/a.csv"]])
+    assert tuples_of(landing.landing_feed_load(spark, data, tmp_path / "out")) == [("A", "daily_attribution", 1, 1, 0, 400)]
+    set_aside = dict(tuples_of(LoadedExports(spark, f"{tmp_path}/out/feeds").quarantine(), "file_path", "reason"))
+    assert set_aside == dict.fromkeys(strays, "stray_path") | {"A/readme.txt": "not_an_export"}
 
-def test_restoring_never_writes_outside_the_root(spark, tmp_path):
-    archive = spark.createDataFrame([("../escaped.csv", "x")], "file_path string, file_text string")
-    with pytest.raises(PythonException, match="Not a path inside"):
-        restore_tree(archive, str(tmp_path / "root"))
-    assert not (tmp_path / "escaped.csv").exists()
+    restore_tree(Tables(spark, data)["landing_files"], str(tmp_path / "outer/root"))
+    assert [path.name for path in (tmp_path / "outer").iterdir()] == ["root"]
+
+
+def test_a_file_of_many_chunks_loads_exactly_wherever_its_line_breaks_fall(spark, tables, tmp_path):
+    names = [f'line {at}\r\n"é",\n' + "\n" * (at % 97) for at in range(120_000)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("money", "affiliate_id", "affiliate_name"), ("x", 'a"b', "c,d")])
+    csv.writer(text).writerows((1, at, name) for at, name in enumerate(names))
+    root = write_files(tmp_path / "in", {"A/Affiliate Network Platform/weekly_spend/big.csv": text.getvalue()})
+    assert len(text.getvalue()) > 8 * CHUNK_BYTES and record_chunks(list_tree(spark, root), root).count() > 8
+
+    landing.landing_feed_load(spark, tables(), tmp_path, root)
+    loaded = LoadedExports(spark, f"{tmp_path}/feeds")
+    rows = rows_of(loaded.feeds().weekly_spend.select("affiliate_id", "affiliate_name"))
+    assert sorted((int(row["affiliate_id"]), row["affiliate_name"]) for row in rows) == list(enumerate(names))
+    assert tuples_of(loaded.quarantine(), "record_no", "record_text") == [(1, 'x,"a""b","c,d"')]
+
+
+def test_the_layout_alone_decides_a_folders_feed(spark, tables, tmp_path):
+    payouts = "date,network_affiliate_id,affiliate_name,payout\n2024-08-01,7,A,1\n2024-08-02,7,A,pending\n"
+    folders = ["Networks/Acme Pay", "Networks/Bolt", "Networks/Other", "Tools/Lens"]
+    files = {f"Tea/{folder}/a.csv": payouts for folder in folders} | {"Tea/Networks/Bolt/empty.csv": "", "Tea/x.csv": ""}
+    layout = {("Networks", "Acme Pay"): "daily_payouts", ("Networks", "Bolt"): "daily_payouts"}
+    layout["Tools", "Lens"] = "daily_attribution"
+    assert tuples_of(landing.vendor_tree_load(spark, tables(), tmp_path, write_files(tmp_path / "in", files), layout)) == [
+        ("Tea", "Networks", "Acme Pay", "daily_payouts", "loaded", 1, 1, 1),
+        ("Tea", "Networks", "Bolt", "daily_payouts", "loaded", 2, 1, 1),
+        ("Tea", "Networks", "Other", None, "unmapped", 1, 0, 0),
+        ("Tea", "Tools", "Lens", "daily_attribution", "nothing_loaded", 1, 0, 2),
+    ]
+    assert LoadedExports(spark, f"{tmp_path}/feeds").feeds().daily_payouts.count() == 2
+
+
+def test_folder_yields_agree_with_a_plain_csv_reader(spark, messy_dir, exports):
+    folders = landing.vendor_tree_load(spark, messy_dir, layout=TREE_LAYOUT).where("status != 'unmapped'")
+    assert tuples_of(folders, "campaign", "feed", "files", "good_records", "bad_records") == [
+        (*key, len(files), sum(len(export.good) for export in files), sum(export.bad for export in files))
+        for key, files in by_campaign_and_feed(exports)
+    ]
 
 
 def test_missing_root_is_an_error(spark, tables, tmp_path):

@@ -26,6 +26,9 @@ UNSOUND = [
     "Which channel did best?",
     "SELECT 1; SELECT 2",
     "DROP TABLE tallyweek.precious",
+    "SELECT * FROM tallyweek.precious",
+    "SELECT (SELECT count(*) FROM IDENTIFIER('tallyweek' || '.precious')) FROM campaigns",
+    "WITH campaigns AS (SELECT * FROM spark_catalog.tallyweek.precious) SELECT * FROM campaigns",
     "INSERT INTO tallyweek.precious SELECT 5",
     "WITH c AS (SELECT 5) INSERT INTO tallyweek.precious SELECT * FROM c",
     "EXECUTE IMMEDIATE 'DROP TABLE tallyweek.precious'",

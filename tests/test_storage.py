@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyweek import workspace
 from tallyweek.operators import calendar, deliveries, spend
-from tallyweek.plans import channels, feeds, maintenance, scorecards
+from tallyweek.operators import channels as channel_operators
+from tallyweek.plans import audits, channels, feeds, maintenance, reports, scorecards
 from tallyweek.plans.inputs import Inputs
 from tallyweek.schemas import SCORECARD_KEY, SCORECARD_MEASURES, Feeds
 from tallyweek.sources.catalog import TableStore
@@ -18,7 +19,7 @@ from tallyweek.sources.csv_files import read_csv
 from tallyweek.sources.database import Database
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.published import merge_payouts
-from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files
+from tests.support import assert_same_rows, defined_rows, read_campaign_csv, rows_of, tuples_of, write_files
 
 # Made-up names that CSV writers and readers tend to alter.
 TRICKY_TEXTS = [
@@ -78,6 +79,45 @@ def test_database_totals_are_written_back_in_full_and_replaced(spark, messy_dir)
     assert_same_rows(rows_of(written), defined_rows("database_channel_extract", messy_dir))
 
 
+def test_the_database_is_split_as_asked(spark, messy_dir, monkeypatch):
+    fetched, totals = [], channel_operators.campaign_totals
+    monkeypatch.setattr(channel_operators, "campaign_totals", lambda rows: fetched.append(rows) or totals(rows))
+    result = channels.database_channel_extract(spark, messy_dir, connections=3, split_on='"all_customers"')
+    assert_same_rows(rows_of(result), defined_rows("database_channel_extract", messy_dir))
+    ranges = tuples_of(fetched[0].groupBy(F.spark_partition_id()).agg(F.min("all_customers"), F.max("all_customers")))
+    assert [part for part, _, _ in ranges] == [0, 1, 2] and ranges[0][2] < ranges[1][1] <= ranges[1][2] < ranges[2][1]
+
+
+def test_scorecard_files_are_replaced_in_full_or_for_one_campaign_in_any_session(spark, tables, tmp_path):
+    def data(*brands):
+        return tables(
+            campaigns=[(brand, False, [], None, ["7"], None, None) for brand in brands],
+            campaign_weeks=[(brand, 1, "2024-07-01", "2024-07-07") for brand in brands],
+            daily_attribution=[(brand, "f", "2024-08-01", "2024-07-02", "7", None, 1, 1, 1, 1) for brand in brands],
+        )
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    scorecards.affiliate_scorecard(session, data("a", "gone"), tmp_path)
+    scorecards.affiliate_scorecard(session, data("a"), tmp_path)
+    assert tuples_of(scorecards.affiliate_scorecard(spark, data("b", "c"), tmp_path, campaign="b"), "campaign") == [("b",)]
+    assert sorted(read_campaign_csv(tmp_path / "scorecards")) == ["a", "b"]
+
+
+def test_jobs_store_what_they_promise(spark, messy_dir, tmp_path):
+    maintenance.affiliate_directory(spark, messy_dir, tmp_path)
+    assert_same_rows(rows_of(spark.table("tallyweek.affiliate_directory")), defined_rows("affiliate_directory", messy_dir))
+    reports.affiliate_traffic_digest(spark, messy_dir, tmp_path)
+    assert tuples_of(spark.table("tallyweek.affiliate_traffic")) == tuples_of(Inputs(spark, messy_dir)["affiliate_traffic"])
+
+    outcomes = audits.attribution_drop_audit(spark, messy_dir, tmp_path).where("outcome NOT LIKE 'kept%'")
+    for feed in ("tiered_attribution", "daily_attribution"):
+        dropped = spark.read.parquet(f"{tmp_path}/dropped_attribution/{feed}")
+        counted = tuples_of(outcomes.where(F.col("feed") == feed), "campaign", "outcome", "row_count")
+        assert counted and tuples_of(dropped.groupBy("campaign", "outcome").count()) == counted
+        assert dropped.drop("outcome").exceptAll(Inputs(spark, messy_dir)[feed]).isEmpty()
+
+
 def test_spend_tables_are_replaced_and_the_compiled_one_is_in_week_order(spark, messy_dir, tmp_path, many_tasks):
     for _ in range(2):
         for job in (feeds.iso_weekly_spend, feeds.compiled_weekly_spend, feeds.anchored_weekly_spend):
@@ -118,7 +158,7 @@ def test_a_failed_rewrite_keeps_the_old_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stop_at", ["DROP TABLE", "ALTER TABLE"])
-def test_a_restart_finishes_an_interrupted_swap(spark, messy_dir, tmp_path, monkeypatch, stop_at):
+def test_only_its_own_restart_finishes_an_interrupted_swap(spark, messy_dir, tables, tmp_path, monkeypatch, stop_at):
     run_sql = spark.sql
 
     def stopping_sql(statement, *args, **kwargs):
@@ -130,17 +170,18 @@ def test_a_restart_finishes_an_interrupted_swap(spark, messy_dir, tmp_path, monk
         patch.setattr(spark, "sql", stopping_sql)
         maintenance.payout_table_rewrite(spark, messy_dir, tmp_path)
 
+    assert maintenance.payout_table_rewrite(spark, tables(), tmp_path / "another run").isEmpty()
     monkeypatch.setattr(spend, "payouts_by_iso_week", lambda _: pytest.fail("The rewrite ran twice."))
     rewritten = maintenance.payout_table_rewrite(spark, messy_dir, tmp_path)
     assert_same_rows(rows_of(rewritten), defined_rows("payout_table_rewrite", messy_dir))
     assert tuples_of(spark.sql("SHOW TABLES IN tallyweek LIKE 'payouts*'"), "tableName") == [("payouts",)]
 
 
-def test_keyed_table_matches_a_dictionary_through_retries_and_snapshots(spark, tmp_path):
+def test_keyed_table_matches_a_dictionary_through_retries_and_merges(spark, tmp_path):
     def frame(rows):
         return spark.createDataFrame(list(rows), "key string, value int").coalesce(1)
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], frame([]).schema, snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], frame([]).schema, buckets=2, most_folders=1)
     batches = [({"a": 1, None: 1}, []), ({None: 2, "b": 2}, ["a"]), ({}, []), ({"c": 3}, ["b"]), ({"a": 4}, [None])]
     expected = {}
     for version, (rows, withdrawn) in enumerate(batches):
@@ -150,7 +191,7 @@ def test_keyed_table_matches_a_dictionary_through_retries_and_snapshots(spark, t
         expected = {key: value for key, value in (expected | rows).items() if key not in withdrawn}
         assert tuples_of(table.read()) == tuples_of(frame(expected.items()))
 
-    write_files(tmp_path, {"version=5/part-0.parquet": "a write that never finished"})
+    write_files(tmp_path, {"changes/5/part=0/part-0.parquet": "a write that never finished"})
     assert dict(table.read().collect()) == expected
     assert table.next_version() == 5
 
@@ -160,8 +201,8 @@ def test_payout_batches_merge_in_any_order_and_any_number_of_times(spark, messy_
     batches = {"late": payouts.where("landed_at >= '2024-11-20'"), "early": payouts.where("landed_at < '2024-11-20'")}
     for name in ("late", "early", "late", "early"):
         merged = merge_payouts(batches[name], str(tmp_path), name)
-    assert_same_rows(rows_of(merged), defined_rows("payout_restatement_upsert", messy_dir))
-    assert spark.read.parquet(f"{tmp_path}/payout_days").where("version > 1").isEmpty()
+    assert_same_rows(rows_of(merged.read()), defined_rows("payout_restatement_upsert", messy_dir))
+    assert merged.written_in(2).isEmpty() and merged.written_in(3).isEmpty()
     assert spark.read.parquet(f"{tmp_path}/set_aside").count() == deliveries.unkeyed_payouts(payouts).count() > 0
 
 

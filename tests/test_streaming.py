@@ -7,7 +7,10 @@ import pytest
 from tallyweek.plans.inputs import Inputs
 from tallyweek.plans.registry import JOBS
 from tallyweek.schemas import Feeds
-from tallyweek.streaming import payouts, scorecard
+from tallyweek.sources.keyed_table import KeyedTable
+from tallyweek.sources.landing import LoadedExports
+from tallyweek.sources.published import merge_payouts
+from tallyweek.streaming import landing, payouts, scorecard
 from tallyweek.streaming.runs import read_stream
 from tests import csv_by_hand
 from tests.support import assert_same_rows, defined_rows, rows_of, tuples_of, write_files, write_table
@@ -74,10 +77,33 @@ def test_restarted_ingest_holds_each_record_once(spark, messy_dir, tmp_path):
     totals = rows_of(run_twice(spark, "stream_landing_ingest", messy_dir, tmp_path))
     exports = csv_by_hand.read_exports(messy_dir)
     assert sum(row["files"] for row in totals) == len(exports)
+    loaded = LoadedExports(spark, f"{tmp_path}/landing_ingest/feeds")
     for feed, rows in csv_by_hand.feed_tables(exports).items():
-        assert spark.read.parquet(f"{tmp_path}/landing_ingest/{feed}.parquet").count() == len(rows)
-    quarantined = spark.read.parquet(f"{tmp_path}/landing_ingest/quarantine").where("record_no > 0")
-    assert quarantined.count() == sum(export.bad for export in exports)
+        assert getattr(loaded.feeds(), feed).count() == len(rows)
+    assert loaded.quarantine().where("record_no > 0").count() == sum(export.bad for export in exports)
+
+
+def test_a_watched_tree_with_empty_and_hidden_files_equals_the_replay(spark, messy_dir, tmp_path):
+    files = dict(tuples_of(Inputs(spark, messy_dir)["landing_files"], "file_path", "file_text"))
+    assert "" in files.values() and any(path.startswith("_") for path in files)
+    watched = landing.watch_tree(spark, write_files(tmp_path / "in", files), str(tmp_path), files_per_batch=100)
+    assert tuples_of(watched.result()) == tuples_of(JOBS["stream_landing_ingest"](spark, messy_dir))
+    assert len(LoadedExports(spark, f"{tmp_path}/feeds").batches()) > 1
+
+
+def test_a_running_watch_picks_up_later_files(spark, tmp_path):
+    root, path = tmp_path / "in", "_Brand/Affiliate Network Platform/weekly_spend/empty.csv"
+    root.mkdir()
+    job = landing.watch_tree(spark, str(root), str(tmp_path), trigger={"processingTime": "1 second"})
+    try:
+        write_files(root, {path: ""})
+        for _ in range(120):
+            if totals := tuples_of(job.read()):
+                break
+            job.queries[0].awaitTermination(1)
+        assert totals == [("_Brand", "weekly_spend", 1, 0, 0, 0)]
+    finally:
+        job.queries[0].stop()
 
 
 def test_a_watched_folder_is_loaded_file_by_file(spark, tmp_path):
@@ -114,3 +140,37 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, tables, tmp_path):
     ) == [("7", 400), ("8", 500)]
     assert alerts_after(credit("7", "09"), pay("8", "09", 1)) == [("8", 501)]
     assert alerts_after(credit("7", "15")) == []
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "weeks"),
+    [("merge", "payout_days", ["2024-07-22"]), ("dedup", "payout_lines", ["2024-07-22"]), ("alerts", "weekly_costs", ["3", "4"])],
+)
+def test_a_batch_of_one_campaign_week_reads_only_its_own_partitions(spark, tables, tmp_path, monkeypatch, job, table, weeks):
+    brands, days = "abcdefgh", {week: f"2024-07-{7 * week - 6:02}" for week in (1, 2, 3, 4)}
+    data = tables(
+        campaigns=[(brand, False, [], None, ["7"], None, None) for brand in brands],
+        campaign_weeks=[(brand, week, day, day) for brand in brands for week, day in days.items()],
+    )
+    history = [(brand, "f", "2024-08-01", day, "7", None, 1) for brand in brands for day in days.values()]
+    for feed in Feeds._fields:
+        rows = [(*row, 1, 1, 1) for row in history] if feed == "daily_attribution" else []
+        write_table(tmp_path / feed / "first.parquet", feed, rows)
+
+    def deliver(name, rows):
+        write_table(tmp_path / f"daily_payouts/{name}.parquet", "daily_payouts", rows)
+        live = Feeds(*(read_stream(spark, str(tmp_path / feed), feed, 100) for feed in Feeds._fields))
+        if job == "merge":
+            merge_payouts(spark.read.parquet(f"{tmp_path}/daily_payouts/{name}.parquet"), str(tmp_path), name)
+        elif job == "dedup":
+            payouts.distinct_lines(live.daily_payouts, str(tmp_path)).queries[0].awaitTermination()
+        else:
+            scorecard.live_alerts(Inputs(spark, data).weekly_sums(live), str(tmp_path)).queries[0].awaitTermination()
+
+    deliver("history", history)
+    scans, scan = [], KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda self, parts: scans.append((self.folder, parts)) or scan(self, parts))
+    deliver("late", [("a", "g", "2024-08-02", days[4], "7", None, 900)])
+    opened = sorted(part.split("_") for folder, parts in scans if folder.endswith(table) for part in parts)
+    assert [week for _, week in opened] == weeks and len({bucket for bucket, _ in opened}) == 1
+    assert len(list((tmp_path / table / "changes/0").glob("part=*"))) > 8
