@@ -1,147 +1,89 @@
 """A media mix model: how much revenue each channel's spend causes, and the best split of the budget.
 
-For every brand and channel, weekly revenue is modelled as
-
-    revenue = season * (baseline + ceiling * pressure / (pressure + half_saturation))
-
-``pressure`` is spend smoothed over earlier weeks (carry-over), the fraction is diminishing returns
-(saturation), and ``baseline`` is revenue that the channel would be credited with even without spend.
-The estimates come from observed variation in spend, not from experiments, so read them as guidance.
+:mod:`~tallyweek.models.response_fit` states the model. Spark sums the rows to one per brand, channel
+and week, and each brand's small table is then fitted in a task. The estimates come from observed
+variation in spend, not from experiments, so read them as guidance.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import clamp, or_zero, ratio
-from tallyweek.models.budgets import fill_budget
-from tallyweek.operators.channels import CHANNEL
-from tallyweek.operators.frames import top_k, with_group_totals
+from tallyweek.models.response_fit import SHAPE_LIMIT, best_split, fit_responses, saturated
 from tallyweek.settings import DEEPEST_CUT, LARGEST_RAISE
-
-# The shapes that are tried: weekly carry-over rates, and half-saturation points as multiples of usual spend.
-CARRY_OVER_RATES = [0.0, 0.2, 0.4, 0.6]
-SATURATION_MULTIPLES = [0.5, 1.0, 2.0, 4.0, 8.0]
-CARRY_OVER_WEEKS = 6
-MIN_WEEKS = 6
-
-
-def media_mix(channel_weeks: DataFrame, floor: float = DEEPEST_CUT, ceiling: float = LARGEST_RAISE) -> DataFrame:
-    """One row per brand and channel with its fitted shape, caused revenue and proposed weekly spend.
-
-    The proposal keeps the brand's total and equalises marginal returns within the limits. Channels
-    with too few weeks or constant spend get no estimates and keep their spend.
+from tallyweek.workspace import task_count
+
+_RESULT = {
+    "campaign": "string",
+    "channel": "string",
+    "weeks": "bigint",
+    "carry_over": "double",
+    "half_saturation_spend": "double",
+    "at_limit": "boolean",
+    "r_squared": "double",
+    "caused_revenue": "double",
+    "caused_revenue_pct": "double",
+    "weekly_spend": "double",
+    "proposed_weekly_spend": "double",
+    "weekly_revenue_gain": "double",
+}
+
+
+def channel_mix(channel_weeks: DataFrame, floor: float = DEEPEST_CUT, ceiling: float = LARGEST_RAISE) -> DataFrame:
+    """One row per brand and channel, fitted to the revenue that is reported for that channel.
+
+    ``half_saturation_spend`` is null for a channel that shows no saturation, and ``at_limit`` marks a
+    shape that the data cannot pin down. The proposal keeps the brand's total and equalises marginal
+    returns within the limits. Channels with too few weeks or constant spend get no estimates and keep
+    their spend.
     """
-    curves = _best_curves(_with_season(channel_weeks))
-    half = F.col("half_saturation_spend")
-    # Equal marginal returns mean spend = sqrt(ceiling * half) * level - half. A channel without any
-    # effect gets a token one, so that it is cut first instead of dropping out of the sum.
-    slope = F.sqrt((F.col("ceiling") + 1e-9 * F.col("weekly_spend")) * half)
-    proposed = F.coalesce("new_budget", "weekly_spend")
-    gain = F.col("ceiling") * (_saturated(proposed, half) - _saturated(F.col("weekly_spend"), half))
-    return fill_budget(curves, "channel", F.col("weekly_spend"), slope, -half, floor, ceiling).select(
-        *CHANNEL,
-        "weeks",
-        "carry_over",
-        "half_saturation_spend",
-        "r_squared",
-        "reported_revenue",
-        "caused_revenue",
-        (100 * ratio("caused_revenue", "brand_revenue")).alias("caused_revenue_pct"),
-        "weekly_spend",
-        proposed.alias("proposed_weekly_spend"),
-        gain.alias("weekly_revenue_gain"),
-    )
+    rows = channel_weeks.selectExpr("campaign", "channel AS series", "week_no", "channel", "spend", "all_revenue AS revenue")
+    return _fit_brands(rows.where(F.col("spend").isNotNull()), floor, ceiling)
 
 
-def _with_season(channel_weeks: DataFrame) -> DataFrame:
-    """Add ``season``: how far the brand's other channels beat what their spend explains that week.
+def brand_mix(history: DataFrame, floor: float = DEEPEST_CUT, ceiling: float = LARGEST_RAISE) -> DataFrame:
+    """As :func:`channel_mix`, but all of a brand's channels are fitted together to its whole revenue.
 
-    It is damped by how well such surprises carry from channel to channel in that brand, so a brand
-    without seasons gets a factor near 1.
+    Bookings of a week add up, a channel without one paused, and repeated revenue rows count once.
     """
-    series, brand_week = Window.partitionBy(*CHANNEL), Window.partitionBy("campaign", "week_no")
-    log_revenue, log_spend = F.log("revenue"), F.log("spend")
-    explained = (
-        F.regr_intercept(log_revenue, log_spend).over(series)
-        + F.regr_slope(log_revenue, log_spend).over(series) * log_spend
-    )
-    others = F.try_divide(
-        F.sum("surprise").over(brand_week) - or_zero("surprise"),
-        F.count("surprise").over(brand_week) - F.col("surprise").isNotNull().cast("int"),
+    rows = (
+        history.where(F.col("week_no").isNotNull())
+        .groupBy("campaign", F.lit("").alias("series"), "week_no", "channel")
+        .agg(F.sum("spend").alias("spend"), F.avg("revenue").alias("revenue"))
     )
-    weeks = (
-        channel_weeks.where((F.col("spend") >= 0) & (F.col("all_revenue") >= 0))
-        .select(
-            *CHANNEL, "week_no", F.col("spend").cast("double"), F.col("all_revenue").cast("double").alias("revenue")
+    return _fit_brands(rows, floor, ceiling)
+
+
+def _fit_brands(rows: DataFrame, floor: float, ceiling: float) -> DataFrame:
+    def fit_series(series: pd.DataFrame) -> pd.DataFrame:
+        revenue = series.groupby("week_no")["revenue"].max()
+        booked = series.dropna(subset="channel").pivot(index="week_no", columns="channel", values="spend")
+        spend = booked.reindex(revenue.index).fillna(0.0).clip(lower=0.0)
+        channels = pd.DataFrame({"weekly_spend": spend.mean(), "weeks": revenue.count()}, index=spend.columns)
+        channels[["carry_over", "bend", "effect", "caused_revenue", "r_squared"]] = np.nan
+        varied = spend.loc[:, spend.max() > spend.min()]
+        if fit := varied.size and fit_responses(revenue.index.to_numpy(float), (varied / varied.mean()).to_numpy(), revenue.to_numpy()):
+            channels.loc[varied.columns, "carry_over":] = np.column_stack(np.broadcast_arrays(*fit))
+        return channels
+
+    def fit_brand(brand: pd.DataFrame) -> pd.DataFrame:
+        channels = pd.concat(fit_series(series) for _, series in brand.groupby("series"))
+        spend, effect, bend = (channels[name] for name in ("weekly_spend", "effect", "bend"))
+        fitted, factor = effect.notna(), pd.Series(1.0, channels.index)
+        factor[fitted] = best_split(*(part[fitted].to_numpy() for part in (spend, effect, bend)), floor, ceiling)
+        channels = channels.assign(
+            campaign=brand["campaign"].iloc[0],
+            channel=channels.index,
+            half_saturation_spend=(spend * (1 - bend) / bend).where(bend > 0),
+            at_limit=(channels[["carry_over", "bend"]].max(axis=1) >= SHAPE_LIMIT).astype("boolean").where(fitted),
+            caused_revenue_pct=100 * channels["caused_revenue"] / (brand["revenue"].sum() or np.nan),
+            proposed_weekly_spend=factor * spend,
+            weekly_revenue_gain=effect * (saturated(factor, bend) - 1),
         )
-        .withColumn("surprise", log_revenue - explained)
-        .withColumn("others", others)
-    )
-    return with_group_totals(
-        weeks, ["campaign"], damping=clamp(F.regr_slope("surprise", "others"), 0, 1), brand_revenue=F.sum("revenue")
-    ).withColumn("season", F.exp(or_zero(F.col("damping") * F.col("others"))))
-
-
-def _best_curves(weeks: DataFrame) -> DataFrame:
-    """Fit every shape by least squares with a non-negative baseline and ceiling, and keep the best."""
-    series = Window.partitionBy(*CHANNEL)
-    recent = F.collect_list(F.struct("week_no", "spend")).over(
-        series.orderBy("week_no").rangeBetween(-CARRY_OVER_WEEKS, 0)
-    )
-    response, adjusted = F.col("response"), F.col("revenue") / F.col("season")
-    shapes = (
-        weeks.withColumns({"recent": recent, "weekly_spend": F.avg("spend").over(series)})
-        .withColumn("carry_over", F.explode(F.lit(CARRY_OVER_RATES)))
-        .withColumn("pressure", _decayed_sum(lambda week: week["spend"]) / _decayed_sum(lambda week: F.lit(1.0)))
-        .withColumn("multiple", F.explode(F.lit(SATURATION_MULTIPLES)))
-        .withColumn("response", _saturated(F.col("pressure"), F.col("multiple") * F.col("weekly_spend")))
-    )
-
-    free_slope = F.greatest(F.regr_slope(adjusted, response), F.lit(0.0))
-    free_baseline = F.avg(adjusted) - free_slope * F.avg(response)
-    through_origin = F.try_divide(F.sum(response * adjusted), F.sum(response * response))
-    fits = shapes.groupBy(*CHANNEL, "carry_over", "multiple").agg(
-        F.count("*").alias("weeks"),
-        F.avg("spend").alias("weekly_spend"),
-        F.sum("revenue").alias("reported_revenue"),
-        F.max("brand_revenue").alias("brand_revenue"),
-        ((F.count("*") >= MIN_WEEKS) & (F.min("spend") < F.max("spend"))).alias("fitted"),
-        F.when(free_baseline >= 0, free_slope).otherwise(through_origin).alias("ceiling"),
-        F.greatest(free_baseline, F.lit(0.0)).alias("baseline"),
-        F.sum(response * F.col("season")).alias("seasonal_response"),
-        F.sum(adjusted).alias("sum_y"),
-        F.sum(adjusted * adjusted).alias("sum_yy"),
-        F.sum(adjusted * response).alias("sum_xy"),
-        (F.var_pop(adjusted) * F.count("*")).alias("variation"),
-    )
-    misfit = F.col("sum_yy") - F.col("baseline") * F.col("sum_y") - F.col("ceiling") * F.col("sum_xy")
-    estimates = {
-        "carry_over": F.col("carry_over"),
-        "half_saturation_spend": F.col("multiple") * F.col("weekly_spend"),
-        "ceiling": F.col("ceiling"),
-        "caused_revenue": F.least(F.col("ceiling") * F.col("seasonal_response"), "reported_revenue"),
-        "r_squared": 1 - F.try_divide(misfit, "variation"),
-    }
-    return top_k(fits, CHANNEL, [misfit, "carry_over", "multiple"], 1).select(
-        *CHANNEL,
-        "weeks",
-        "weekly_spend",
-        "reported_revenue",
-        "brand_revenue",
-        *(F.when(F.col("fitted"), value).alias(name) for name, value in estimates.items()),
-    )
-
-
-def _decayed_sum(value_of: Callable[[Column], Column]) -> Column:
-    """The sum of a value over the ``recent`` weeks, each weighted by ``carry_over`` to the power of its age."""
-
-    def add(so_far: Column, week: Column) -> Column:
-        return so_far + value_of(week) * F.pow("carry_over", F.col("week_no") - week["week_no"])
-
-    return F.aggregate("recent", F.lit(0.0), add)
-
+        return channels[list(_RESULT)]
 
-def _saturated(pressure: Column, half_saturation: Column) -> Column:
-    return F.try_divide(pressure, pressure + half_saturation)
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in ("spend", "revenue")})
+    # Fitting costs far more than the rows' size suggests, so Spark is told how many tasks to use.
+    brands = numbers.repartition(task_count(rows.sparkSession), "campaign").groupBy("campaign")
+    return brands.applyInPandas(fit_brand, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))

@@ -57,7 +57,12 @@ def channel_customer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue each channel causes, given carry-over, saturation and season, and the best budget split."""
-    return media_mix.media_mix(channels.weekly_sums(Inputs(spark, data_dir)["channel_metrics"]))
+    return media_mix.channel_mix(channels.weekly_sums(Inputs(spark, data_dir)["channel_metrics"]))
+
+
+def brand_media_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A media mix model from bookings and each brand's whole revenue, which needs no attribution to channels."""
+    return media_mix.brand_mix(Inputs(spark, data_dir)["media_history"])
 
 
 def red_zone_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ TABLE_SCHEMAS = {
     ),
     "sheet_rows": "workbook_id bigint, sheet_no int, sheet_title string, row_no int, cells array<string>",
     "sql_requests": "request_id bigint, sql_text string",
+    "questions": "question_id bigint, text string",
+    "client_drafts": "draft_id bigint, workbook_id bigint, company string, draft string",
+    "glossary": "word_list string, term string, kind string, meaning string, pct int",
+    "media_history": f"campaign string, week_no int, channel string, spend {AMOUNT}, revenue {AMOUNT}",
 }
 
 # The money column of each feed, used for control totals.

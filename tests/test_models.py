@@ -17,6 +17,8 @@ from tallyweek.plans.inputs import Inputs
 from tests.support import assert_same_rows, defined_rows, duck, rows_of, tuples_of
 
 PAID = f"FROM ({definition('payout_days')}) WHERE payout > 0 AND affiliate_id IS NOT NULL"
+# Per channel: the size of its effect, its weekly carry-over, and the spend at which it is half saturated.
+PLANTED = {"lasting": (40000, 0.8, 1300), "instant": (20000, 0.0, 700), "linear": (9000, 0.35, None), "idle": (0, 0.0, None)}
 
 
 @pytest.fixture(scope="module")
@@ -130,39 +132,58 @@ def test_forecast_beats_the_last_known_week_without_seeing_the_answer(spark, lar
     assert_same_rows(rows_of(curves.customer_forecast(altered).drop("actual")), rows_of(forecast.drop("actual")))
 
 
-def test_media_mix_recovers_planted_effects(spark):
-    # Per channel: baseline, ceiling and carry-over. All share one season.
-    planted = {
-        "lasting": (1000, 40000, 0.6),
-        "instant": (5000, 20000, 0.0),
-        "idle": (8000, 0, 0.0),
-        "idle too": (3000, 0, 0.0),
-    }
-    rng, rows, caused = random.Random(4), [("a", "new", 1, 500.0, 900.0)], Counter()
-    for channel, (baseline, ceiling, carry_over) in planted.items():
-        spends = [rng.lognormvariate(7, 0.7) for _ in range(104)]
-        for week, spend in enumerate(spends):
-            weights = [carry_over**age for age in range(min(week, 6) + 1)]
-            pressure = sum(weight * spends[week - age] for age, weight in enumerate(weights)) / sum(weights)
-            season = 1 + 0.3 * math.sin(week * math.tau / 52)
-            effect = season * ceiling * pressure / (pressure + np.mean(spends))
-            caused[channel] += effect
-            rows.append(("a", channel, week, spend, float(season * baseline + effect)))
-    weeks = spark.createDataFrame(
-        rows, "campaign string, channel string, week_no int, spend double, all_revenue double"
-    )
-    fitted = {row.channel: row for row in media_mix.media_mix(weeks).collect()}
-
-    assert (fitted["lasting"].carry_over, fitted["instant"].carry_over) == (0.6, 0.0)
-    for channel in planted:
-        assert fitted[channel].caused_revenue == pytest.approx(
-            caused[channel], abs=0.15 * fitted[channel].reported_revenue
-        )
-    assert fitted["lasting"].proposed_weekly_spend > fitted["lasting"].weekly_spend
+def planted_media(weeks: int = 156) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Weekly spend and caused revenue of the channels in ``PLANTED``."""
+    rng, series = np.random.default_rng(4), {}
+    for channel, (effect, carry_over, half_saturation) in PLANTED.items():
+        spend = rng.lognormal(7, 0.8, weeks) * (rng.random(weeks) > 0.15)
+        pressure = np.convolve(spend, (1 - carry_over) * carry_over ** np.arange(weeks))[:weeks]
+        series[channel] = spend, effect * pressure / (pressure + half_saturation if half_saturation else 1000)
+    return series
+
+
+def assert_recovers_planted_media(rows):
+    fitted = {row.channel: row for row in rows}
+    for channel, (_, carry_over, half_saturation) in PLANTED.items():
+        assert fitted[channel].carry_over == pytest.approx(carry_over, abs=0.03)
+        assert fitted[channel].half_saturation_spend == (half_saturation and pytest.approx(half_saturation, rel=0.3))
+        assert fitted[channel].caused_revenue == pytest.approx(planted_media()[channel][1].sum(), rel=0.12)
+        assert fitted[channel].at_limit is False
+    assert fitted["linear"].proposed_weekly_spend > fitted["linear"].weekly_spend
     assert fitted["idle"].proposed_weekly_spend == pytest.approx(0.85 * fitted["idle"].weekly_spend)
     assert (fitted["new"].caused_revenue, fitted["new"].proposed_weekly_spend) == (None, 500)
-    assert sum(row.proposed_weekly_spend - row.weekly_spend for row in fitted.values()) == pytest.approx(0, abs=1e-6)
-    assert sum(row.weekly_revenue_gain or 0 for row in fitted.values()) > 0
+    assert sum(row.proposed_weekly_spend - row.weekly_spend for row in rows) == pytest.approx(0, abs=1e-6)
+    assert sum(row.weekly_revenue_gain or 0 for row in rows) > 0
+
+
+def test_media_mix_recovers_planted_effects_from_each_channels_revenue_or_from_the_whole(spark):
+    rng, series = np.random.default_rng(1), planted_media()
+    schema = "campaign string, channel string, week_no int, spend double, {} double"
+
+    def noisy(caused):
+        return (caused + 9000 + 2000 * np.sin(np.arange(156) * math.tau / 52 + 1) + rng.normal(0, 100, 156)).tolist()
+
+    rows = [("b", "new", 1, 500.0, 900.0)] + [
+        ("a", channel, week, *values)
+        for channel, (spend, caused) in series.items()
+        for week, values in enumerate(zip(spend.tolist(), noisy(caused), strict=True))
+    ]
+    assert_recovers_planted_media(media_mix.channel_mix(spark.createDataFrame(rows, schema.format("all_revenue"))).collect())
+
+    half_bookings = [(*row[:3], row[3] / 2, None) for row in rows if row[3]]
+    revenue = [("a", None, week, None, total) for week, total in enumerate(noisy(sum(c for _, c in series.values())))]
+    history = spark.createDataFrame((half_bookings + revenue) * 2 + [("c", None, 1, None, 5.0)], schema.format("revenue"))
+    assert_recovers_planted_media(media_mix.brand_mix(history).collect())
+
+
+def test_repeating_payouts_changes_no_estimate(spark):
+    payouts = spark.range(20_000, numPartitions=1).selectExpr(
+        "'a' AS campaign", "'2024-07-02' AS report_date", "string(id) AS network_affiliate_id", "1 AS payout"
+    )
+    once, twice = (estimates.weekly_sketches(rows).checkpoint() for rows in (payouts, payouts.union(payouts)))
+    assert estimates.active_by_week(once).first()[2:] == estimates.active_by_week(twice).first()[2:]
+    span = date(2024, 7, 1), date(2024, 7, 1)
+    assert estimates.active_between(once, *span).first() == estimates.active_between(twice, *span).first()
 
 
 def test_red_zone_probabilities_rank_the_held_out_week(scorecard):
@@ -204,6 +225,19 @@ def test_segments_are_tight_clusters(scorecard):
     assert ((points - means[segments]) ** 2).sum() <= 0.6 * (points**2).sum()
 
 
+def test_segments_cover_the_affiliates_with_positive_totals_and_show_their_ratios(spark, messy_dir):
+    expected = duck(messy_dir).execute(
+        f"""SELECT affiliate_id, (spend / new)::DOUBLE AS ncac, (revenue / everyone)::DOUBLE AS all_aov,
+            (new / everyone)::DOUBLE AS new_customer_share
+        FROM (SELECT affiliate_id, sum(total_spend) AS spend, sum(all_revenue) AS revenue,
+            sum(all_conversions) AS everyone, sum(new_conversions) AS new
+            FROM ({definition("affiliate_scorecard")}) GROUP BY affiliate_id)
+        WHERE affiliate_id IS NOT NULL AND spend > 0 AND revenue > 0 AND everyone > 0 AND new > 0"""
+    )
+    segments = models.affiliate_segments(spark, messy_dir).drop("segment")
+    assert_same_rows(rows_of(segments), [dict(zip(segments.columns, row, strict=True)) for row in expected.fetchall()])
+
+
 def test_imputed_sources_beat_the_most_common_label_without_seeing_held_out_ones(spark, scorecard, large_dir):
     traffic = Inputs(spark, large_dir)["affiliate_traffic"]
     imputed = learning.impute_traffic_sources(scorecard, traffic)
