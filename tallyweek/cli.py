@@ -1,7 +1,8 @@
-"""The command line: list the jobs, run one, run SQL, ask a question or rank a CSV export."""
+"""The command line: list the jobs, run one, run SQL, ask a question or report on a CSV export."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -9,17 +10,25 @@ from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweek.operators.exports import TreeLayout
 from tallyweek.operators.ranking import latest_top_and_bottom
 from tallyweek.plans.adhoc import QUERYABLE_TABLES
 from tallyweek.plans.registry import JOBS
 from tallyweek.plans.reports import question_to_report
+from tallyweek.reports.metric_exports import digest_of_export
 from tallyweek.session import build_session
 from tallyweek.sources.csv_files import read_csv
 from tallyweek.sources.sql_access import Workbench
 from tallyweek.sources.tables import Tables
 
+
+def _layout(text: str) -> TreeLayout:
+    """A layout from a JSON object such as ``{"Networks/Acme": "daily_payouts"}``."""
+    return {tuple(folders.split("/", 1)): feed for folders, feed in json.loads(text).items()}
+
+
 # How the text after --set becomes a job parameter, by the parameter's annotation.
-_CONVERSIONS = {int: int, float: float, date: date.fromisoformat, str: str, str | None: str}
+_CONVERSIONS = {int: int, float: float, date: date.fromisoformat, str: str, str | None: str, TreeLayout: _layout}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,11 +81,17 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("question")
     ask.set_defaults(action=_ask)
 
-    rank = commands.add_parser("rank", parents=[shared], help="best and worst of a CSV export's latest week")
-    rank.add_argument("csv_path")
-    rank.add_argument("--week", default="Week", help="column of the week number")
-    rank.add_argument("--entity", default="Channel", help="column of what is ranked")
+    on_export = argparse.ArgumentParser(add_help=False, parents=[shared])
+    on_export.add_argument("csv_path")
+    on_export.add_argument("--week", default="Week", help="column of the week number")
+    on_export.add_argument("--entity", default="Channel", help="column of what is ranked")
+    rank = commands.add_parser("rank", parents=[on_export], help="best and worst of a CSV export's latest week")
     rank.set_defaults(action=_rank)
+
+    digest = commands.add_parser("digest", parents=[on_export], help="the chat message on a CSV export's latest week")
+    digest.add_argument("--metric", action="append", help="column to rank on; by default all")
+    digest.add_argument("--brand", help="column of the brand, if there are several")
+    digest.set_defaults(action=_digest)
     return parser
 
 
@@ -98,6 +113,10 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ends.orderBy("metric", ends["side"].desc(), "place")
 
 
+def _digest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return digest_of_export(spark, args.csv_path, args.metric, args.week, args.entity, args.brand)
+
+
 def _parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     settable = {
         name: _CONVERSIONS[parameter.annotation]

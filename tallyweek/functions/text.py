@@ -1,12 +1,16 @@
 """Text normalisation and the building blocks of report messages."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import as_column
 
+# How a message shows a name.
+Shortener = Callable[[Column | str], Column]
+
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower A to Z only, so that names which differ in other letters stay apart."""
@@ -48,12 +52,18 @@ def one_line(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\R+", " ")
 
 
-def short_label(text: Column | str, words: int = 12) -> Column:
-    """A name as shown in a message with a word limit: on one line, and elided after ``words`` words."""
+def short_label(text: Column | str, words: int = 8) -> Column:
+    """A name on one line, elided after ``words`` words."""
     spaced = F.regexp_replace(text, r"(?U)\s", " ")
     return F.regexp_replace(spaced, rf"^( *+(?:[^ ]++ ++){{{words}}})[^ ].*", "$1...")
 
 
+def within_words(limit: int, message: Callable[[Shortener], Column]) -> Column:
+    """A message with all names in full, unless it would then reach ``limit`` words; only then are they elided."""
+    in_full = message(one_line)
+    return F.when(F.regexp_count(in_full, F.lit(r"(?U)\S+")) < limit, in_full).otherwise(message(short_label))
+
+
 def money(value: Column | str) -> Column:
     """``$1,234.50`` or ``-$3.00``."""
     sign = F.when(as_column(value) < 0, "-$").otherwise("$")

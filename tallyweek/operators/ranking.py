@@ -64,6 +64,15 @@ def both_ends(rows: DataFrame, group: Sequence[str], merit: Column, entity: str,
     return top_k(sides, [*group, "side"], [from_its_end, entity], k)
 
 
+def leader_columns(entity: str, k: int) -> list[Column]:
+    """Aggregates that turn a group of :func:`both_ends` into ``top_1`` to ``top_k`` and ``bottom_1`` to ``bottom_k``."""
+    return [
+        F.max(F.when((F.col("side") == side) & (F.col("place") == place), F.col(entity))).alias(f"{side}_{place}")
+        for side in ("top", "bottom")
+        for place in range(1, k + 1)
+    ]
+
+
 def _candidates(rows: DataFrame, group: Sequence[str], entity: str, metrics: Sequence[str]) -> DataFrame:
     return unpivot_metrics(rows, [*group, entity], metrics).where(F.col("metric_value").isNotNull())
 

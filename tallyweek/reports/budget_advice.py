@@ -1,14 +1,12 @@
 """Each brand's strategy note: which traffic sources to scale, refine or cut, why, and what to do next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import or_zero, pct_change, ratio
 from tallyweek.functions.text import figure, fill, joined, money, movement, one_line, or_else, ordered_list, percent
 from tallyweek.models.budgets import reallocate
-from tallyweek.operators.frames import top_k, with_group_totals
 from tallyweek.operators.rollups import SOURCE
-from tallyweek.workspace import materialize
 
 ACTIONS = ["scale", "refine", "cut", "investigate"]
 
@@ -20,12 +18,10 @@ def source_actions(evaluation: DataFrame, min_change_pct: float = 5) -> DataFram
     refined otherwise. One without both spend and new customers cannot be priced and is investigated.
     """
     priced = F.col("new_budget").isNotNull()
-    sources = with_group_totals(
-        reallocate(evaluation),
-        ["campaign"],
-        brand_ncac=ratio(F.sum(F.when(priced, F.col("total_spend"))), F.sum(F.when(priced, F.col("new_conversions")))),
-        brand_rate=ratio(F.sum("tracked_conversions"), F.sum("hits")),
-    )
+    brand = Window.partitionBy("campaign")
+    spend, customers = (F.sum(F.when(priced, F.col(name))).over(brand) for name in ("total_spend", "new_conversions"))
+    rate = ratio(F.sum("tracked_conversions").over(brand), F.sum("hits").over(brand))
+    sources = reallocate(evaluation).withColumns({"brand_ncac": ratio(spend, customers), "brand_rate": rate})
     change = F.col("budget_change_pct")
     action = (
         F.when(change >= min_change_pct, "scale")
@@ -50,38 +46,28 @@ def source_actions(evaluation: DataFrame, min_change_pct: float = 5) -> DataFram
     )
 
 
-def brand_notes(actions: DataFrame, named: int = 3) -> DataFrame:
-    """One Markdown note per brand from its :func:`source_actions`.
+def brand_notes(actions: DataFrame) -> DataFrame:
+    """One Markdown note per brand on every source of its :func:`source_actions`, the largest first.
 
-    All sources are counted; the note spells out the ``named`` largest under each action.
     ``extra_new_customers`` assumes that every source keeps its current cost per new customer.
     """
-    actions = materialize(actions)
     shift = F.col("new_budget") - F.col("total_spend")
-    summary = actions.groupBy("campaign").agg(
+    source = or_else(one_line("traffic_source"), "Unlabelled affiliates")
+    bullet = fill("- **{source}**: {reason}. {next_step}.", source=source)
+    order = F.struct(-or_zero("total_spend"), "traffic_source")
+    brands = actions.groupBy("campaign").agg(
         *(F.count_if(F.col("action") == action).alias(f"sources_to_{action}") for action in ACTIONS),
         or_zero(F.sum(F.when(shift > 0, shift))).alias("budget_moved"),
         or_zero(F.sum(F.try_divide(shift, "ncac"))).alias("extra_new_customers"),
-    )
-    source = or_else(one_line("traffic_source"), "Unlabelled affiliates")
-    bullet = fill("- **{source}**: {reason}. {next_step}.", source=source)
-    sections = (
-        top_k(actions, ["campaign", "action"], [F.desc_nulls_last("total_spend"), "traffic_source"], named)
-        .groupBy("campaign")
-        .agg(
-            *(
-                ordered_list(F.when(F.col("action") == action, bullet), "place", "\n").alias(action)
-                for action in ACTIONS
-            )
-        )
+        *(ordered_list(F.when(F.col("action") == action, bullet), order, "\n").alias(action) for action in ACTIONS),
     )
     message = joined(
         "\n\n",
         fill("## {campaign}: traffic source advice", campaign=one_line("campaign")),
-        *(_section(action, named) for action in ACTIONS),
+        *(fill(f"### {action.capitalize()}\n{{bullets}}", bullets=F.col(action)) for action in ACTIONS),
         _action_plan(),
     )
-    return summary.join(sections, "campaign").select(*summary.columns, message.alias("message"))
+    return brands.withColumn("message", message).drop(*ACTIONS)
 
 
 def _reason() -> Column:
@@ -113,12 +99,6 @@ def _next_step() -> Column:
     )
 
 
-def _section(action: str, named: int) -> Column:
-    unnamed = F.col(f"sources_to_{action}") - named
-    bullets = joined("\n", F.col(action), F.when(unnamed > 0, fill("- Smaller sources likewise: {n}", n=unnamed)))
-    return fill("### {title}\n{bullets}", title=F.lit(action.capitalize()), bullets=bullets)
-
-
 def _action_plan() -> Column:
     move = fill(
         "- Now: move {amount} from dearer to cheaper sources, worth about {gain} more new customers at current costs.",

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import ratio
-from tallyweek.functions.text import figure, fill, joined, money, ordered_list, short_label
+from tallyweek.functions.text import Shortener, figure, fill, joined, money, ordered_list, within_words
 from tallyweek.operators.channels import recent_rows, weekly_sums
-from tallyweek.operators.ranking import both_ends
+from tallyweek.operators.ranking import both_ends, leader_columns
 
 _PLACES = 2
 
@@ -18,21 +18,20 @@ def digest(channel_metrics: DataFrame) -> DataFrame:
     """
     latest = weekly_sums(recent_rows(channel_metrics, 1)).where(F.col("all_revenue").isNotNull())
     ends = both_ends(latest, ["campaign", "week_no"], F.col("all_revenue"), "channel", _PLACES)
-    names = [
-        F.max(F.when((F.col("side") == side) & (F.col("place") == place), F.col("channel"))).alias(f"{side}_{place}")
-        for side in ("top", "bottom")
-        for place in range(1, _PLACES + 1)
-    ]
-    message = fill(
+    message = within_words(150, _message).alias("message")
+    return ends.groupBy("campaign", "week_no").agg(*leader_columns("channel", _PLACES), message)
+
+
+def _message(shown: Shortener) -> Column:
+    return fill(
         "{campaign}, week {week_no}\nHighest revenue: {top}.\nLowest revenue: {bottom}.",
-        campaign=short_label("campaign"),
-        top=_described("top"),
-        bottom=_described("bottom"),
+        campaign=shown("campaign"),
+        top=_described("top", shown),
+        bottom=_described("bottom", shown),
     )
-    return ends.groupBy("campaign", "week_no").agg(*names, message.alias("message"))
 
 
-def _described(side: str) -> Column:
+def _described(side: str, shown: Shortener) -> Column:
     details = joined(
         ", ",
         fill("spend {amount}", amount=money("spend")),
@@ -40,7 +39,7 @@ def _described(side: str) -> Column:
     )
     earned = fill(
         "{channel} earned {revenue} from {customers} customers",
-        channel=short_label("channel"),
+        channel=shown("channel"),
         revenue=money("all_revenue"),
         customers=figure("all_customers"),
     )

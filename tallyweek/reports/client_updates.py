@@ -1,151 +1,28 @@
-"""Client updates from the account managers' workbooks: a quick draft, its check, and the formal line.
-
-``growth`` is always the result of ``sheets.last_two_periods``.
-"""
+"""The formal client update, written from the account managers' workbooks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import comparable, or_zero
-from tallyweek.functions.text import (
-    ascii_lower,
-    figure,
-    fill,
-    joined,
-    movement,
-    one_line,
-    or_else,
-    ordered_list,
-    percent,
-)
-from tallyweek.operators.frames import top_k
-from tallyweek.workspace import materialize
+from tallyweek.functions.numbers import comparable
+from tallyweek.functions.text import figure, fill, one_line, or_else, ordered_list, percent
 
 CLIENT = ["workbook_id", "company"]
 
-# Wording that the check looks for in a lower-case draft.
-_RISING = r"\b(up|rose|grew|increased|climbed|jumped|higher)\b"
-_FALLING = r"\b(down|fell|dropped|decreased|declined|dipped|lower)\b"
-_INFORMAL = r"!|\p{So}|:[a-z_]+:|\b(hey|hi|folks|guys|awesome|amazing|wow|yikes|super|fyi)\b"
-_ASSUMING = r"\b(because|due to|thanks to|driven by|caused by|probably|likely|maybe|perhaps|seems?|we think)\b"
-
-_CLAUSE_END = r"[;!?\n]|[.,](?= |\z)"
-_NUMBER = r"\d+(?:,\d{3})*(?:\.\d+)?"
-
 
-def formal_updates(growth: DataFrame, spelled_out: int = 12) -> DataFrame:
-    """One formal line per company on how its metrics moved, the largest move first.
-
-    All metrics are counted. The line spells out the ``spelled_out`` largest moves, and gives the
-    counts when there are more.
-    """
-    growth = materialize(growth)
-    difference = F.col("difference")
-    counts = growth.groupBy(*CLIENT).agg(
+def formal_updates(growth: DataFrame) -> DataFrame:
+    """From ``sheets.last_two_periods``, one line per company on how each metric moved, the largest move first."""
+    difference, is_unmeasured = F.col("difference"), F.col("growth_pct").isNull()
+    order = F.struct(is_unmeasured, -F.abs(comparable("growth_pct")), "row_no")
+    headline = F.min_by(F.when(~is_unmeasured, F.struct("metric", "growth_pct")), order)
+    return growth.groupBy(*CLIENT).agg(
         F.count_if(difference > 0).alias("rising"),
         F.count_if(difference < 0).alias("falling"),
         F.count_if(difference == 0).alias("flat"),
         F.count_if(difference.isNull()).alias("unmeasured"),
-        F.count("*").alias("metrics"),
-    )
-    is_headline = (F.col("place") == 1) & F.col("growth_pct").isNotNull()
-    moves = (
-        _largest_moves(growth, spelled_out)
-        .groupBy(*CLIENT)
-        .agg(
-            F.max(F.when(is_headline, F.col("metric"))).alias("headline_metric"),
-            F.max(F.when(is_headline, F.col("growth_pct"))).alias("headline_pct"),
-            ordered_list(_formal_clause(), "place", "; ").alias("moves"),
-        )
-    )
-    overview = fill("in all, {rising} metrics rose, {falling} fell, {flat} held and {unmeasured} lack a figure")
-    body = joined("; ", F.col("moves"), F.when(F.col("metrics") > spelled_out, overview))
-    return (
-        counts.join(moves, CLIENT)
-        .withColumn("message", one_line(fill("{company}: {body}.", body=body)))
-        .drop("metrics", "moves")
-    )
-
-
-def chat_drafts(growth: DataFrame, highlights: int = 3) -> DataFrame:
-    """The account manager's first ``draft``: the largest moves, in the tone of a team chat."""
-    highlight = fill("{metric} is {change}", change=movement("growth_pct"))
-    listed = or_else(ordered_list(highlight, "place", ", "), "nothing to compare yet")
-    draft = fill("Hi {company} team! Quick highlights: {listed}.", listed=listed)
-    return _largest_moves(growth, highlights).groupBy(*CLIENT).agg(draft.alias("draft"))
-
-
-def review_drafts(drafts: DataFrame, growth: DataFrame) -> DataFrame:
-    """Check each company's ``draft`` against its figures, and give the ``message`` that can be sent.
-
-    A draft is ``approved`` if it has no unsupported claim, omits no measured metric, is formal and
-    assumes no causes. Otherwise the message is the line of :func:`formal_updates`.
-    """
-    growth = materialize(growth)
-    # The company's own name may hold digits or any of the words that are looked for.
-    drafts = materialize(drafts.withColumn("wording", ascii_lower(F.replace(or_else(F.col("draft"), ""), "company"))))
-    omissions = (
-        growth.where(F.col("difference").isNotNull())
-        .join(drafts, CLIENT)
-        .where(~F.col("wording").contains(ascii_lower("metric")))
-        .groupBy(*CLIENT)
-        .agg(F.count_distinct("metric").alias("omitted_metrics"))
-    )
-    findings = (
-        drafts.join(_unsupported_claims(drafts, growth), CLIENT, "left")
-        .join(omissions, CLIENT, "left")
-        .select(
-            *CLIENT,
-            "draft",
-            or_zero("unsupported_claims").alias("unsupported_claims"),
-            or_zero("omitted_metrics").alias("omitted_metrics"),
-            F.col("wording").rlike(_INFORMAL).alias("informal"),
-            F.col("wording").rlike(_ASSUMING).alias("assumes_causes"),
-        )
-    )
-    faults = (F.col("unsupported_claims") + F.col("omitted_metrics") > 0) | F.col("informal") | F.col("assumes_causes")
-    rewritten = F.coalesce("message", one_line(fill("{company}: no figures were reported.")))
-    return (
-        findings.withColumn("approved", F.col("draft").isNotNull() & ~faults)
-        .join(formal_updates(growth).select(*CLIENT, "message"), CLIENT, "left")
-        .withColumn("message", F.when(F.col("approved"), F.col("draft")).otherwise(rewritten))
-    )
-
-
-def _unsupported_claims(drafts: DataFrame, growth: DataFrame) -> DataFrame:
-    """Count the clauses with a figure or direction that no row of the metric they name bears out."""
-    clause, stated = F.col("clause"), F.col("stated")
-    claims = (
-        drafts.select(*CLIENT, F.explode(F.split("wording", _CLAUSE_END)).alias("clause"))
-        .withColumn("stated", F.explode_outer(F.regexp_extract_all(clause, F.lit(_NUMBER), 0)))
-        .where(stated.isNotNull() | clause.rlike(_RISING) | clause.rlike(_FALLING))
+        headline["metric"].alias("headline_metric"),
+        headline["growth_pct"].alias("headline_pct"),
+        one_line(fill("{company}: {moves}.", moves=ordered_list(_formal_clause(), order, "; "))).alias("message"),
     )
-    value = F.translate(stated, ",", "").try_cast("double")
-    half_last_digit = 0.5001 * F.pow(10, -F.length(F.regexp_extract(stated, r"\.(\d+)", 1)))
-    figures = F.array("previous_value", "latest_value", "difference", "growth_pct")
-    names = F.concat_ws(" ", "metric", "previous_label", "latest_label")
-    figure_holds = (
-        stated.isNull()
-        | F.exists(figures, lambda known: F.abs(F.abs(known) - value) <= half_last_digit)
-        | F.array_contains(F.regexp_extract_all(names, F.lit(_NUMBER), 0), stated)
-    )
-    verbs = F.replace(clause, ascii_lower("metric"))
-    direction_holds = (~verbs.rlike(_RISING) | (F.col("difference") > 0)) & (
-        ~verbs.rlike(_FALLING) | (F.col("difference") < 0)
-    )
-    borne_out = clause.contains(ascii_lower("metric")) & figure_holds & direction_holds
-    return (
-        claims.join(growth, CLIENT, "left")
-        .groupBy(*CLIENT, "clause", "stated")
-        .agg(F.count_if(borne_out).alias("support"))
-        .where(F.col("support") == 0)
-        .groupBy(*CLIENT)
-        .agg(F.count_distinct("clause").alias("unsupported_claims"))
-    )
-
-
-def _largest_moves(growth: DataFrame, k: int) -> DataFrame:
-    return top_k(growth, CLIENT, [F.abs(comparable("growth_pct")).desc_nulls_last(), "row_no"], k)
 
 
 def _formal_clause() -> Column:

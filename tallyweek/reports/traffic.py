@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.numbers import ratio
-from tallyweek.functions.text import figure, fill, joined, percent, short_label
+from tallyweek.functions.text import Shortener, figure, fill, joined, percent, within_words
 from tallyweek.operators.calendar import latest_weeks
 from tallyweek.operators.traffic import traffic_sums, weekly_traffic
 
@@ -22,16 +22,6 @@ def digest(traffic: DataFrame) -> DataFrame:
         )
         .withColumn("conversion_rate", ratio("conversions", "hits"))
     )
-    message = joined(
-        "\n",
-        fill("- **{campaign}**, week {week_no}", campaign=short_label("campaign")),
-        fill("- Hits: {hits}", hits=figure("hits")),
-        fill("- Conversions: {conversions}", conversions=figure("conversions")),
-        fill("- Conversion rate: {rate}", rate=_rate("conversion_rate")),
-        fill("- Active affiliates: {affiliates}", affiliates=figure("affiliates")),
-        fill("- Most hits: affiliate {id} ({hits})", id=short_label("busiest.id"), hits=figure("busiest.value")),
-        fill("- Best conversion rate: affiliate {id} ({rate})", id=short_label("best.id"), rate=_rate("best.value")),
-    )
     return brands.select(
         "campaign",
         "week_no",
@@ -41,7 +31,20 @@ def digest(traffic: DataFrame) -> DataFrame:
         "affiliates",
         F.col("busiest.id").alias("most_hits_affiliate"),
         F.col("best.id").alias("best_rate_affiliate"),
-        message.alias("message"),
+        within_words(100, _message).alias("message"),
+    )
+
+
+def _message(shown: Shortener) -> Column:
+    return joined(
+        "\n",
+        fill("- **{campaign}**, week {week_no}", campaign=shown("campaign")),
+        fill("- Hits: {hits}", hits=figure("hits")),
+        fill("- Conversions: {conversions}", conversions=figure("conversions")),
+        fill("- Conversion rate: {rate}", rate=_rate("conversion_rate")),
+        fill("- Active affiliates: {affiliates}", affiliates=figure("affiliates")),
+        fill("- Most hits: affiliate {id} ({hits})", id=shown("busiest.id"), hits=figure("busiest.value")),
+        fill("- Best conversion rate: affiliate {id} ({rate})", id=shown("best.id"), rate=_rate("best.value")),
     )
 
 

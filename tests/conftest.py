@@ -57,6 +57,11 @@ def messy_dir(spark, data_root, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **tables)
 
 
+@pytest.fixture(scope="session")
+def glossary(data_root) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(data_root / "sf0.001/glossary.parquet").to_pylist()]
+
+
 @pytest.fixture
 def tables(spark, tmp_path_factory):
     """Writes the given rows as input tables, leaving the others empty, and returns their folder."""

@@ -32,7 +32,21 @@ def test_sql_and_ask_print_their_answers(spark, messy_dir, capsys):
     main(["sql", "SELECT max(campaign) AS last FROM campaigns", "--data", messy_dir])
     main(["ask", "Which channel had the most revenue last week?", "--data", messy_dir])
     printed = capsys.readouterr().out
-    assert "|silent|" in printed and "revenue: highest of" in printed
+    assert "|silent|" in printed and "All brands, latest week, revenue: " in printed
+
+
+def test_digest_prints_its_messages_and_says_when_there_are_more(spark, tmp_path, capsys):
+    export = write_files(tmp_path, {"weeks.csv": "Week,Channel,Spend,CAC\n1,Mail,99,3\n"})
+    main(["digest", export, "--metric", "Spend", "--rows", "1"])
+    assert capsys.readouterr().out.endswith("Lowest: Mail at 99 (cost per customer 3).\n")
+    main(["digest", export, "--rows", "1"])
+    assert "Only the first 1 messages are shown" in capsys.readouterr().out
+
+
+def test_a_layout_can_be_set_on_the_command_line(spark, tmp_path, capsys):
+    root = write_files(tmp_path, {"Tea/Networks/Acme/a.csv": "affiliate_id,affiliate_name,money\n7,A,1\n"})
+    main(["run", "vendor_tree_load", "--set", f"root={root}", "--set", 'layout={"Networks/Acme": "weekly_spend"}'])
+    assert "|weekly_spend|loaded|" in capsys.readouterr().out
 
 
 def test_rank_takes_whatever_metrics_an_export_has(spark, tmp_path):

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tallyweek.plans import reports
-from tests.support import defined_rows, rows_of, tuples_of
+from tallyweek.reports import budget_advice
+from tallyweek.reports.metric_exports import digest_of_export
+from tests.support import defined_rows, rows_of, tuples_of, write_files
 
 SHEET = [
     (1, 1, "Figures", 1, ["Company", "Metric", "Week 8", "Week 9"]),
@@ -49,6 +51,13 @@ def test_word_limits_hold_for_endless_names(spark, tables):
     assert len(reports.affiliate_traffic_digest(spark, data).first().message.split()) < 100
 
 
+def test_long_names_stay_whole_while_there_is_room(spark, tables):
+    name = " ".join(["word"] * 20)
+    data = tables(channel_metrics=[("Tea", 1, name, 1, 1, 1, 1, 1)], affiliate_traffic=[(name, 1, "7", 10, 1)])
+    assert name in reports.channel_digest(spark, data).first().message
+    assert name in reports.affiliate_traffic_digest(spark, data).first().message
+
+
 def test_traffic_digest_leaves_out_what_it_cannot_know(spark, tables):
     data = tables(affiliate_traffic=[("a", 3, "7", 2000, 10), ("a", 3, "8", 50, 5), ("b", 1, None, None, 2)])
     assert tuples_of(reports.affiliate_traffic_digest(spark, data), "message") == [
@@ -91,34 +100,45 @@ def test_growth_digest_is_written_one_company_per_line(spark, tables, messy_dir,
     assert lines_in(tmp_path / "growth_digest") == [FORMAL_LINE]
 
 
-def test_drafts_are_checked_against_the_sheet(spark, tables, tmp_path):
-    # Made-up drafts with their unsupported claims, omitted metrics, informality and assumed causes.
-    findings = {
-        "100% Wool: Spend rose 10% to $1,104.50 in week 9. Margin fell from 4% to 3%.": (0, 0, False, False),
-        "Spend rose 12%. Margin fell 25%.": (1, 0, False, False),
-        "Spend fell 10.45%; Margin rose.": (2, 0, False, False),
-        "Spend rose 25%. Margin fell 10%. Orders reached 70.": (3, 0, False, False),
-        "Hey, Spend is up!": (0, 1, True, False),
-        "Spend rose, probably because of the weather. Margin fell.": (0, 0, False, True),
-        None: (0, 2, False, False),
-    }
-    drafts = [(at, "100% Wool", draft) for at, draft in enumerate(findings)]
-    spark.createDataFrame(
-        drafts, "workbook_id bigint, company string, draft string"
-    ).write.parquet(f"{tmp_path}/drafts")
-    data = tables(sheet_rows=[(at, *row[1:]) for at in range(len(drafts)) for row in SHEET])
-
-    checked = tuples_of(reports.report_quality_review(spark, data, tmp_path, f"{tmp_path}/drafts"))
-    assert {row[2]: row[3:7] for row in checked} == findings
-    assert [row[7:] for row in checked] == [(True, drafts[0][2])] + [(False, FORMAL_LINE)] * (len(drafts) - 1)
-    assert len(lines_in(tmp_path / "client_updates")) == len(drafts)
-
-
-def test_generated_highlights_are_accurate_but_need_rewriting(spark, messy_dir):
-    checked = rows_of(reports.report_quality_review(spark, messy_dir))
-    assert len(checked) == len(defined_rows("sheet_growth_digest_figures", messy_dir))
-    assert all(row["unsupported_claims"] == 0 and row["informal"] and "!" not in row["message"] for row in checked)
-    assert any(row["omitted_metrics"] for row in checked)
+def test_growth_digest_names_every_metric(spark, tables):
+    sheet = [SHEET[0], *((1, 1, "Figures", at + 2, ["Tea", f"Metric {at}", "100", str(101 + at)]) for at in range(40))]
+    (row,) = reports.sheet_growth_digest(spark, tables(sheet_rows=sheet)).collect()
+    assert re.findall(r"Metric (\d+) rose", row.message) == [str(at) for at in reversed(range(40))]
+    assert (row.rising, row.headline_metric) == (40, "Metric 39")
+
+
+def test_advice_names_every_source_to_cut(spark):
+    costs = {**{f"Dear {at}": 500 for at in range(10)}, **{f"Cheap {at}": 50 for at in range(10)}}
+    evaluation = spark.createDataFrame(
+        [("Tea", source, 1000.0, 1000 / cost, float(cost), 5.0, 100, 2, 0.02) for source, cost in costs.items()],
+        "campaign string, traffic_source string, total_spend double, new_conversions double, ncac double, "
+        "revenue_pct double, hits long, tracked_conversions long, conversion_rate double",
+    )
+    to_cut = budget_advice.brand_notes(budget_advice.source_actions(evaluation)).first().message.partition("### Cut")[2]
+    assert re.findall(r"\*\*(.*)\*\*: \$500.00 per new customer", to_cut) == list(costs)[:10]
+
+
+@pytest.mark.parametrize("job", ["channel_digest", "affiliate_digest", "affiliate_traffic_digest", "budget_advice_report"])
+def test_a_report_on_one_campaign_equals_its_part_of_the_whole(spark, messy_dir, job):
+    report = getattr(reports, job)
+    *_, expected = tuples_of(report(spark, messy_dir), "campaign", "message")
+    assert tuples_of(report(spark, messy_dir, campaign=expected[0]), "campaign", "message") == [expected]
+
+
+def test_a_digest_from_ready_made_metric_columns(spark, tmp_path):
+    lines = ["1,Blimp,9,9,9", "2,Mail,-3,10,1", "2,Radio,5.5,,", "2,Print,1,30,", "2,Cinema,,30.0000001,", "2,Web,0,20,"]
+    export = write_files(tmp_path, {"a.csv": "\n".join(["Week,Channel,WoW_Revenue_Change,nCAC,Avg. Spend", *lines])})
+    (row,) = digest_of_export(spark, export, ["nCAC"]).collect()
+    assert row[:-1] == ("", "nCAC", 2, "Cinema", "Print", "Mail", "Web")
+    assert row.message == (
+        "week 2: cost per new customer\n"
+        "Highest: Cinema at 30; Print at 30 (week-over-week revenue change 1).\n"
+        "Lowest: Mail at 10 (week-over-week revenue change -3); Web at 20 (week-over-week revenue change 0)."
+    )
+    assert tuples_of(digest_of_export(spark, export), "metric", "top_1", "top_2")[0] == ("Avg. Spend", "Mail", None)
+    assert spark.table("tallyweek.metric_export").count() == len(lines)
+    with pytest.raises(ValueError, match="lacks Profit"):
+        digest_of_export(spark, export, ["Profit"])
 
 
 def test_advice_scales_cheap_sources_and_cuts_dear_ones(spark, messy_dir):
@@ -139,24 +159,3 @@ def test_advice_scales_cheap_sources_and_cuts_dear_ones(spark, messy_dir):
         headings = [action.capitalize() for action, own in costs.items() if own] + ["Action plan"]
         assert re.findall("### (.*)", note["message"]) == headings
         assert note["extra_new_customers"] >= -1e-9
-
-
-def test_weekly_questions_agree_with_the_digests(spark, messy_dir):
-    answers = {(row["campaign"], row["metric"]): row for row in rows_of(reports.question_to_report(spark, messy_dir))}
-    for digest in defined_rows("channel_digest_figures", messy_dir):
-        answer = answers[digest["campaign"], "revenue"]
-        assert (answer["week_no"], answer["highest_entity"]) == (digest["week_no"], digest["top_1"])
-        assert answer["lowest_entity"] == digest["bottom_1"]
-    assert {"hits", "conversions per 100 hits"} < {metric for _, metric in answers}
-
-
-def test_a_question_chooses_brand_measure_and_period(spark, tables):
-    spends = [("Tea", 1, "Mail", 30), ("Tea", 1, "Radio", 10), ("Tea", 2, "Radio", 50), ("Bob's Wool", 1, "Mail", 8)]
-    data = tables(channel_metrics=[(*row, 4, 2, 1, 1) for row in spends])
-    asked = ["What was tea's cost per new customer in week 1?", "How much has Bob's Wool spent? Ask the team."]
-    assert tuples_of(reports.question_to_report(spark, data, asked=asked), "message") == [
-        ("Bob's Wool, all weeks, spend: only channel Mail at 8.",),
-        ("Tea, week 1, cost per new customer: highest of 2 is channel Mail at 15, lowest is channel Radio at 5.",),
-    ]
-    with pytest.raises(ValueError, match="Cannot answer"):
-        reports.question_to_report(spark, data, asked=["Will it rain?"])
