@@ -3,10 +3,9 @@
 A naive Bayes classifier, learned from a small labelled table, gives every document a posterior per
 domain. Sampling document ``i`` at rate ``r[i]`` then yields ``sum(r[i] * tokens[i] * posterior[i][d])``
 expected tokens of domain ``d``, and projected gradient descent fits the rates to the targets by least
-squares. A token is a word here. Only one number per domain ever reaches the driver.
+squares. A token is a run of letters and digits here. Only one number per domain ever leaves the cluster.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -62,9 +61,9 @@ def fit_mixture(
         raise ValueError(f"Give up to {MOST_DOMAINS} weights of zero or more, at least one above zero.")
     domains, likelihoods = _fit_classifier(labelled, sorted(weights))
     members = write_step(_posteriors(one_row_per_id(texts_of(docs)), likelihoods, len(domains), evidence_words))
-    members = members.withColumn("rate", F.lit(1.0))
+    members = members.withColumns({"rate": F.lit(1.0), "move": F.lit(0.0)})
 
-    available = _expected_tokens(members, len(domains))
+    _, *available = _token_sums(members, len(domains))
     shares = [weights[domain] / (sum(weights[domain] for domain in domains) or 1) for domain in domains]
     if total_tokens is None:
         # Soft memberships make the exact limit of a domain unreachable without disturbing the others.
@@ -97,19 +96,22 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
     """``key`` and ``bucket`` for every word. A text without words has one row, with a null bucket."""
-    words = rows.select(key, F.explode(F.split(F.lower(text_or_empty()), r"\s+")).alias("word"))
+    words = rows.select(key, F.explode(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]+")).alias("word"))
     bucket = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)))
     return words.select(key, bucket.alias("bucket"))
 
 
 def _fit_classifier(labelled: DataFrame, candidates: Sequence[str]) -> tuple[list[str], DataFrame]:
-    """The domains with examples, and each ``bucket`` with its smoothed ``log_likelihoods`` in them."""
+    """The domains with examples, and each ``bucket`` with its ``log_likelihoods`` in them.
+
+    All domains get the same floor, so that unseen words do not favour the one with the fewest examples.
+    """
     words = _word_buckets(labelled.where(F.col("domain").isin(*candidates)), "domain").where("bucket IS NOT NULL")
     counts = F.array(*(F.count_if(F.col("domain") == domain) for domain in candidates))
     table = write_step(words.groupBy("bucket").agg(counts.alias("counts")))
-    seen, *totals = table.agg(F.count("*"), *(F.sum(F.col("counts")[at]) for at in range(len(candidates)))).first()
+    totals = table.agg(*(F.sum(F.col("counts")[at]) for at in range(len(candidates)))).first()
     known = [at for at, total in enumerate(totals) if total]
-    logs = F.array(*(F.log(F.col("counts")[at] + 0.5) - math.log(totals[at] + 0.5 * seen) for at in known))
+    logs = F.array(*(F.log(F.col("counts")[at] / totals[at] + 1 / WORD_BUCKETS) for at in known))
     return [candidates[at] for at in known], table.select("bucket", logs.cast("array<double>").alias("log_likelihoods"))
 
 
@@ -128,10 +130,10 @@ def _posteriors(texts: DataFrame, likelihoods: DataFrame, domains: int, evidence
     return scored.select("doc_id", "n_tokens", posteriors.alias("posteriors"))
 
 
-def _expected_tokens(members: DataFrame, domains: int) -> list[float]:
-    drawn = members.select((F.col("rate") * F.col("n_tokens")).alias("tokens"), "posteriors")
-    sums = (F.sum(F.col("tokens") * F.col("posteriors")[at]) for at in range(domains))
-    return [total or 0.0 for total in drawn.agg(*sums).first()] if domains else []
+def _token_sums(members: DataFrame, domains: int) -> list[float]:
+    """The tokens weighted by the square of each rate's last ``move``, then the expected tokens of each domain."""
+    factors = [F.col("move") ** 2, *(F.col("rate") * F.col("posteriors")[at] for at in range(domains))]
+    return [total or 0.0 for total in members.agg(*(F.sum(F.col("n_tokens") * factor) for factor in factors)).first()]
 
 
 def _descend(
@@ -139,18 +141,30 @@ def _descend(
 ) -> tuple[DataFrame, list[float]]:
     """Minimise ``sum((expected - wanted)^2 / available)`` over the rates, one pass over the documents per step.
 
-    With a document's gradient divided by its tokens, the largest curvature is exactly 1. So the step
-    size 1 always descends, and where memberships are certain the first step is already the answer.
+    With a document's gradient divided by its tokens, the largest curvature is exactly 1. So a stride
+    of 1 always descends, and where memberships are certain the first step is already the answer. Later
+    strides follow the curvature of the last move (Barzilai and Borwein, 1988) and shrink if they overshoot.
     """
-    expected = available
+
+    def excess(tokens: list[float]) -> list[float]:
+        return [(got - goal) / (supply or 1) for got, goal, supply in zip(tokens, wanted, available, strict=True)]
+
+    def distance(one: list[float], other: list[float]) -> float:
+        return sum((a - b) ** 2 / (supply or 1) for a, b, supply in zip(one, other, available, strict=True))
+
+    expected, stride = available, 1.0
     for step in range(1, max_steps + 1) if any(available) else []:
-        excess = [(got - goal) / (supply or 1) for got, goal, supply in zip(expected, wanted, available, strict=True)]
-        gradient = sum(F.col("posteriors")[at] * share for at, share in enumerate(excess))
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate)))
-        members = members.withColumn("rate", projected)
         if step % STEPS_PER_TABLE == 0:
             members = write_step(members)
-        before, expected = expected, _expected_tokens(members, len(wanted))
+        gradient = sum(F.col("posteriors")[at] * share for at, share in enumerate(excess(expected)))
+        projected = F.least(F.greatest(F.col("rate") - stride * gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        trial = members.withColumns({"move": projected - F.col("rate"), "rate": projected})
+        moved, *reached = _token_sums(trial, len(wanted))
+        if stride > 1 and distance(reached, wanted) > distance(expected, wanted):
+            stride = max(stride / 4, 1.0)
+            continue
+        members, before, expected = trial, expected, reached
         if max(abs(new - old) for new, old in zip(expected, before, strict=True)) <= slack:
             break
+        stride = max(moved / distance(expected, before), 1.0)
     return members, expected
