@@ -64,7 +64,7 @@ def fit_span_model(labelled: DataFrame, max_examples: int = 3000) -> SpanModel:
     """
     examples = labelled.where(F.col("text").isNotNull()).select("text", F.col("spans").cast(SPANS))
     rows = stable_sample(examples, max_examples, "text", "spans").collect()
-    marked = [[span for span in row.spans or [] if span and None not in span] for row in rows]
+    marked = [[span for span in row.spans or [] if span and None not in tuple(span)] for row in rows]
     kinds = sorted({span.kind for spans in marked for span in spans})
 
     tokens = ShapeReader().tokens([row.text for row in rows])
