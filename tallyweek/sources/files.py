@@ -1,7 +1,5 @@
 """The few file-system questions that DataFrame readers cannot answer."""
 
-from contextlib import closing
-
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -28,21 +26,6 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getFileCount()
 
 
-def read_small_file(spark: SparkSession, location: str) -> str:
-    system, path = _hadoop_path(spark, location)
-    with closing(system.open(path)) as stream:
-        return stream.readAllBytes().decode()
-
-
-def write_small_file(spark: SparkSession, location: str, text: str) -> None:
-    """Publish a file whole or not at all. It must not exist yet, or hold this same text."""
-    system, draft = _hadoop_path(spark, f"{location}.draft")
-    with closing(system.create(draft, True)) as stream:
-        stream.write(text.encode())
-    if not system.rename(draft, _hadoop_path(spark, location)[1]) and read_small_file(spark, location) != text:
-        raise FileExistsError(location)
-
-
 def full_location(spark: SparkSession, folder: str) -> str:
     """``folder`` with its scheme and from the root, as Spark's readers and writers understand it."""
     system, path = _hadoop_path(spark, str(folder))

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructType
 
 from tallyweek.functions.dates import monday_of
 from tallyweek.operators.frames import broadcast_if_small, look_up, top_k, union_all
-from tallyweek.sources.files import matching_names, read_small_file, write_small_file
+from tallyweek.sources.files import finished_folders, matching_names
 
 # The folders that make up each partition.
 Manifest = dict[str, list[str]]
@@ -63,7 +63,8 @@ class KeyedTable:
         if crowded := {part: folders for part, folders in manifest.items() if len(folders) > self.most_folders}:
             merged = self._current(self._scan(crowded)).withColumn("withdrawn", F.lit(False))
             manifest |= dict.fromkeys(crowded, []) | self._write(merged, "merged", version)
-        write_small_file(self.spark, f"{self.folder}/manifests/{version}.json", json.dumps(manifest))
+        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(manifest)))
+        line.write.mode("overwrite").text(f"{self.folder}/manifests/{version}")
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one upsert was given."""
@@ -95,8 +96,9 @@ class KeyedTable:
 
     def _manifest(self, before: int | None) -> Manifest:
         versions = [version for version in self._versions() if before is None or version < before]
-        path = f"{self.folder}/manifests/{max(versions, default=None)}.json"
-        return json.loads(read_small_file(self.spark, path)) if versions else {}
+        if not versions:
+            return {}
+        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{max(versions)}").first().value)
 
     def _versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in matching_names(self.spark, f"{self.folder}/manifests/*.json")]
+        return [int(name) for name in finished_folders(self.spark, f"{self.folder}/manifests")]
