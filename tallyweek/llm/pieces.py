@@ -5,7 +5,7 @@ byte. The ``sentencepiece`` library then only segments the normalised text, and
 projected back through that alignment.
 """
 
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +32,7 @@ from tallyweek.llm.piece_normalizer import (
     Normalizer,
     message_fields,
 )
-from tallyweek.llm.word_cache import WordCache
+from tallyweek.llm.word_cache import WordCache, ragged_ids
 
 # Values of the model type and of the piece type in a model file.
 BPE = 2
@@ -129,9 +129,8 @@ class PieceEncoder:
     def _plain(self, piece: bytes) -> bytes:
         return piece.replace(SPACE_SYMBOL, b" ") if self.normalizer.escapes else piece
 
-    def _segment_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.segmenter.encode(list(map(bytes.decode, words)), num_threads=1)
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
+    def _segment_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return ragged_ids(self.segmenter.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1))
 
 
 def _decode(processor: SentencePieceProcessor, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -17,16 +17,17 @@ import struct
 import uuid
 import zlib
 from functools import partial
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyweek.llm.arrays import (
     Batches,
@@ -34,13 +35,13 @@ from tallyweek.llm.arrays import (
     list_column,
     offsets_of,
     ragged_bytes,
-    slice_bounds,
+    ranges,
     small_batches,
     tuples,
 )
 from tallyweek.llm.corpus import texts_of, total_bytes, write_step
 from tallyweek.llm.stream_vbyte import decode_values, encode_values
-from tallyweek.llm.word_cache import WordCache
+from tallyweek.llm.word_cache import WordCache, ragged_ids
 from tallyweek.sources.files import task_filesystem
 
 MAGIC = b"TOKBLK01"
@@ -49,9 +50,14 @@ HEADER = "<8sQQI"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 PART_BYTES = 72 << 20
-WORD_BYTES_PER_CALL = 1 << 11
 STAGED = "part int, number int, before long, n_tokens long, documents binary, ids binary, counts map<int, long>"
 
+# Latin, Greek, Cyrillic, Han and Hangul characters that are letters in every Unicode version.
+LETTER_RUN = "^ ?[A-Za-zÀ-ÖØ-öø-ǵΑ-ΡΣ-ώА-я一-龥가-힣]+$"
+WORDS_PER_CALL = 200
+# The byte that stands between words in one call, and its name in a byte-level vocabulary.
+SEPARATOR, SEPARATOR_TOKEN = "\0", "Ā"
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_bytes: int = 2 << 20
@@ -141,6 +147,15 @@ class TextEncoder:
             and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
             and splitter.get("use_regex", True)
         )
+        model = settings["model"]
+        self.joins_words = (
+            self.cuts_words
+            and model["type"] == "BPE"
+            and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]))
+            and [token for token in model["vocab"] if SEPARATOR_TOKEN in token] == [SEPARATOR_TOKEN]
+        )
+        self.unsplit = Tokenizer(self.tokenizer.model)
+        self.unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.added = [token["content"].encode() for token in settings["added_tokens"]]
         self.cache = WordCache(self._encode_words)
 
@@ -160,14 +175,23 @@ class TextEncoder:
                     may_cut[start:end] &= content.find(token, start, end) < 0
         return self.cache.encode(data, offsets, may_cut)
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for some in slice_bounds(offsets_of(list(map(len, words))), WORD_BYTES_PER_CALL):
-            texts = list(map(bytes.decode, words[some]))
-            encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.concatenate(counts))
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's splitter would leave a run of letters whole, so such words skip it and go many to a call."""
+        is_run = pc.match_substring_regex(words, LETTER_RUN).to_numpy(zero_copy_only=False) & self.joins_words
+        texts = words.to_numpy(zero_copy_only=False)
+        letter_runs = np.array_split(texts[is_run], 1 + is_run.sum() // WORDS_PER_CALL)
+        joined, _ = _ids_of(self.unsplit, [SEPARATOR.join([*some, ""]) for some in letter_runs])
+        others, bounds = _ids_of(self.tokenizer, texts[~is_run].tolist())
+
+        ends = np.flatnonzero(joined == self.tokenizer.token_to_id(SEPARATOR_TOKEN))
+        starts, counts = np.empty((2, len(words)), np.int64)
+        counts[is_run], counts[~is_run] = np.diff(ends, prepend=-1) - 1, np.diff(bounds)
+        starts[is_run], starts[~is_run] = ends - counts[is_run], len(joined) + bounds[:-1]
+        return np.concatenate([joined, others])[ranges(starts, counts)], offsets_of(counts)
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return ragged_ids([tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts])
 
 
 def _stage_blocks(batches: Batches, definition: Broadcast, end_id: int, block_bytes: int) -> Batches:

@@ -2,17 +2,20 @@
 
 import os
 from collections.abc import Callable
-from itertools import repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyweek.llm.arrays import binary_column, offsets_of, ranges
+from tallyweek.llm.arrays import binary_column, offsets_of, ragged_bytes, ranges
+from tallyweek.llm.words import hash_spans
 
-CACHED_WORDS = 600_000
+SLOTS = 1 << 22
 CACHED_BYTES = 32 << 20
 
-EncodeWords = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+EncodeWords = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordCache:
     """Remembers the ids of words. It starts afresh when full, so its memory is bounded.
 
-    ``encode_words`` gives the ids of a list of words as a ragged array. A word is any stretch of text
+    ``encode_words`` gives the ids of a column of words as a ragged array. A word is any stretch of text
     that no token reaches into or out of; the caller knows where its tokenizer allows a cut.
     """
 
@@ -37,7 +40,7 @@ class WordCache:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         coded = binary_column(data, bounds).dictionary_encode()
-        entries = self._entries(coded.dictionary.to_numpy(zero_copy_only=False))
+        entries = self._entries(coded.dictionary.view(pa.string()))
 
         # Gathering from this batch's own small table keeps the lookups in the processor's cache.
         starts = self.offsets[entries]
@@ -46,21 +49,28 @@ class WordCache:
         starts, counts = offsets_of(counts).take(words), counts.take(words)
         return table[ranges(starts, counts)], offsets_of(counts)[bounds.searchsorted(offsets)]
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        if len(self.entries) > CACHED_WORDS or self.size > CACHED_BYTES:
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        if self.words.nbytes + self.ids.nbytes > CACHED_BYTES:
             self._forget()
-        entries = np.fromiter(map(self.entries.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(entries < 0)
+        data, offsets = ragged_bytes(words)
+        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) % SLOTS
+        # A slot holds the latest word that hashed to it, so every hit has to be compared.
+        entries = self.slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
         if len(missing):
-            new = words[missing].tolist()
+            new = words.take(missing)
             ids, offsets = self.encode_words(new)
-            entries[missing] = len(self.entries) + np.arange(len(new))
-            self.entries.update(zip(new, entries[missing].tolist(), strict=True))
+            entries[missing] = self.slots[slots[missing]] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, new])
             self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
             self.ids = np.concatenate([self.ids, ids])
-            self.size += sum(map(len, new)) + ids.nbytes
         return entries
 
     def _forget(self) -> None:
-        self.entries: dict[bytes, int] = {}
-        self.ids, self.offsets, self.size = np.empty(0, np.int32), np.zeros(1, np.int64), 0
+        self.words, self.ids, self.offsets = pa.array([""]), np.empty(0, np.int32), np.zeros(2, np.int64)
+        self.slots = np.zeros(SLOTS, np.int32)
+
+
+def ragged_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    offsets = offsets_of(list(map(len, lists)))
+    return np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1]), offsets

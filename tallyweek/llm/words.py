@@ -31,7 +31,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts = np.flatnonzero(in_word & ~joined[:-1])
     lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
     lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
-    return Words(_hash_spans(lowered, starts, lengths), starts, lengths, np.searchsorted(starts, offsets))
+    return Words(hash_spans(lowered, starts, lengths), starts, lengths, np.searchsorted(starts, offsets))
 
 
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,7 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept], np.searchsorted(kept, offsets)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash each span eight bytes at a time. Most words end within their first block."""
     blocks = integers_at_every_byte(data, "<u8")
     hashes = mix(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)])
