@@ -35,9 +35,10 @@ def fingerprints(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, base: int = B
         F.col("text").cast("binary").alias("chunk"),
     )
     long = _chunks(texts.where(n_bytes > chunk_bytes), chunk_bytes).repartition("doc_id", "start")
+    hash_chunks = partial(_shifted_hashes, base=base)
     return (
         short.unionByName(long)
-        .mapInArrow(partial(_shifted_hashes, chunk_bytes=chunk_bytes, base=base), "doc_id long, n_bytes long, term long")
+        .mapInArrow(hash_chunks, "doc_id long, n_bytes long, term long")
         .groupBy("doc_id", "n_bytes")
         .agg((F.sum(F.col("term").cast("decimal(19)")) % MODULUS).cast("long").alias("fingerprint"))
     )
@@ -104,11 +105,11 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     return texts.mapInArrow(cut, f"{texts.drop('text').schema.toDDL()}, n_bytes long, start long, chunk binary")
 
 
-def _shifted_hashes(batches: Batches, chunk_bytes: int, base: int) -> Batches:
+def _shifted_hashes(batches: Batches, base: int) -> Batches:
     powers = [1]
     for batch in batches:
         data, offsets = ragged_bytes(batch["chunk"])
-        for _ in range(len(powers), min(chunk_bytes, np.diff(offsets).max(initial=0))):
+        for _ in range(len(powers), np.diff(offsets).max(initial=0)):
             powers.append(powers[-1] * base % MODULUS)
         # Split into halves, the powers times the bytes of a chunk add up without overflow.
         halves = np.stack(np.divmod(np.array(powers[::-1]), 1 << 31))

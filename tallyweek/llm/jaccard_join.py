@@ -60,7 +60,9 @@ OUTPUT_ROWS = 1 << 16
 # One record of each document carries its ``size``.
 SHINGLE = np.dtype([("key", "<u8"), ("doc", "<i8"), ("size", "<u4"), ("frequent", "?")])
 COUNTED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("size", "<u4"), ("holders", "<u2")])
-PROFILE = "doc_id long, n_shingles long, n_shared long, digest binary, prefix array<long>, n_indexed long, tokens binary"
+PROFILE = (
+    "doc_id long, n_shingles long, n_shared long, digest binary, prefix array<long>, n_indexed long, tokens binary"
+)
 
 
 class JaccardJoin:

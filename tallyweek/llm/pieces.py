@@ -39,7 +39,8 @@ BPE = 2
 USER_DEFINED, BYTE = 4, 6
 
 # Appended to a model file, this empties its character map and turns off both of its space rules.
-NO_NORMALISATION = bytes([NORMALIZER << 3 | 2, 6, CHARACTER_MAP << 3 | 2, 0, ADDS_DUMMY_SPACE << 3, 0, TRIMS_SPACES << 3, 0])
+_RULES_OFF = bytes([CHARACTER_MAP << 3 | 2, 0, ADDS_DUMMY_SPACE << 3, 0, TRIMS_SPACES << 3, 0])
+NO_NORMALISATION = bytes([NORMALIZER << 3 | 2, len(_RULES_OFF)]) + _RULES_OFF
 
 
 def encode_pieces(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
@@ -134,5 +135,5 @@ class PieceEncoder:
 
 
 def _decode(processor: SentencePieceProcessor, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    texts = [processor.decode(ids[start:end].tolist()) if start < end else "" for start, end in pairwise(offsets.tolist())]
-    return pa.array(texts, pa.string())
+    lists = (ids[start:end].tolist() for start, end in pairwise(offsets.tolist()))
+    return pa.array([processor.decode(own) if own else "" for own in lists], pa.string())

@@ -73,7 +73,7 @@ class ShapeReader:
         mixture, lengths = (content & ALPHANUMERIC).astype(np.int16), ends - starts
         shapes = 256 + 32 * mixture + 2 * self.length_classes.take(lengths, mode="clip")
         numbers = np.flatnonzero((mixture == DIGIT) & ((lengths == 3) | ((lengths >= 14) & (lengths <= 19))))
-        digits = (joined[start:end] for start, end in zip(starts[numbers].tolist(), ends[numbers].tolist(), strict=True))
+        digits = (joined[start:end] for start, end in zip(starts[numbers], ends[numbers], strict=True))
         shapes[numbers] += np.array([text <= "255" if len(text) == 3 else passes_luhn(text) for text in digits], bool)
         return np.where(mixture > 0, shapes, 1 + np.minimum(first_points, 128).astype(np.int16))
 

@@ -28,7 +28,7 @@ def test_chunk_hashes_compose_to_the_hash_of_the_whole(spark, chunk_bytes):
 
 def test_colliding_fingerprints_are_told_apart(spark):
     # With base 1 a fingerprint is the sum of the bytes, so all anagrams collide.
-    rows = list(enumerate(["same start abc", "same start bca", "same start abc", "same start cab", "same start bca", "z"]))
+    rows = list(enumerate(f"same start {end}" for end in ("abc", "bca", "abc", "cab", "bca", "z")))
     assert tuples_of(exact_duplicates(corpus(spark, rows), chunk_bytes=4, base=1)) == brute_force(rows)
 
 

@@ -101,7 +101,8 @@ def test_the_model_alone_finds_unseen_data_and_leaves_clean_texts_alone(model, d
     rng, texts = random.Random(2), []
     for seed in range(400):
         address, number = ".".join(str(rng.randrange(256)) for _ in range(4)), rng.randrange(1000, 9999)
-        value = rng.choice([address, f"+1 ({number // 10}) 555-{number}", f"kalo.{seed % 90}@mail3.example.com", "", ""])
+        phone, email = f"+1 ({number // 10}) 555-{number}", f"kalo.{seed % 90}@mail3.example.com"
+        value = rng.choice([address, phone, email, "", ""])
         texts.append(f"{prose(seed, 30)}. {prose(-seed, 5)} {value} {prose(seed + 1, 20)}")
     assert not known & set(texts)
     found = model.spans(texts, ShapeReader())

@@ -47,7 +47,7 @@ def encoder_for(variant: str) -> PieceEncoder:
         "no dummy space": model + field(NORMALIZER, field(3, 0) + field(4, 1)),
         "space as suffix": model + mapped + field(TRAINER, field(24, 1)),
         "own symbol": model + mapped + field(PIECES, field(1, "<ﬁx>".encode()) + field(PIECE_TYPE, USER_DEFINED)),
-        "unknown pieces": without_bytes + mapped + field(TRAINER, field(35, 0)),
+        "no bytes": without_bytes + mapped + field(TRAINER, field(35, 0)),
     }
     return PieceEncoder(variants[variant])
 
@@ -59,7 +59,7 @@ def library_pieces(processor, text: str) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "variant",
-    ["as given", "character map", "trimmed spaces", "no dummy space", "space as suffix", "own symbol", "unknown pieces"],
+    ["as given", "character map", "trimmed spaces", "no dummy space", "space as suffix", "own symbol", "no bytes"],
 )
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1, max_size=3))
@@ -78,7 +78,8 @@ def test_corpus_round_trip_with_odd_rows(spark, sample_dir):
     encoded = encode_pieces(corpus(spark, rows), model, with_decoded=True)
     found = encoded.toArrow().to_pylist()
 
-    assert sorted(str((row["doc_id"], row["ids"], max(row["ends"], default=0))) for row in found) == sorted(map(str, expected))
+    summaries = [(row["doc_id"], row["ids"], max(row["ends"], default=0)) for row in found]
+    assert sorted(summaries, key=str) == sorted(expected, key=str)
     assert all(row["starts"] == [0, *row["ends"]][:-1] for row in found)
     assert all(row["decoded"] == (processor.decode(row["ids"]) or "") for row in found)
     decoded = sorted(str(tuple(row)) for row in decode_pieces(encoded, model).collect())

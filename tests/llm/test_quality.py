@@ -36,9 +36,10 @@ def test_held_out_accuracy(spark, data_root, size):
 
 
 def test_held_out_and_negative_labels_change_no_score(spark, sample_dir, tmp_path):
-    jobs.read_table(spark, sample_dir, "documents").drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    docs, labels = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs.drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.nullifzero("quality"))
-    jobs.read_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert tuples_of(jobs.quality_scores(spark, tmp_path)) == tuples_of(jobs.quality_scores(spark, sample_dir))
 
 

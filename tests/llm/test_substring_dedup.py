@@ -59,8 +59,9 @@ def test_sample_corpus(spark, sample_dir):
 
 def test_matches_need_the_full_length_and_an_earlier_document(spark):
     unit = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
-    rows = [(1, f"{unit}-{unit}"), (2, f"[{unit[:49]}]"), (3, f"<{unit}>"), (4, unit[:25]), (5, unit[25:]), (6, unit * 2)]
-    assert [spans for _, (_, spans, _) in sorted(removed(spark, rows).items())] == [[], [], [(1, 51)], [], [], [(0, 100)]]
+    rows = list(enumerate([f"{unit}-{unit}", f"[{unit[:49]}]", f"<{unit}>", unit[:25], unit[25:], unit * 2]))
+    found = [spans for _, (_, spans, _) in sorted(removed(spark, rows).items())]
+    assert found == [[], [], [(1, 51)], [], [], [(0, 100)]]
 
 
 @pytest.mark.parametrize(("width", "array_bytes"), [(50, 2000), (8, 1 << 20), (100, 5000)])
