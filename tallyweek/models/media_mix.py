@@ -38,7 +38,9 @@ def channel_mix(channel_weeks: DataFrame, floor: float = DEEPEST_CUT, ceiling: f
     returns within the limits. Channels with too few weeks or constant spend get no estimates and keep
     their spend.
     """
-    rows = channel_weeks.selectExpr("campaign", "channel AS series", "week_no", "channel", "spend", "all_revenue AS revenue")
+    rows = channel_weeks.selectExpr(
+        "campaign", "channel AS series", "week_no", "channel", "spend", "all_revenue AS revenue"
+    )
     return _fit_brands(rows.where(F.col("spend").isNotNull()), floor, ceiling)
 
 
@@ -63,7 +65,8 @@ def _fit_brands(rows: DataFrame, floor: float, ceiling: float) -> DataFrame:
         channels = pd.DataFrame({"weekly_spend": spend.mean(), "weeks": revenue.count()}, index=spend.columns)
         channels[["carry_over", "bend", "effect", "caused_revenue", "r_squared"]] = np.nan
         varied = spend.loc[:, spend.max() > spend.min()]
-        if fit := varied.size and fit_responses(revenue.index.to_numpy(float), (varied / varied.mean()).to_numpy(), revenue.to_numpy()):
+        weeks, relative = revenue.index.to_numpy(float), (varied / varied.mean()).to_numpy()
+        if varied.size and (fit := fit_responses(weeks, relative, revenue.to_numpy())):
             channels.loc[varied.columns, "carry_over":] = np.column_stack(np.broadcast_arrays(*fit))
         return channels
 

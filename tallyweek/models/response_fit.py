@@ -110,7 +110,8 @@ class _Series:
 
     def descend(self, shape: np.ndarray, is_free: np.ndarray) -> tuple[np.ndarray, float]:
         """Levenberg-Marquardt within the limits. Gives the best shape and its share of unexplained variation."""
-        limits, damping, (responses, errors) = np.array([[SHAPE_LIMIT], [SHAPE_LIMIT], [np.inf]]), 1e-3, self._errors(shape)
+        limits, damping = np.array([[SHAPE_LIMIT], [SHAPE_LIMIT], [np.inf]]), 1e-3
+        responses, errors = self._errors(shape)
         for _ in range(100):
             rates, bends, effects = shape
             nudged = [self._responses(rates + 1e-6, bends), self._responses(rates, bends + 1e-6)]
@@ -120,7 +121,8 @@ class _Series:
             curvature = slopes[:, moves].T @ slopes[:, moves]
             while damping < 1e6:
                 trial = shape.copy()
-                trial[moves] += np.linalg.solve(curvature + np.diag(damping * curvature.diagonal() + 1e-14), pull[moves])
+                damped = curvature + np.diag(damping * curvature.diagonal() + 1e-14)
+                trial[moves] += np.linalg.solve(damped, pull[moves])
                 trial = np.clip(trial, 0, limits)
                 its_responses, its_errors = self._errors(trial)
                 if its_errors @ its_errors < errors @ errors:

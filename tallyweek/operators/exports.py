@@ -269,7 +269,8 @@ def _typed_columns() -> list[Column]:
     markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
     columns = []
     for name, kind in _FEED_COLUMNS.items():
-        places = (f"WHEN '{feed}' THEN {list(of.types).index(name)}" for feed, of in LAYOUTS.items() if name in of.types)
+        holders = {feed: list(layout.types) for feed, layout in LAYOUTS.items() if name in layout.types}
+        places = (f"WHEN '{feed}' THEN {names.index(name)}" for feed, names in holders.items())
         value = f"get(fields, get(positions, CASE `table` {' '.join(places)} END))"
         columns.append(F.expr(f"CASE WHEN {value} NOT IN ({markers}) THEN try_cast({value} AS {kind}) END AS {name}"))
     return columns

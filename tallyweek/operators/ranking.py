@@ -65,7 +65,7 @@ def both_ends(rows: DataFrame, group: Sequence[str], merit: Column, entity: str,
 
 
 def leader_columns(entity: str, k: int) -> list[Column]:
-    """Aggregates that turn a group of :func:`both_ends` into ``top_1`` to ``top_k`` and ``bottom_1`` to ``bottom_k``."""
+    """Aggregates that turn a group of :func:`both_ends` into the columns ``top_1`` up to ``bottom_<k>``."""
     return [
         F.max(F.when((F.col("side") == side) & (F.col("place") == place), F.col(entity))).alias(f"{side}_{place}")
         for side in ("top", "bottom")

@@ -7,12 +7,12 @@ only partial sums, cannot multiply a measure, and runs unchanged on streams.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import kpis, ratio, total, totals
+from tallyweek.functions.numbers import kpis, ratio, totals
 from tallyweek.operators.attribution import attribution_lines
 from tallyweek.operators.calendar import join_week_exact
 from tallyweek.operators.frames import look_up, sums_with_least, union_all, with_group_totals
 from tallyweek.operators.spend import payout_lines, weekly_spend_lines
-from tallyweek.schemas import ATTRIBUTION_MEASURES, PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK, Feeds
+from tallyweek.schemas import PERIOD, SCORECARD_KEY, SCORECARD_MEASURES, WEEK, Feeds
 
 _LABELS = [*WEEK, "affiliate_id", "affiliate_name", "traffic_source"]
 _RATIOS = ["new_customer_share", "returning_customer_share", "all_aov", "new_aov", "ncac", "cac"]
@@ -34,7 +34,8 @@ def weekly_sums(
     credited = attribution_lines(feeds.tiered_attribution, feeds.daily_attribution, campaigns, calendar)
     paid = _spend_on_calendar(feeds, calendar, year).withColumnRenamed("spend", "total_spend")
     lines = union_all([credited, paid]).withColumn("attributed", F.col("feed").isNotNull())
-    keys, measures = [*WEEK, "affiliate_id"], [*totals(*SCORECARD_MEASURES), F.bool_or("attributed").alias("attributed")]
+    keys = [*WEEK, "affiliate_id"]
+    measures = [*totals(*SCORECARD_MEASURES), F.bool_or("attributed").alias("attributed")]
     sums = sums_with_least(lines, keys, "affiliate_name", *measures) if named else lines.groupBy(*keys).agg(*measures)
     return (sums if keep_unattributed else sums.where("attributed")).drop("attributed")
 

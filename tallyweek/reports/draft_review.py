@@ -55,6 +55,7 @@ def review_drafts(drafts: DataFrame, glossary: DataFrame, growth: DataFrame) ->
     is_stray = (kind.isin(*_DIRECTIONS) & ~in_claim) | F.col("unclaimed").rlike("[0-9]")
     plain = F.concat_ws(" ", F.regexp_replace("claimed", f"{_NO_LATEST}|{_NO_PREVIOUS}", ""), "unclaimed")
     unknown = F.array_except(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}&&[^0-9]]+"), 0), F.lit(_NEUTRAL_WORDS))
+    all_unknown = F.array_sort(F.array_distinct(F.flatten(F.collect_list(unknown))))
     denies_figure = (F.col("claimed").rlike(_NO_LATEST) & F.col("latest_value").isNotNull()) | (
         F.col("claimed").rlike(_NO_PREVIOUS) & F.col("previous_value").isNotNull()
     )
@@ -72,7 +73,7 @@ def review_drafts(drafts: DataFrame, glossary: DataFrame, growth: DataFrame) ->
             _any(kind == "framing").alias("framed"),
             _any(kind == "cause").alias("assumes_causes"),
             _any((kind == "company") & (F.col("meaning") != F.col("company"))).alias("names_others"),
-            F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list(unknown)))), " ").alias("unknown_words"),
+            F.array_join(all_unknown, " ").alias("unknown_words"),
         )
     )
     measured = (F.col("rising") + F.col("falling") + F.col("flat")).alias("measured")
@@ -128,18 +129,20 @@ def _checked_segments(drafts: DataFrame, glossary: DataFrame, facts: DataFrame)
     last_stop = F.max(F.when(F.col("stop") > 0, F.col("at"))).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     metric = F.when(start["at"] > F.coalesce(last_stop, F.lit(-1)), start["meaning"])
     reach = F.when(metric.isNull(), 0).when(F.col("stop") > 0, F.col("stop") - 1).otherwise(F.length("gap"))
-    placed = segments.withColumns({"claim_no": F.count_if(starts_claim).over(so_far).cast("int"), "metric": metric, "reach": reach})
+    claim_no = F.count_if(starts_claim).over(so_far).cast("int")
+    placed = segments.withColumns({"claim_no": claim_no, "metric": metric, "reach": reach})
     placed = placed.withColumns({"claimed": F.left("gap", "reach"), "unclaimed": F.substr("gap", F.col("reach") + 1)})
 
     # A term such as "due to" can end in the word that gives the next figure its role.
     lead = F.when(F.col("last").isin("from", "to", "at"), F.col("last"))
     figures = F.regexp_extract_all(F.concat_ws("", lead, "claimed"), F.lit(_FIGURE), 0)
     wrong_pct = F.col("pct").isNotNull() & _is_off(F.col("pct"), F.col("growth_pct"), F.lit(0))
+    wrong_figure = F.exists(figures, _is_wrong) | wrong_pct
     direction = F.coalesce(*(F.when(F.col("kind") == kind, sign) for kind, sign in _DIRECTIONS.items()))
     wrong_direction = direction.isNotNull() & ~direction.eqNullSafe(F.signum("difference"))
     in_claim = F.col("metric").isNotNull()
     return look_up(placed, facts, [*CLIENT, "metric"]).withColumns(
-        {"wrong_figure": in_claim & (F.exists(figures, _is_wrong) | wrong_pct), "wrong_direction": in_claim & wrong_direction}
+        {"wrong_figure": in_claim & wrong_figure, "wrong_direction": in_claim & wrong_direction}
     )
 
 

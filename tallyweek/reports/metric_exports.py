@@ -43,7 +43,7 @@ def digest_of_export(
     export = read_csv_as_text(spark, csv_path)
     keys = [name for name in (brand, week, channel) if name is not None]
     available = [name for name in export.columns if name not in keys]
-    if unknown := [name for name in keys if name not in export.columns] + [n for n in metrics or [] if n not in available]:
+    if unknown := sorted((set(keys) - set(export.columns)) | (set(metrics or []) - set(available))):
         raise ValueError(f"{csv_path} lacks {', '.join(unknown)}; its columns are {', '.join(export.columns)}.")
     if not available:
         raise ValueError(f"{csv_path} has no metric column.")
@@ -69,7 +69,8 @@ def _digest(latest: DataFrame, metrics: Sequence[str]) -> DataFrame:
     other = F.get(F.filter("figures", lambda entry: entry["metric"] != F.col("metric")), 0)
     values = latest.select("*", F.inline("figures")).where(F.col("metric").isin(*metrics)).withColumn("other", other)
     ends = both_ends(values.drop("figures"), group, comparable("value"), "channel", _PLACES)
-    return ends.groupBy(*group).agg(*leader_columns("channel", _PLACES), within_words(150, _message).alias("message")).drop("label")
+    message = within_words(150, _message).alias("message")
+    return ends.groupBy(*group).agg(*leader_columns("channel", _PLACES), message).drop("label")
 
 
 def _message(shown: Shortener) -> Column:
@@ -77,7 +78,8 @@ def _message(shown: Shortener) -> Column:
     mention = joined(" ", fill("{channel} at {value}", channel=shown("channel"), value=figure("value")), aside)
     top, bottom = (ordered_list(F.when(F.col("side") == side, mention), "place", "; ") for side in ("top", "bottom"))
     title = joined(", ", F.nullif(shown("campaign"), F.lit("")), fill("week {week_no}"))
-    return fill("{title}: {label}\nHighest: {top}.\nLowest: {bottom}.", title=title, label=shown("label"), top=top, bottom=bottom)
+    template = "{title}: {label}\nHighest: {top}.\nLowest: {bottom}."
+    return fill(template, title=title, label=shown("label"), top=top, bottom=bottom)
 
 
 def _label(name: str) -> str:

@@ -21,7 +21,9 @@ _SAMPLE_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 # Parts of a query that run Java methods or shell commands, and so could change anything.
 _CODE_RUNNERS = ["expressions.CallMethodViaReflection", "expressions.TryReflect", "plans.logical.ScriptTransformation"]
 # In a resolved plan, only the session's own views go without a database or a catalog plug-in.
-_FOREIGN_TABLE = re.compile(r'TableIdentifier","table":"(?:[^"\\]|\\.)*+","database"|\.DataSourceV2Relation","num-children"')
+_FOREIGN_TABLE = re.compile(
+    r'TableIdentifier","table":"(?:[^"\\]|\\.)*+","database"|\.DataSourceV2Relation","num-children"'
+)
 
 
 class RejectedQuery(ValueError):

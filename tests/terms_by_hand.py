@@ -64,11 +64,12 @@ def resolutions(data_dir: str) -> list[tuple]:
             for number in match.groups():
                 meaning = meaning.replace("#", number, 1)
             named[row["kind"]].add(meaning)
+        fits = [name for name, (of, has) in SOURCES.items() if named["subject"] <= {of} and named["measure"] <= has]
         if any(map(str.isalnum, masked(text, found))) or set(named) <= {"filler"}:
             reading = ["not_understood"]
         elif max(len(named[kind]) for kind in ("campaign", "subject", "period")) > 1:
             reading = ["ambiguous"]
-        elif fits := [name for name, (of, has) in SOURCES.items() if named["subject"] <= {of} and named["measure"] <= has]:
+        elif fits:
             measures = ",".join(sorted(named["measure"] or SOURCES[fits[0]][1]))
             campaign, period = min(named["campaign"], default=None), min(named["period"], default="all")
             reading = ["ok", fits[0], measures, campaign, period, bool(named["by_week"])]

@@ -45,10 +45,11 @@ def test_claims_agree_with_checking_by_hand(spark, data_root):
 
 
 def test_only_drafts_verified_in_full_are_approved(spark, tables, glossary):
+    drafts = [(at, 1, "100% Wool", draft) for at, draft in enumerate(FINDINGS)]
     data = tables(
         glossary=glossary,
         sheet_rows=[(1, 1, "Figures", at, cells) for at, cells in enumerate(SHEET, 1)],
-        client_drafts=[(at, 1, "100% Wool", draft) for at, draft in enumerate(FINDINGS)] + [(99, None, None, "Spend rose.")],
+        client_drafts=[*drafts, (99, None, None, "Spend rose.")],
     )
     *checked, unplaced = sorted(rows_of(reports.report_quality_review(spark, data)), key=lambda row: row["draft_id"])
     found = [[name for name in list(row)[4:-2] if row[name]] for row in checked]
@@ -64,5 +65,6 @@ def test_verdicts_depend_on_the_drafts_and_every_rewrite_passes_its_own_review(s
     reviewed = reports.report_quality_review(spark, data_dir)
     assert 0.1 < reviewed.where("approved").count() / reviewed.count() < 0.9
     rewrites = reviewed.withColumn("draft", F.col("message")).where(~F.col("draft").startswith("No figures"))
-    again = review_drafts(rewrites, Inputs(spark, data_dir)["glossary"], insights.sheet_last_two_periods(spark, data_dir))
+    growth = insights.sheet_last_two_periods(spark, data_dir)
+    again = review_drafts(rewrites, Inputs(spark, data_dir)["glossary"], growth)
     assert rows_of(again.where("NOT approved")) == []

@@ -140,7 +140,8 @@ def test_stray_paths_are_set_aside_and_never_written_outside_the_root(spark, tab
     strays = ["A/notes/", "../x.csv", "A", f"A/{SALES}/a.csv/inner", f"../{SALES}/b.csv", "n" * 300]
     text = f"{SALES_HEADER}\n2024-07-02,7,,8,2,400,150\n"
     data = tables(landing_files=[(path, "2024-08-01", text) for path in [*strays, "A/readme.txt", f"A/{SALES}/a.csv"]])
-    assert tuples_of(landing.landing_feed_load(spark, data, tmp_path / "out")) == [("A", "daily_attribution", 1, 1, 0, 400)]
+    totals = landing.landing_feed_load(spark, data, tmp_path / "out")
+    assert tuples_of(totals) == [("A", "daily_attribution", 1, 1, 0, 400)]
     set_aside = dict(tuples_of(LoadedExports(spark, f"{tmp_path}/out/feeds").quarantine(), "file_path", "reason"))
     assert set_aside == dict.fromkeys(strays, "stray_path") | {"A/readme.txt": "not_an_export"}
 
@@ -166,10 +167,11 @@ def test_a_file_of_many_chunks_loads_exactly_wherever_its_line_breaks_fall(spark
 def test_the_layout_alone_decides_a_folders_feed(spark, tables, tmp_path):
     payouts = "date,network_affiliate_id,affiliate_name,payout\n2024-08-01,7,A,1\n2024-08-02,7,A,pending\n"
     folders = ["Networks/Acme Pay", "Networks/Bolt", "Networks/Other", "Tools/Lens"]
-    files = {f"Tea/{folder}/a.csv": payouts for folder in folders} | {"Tea/Networks/Bolt/empty.csv": "", "Tea/x.csv": ""}
+    files = {f"Tea/{folder}/a.csv": payouts for folder in folders}
+    root = write_files(tmp_path / "in", files | {"Tea/Networks/Bolt/empty.csv": "", "Tea/x.csv": ""})
     layout = {("Networks", "Acme Pay"): "daily_payouts", ("Networks", "Bolt"): "daily_payouts"}
     layout["Tools", "Lens"] = "daily_attribution"
-    assert tuples_of(landing.vendor_tree_load(spark, tables(), tmp_path, write_files(tmp_path / "in", files), layout)) == [
+    assert tuples_of(landing.vendor_tree_load(spark, tables(), tmp_path, root, layout)) == [
         ("Tea", "Networks", "Acme Pay", "daily_payouts", "loaded", 1, 1, 1),
         ("Tea", "Networks", "Bolt", "daily_payouts", "loaded", 2, 1, 1),
         ("Tea", "Networks", "Other", None, "unmapped", 1, 0, 0),

@@ -18,7 +18,12 @@ from tests.support import assert_same_rows, defined_rows, duck, rows_of, tuples_
 
 PAID = f"FROM ({definition('payout_days')}) WHERE payout > 0 AND affiliate_id IS NOT NULL"
 # Per channel: the size of its effect, its weekly carry-over, and the spend at which it is half saturated.
-PLANTED = {"lasting": (40000, 0.8, 1300), "instant": (20000, 0.0, 700), "linear": (9000, 0.35, None), "idle": (0, 0.0, None)}
+PLANTED = {
+    "lasting": (40000, 0.8, 1300),
+    "instant": (20000, 0.0, 700),
+    "linear": (9000, 0.35, None),
+    "idle": (0, 0.0, None),
+}
 
 
 @pytest.fixture(scope="module")
@@ -168,11 +173,13 @@ def test_media_mix_recovers_planted_effects_from_each_channels_revenue_or_from_t
         for channel, (spend, caused) in series.items()
         for week, values in enumerate(zip(spend.tolist(), noisy(caused), strict=True))
     ]
-    assert_recovers_planted_media(media_mix.channel_mix(spark.createDataFrame(rows, schema.format("all_revenue"))).collect())
+    by_channel = spark.createDataFrame(rows, schema.format("all_revenue"))
+    assert_recovers_planted_media(media_mix.channel_mix(by_channel).collect())
 
     half_bookings = [(*row[:3], row[3] / 2, None) for row in rows if row[3]]
     revenue = [("a", None, week, None, total) for week, total in enumerate(noisy(sum(c for _, c in series.values())))]
-    history = spark.createDataFrame((half_bookings + revenue) * 2 + [("c", None, 1, None, 5.0)], schema.format("revenue"))
+    repeated = (half_bookings + revenue) * 2 + [("c", None, 1, None, 5.0)]
+    history = spark.createDataFrame(repeated, schema.format("revenue"))
     assert_recovers_planted_media(media_mix.brand_mix(history).collect())
 
 

@@ -118,7 +118,9 @@ def test_advice_names_every_source_to_cut(spark):
     assert re.findall(r"\*\*(.*)\*\*: \$500.00 per new customer", to_cut) == list(costs)[:10]
 
 
-@pytest.mark.parametrize("job", ["channel_digest", "affiliate_digest", "affiliate_traffic_digest", "budget_advice_report"])
+@pytest.mark.parametrize(
+    "job", ["channel_digest", "affiliate_digest", "affiliate_traffic_digest", "budget_advice_report"]
+)
 def test_a_report_on_one_campaign_equals_its_part_of_the_whole(spark, messy_dir, job):
     report = getattr(reports, job)
     *_, expected = tuples_of(report(spark, messy_dir), "campaign", "message")
@@ -126,7 +128,7 @@ def test_a_report_on_one_campaign_equals_its_part_of_the_whole(spark, messy_dir,
 
 
 def test_a_digest_from_ready_made_metric_columns(spark, tmp_path):
-    lines = ["1,Blimp,9,9,9", "2,Mail,-3,10,1", "2,Radio,5.5,,", "2,Print,1,30,", "2,Cinema,,30.0000001,", "2,Web,0,20,"]
+    lines = "1,Blimp,9,9,9 2,Mail,-3,10,1 2,Radio,5.5,, 2,Print,1,30, 2,Cinema,,30.0000001, 2,Web,0,20,".split()
     export = write_files(tmp_path, {"a.csv": "\n".join(["Week,Channel,WoW_Revenue_Change,nCAC,Avg. Spend", *lines])})
     (row,) = digest_of_export(spark, export, ["nCAC"]).collect()
     assert row[:-1] == ("", "nCAC", 2, "Cinema", "Print", "Mail", "Web")

@@ -100,15 +100,18 @@ def test_scorecard_files_are_replaced_in_full_or_for_one_campaign_in_any_session
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     scorecards.affiliate_scorecard(session, data("a", "gone"), tmp_path)
     scorecards.affiliate_scorecard(session, data("a"), tmp_path)
-    assert tuples_of(scorecards.affiliate_scorecard(spark, data("b", "c"), tmp_path, campaign="b"), "campaign") == [("b",)]
+    chosen = scorecards.affiliate_scorecard(spark, data("b", "c"), tmp_path, campaign="b")
+    assert tuples_of(chosen, "campaign") == [("b",)]
     assert sorted(read_campaign_csv(tmp_path / "scorecards")) == ["a", "b"]
 
 
 def test_jobs_store_what_they_promise(spark, messy_dir, tmp_path):
     maintenance.affiliate_directory(spark, messy_dir, tmp_path)
-    assert_same_rows(rows_of(spark.table("tallyweek.affiliate_directory")), defined_rows("affiliate_directory", messy_dir))
+    stored = spark.table("tallyweek.affiliate_directory")
+    assert_same_rows(rows_of(stored), defined_rows("affiliate_directory", messy_dir))
     reports.affiliate_traffic_digest(spark, messy_dir, tmp_path)
-    assert tuples_of(spark.table("tallyweek.affiliate_traffic")) == tuples_of(Inputs(spark, messy_dir)["affiliate_traffic"])
+    stored = spark.table("tallyweek.affiliate_traffic")
+    assert tuples_of(stored) == tuples_of(Inputs(spark, messy_dir)["affiliate_traffic"])
 
     outcomes = audits.attribution_drop_audit(spark, messy_dir, tmp_path).where("outcome NOT LIKE 'kept%'")
     for feed in ("tiered_attribution", "daily_attribution"):

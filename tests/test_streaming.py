@@ -144,9 +144,15 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, tables, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "weeks"),
-    [("merge", "payout_days", ["2024-07-22"]), ("dedup", "payout_lines", ["2024-07-22"]), ("alerts", "weekly_costs", ["3", "4"])],
+    [
+        ("merge", "payout_days", ["2024-07-22"]),
+        ("dedup", "payout_lines", ["2024-07-22"]),
+        ("alerts", "weekly_costs", ["3", "4"]),
+    ],
 )
-def test_a_batch_of_one_campaign_week_reads_only_its_own_partitions(spark, tables, tmp_path, monkeypatch, job, table, weeks):
+def test_a_batch_of_one_campaign_week_reads_only_its_own_partitions(
+    spark, tables, tmp_path, monkeypatch, job, table, weeks
+):
     brands, days = "abcdefgh", {week: f"2024-07-{7 * week - 6:02}" for week in (1, 2, 3, 4)}
     data = tables(
         campaigns=[(brand, False, [], None, ["7"], None, None) for brand in brands],
@@ -169,7 +175,7 @@ def test_a_batch_of_one_campaign_week_reads_only_its_own_partitions(spark, table
 
     deliver("history", history)
     scans, scan = [], KeyedTable._scan
-    monkeypatch.setattr(KeyedTable, "_scan", lambda self, parts: scans.append((self.folder, parts)) or scan(self, parts))
+    monkeypatch.setattr(KeyedTable, "_scan", lambda own, parts: scans.append((own.folder, parts)) or scan(own, parts))
     deliver("late", [("a", "g", "2024-08-02", days[4], "7", None, 900)])
     opened = sorted(part.split("_") for folder, parts in scans if folder.endswith(table) for part in parts)
     assert [week for _, week in opened] == weeks and len({bucket for bucket, _ in opened}) == 1
