@@ -17,6 +17,7 @@ from tallyweek.operators.calendar import join_week_exact, join_week_range, with_
 from tallyweek.operators.frames import union_all, with_parsed
 from tallyweek.schemas import ATTRIBUTION_MEASURES, WEEK
 
+_SALTS = 32
 _ALLOW_LISTED = "array_contains(campaign_numbers, campaign_id)"
 _UNDER_NETWORK_LABEL = "campaign_id = network_label"
 
@@ -49,12 +50,12 @@ _DAILY_MEASURES = [
 
 def label_tiered(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the campaign's settings, the period from the file name, the id from the third tier, and the measures."""
-    return _read_tiered(rows).join(_tiered_settings(campaigns), "campaign", "left")
+    return _with_settings(_read_tiered(rows), _tiered_settings(campaigns))
 
 
 def label_daily(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the campaign's settings, the day, the measures and the affiliate id."""
-    return _with_affiliate(_read_daily(rows).join(_daily_settings(campaigns), "campaign", "left"))
+    return _with_affiliate(_with_settings(_read_daily(rows), _daily_settings(campaigns)))
 
 
 def affiliate_days(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -106,6 +107,13 @@ def _daily_settings(campaigns: DataFrame) -> DataFrame:
     return campaigns.selectExpr("campaign", "campaign_numbers", "network_label", "true AS configured")
 
 
+def _with_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """Join on campaign and a hash of the file name, so that a large campaign is spread even in a stream."""
+    copies = settings.selectExpr("*", f"explode(sequence(0L, {_SALTS - 1})) AS salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64(file_name), {_SALTS}) AS salt")
+    return salted.join(copies, ["campaign", "salt"], "left").drop("salt")
+
+
 def _with_affiliate(rows: DataFrame) -> DataFrame:
     """An allow-listed ``campaign_id`` is the affiliate itself; under the network's label the JSON names it."""
     choice = f"CASE WHEN {_ALLOW_LISTED} THEN campaign_id WHEN {_UNDER_NETWORK_LABEL} THEN medium END"
