@@ -5,8 +5,7 @@ therefore one small record per key, kept in RocksDB so that it is bounded by dis
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from types import MappingProxyType
 
@@ -18,7 +17,7 @@ from tallyweek.schemas import TABLE_SCHEMAS
 from tallyweek.sources.files import file_count, finished_folders
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.sources.tables import Tables
-from tallyweek.workspace import task_count
+from tallyweek.workspace import session_settings, task_count
 
 Trigger = Mapping[str, str | bool]
 
@@ -74,7 +73,7 @@ def start(writer: DataStreamWriter, spark: SparkSession, folder: str, name: str,
         _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
         "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
-    with _session_settings(spark, settings):
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start()
 
 
@@ -107,19 +106,3 @@ def upsert_into_table(
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     return RunningJob([start(writer, table.spark, folder, name, trigger)], table.read)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query keeps a copy of those it was started under."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
