@@ -4,13 +4,10 @@ A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Operat
 columns alone, so no other column can clash with their own.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.workspace import job_folder
+from tallyweek.workspace import job_folder, session_settings
 
 STEP_SETTINGS = {
     # Once a step is written, nothing can need its shuffle files again.
@@ -71,18 +68,6 @@ def write_step(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that a lost executor cannot undo them."""
     spark = rows.sparkSession
     path = job_folder(spark)
-    with _settings(spark, STEP_SETTINGS):
+    with session_settings(spark, STEP_SETTINGS):
         rows.write.options(**STEP_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -28,7 +28,7 @@ def top_inner_products(
 
     Both inputs have ``vec_id`` and an integer array ``vector``; other columns are ignored. They are
     cut into blocks of about ``block_rows``, each block is indexed once, and every query tree is
-    searched together with every data tree. No vector reaches the driver.
+    searched together with every data tree. No vector is collected or broadcast.
 
     Ties go to the smaller ``vec_id``, and a query gets fewer rows only for want of candidates. Rows
     with a null id, vector or component take no part, and rows that share an id count once, with their
