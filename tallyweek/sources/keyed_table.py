@@ -52,7 +52,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``withdrawn``.
 
-        Writing a version again replaces it, so a batch that is retried after a failure counts once.
+        Versions count up from 0. Writing one again replaces it, so a retried batch counts once.
         """
         changes = rows.select(*self.schema.names, F.lit(False).alias("withdrawn"))
         if withdrawn is not None:
@@ -71,7 +71,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/changes/{version}").drop("part")
 
     def next_version(self) -> int:
-        return max(self._versions(), default=-1) + 1
+        return max(map(int, finished_folders(self.spark, f"{self.folder}/manifests")), default=-1) + 1
 
     def _part(self) -> Column:
         labels = [F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))]
@@ -95,10 +95,7 @@ class KeyedTable:
         return latest.where(~F.col("withdrawn")).select(*self.schema.names)
 
     def _manifest(self, before: int | None) -> Manifest:
-        versions = [version for version in self._versions() if before is None or version < before]
-        if not versions:
+        version = (self.next_version() if before is None else before) - 1
+        if version < 0:
             return {}
-        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{max(versions)}").first().value)
-
-    def _versions(self) -> list[int]:
-        return [int(name) for name in finished_folders(self.spark, f"{self.folder}/manifests")]
+        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{version}").first().value)

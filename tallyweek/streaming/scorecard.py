@@ -49,7 +49,8 @@ def live_alerts(
         latest_weeks.upsert(latest, batch_id)
 
         two_weeks = latest.withColumn("week_name", F.explode(F.array("week_name", F.col("week_name") - 1)))
-        in_red = with_status(costs.read(matching=two_weeks), threshold).where(F.col("status") == "red_zone")
+        recent = costs.read(before=batch_id + 1, matching=two_weeks)
+        in_red = with_status(recent, threshold).where(F.col("status") == "red_zone")
         now_open = materialize(in_red.join(latest, _BRAND_WEEK, "left_semi").select(*alerts.schema.names))
         were_open = alerts.read(before=batch_id, matching=latest.select("campaign"))
         alerts.upsert(now_open, batch_id, withdrawn=were_open.join(now_open, PARTNERSHIP, "left_anti"))
