@@ -35,7 +35,7 @@ from tallyweek.llm.arrays import (
     small_batches,
     tuples,
 )
-from tallyweek.llm.corpus import one_row_per_id, texts_of, total_bytes, write_step
+from tallyweek.llm.corpus import join_by_id, one_row_per_id, texts_of, total_bytes, write_step
 from tallyweek.llm.packed import (
     bucket_count,
     deal_by_key,
@@ -81,6 +81,7 @@ class JaccardJoin:
         self.percent, self.part_tokens = percent, part_tokens
         texts = one_row_per_id(texts_of(docs))
         self._profiles = write_step(_profiles(texts, words, percent))
+        self._joinable = self._profiles.where(F.col("digest").isNotNull())
         self._members = write_step(self._classify(texts.select("doc_id")))
         self._guests = write_step(self._assign_hosts())
 
@@ -106,7 +107,7 @@ class JaccardJoin:
         return members.select("doc_id", "n_shingles", component.alias("component_id"))
 
     def _classify(self, ids: DataFrame) -> DataFrame:
-        joinable = self._profiles.where(F.col("digest").isNotNull()).select("doc_id", "digest")
+        joinable = self._joinable.select("doc_id", "digest")
         classes = look_up(joinable, joinable.groupBy("digest").agg(F.min("doc_id").alias("class_id")), ["digest"])
         is_linked = 100 * F.col("n_shared") >= self.percent * (2 * F.col("n_shingles") - F.col("n_shared"))
         return (
@@ -123,8 +124,7 @@ class JaccardJoin:
     def _assign_hosts(self) -> DataFrame:
         """``host``, ``class_id`` and ``weight``. A host is among its own guests, and as good as random there."""
         leaders = self._members.where("doc_id = class_id").select("doc_id", "class_id")
-        postings = self._profiles.where(F.col("digest").isNotNull()).join(leaders, "doc_id")
-        postings = postings.select(
+        postings = join_by_id(self._joinable, leaders).select(
             "class_id",
             (F.col("n_shared") + SET_OVERHEAD).alias("weight"),
             "n_indexed",
@@ -174,9 +174,8 @@ class JaccardJoin:
         return F.ceil(F.sum(weight) / self.part_tokens)
 
     def _join_tiles(self, tiles: DataFrame, join: Callable, names: list[str]) -> DataFrame:
-        sets = self._profiles.where(F.col("digest").isNotNull()).withColumnRenamed("doc_id", "class_id")
         return (
-            tiles.join(sets, "class_id")
+            join_by_id(self._joinable, tiles.withColumn("doc_id", F.col("class_id")))
             .select("host", "tile", "class_id", "n_shingles", "tokens")
             .repartition("host", "tile")
             .sortWithinPartitions("host", "tile", "n_shingles", "class_id")
@@ -191,7 +190,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """Of each component of :class:`JaccardJoin`, the row with the smallest ``doc_id``, with all its columns."""
     docs = one_row_per_id(docs)
     kept = JaccardJoin(docs, words, percent).components().where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").to(docs.schema)
+    return join_by_id(docs, kept, "left_semi").to(docs.schema)
 
 
 def _part(parts: str) -> Column:
@@ -210,7 +209,8 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
         return deal_by_key((_shingles(batch, words) for batch in small_batches(batches)), buckets)
 
     dealt = texts.mapInArrow(deal_shingles, packed_schema(SHINGLE))
-    counted = per_bucket(dealt, partial(_count_holders, buckets=buckets), packed_schema(COUNTED))
+    # Writing the few shared shingles frees the shuffle of all shingles before the next one starts.
+    counted = write_step(per_bucket(dealt, partial(_count_holders, buckets=buckets), packed_schema(COUNTED)))
     return per_bucket(counted, partial(_assemble_profiles, percent=percent), PROFILE)
 
 
