@@ -4,7 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Operat
 columns alone, so no other column can clash with their own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.workspace import job_folder, session_settings
@@ -16,6 +16,8 @@ STEP_SETTINGS = {
     # to repeat all tasks that read its output, not only the unfinished ones.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    # A batch for Python is held several times over, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Rows of a step may hold megabytes, so row groups are kept small and their size is checked often.

@@ -106,7 +106,7 @@ class PieceEncoder:
         # Merges never cross the start of a word if no piece does, so words can be segmented one by one.
         never_crosses = b" " in texts and not any(b" " in text.lstrip(b" ") for text in texts)
         self.cuts_words = specs[TRAINER].get(MODEL_TYPE) == BPE and never_crosses
-        self.cache = WordCache(self._segment_words)
+        self.cache = WordCache()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids, source starts and source ends of the pieces of ragged texts, and their offsets by text."""
@@ -116,7 +116,7 @@ class PieceEncoder:
         may_cut = np.zeros(len(data), bool)
         if self.cuts_words:
             may_cut[1:] = (data[1:] == SPACE) & (data[:-1] != SPACE)
-        ids, bounds = self.cache.encode(data, offsets_of([len(text) for text in texts]), may_cut)
+        ids, bounds = self.cache.encode(data, offsets_of([len(text) for text in texts]), may_cut, self._segment_words)
 
         widths, rows = self.widths.take(ids), np.arange(len(texts)).repeat(np.diff(bounds))
         # The unknown piece stands for a stretch of any length, which only the library's pieces reveal.

@@ -49,7 +49,7 @@ MAGIC = b"TOKBLK01"
 HEADER = "<8sQQI"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
-PART_BYTES = 72 << 20
+PART_BYTES = 64 << 20
 STAGED = "part int, number int, before long, n_tokens long, documents binary, ids binary, counts map<int, long>"
 
 # Latin, Greek, Cyrillic, Han and Hangul characters that are letters in every Unicode version.
@@ -157,7 +157,7 @@ class TextEncoder:
         self.unsplit = Tokenizer(self.tokenizer.model)
         self.unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.added = [token["content"].encode() for token in settings["added_tokens"]]
-        self.cache = WordCache(self._encode_words)
+        self.cache = WordCache()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ragged UTF-8 texts, ragged by text."""
@@ -173,7 +173,7 @@ class TextEncoder:
             for token in (token for token in self.added if token in content):
                 for start, end in pairwise(offsets.tolist()):
                     may_cut[start:end] &= content.find(token, start, end) < 0
-        return self.cache.encode(data, offsets, may_cut)
+        return self.cache.encode(data, offsets, may_cut, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The library's splitter would leave a run of letters whole, so such words skip it and go many to a call."""

@@ -26,21 +26,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordCache:
     """Remembers the ids of words. It starts afresh when full, so its memory is bounded.
 
-    ``encode_words`` gives the ids of a column of words as a ragged array. A word is any stretch of text
-    that no token reaches into or out of; the caller knows where its tokenizer allows a cut.
+    A word is any stretch of text that no token reaches into or out of; the caller knows where its
+    tokenizer allows a cut.
     """
 
-    def __init__(self, encode_words: EncodeWords):
-        self.encode_words = encode_words
+    def __init__(self):
         self._forget()
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ragged texts, ragged by text. ``may_cut`` flags the bytes that start a word."""
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray, encode_words: EncodeWords
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ragged texts, ragged by text. ``may_cut`` flags the bytes that start a word.
+
+        ``encode_words`` gives the ids of a column of new words as a ragged array.
+        """
         is_bound = np.append(may_cut, True)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         coded = binary_column(data, bounds).dictionary_encode()
-        entries = self._entries(coded.dictionary.view(pa.string()))
+        entries = self._entries(coded.dictionary.view(pa.string()), encode_words)
 
         # Gathering from this batch's own small table keeps the lookups in the processor's cache.
         starts = self.offsets[entries]
@@ -49,7 +53,7 @@ class WordCache:
         starts, counts = offsets_of(counts).take(words), counts.take(words)
         return table[ranges(starts, counts)], offsets_of(counts)[bounds.searchsorted(offsets)]
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
+    def _entries(self, words: pa.Array, encode_words: EncodeWords) -> np.ndarray:
         if self.words.nbytes + self.ids.nbytes > CACHED_BYTES:
             self._forget()
         data, offsets = ragged_bytes(words)
@@ -59,7 +63,7 @@ class WordCache:
         missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
         if len(missing):
             new = words.take(missing)
-            ids, offsets = self.encode_words(new)
+            ids, offsets = encode_words(new)
             entries[missing] = self.slots[slots[missing]] = len(self.words) + np.arange(len(new))
             self.words = pa.concat_arrays([self.words, new])
             self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
