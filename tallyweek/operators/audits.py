@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.numbers import or_zero, ratio, total, total_or_zero
+from tallyweek.functions.numbers import or_zero, ratio, total, total_or_zero, totals
 from tallyweek.operators import attribution
 from tallyweek.operators.calendar import flag_covered_days, flag_listed_periods
 from tallyweek.operators.frames import sums_with_least, union_all, with_group_totals

@@ -65,7 +65,7 @@ def resolutions(data_dir: str) -> list[tuple]:
                 meaning = meaning.replace("#", number, 1)
             named[row["kind"]].add(meaning)
         fits = [name for name, (of, has) in SOURCES.items() if named["subject"] <= {of} and named["measure"] <= has]
-        if any(map(str.isalnum, masked(text, found))) or set(named) <= {"filler"}:
+        if any(map(str.isalnum, masked(text, found))) or all(row["kind"] == "filler" for _, row in found):
             reading = ["not_understood"]
         elif max(len(named[kind]) for kind in ("campaign", "subject", "period")) > 1:
             reading = ["ambiguous"]
