@@ -80,14 +80,14 @@ class JaccardJoin:
             raise ValueError("words must be positive, and percent between 1 and 100.")
         self.percent, self.part_tokens = percent, part_tokens
         texts = one_row_per_id(texts_of(docs))
-        self._profiles = write_step(_profiles(texts, words, percent))
+        self._ids, self._profiles = texts.select("doc_id"), write_step(_profiles(texts, words, percent))
         self._joinable = self._profiles.where(F.col("digest").isNotNull())
-        self._members = write_step(self._classify(texts.select("doc_id")))
+        self._classes = self._joinable.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
         self._guests = write_step(self._assign_hosts())
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles``, its ``class_id``, and whether its class is ``linked_within``."""
-        return self._members
+        return self._documents_with(self._classes).select("doc_id", "n_shingles", "class_id", "linked_within")
 
     def pairs(self) -> DataFrame:
         """Every link between two classes: ``left_id`` < ``right_id``, ``n_common`` and ``n_union``.
@@ -103,27 +103,27 @@ class JaccardJoin:
         stars = connected_components(self._spanning_links().select(*ends))
         roots = stars.select(F.explode(F.array("node", "root")).alias("class_id"), "root").distinct()
         component = F.coalesce("root", F.when(F.col("linked_within"), F.col("class_id")), "doc_id")
-        members = look_up(self._members, roots, ["class_id"])
+        members = self._documents_with(self._classes.join(roots, "class_id", "left"))
         return members.select("doc_id", "n_shingles", component.alias("component_id"))
 
-    def _classify(self, ids: DataFrame) -> DataFrame:
-        joinable = self._joinable.select("doc_id", "digest")
-        classes = look_up(joinable, joinable.groupBy("digest").agg(F.min("doc_id").alias("class_id")), ["digest"])
+    def _documents_with(self, classes: DataFrame) -> DataFrame:
+        """Every document with the columns of its class. One that cannot link is a class of its own."""
+        classed = look_up(self._joinable.select("doc_id", "digest"), classes, ["digest"])
         is_linked = 100 * F.col("n_shared") >= self.percent * (2 * F.col("n_shingles") - F.col("n_shared"))
-        return (
-            ids.join(self._profiles.select("doc_id", "n_shingles", "n_shared"), "doc_id", "left")
-            .join(classes, "doc_id", "left")
-            .select(
-                "doc_id",
-                F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                F.coalesce("class_id", "doc_id").alias("class_id"),
-                F.coalesce(is_linked, F.lit(False)).alias("linked_within"),
-            )
-        )
+        defaults = {
+            "n_shingles": F.coalesce("n_shingles", F.lit(0)),
+            "class_id": F.coalesce("class_id", "doc_id"),
+            "linked_within": F.coalesce(is_linked, F.lit(False)),
+        }
+        sized = self._ids.join(self._profiles.select("doc_id", "n_shingles", "n_shared"), "doc_id", "left")
+        return sized.join(classed, "doc_id", "left").withColumns(defaults)
 
     def _assign_hosts(self) -> DataFrame:
-        """``host``, ``class_id`` and ``weight``. A host is among its own guests, and as good as random there."""
-        leaders = self._members.where("doc_id = class_id").select("doc_id", "class_id")
+        """Each ``host`` with its number of ``parts``, and the ``class_id``, ``weight`` and set of each guest.
+
+        A host is among its own guests, and as good as a random one of them.
+        """
+        leaders = self._classes.select(F.col("class_id").alias("doc_id"), "class_id")
         postings = join_by_id(self._joinable, leaders).select(
             "class_id",
             (F.col("n_shared") + SET_OVERHEAD).alias("weight"),
@@ -135,7 +135,10 @@ class JaccardJoin:
             ((F.count("*") > 1) & F.max(F.col("position") < F.col("n_indexed"))).alias("can_link"),
         )
         guests = look_up(postings, lists.where("can_link"), ["token"], "inner")
-        return guests.select("host", "class_id", "weight").distinct()
+        guests = guests.select("host", "class_id", "weight").distinct()
+        parts = guests.groupBy("host").agg(self._parts_for(F.col("weight")).alias("parts"))
+        guests = look_up(guests, parts, ["host"]).withColumn("doc_id", F.col("class_id"))
+        return join_by_id(self._joinable.select("doc_id", "n_shingles", "tokens"), guests).drop("doc_id")
 
     def _spanning_links(self) -> DataFrame:
         """Enough links, as ``class_id`` and ``linked_id``, to connect all that the full join connects.
@@ -143,17 +146,15 @@ class JaccardJoin:
         Each part is first joined with its host alone. Sets that this ties to the host need no link
         between them, so a huge group of near copies costs linear work. The rest meet every part.
         """
-        parts = self._guests.groupBy("host").agg(self._parts_for(F.col("weight")).alias("parts"))
-        guests = look_up(self._guests, parts, ["host"])
         own = F.when(F.col("class_id") == F.col("host"), _below(F.col("parts"))).otherwise(F.array(_part("parts")))
         names = ["host", "class_id", "linked_id"]
-        links = write_step(self._join_tiles(guests.withColumn("tile", F.explode(own)), _tile_forest, names))
-        if parts.where("parts > 1").count() == 0:
+        links = write_step(self._join_tiles(self._guests.withColumn("tile", F.explode(own)), _tile_forest, names))
+        split = self._guests.where("parts > 1 AND class_id != host")
+        split = split.join(links.where("linked_id = host"), ["host", "class_id"], "left")
+        split = split.withColumn("is_open", F.col("linked_id").isNull())
+        if split.where("is_open").count() == 0:
             return links
-        tied = links.where("linked_id = host")
-        guests = guests.where("parts > 1").join(tied, ["host", "class_id"], "left")
-        tiles = self._paired_parts(guests.withColumn("is_open", F.col("linked_id").isNull()))
-        return links.union(self._join_tiles(tiles, _tile_forest, names))
+        return links.union(self._join_tiles(self._paired_parts(split), _tile_forest, names))
 
     def _paired_parts(self, guests: DataFrame) -> DataFrame:
         """Tiles in which each guest that ``is_open`` meets every other guest of its host."""
@@ -175,8 +176,7 @@ class JaccardJoin:
 
     def _join_tiles(self, tiles: DataFrame, join: Callable, names: list[str]) -> DataFrame:
         return (
-            join_by_id(self._joinable, tiles.withColumn("doc_id", F.col("class_id")))
-            .select("host", "tile", "class_id", "n_shingles", "tokens")
+            tiles.select("host", "tile", "class_id", "n_shingles", "tokens")
             .repartition("host", "tile")
             .sortWithinPartitions("host", "tile", "n_shingles", "class_id")
             .mapInArrow(
