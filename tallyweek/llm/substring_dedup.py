@@ -237,7 +237,11 @@ def _judge_copies(passages: list[bytes], copies: np.ndarray, width: int) -> Batc
     windows = np.where(is_later, 0, lengths - width + 1)
     copy, within = np.arange(len(copies)).repeat(windows), ranges(0, windows)
     positions = offsets[numbers][copy] + within
-    is_repeat = repeated_windows(data, offsets, first_ids, width)[positions]
+    wanted = _with_possible_match(data, offsets, width)
+    sizes, repeats = np.diff(offsets)[wanted], np.zeros(len(data), bool)
+    chosen = ranges(offsets[wanted], sizes)
+    repeats[chosen] = repeated_windows(data[chosen], offsets_of(sizes), first_ids[wanted], width)
+    is_repeat = repeats[positions]
     firsts, counts = runs(copy, is_repeat)
     firsts, counts = firsts[is_repeat[firsts]], counts[is_repeat[firsts]]
     yield _findings(ids[copy[firsts]], starts[copy[firsts]] + within[firsts], counts + width - 1)
@@ -250,6 +254,23 @@ def _judge_copies(passages: list[bytes], copies: np.ndarray, width: int) -> Batc
         yield _findings(ids[copy[some]], starts[copy[some]] + within[some], width, contents)
 
 
+def _with_possible_match(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The passages worth sorting. Many share only a short anchor with the others, and no window's hash."""
+    counts, bits = np.diff(offsets) - width + 1, len(offsets).bit_length()
+    positions, blocks = ranges(offsets[:-1], counts), integers_at_every_byte(data, "<u8").copy()
+    shifts = _block_shifts(width)
+    hashes = sum(blocks[at:].take(positions) * by for at, by in zip(shifts, multipliers(len(shifts)), strict=True))
+    keys = np.sort(hashes >> bits << bits | np.arange(len(counts), dtype=np.uint64).repeat(counts))
+    meet = np.flatnonzero((keys[1:] >> bits == keys[:-1] >> bits) & (keys[1:] != keys[:-1]))
+    numbers = keys[np.concatenate([meet, meet + 1])] & (1 << bits) - 1
+    return np.flatnonzero(np.bincount(numbers.astype(np.int64)))
+
+
+def _block_shifts(width: int) -> list[int]:
+    """The starts of eight-byte blocks that together cover a window."""
+    return [*range(0, width - 8, 8), width - 8]
+
+
 def _findings(
     ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, windows: pa.Array | None = None
 ) -> pa.RecordBatch:
@@ -267,7 +288,7 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, wid
     blocks = integers_at_every_byte(data, "<u8")
     differs = np.zeros(len(order), bool)
     differs[:1] = True
-    for shift in {*range(0, width - 8, 8), width - 8}:
+    for shift in _block_shifts(width):
         block = blocks[shift:][order]
         differs[1:] |= block[1:] != block[:-1]
     starts, lengths = stretches(differs)
