@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.llm.arrays import Batches, binary_column, ragged_bytes, ranges
 from tallyweek.llm.corpus import join_by_id, one_row_per_id, texts_of, write_step
-from tallyweek.operators.frames import look_up, union_all
+from tallyweek.operators.frames import look_up, union_all, with_group_totals
 
 MODULUS = (1 << 61) - 1
 BASE = 1_181_783_497_276_652_981
@@ -56,19 +56,15 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, base: int
     keys = ["n_bytes", "fingerprint"]
     pending, settled = write_step(fingerprints(texts, chunk_bytes, base)), []
     while True:
-        groups = pending.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("nominees"))
+        groups = pending.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         nominated = write_step(look_up(pending, groups, keys))
-        unequal = write_step(_unequal(texts, nominated.where("nominees > 1"), chunk_bytes))
+        unequal = _unequal(texts, nominated.where("group_size > 1"), chunk_bytes)
         if unequal.count() == 0:
-            settled.append(nominated)
-            break
-        settled.append(nominated.join(unequal, "doc_id", "left_anti"))
-        pending = nominated.join(unequal, "doc_id", "left_semi").select("doc_id", *keys)
-
-    members = union_all(settled)
-    sizes = members.groupBy("keep_id").agg(F.count("*").alias("group_size"))
-    is_kept = F.col("doc_id") == F.col("keep_id")
-    return look_up(members, sizes, ["keep_id"]).select("doc_id", "keep_id", "group_size", is_kept.alias("kept"))
+            members = union_all([*settled, nominated])
+            return members.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
+        confirmed = nominated.join(unequal, "doc_id", "left_anti").drop("group_size")
+        settled.append(with_group_totals(confirmed, ["keep_id"], group_size=F.count("*")))
+        pending = write_step(nominated.join(unequal, "doc_id", "left_semi").select("doc_id", *keys))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -78,14 +74,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _unequal(texts: DataFrame, nominated: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The ids of nominees with a chunk that differs from the same chunk of their ``keep_id``.
+    """A nominee's id for each of its chunks that differs from the same chunk of its ``keep_id``.
 
     The join streams one pair of chunks at a time, and Spark splits it where a text has many copies.
     """
     chunks = write_step(_chunks(join_by_id(texts, nominated.select("doc_id", "keep_id")), chunk_bytes))
     originals = chunks.where("doc_id = keep_id").select("keep_id", "start", F.col("chunk").alias("original"))
     pairs = look_up(chunks.where("doc_id != keep_id"), originals, ["keep_id", "start"], "inner")
-    return pairs.where("chunk != original").select("doc_id").distinct()
+    return pairs.where("chunk != original").select("doc_id")
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
