@@ -63,10 +63,40 @@ def _cover(points: np.ndarray, squares: np.ndarray, radius: float) -> tuple[np.n
     return np.lexsort((is_follower, owners)), np.bincount(owners)
 
 
+def score_bounds(products: np.ndarray, norm: float, reach: float, norms: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The most that a query within ``reach`` of a point can score in balls whose centres give it ``products``."""
+    rounding = 1e-9 * (norm + reach) * (norms + radii)
+    return np.maximum(products + reach * norms + radii * (norm + reach) + rounding, LOWEST)
+
+
+def reachable_balls(queries: CoverTree, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The balls in which some query may score at least its floor, found by descending the query tree."""
+    width = min(queries.vectors.shape[1], centres.shape[1])
+    norms, is_reached = np.linalg.norm(centres, axis=1), np.zeros(len(centres), bool)
+    pending = [(0, np.arange(len(centres)))]
+    while pending:
+        group, balls = pending.pop()
+        start, balls = queries.starts[group], balls[~is_reached[balls]]
+        point = queries.vectors[start].astype(np.float64)
+        products = centres[balls, :width] @ point[:width]
+        bounds = score_bounds(products, np.linalg.norm(point), queries.radii[group], norms[balls], radii[balls])
+        balls = balls[bounds >= float(floors[start : start + queries.counts[group]].min())]
+        if queries.child_counts[group] == 0:
+            is_reached[balls] = True
+        elif len(balls):
+            pending.extend((queries.first_children[group] + at, balls) for at in range(queries.child_counts[group]))
+    return np.flatnonzero(is_reached)
+
+
 class DualTreeSearch:
-    """The ``k`` best vectors of ``data`` for each of ``queries``, ties to the smaller id."""
+    """The ``k`` best vectors of ``data`` for each of ``queries``, ties to the smaller id.
+
+    ``floors`` are scores that the queries have reached ``k`` times elsewhere; lower ones are not looked for.
+    """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool):
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool, floors: np.ndarray | int = LOWEST
+    ):
         self.queries, self.data, self.k, self.skip_own_id = queries, data, k, skip_own_id
         # Components that only one side has meet zeros.
         self.width = min(queries.vectors.shape[1], data.vectors.shape[1])
@@ -76,7 +106,8 @@ class DualTreeSearch:
         self.fits_double = self.query_norms.max() * self.data_norms.max() < 2.0**52
 
         shape = len(queries.ids), k
-        self.scores, self.ids, self.is_found = np.full(shape, LOWEST), np.full(shape, HIGHEST), np.zeros(shape, bool)
+        self.scores = np.full(shape, np.reshape(floors, (-1, 1)))
+        self.ids, self.is_found = np.full(shape, HIGHEST), np.zeros(shape, bool)
         self.pairs_scored = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,10 +129,8 @@ class DualTreeSearch:
         point, reach = self.queries.starts[group], self.queries.radii[group]
         while True:
             centres, radii = self.data.starts[nodes], self.data.radii[nodes]
-            own, other = self.query_norms[point], self.data_norms[centres]
-            rounding = 1e-9 * (own + reach) * (other + radii)
             products = self.data_points[centres] @ self.query_points[point]
-            bounds = np.maximum(products + reach * other + radii * (own + reach) + rounding, LOWEST)
+            bounds = score_bounds(products, self.query_norms[point], reach, self.data_norms[centres], radii)
             is_alive = bounds >= self._worst(group)
             nodes, bounds = nodes[is_alive], bounds[is_alive]
             is_wide = (self.data.child_counts[nodes] > 0) & (radii[is_alive] > scale)

@@ -1,5 +1,14 @@
-"""Exact top-k search by inner product, with a cover tree over each block of queries and of data."""
+"""Exact top-k search by inner product, with dual cover trees whose top level spans the cluster.
 
+1. Queries and data are indexed together. Each joins the *cell* of its nearest landmark, and a cell's
+   covering radius is measured over all its data. A crowded cell is dealt over several *blocks*.
+2. Each block builds one cover tree of its queries and one of its data, and searches the two. That gives
+   every query a *floor*: the k-th best score among its neighbours.
+3. A query tree is pruned against the cells, each group by its worst floor, and travels only to the
+   blocks of the cells that remain. Every data tree moves once, and is searched from the floors up.
+"""
+
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -7,12 +16,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.llm.arrays import Batches, list_column, ranges, runs
-from tallyweek.llm.corpus import write_step
-from tallyweek.llm.cover_tree import CoverTree, DualTreeSearch, build_tree
+from tallyweek.llm.arrays import Batches, list_column, offsets_of, ranges
+from tallyweek.llm.corpus import stable_sample, write_step
+from tallyweek.llm.cover_tree import LOWEST, SCORED_AT_ONCE, CoverTree, DualTreeSearch, build_tree, reachable_balls
 from tallyweek.operators.frames import top_k
 
+PLACED = "vec_id long, vector array<long>, is_query boolean, cell long, distance double"
 TREE = ", ".join(f"{name} array<{'double' if name == 'radii' else 'long'}>" for name in CoverTree._fields)
+INDEXED = f"block long, is_query boolean, {TREE}, floors array<long>, cells array<long>"
+
+
+@dataclass(frozen=True)
+class JointIndex:
+    """The stored ``trees`` of all ``blocks``, and the ``first_block`` and number of ``parts`` of all ``cells``."""
+
+    trees: DataFrame
+    cells: DataFrame
+    blocks: int
+
+    def visits(self) -> DataFrame:
+        """Each query tree once for every ``block`` that may hold one of its answers."""
+        reached = self.trees.where("is_query").withColumn("cell", F.explode("cells")).join(self.cells, "cell")
+        block = F.explode(F.sequence("first_block", F.col("first_block") + F.col("parts") - 1))
+        return reached.select(block.alias("block"), "is_query", *CoverTree._fields, "floors")
 
 
 def quantized(vector: Column, scale: int = 1024) -> Column:
@@ -22,67 +48,128 @@ def quantized(vector: Column, scale: int = 1024) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int = 10, skip_own_id: bool = True, block_rows: int = 8192
+    queries: DataFrame,
+    data: DataFrame,
+    k: int = 10,
+    skip_own_id: bool = True,
+    block_rows: int = 8192,
+    max_landmarks: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and an integer array ``vector``; other columns are ignored. They are
-    cut into blocks of about ``block_rows``, each block is indexed once, and every query tree is
-    searched together with every data tree. No vector is collected or broadcast.
+    Both inputs have ``vec_id`` and an integer array ``vector``; other columns are ignored. A block holds
+    up to about ``block_rows`` of them. The landmarks are a sample of at most ``max_landmarks`` data
+    vectors, and the only ones that are collected. They decide how much is pruned, never what is found.
 
     Ties go to the smaller ``vec_id``, and a query gets fewer rows only for want of candidates. Rows
     with a null id, vector or component take no part, and rows that share an id count once, with their
-    least vector. Short vectors continue with zeros, and scores beyond 64 bits stop at the limit.
+    least vector. Short vectors continue with zeros, and scores beyond 64 bits stop at the limit. If
+    either input is empty, so is the result.
     """
-    if k < 1:
-        raise ValueError("k must be positive.")
-    query_trees, query_blocks = _index(queries, block_rows)
-    data_trees, data_blocks = _index(data, block_rows)
-
-    def cells(trees: DataFrame, name: str, stride: int, partners: int, partner_stride: int) -> DataFrame:
-        first = F.col("block") * stride
-        cell = F.explode(F.sequence(first, first + (partners - 1) * partner_stride, F.lit(partner_stride).cast("long")))
-        return trees.select(cell.alias("cell"), F.struct(*CoverTree._fields).alias(name))
-
+    index = index_together(queries, data, k, skip_own_id, block_rows, max_landmarks)
     found = (
-        cells(query_trees, "queries", data_blocks, data_blocks, 1)
-        .join(cells(data_trees, "data", 1, query_blocks, data_blocks), "cell")
+        index.trees.where("NOT is_query")
+        .drop("cells")
+        .unionByName(index.visits())
+        .repartition(max(index.blocks, 1), "block")
+        .sortWithinPartitions("block", "is_query")
         .mapInArrow(partial(_search, k=k, skip_own_id=skip_own_id), "query_id long, vec_id long, score long")
     )
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _index(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """One row per block with its cover tree, and the number of blocks."""
-    blocks = max(1, -(-rows.count() // block_rows))
-    trees = (
-        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        .groupBy("block")
-        .applyInArrow(_build, f"block long, {TREE}")
-    )
-    return write_step(trees), blocks
+def index_together(
+    queries: DataFrame, data: DataFrame, k: int, skip_own_id: bool, block_rows: int, max_landmarks: int
+) -> JointIndex:
+    """Build and store the trees for :func:`top_inner_products`, with the cells that each query tree must visit."""
+    if min(k, block_rows, max_landmarks) < 1:
+        raise ValueError("k, block_rows and max_landmarks must be positive.")
+    n_landmarks = min(data.count() // block_rows + 1, max_landmarks)
+    queries, data = _usable(queries), _usable(data)
+    landmarks = _matrix(stable_sample(data, n_landmarks, "vec_id").toArrow()["vector"].combine_chunks()).astype(float)
+    rows = queries.withColumn("is_query", F.lit(True)).union(data.withColumn("is_query", F.lit(False)))
+    rows = rows if len(landmarks) else rows.limit(0)
+    placed = write_step(rows.mapInArrow(partial(_place, landmarks=landmarks), PLACED))
+
+    parts, radii = np.zeros(len(landmarks), np.int64), np.full(len(landmarks), np.nan)
+    radius = F.max(F.when(~F.col("is_query"), F.col("distance")))
+    for cell, *measures in placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows), radius).collect():
+        parts[cell], radii[cell] = measures
+    layout = pa.table({"cell": np.arange(len(parts)), "first_block": offsets_of(parts)[:-1], "parts": parts})
+    # One row per landmark, whatever the data.
+    cells = F.broadcast(data.sparkSession.createDataFrame(layout))
+
+    def build(block: pa.Table) -> pa.Table:
+        return _build(block, landmarks, radii, k, skip_own_id)
+
+    block, blocks = F.col("first_block") + F.pmod(F.xxhash64("vec_id"), "parts"), int(parts.sum())
+    dealt = placed.join(cells, "cell").select(block.alias("block"), "is_query", "vec_id", "vector")
+    trees = dealt.repartition(max(blocks, 1), "block").groupBy("block").applyInArrow(build, INDEXED)
+    return JointIndex(write_step(trees), cells, blocks)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """One whole vector per id. Vectors move only if an id does repeat."""
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna(subset="vec_id")
+    whole = rows.where(F.forall("vector", lambda x: x.isNotNull()))
+    if rows.groupBy("vec_id").count().where("count > 1").count() == 0:
+        return whole
+    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _matrix(lists: pa.ListArray, least_width: int = 1) -> np.ndarray:
+    lengths = lists.value_lengths().to_numpy()
+    vectors = np.zeros((len(lists), lengths.max(initial=least_width)), np.int64)
+    vectors[np.arange(len(lists)).repeat(lengths), ranges(0, lengths)] = lists.flatten().to_numpy()
+    return vectors
 
 
-def _build(rows: pa.Table) -> pa.Table:
-    ids, lists = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    vectors = np.zeros((len(ids), max(lengths.max(), 1)), np.int64)
-    vectors[np.arange(len(ids)).repeat(lengths), ranges(0, lengths)] = lists.flatten().to_numpy()
-    order = np.lexsort((*vectors.T[::-1], ids))
-    order = order[runs(ids[order])[0]]
-    tree = build_tree(ids[order], vectors[order])
-    columns = {name: list_column(part.ravel(), np.array([0, part.size])) for name, part in tree._asdict().items()}
-    return pa.table({"block": rows["block"][:1], **columns})
+def _place(batches: Batches, landmarks: np.ndarray) -> Batches:
+    width, squares = landmarks.shape[1], np.einsum("ij,ij->i", landmarks, landmarks)
+    for batch in batches:
+        for start in range(0, len(batch), SCORED_AT_ONCE):
+            rows = batch.slice(start, SCORED_AT_ONCE)
+            points = _matrix(rows["vector"], width).astype(float)
+            cells = (squares - 2 * points[:, :width] @ landmarks.T).argmin(axis=1)
+            points[:, :width] -= landmarks[cells]
+            columns = [*rows.columns, cells, np.linalg.norm(points, axis=1)]
+            yield pa.record_batch(columns, [*rows.column_names, "cell", "distance"])
+
+
+def _build(rows: pa.Table, landmarks: np.ndarray, radii: np.ndarray, k: int, skip_own_id: bool) -> pa.Table:
+    """One row for the block's data tree and one for its query tree. A cell without data has no radius."""
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks())
+    is_query, block = rows["is_query"].to_numpy(), rows["block"][0].as_py()
+    data, queries = (build_tree(ids[own], vectors[own]) if own.any() else None for own in (~is_query, is_query))
+    stored = [_tree_row(block, False, data, ids[:0], ids[:0])] if data else []
+    if queries:
+        floors = np.full(len(queries.ids), LOWEST)
+        if data:
+            search = DualTreeSearch(queries, data, k, skip_own_id)
+            search.run()
+            floors = search.scores[:, -1]
+        filled = np.flatnonzero(~np.isnan(radii))
+        cells = filled[reachable_balls(queries, floors, landmarks[filled], radii[filled])]
+        stored.append(_tree_row(block, True, queries, floors, cells))
+    return pa.concat_tables(stored)
+
+
+def _tree_row(block: int, is_query: bool, tree: CoverTree, floors: np.ndarray, cells: np.ndarray) -> pa.Table:
+    parts = {**tree._asdict(), "floors": floors, "cells": cells}
+    columns = {name: list_column(part.ravel(), np.array([0, part.size])) for name, part in parts.items()}
+    return pa.table({"block": [block], "is_query": [is_query], **columns})
 
 
 def _search(batches: Batches, k: int, skip_own_id: bool) -> Batches:
-    for batch in batches:
-        for queries, data in zip(batch["queries"], batch["data"], strict=True):
-            found = DualTreeSearch(_stored_tree(queries), _stored_tree(data), k, skip_own_id).run()
-            yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+    """A block's data tree comes first and is held while the query trees that visit it stream by."""
+    data, data_block = None, None
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        if not row["is_query"].as_py():
+            data, data_block = _stored_tree(row), row["block"].as_py()
+        elif row["block"].as_py() == data_block:
+            search = DualTreeSearch(_stored_tree(row), data, k, skip_own_id, row["floors"].values.to_numpy())
+            yield pa.record_batch(list(search.run()), ["query_id", "vec_id", "score"])
 
 
 def _stored_tree(row: pa.StructScalar) -> CoverTree:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweek.llm.cover_tree import HIGHEST, LOWEST, SHRINK, DualTreeSearch, build_tree
-from tallyweek.llm.top_k_search import quantized, top_inner_products
+from tallyweek.llm.top_k_search import index_together, quantized, top_inner_products
 from tests.support import tuples_of
 
 
@@ -58,6 +58,30 @@ def test_blocks_merge_exactly_with_a_third_of_the_vectors_equal(spark):
     assert tuples_of(found) == brute_force({at: data[at] for at in range(0, 600, 4)}, data, 10)
 
 
+def test_query_trees_travel_only_to_blocks_that_can_hold_an_answer(spark):
+    data = dict(enumerate(clustered(3000, 6, 10).tolist()))
+    rows = spark.createDataFrame(list(data.items()), "vec_id long, vector array<long>")
+    queries = rows.where("vec_id % 20 = 0")
+    index = index_together(queries, rows, k=3, skip_own_id=True, block_rows=40, max_landmarks=100)
+    assert index.visits().count() < 0.3 * index.trees.where("is_query").count() * index.blocks
+    found = top_inner_products(queries, rows, 3, block_rows=40, max_landmarks=100)
+    assert tuples_of(found) == brute_force({at: data[at] for at in range(0, 3000, 20)}, data, 3)
+
+
+def test_a_crowded_cell_is_dealt_over_blocks(spark):
+    rows = spark.range(400).select(F.col("id").alias("vec_id"), F.lit([3, 4]).alias("vector"))
+    index = index_together(rows.limit(0), rows, k=3, skip_own_id=True, block_rows=50, max_landmarks=2)
+    sizes = [len(row.ids) for row in index.trees.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 80
+
+
+def test_floors_keep_ties_and_leave_out_lower_scores():
+    data = build_tree(np.arange(5), np.array([[1], [2], [2], [3], [0]]))
+    queries = build_tree(np.array([9]), np.array([[1]]))
+    _, ids, scores = DualTreeSearch(queries, data, 4, skip_own_id=True, floors=np.array([2])).run()
+    assert (ids.tolist(), scores.tolist()) == ([3, 1, 2], [3, 2, 2])
+
+
 def test_odd_vectors(spark):
     sound = {1: [1, 2], 2: [], 3: [5], 4: [1, 2], 5: [HIGHEST, HIGHEST], 6: [LOWEST, 0, 3], 7: [(1 << 53) + 1, 0]}
     unusable = [(None, [1, 1]), (8, None), (9, [1, None]), (1, [1, 2]), (1, [9, 9])]
