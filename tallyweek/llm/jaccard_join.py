@@ -210,8 +210,8 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     dealt = texts.mapInArrow(deal_shingles, packed_schema(SHINGLE))
     # Writing the few shared shingles frees the shuffle of all shingles before the next one starts.
-    counted = write_step(per_bucket(dealt, partial(_count_holders, buckets=buckets), packed_schema(COUNTED)))
-    return per_bucket(counted, partial(_assemble_profiles, percent=percent), PROFILE)
+    counted = write_step(per_bucket(dealt, buckets, partial(_count_holders, buckets=buckets), packed_schema(COUNTED)))
+    return per_bucket(counted, buckets, partial(_assemble_profiles, percent=percent), PROFILE)
 
 
 def _shingles(batch: pa.RecordBatch, words: int) -> np.ndarray:

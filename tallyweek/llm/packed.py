@@ -4,17 +4,24 @@ A row per record would cost several times the record itself. Instead a task send
 with one binary column for each byte of the record, which also lets shuffle compression remove the
 bytes that rarely vary. Records are NumPy structured arrays. Those dealt by key have the fields
 ``key``, ``doc`` and ``frequent``.
+
+Buckets grow in number with the corpus, until a task would have but one record for each. Beyond
+``DIRECT_BUCKETS`` a row therefore serves a *span* of neighbouring buckets, and a second shuffle relays
+its records to their own. With 30 million buckets, about 100 TB of text, a row still holds 90 records.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweek.llm.arrays import Batches, binary_column, mix, offsets_of, ragged_bytes, runs
 
 BUCKET_RECORDS = 1 << 19
+DIRECT_BUCKETS = 1 << 14
 FREQUENT_REPEATS = 64
 
 
@@ -24,15 +31,18 @@ def bucket_count(spark: SparkSession, records: int) -> int:
 
 
 def packed_schema(dtype: np.dtype) -> str:
-    return ", ".join(["bucket long", *(f"byte{at} binary" for at in range(dtype.itemsize))])
+    """In a row that awaits its relay, ``bucket`` is the first of the span and ``within`` has each record's offset."""
+    return ", ".join(["bucket long", "within binary", *(f"byte{at} binary" for at in range(dtype.itemsize))])
 
 
-def per_bucket(packed: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Shuffle packed rows and stream each bucket through ``task``."""
+def per_bucket(packed: DataFrame, buckets: int, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Shuffle rows that were packed for so many ``buckets``, and stream each bucket through ``task``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
 
+    if (span := _span(buckets)) > 1:
+        packed = _relayed(packed, span)
     return packed.groupBy("bucket").applyInArrow(run, schema)
 
 
@@ -45,14 +55,8 @@ def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 
 def pack(records: np.ndarray, route: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Records with equal ``route`` hashes share a bucket."""
-    bucket = (route % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts, lengths = runs(bucket[order])
-    offsets = offsets_of(lengths)
-    planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
-    columns = {f"byte{at}": binary_column(plane, offsets) for at, plane in enumerate(planes)}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **columns})
+    """One row per bucket, or per span of buckets. Records with equal ``route`` hashes share a bucket."""
+    return _packed_rows(records, (route % buckets).astype(np.min_scalar_type(buckets)), _span(buckets))
 
 
 def unpack(batch: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
@@ -93,6 +97,41 @@ def key_groups(batches: Batches, dtype: np.dtype) -> Iterator[tuple[np.ndarray,
     yield _by_key(np.concatenate(held))
 
 
+def _span(buckets: int) -> int:
+    """How many buckets a row serves. The square root makes the rows of both shuffles equally full."""
+    return 1 if buckets <= DIRECT_BUCKETS else math.isqrt(buckets)
+
+
+def _packed_rows(records: np.ndarray, bucket: np.ndarray, span: int) -> pa.RecordBatch:
+    first = bucket // span * span
+    order = np.argsort(first, kind="stable")
+    starts, lengths = runs(first[order])
+    offsets = offsets_of(lengths)
+    within = pa.nulls(len(starts), pa.binary())
+    if span > 1:
+        within = binary_column((bucket - first)[order].astype(np.min_scalar_type(span)), offsets)
+    planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
+    columns = {f"byte{at}": binary_column(plane, offsets) for at, plane in enumerate(planes)}
+    return pa.record_batch({"bucket": first[order[starts]].astype(np.int64), "within": within, **columns})
+
+
+def _relayed(packed: DataFrame, span: int) -> DataFrame:
+    """Repack the rows of each span by bucket, in as many lanes as it has buckets, so that none is large."""
+    record = np.dtype(f"V{sum(name.startswith('byte') for name in packed.columns)}")
+    addressed = np.dtype([("record", record), ("bucket", "<i8")])
+
+    def address(batch: pa.RecordBatch) -> np.ndarray:
+        within = ragged_bytes(batch["within"])[0].view(np.min_scalar_type(span))
+        return records_of(addressed, record=unpack(batch, record), bucket=batch["bucket"].to_numpy()[:1] + within)
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _gathered(map(address, batches)):
+            yield _packed_rows(records["record"], records["bucket"], 1)
+
+    lanes = packed.withColumn("lane", F.pmod(F.xxhash64(*packed.columns), F.lit(span)))
+    return lanes.groupBy("bucket", "lane").applyInArrow(relay, packed_schema(record))
+
+
 def _gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, count = [], 0
     for chunk in chunks:

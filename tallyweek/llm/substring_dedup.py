@@ -62,6 +62,7 @@ RUN_WINDOWS = 120
 
 ANCHORED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "u1"), ("frequent", "?")])
 HOMED = np.dtype([("home", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "u1")])
+PLACE = "doc_id long, start long, end long, home long"
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, array_bytes: int = 1 << 20) -> DataFrame:
@@ -115,8 +116,8 @@ def _candidate_places(texts: DataFrame, width: int) -> DataFrame:
         return deal_by_key((found for batch in batches for found in _anchors(batch, width, spare_bits)), buckets)
 
     anchored = texts.mapInArrow(deal_anchors, packed_schema(ANCHORED))
-    homed = per_bucket(anchored, partial(_find_homes, buckets=buckets), packed_schema(HOMED))
-    return per_bucket(homed, partial(_join_neighbours, width=width), "doc_id long, start long, end long, home long")
+    homed = per_bucket(anchored, buckets, partial(_find_homes, buckets=buckets), packed_schema(HOMED))
+    return per_bucket(homed, buckets, partial(_join_neighbours, width=width), PLACE)
 
 
 def _anchor_bytes(width: int) -> int:

@@ -7,6 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from tallyweek.llm import jaccard_join
 from tallyweek.llm.arrays import offsets_of
 from tallyweek.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tallyweek.llm.set_index import SetIndex
@@ -96,6 +97,12 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     assert tuples_of(JaccardJoin(corpus(spark, rows)).components()) == expected
 
 
+def test_the_buckets_of_a_huge_corpus_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "bucket_count", lambda *_: 30_000_000)
+    rows = [(seed, edited(prose(seed % 3, 100), seed, seed % 4)) for seed in range(18)]
+    assert tuples_of(JaccardJoin(corpus(spark, rows)).components()) == components_of(rows)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs, expected = corpus(spark, odd_rows()), components_of(odd_rows())
     assert tuples_of(JaccardJoin(docs).components()) == expected

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from tallyweek.llm import packed
 from tallyweek.llm.arrays import mix
@@ -36,6 +37,26 @@ def test_a_key_with_a_third_of_the_records_is_spread_over_all_buckets():
     assert max(len(part) for part, _, _ in groups) < 1.3 * len(records) / 16
 
 
+def test_rows_stay_full_with_the_buckets_of_a_huge_corpus():
+    records = packed.records_of(RECORD, key=mix(np.arange(packed.BUCKET_RECORDS)))
+    assert len(records) / len(packed.pack(records, records["key"], 30_000_000)) > 90
+
+
+@pytest.mark.parametrize("buckets", [packed.DIRECT_BUCKETS, packed.DIRECT_BUCKETS + 1, 30_000_000])
+def test_every_record_reaches_its_own_bucket(spark, buckets):
+    docs = np.arange(3000)
+    records = packed.records_of(RECORD, key=mix(docs % 20) + (docs % 7).astype(np.uint64), doc=docs)
+    sent = pa.Table.from_batches(packed.pack(part, part["key"], buckets) for part in np.split(records, 10))
+    unpack, dtype = packed.unpack, RECORD
+
+    def list_documents(batches):
+        yield pa.record_batch({"docs": [np.sort(np.concatenate([unpack(batch, dtype)["doc"] for batch in batches]))]})
+
+    found = packed.per_bucket(spark.createDataFrame(sent), buckets, list_documents, "docs array<long>")
+    homes = records["key"] % buckets
+    assert sorted(row.docs for row in found.collect()) == sorted(docs[homes == home].tolist() for home in set(homes))
+
+
 def test_an_overfull_bucket_hands_frequent_keys_on_early(monkeypatch):
     monkeypatch.setattr(packed, "BUCKET_RECORDS", 1000)
     records = skewed_records()

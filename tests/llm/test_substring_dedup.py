@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyweek.llm import substring_dedup
 from tallyweek.llm.arrays import offsets_of
 from tallyweek.llm.substring_dedup import remove_repeated_passages
 from tallyweek.llm.suffix_array import LyndonGroups, suffix_array
@@ -74,6 +75,12 @@ def test_hot_passages_and_split_homes(spark, width, array_bytes):
     assert removed(spark, rows, width, array_bytes) == brute_force(rows, width)
 
 
+def test_the_buckets_of_a_huge_corpus_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "bucket_count", lambda *_: 30_000_000)
+    rows = [(seed, edited(prose(seed % 3, 60), seed, 2)) for seed in range(12)]
+    assert removed(spark, rows) == brute_force(rows, 50)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     assert removed(spark, odd_rows()) == brute_force(odd_rows(), 50)
     assert removed(spark, []) == {}
