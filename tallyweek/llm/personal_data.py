@@ -2,7 +2,8 @@
 
 The field labels every token of every line as outside a span, or as beginning or continuing one of some
 kind. It learns any kinds from a small labelled table, and finds what the patterns cut short or give up
-on: an address with accents, or a card number that runs into the phone number before it.
+on: an address with accents or with "[at]", a phone number without a country code, or a card number
+that runs into the number before it.
 """
 
 import re
@@ -18,16 +19,19 @@ from tallyweek.llm.arrays import Batches, offsets_of, slice_bounds, small_batche
 from tallyweek.llm.corpus import stable_sample, texts_of
 from tallyweek.llm.crf import ChainModel, fit_chain_model
 from tallyweek.llm.personal_patterns import KINDS, Span, pattern_spans
+from tallyweek.llm.personal_variants import variants
 from tallyweek.llm.word_shapes import FEATURES, ShapeReader
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+ARROW_EXAMPLE = pa.struct({"text": pa.string(), "spans": ARROW_SPANS})
 
 SECTION_CHARS = 1 << 12
 EXAMPLE_CHARS = 160
 # Where to end a section, best first: at a line break, between lower-case words, at any white space.
 _SECTION_ENDS = [re.compile(pattern, re.DOTALL) for pattern in (r".*\n", r".*[a-z] (?=[a-z])", r".*\s")]
 _NOTABLE = re.compile(r"[0-9@]")
+_RUNNING_PROSE = re.compile(r"[a-z] [a-z]")
 
 
 @dataclass(frozen=True)
@@ -79,22 +83,21 @@ def fit_span_model(labelled: DataFrame, max_examples: int = 3000) -> SpanModel:
     )
 
 
-def label_by_patterns(docs: DataFrame, plain_share: float = 0.01) -> DataFrame:
+def label_by_patterns(docs: DataFrame, plain_share: float = 0.01, with_variants: bool = True) -> DataFrame:
     """A labelled table for want of a hand-made one: short sections of the corpus, marked by the patterns.
 
-    It has every section with a digit or an at sign, and about ``plain_share`` of the others.
+    It has every section with a digit or an at sign, the opening of every text that is not running prose,
+    and about ``plain_share`` of the other sections. ``with_variants`` adds the
+    :func:`~tallyweek.llm.personal_variants.variants` of those with spans.
     """
 
     def label(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            parts = [
-                part
-                for text in batch["text"].to_pylist()
-                for at, (_, part) in enumerate(_sections(text, EXAMPLE_CHARS), len(text))
-                if at * plain_share % 1 < plain_share or _NOTABLE.search(part)
-            ]
-            spans = pa.array([pattern_spans(part) for part in parts], ARROW_SPANS)
-            yield pa.record_batch({"text": pa.array(parts, pa.string()), "spans": spans})
+            parts = (part for text in batch["text"].to_pylist() for part in _instructive_sections(text, plain_share))
+            examples = [(part, pattern_spans(part)) for part in parts]
+            if with_variants:
+                examples += [variant for example in examples for variant in variants(*example)]
+            yield pa.RecordBatch.from_struct_array(pa.array(examples, ARROW_EXAMPLE))
 
     return texts_of(docs).select("text").mapInArrow(label, f"text string, spans {SPANS}").distinct()
 
@@ -136,6 +139,13 @@ def _sections(text: str, limit: int) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
+def _instructive_sections(text: str, plain_share: float) -> Iterator[str]:
+    for at, (start, part) in enumerate(_sections(text, EXAMPLE_CHARS), len(text)):
+        is_odd_opening = start == 0 and not _RUNNING_PROSE.search(part)
+        if is_odd_opening or at * plain_share % 1 < plain_share or _NOTABLE.search(part):
+            yield part
+
+
 def _merged(certain: list[Span], learned: list[Span]) -> list[Span]:
     spans, reach = list(certain), 0
     events = [(span.start, False, span) for span in certain] + [(span.start, True, span) for span in learned]

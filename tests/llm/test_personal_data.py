@@ -117,6 +117,30 @@ def test_the_model_adds_what_patterns_miss_and_redaction_covers_it(spark, model)
     assert row.redacted == "write to [EMAIL] or call [PHONE] [CARD] today"
 
 
+def share_read_correctly(model, kind: str | None, forms: list[str]) -> float:
+    """How often the model marks exactly a value of these forms in new prose, or nothing if ``kind`` is None."""
+    rng, texts, expected = random.Random(5), [], []
+    for seed, form in enumerate(forms * 40):
+        before, value = f"{prose(seed, 9)} ", re.sub("#", lambda _: str(rng.randrange(10)), form)
+        texts.append(f"{before}{value} {prose(-seed, 7)}")
+        expected.append([(kind, len(before), len(before) + len(value))] if kind else [])
+    assert not any(map(plain_spans, texts))
+    return np.mean([got == wanted for got, wanted in zip(model.spans(texts, ShapeReader()), expected, strict=True)])
+
+
+UNPATTERNED = {
+    "phone": ["(###) ###-####", "###-###-####", "###.###.####"],
+    "email": ["kalo.## [at] mail#.example.com", "miru.##(at)mail#.example.com"],
+    "ip": ["1##[.]##[.]#[.]1##"],
+    None: ["202#-1#-0#", "2#.1#.20##", "18##-19##", "1##-2##", "(20##)", "#.#.##", "$##,###.##", "+##%", "[#]", "#:0#"],
+}
+
+
+@pytest.mark.parametrize("kind", UNPATTERNED)
+def test_other_spellings_are_found_and_harmless_numbers_are_not(model, kind):
+    assert share_read_correctly(model, kind, UNPATTERNED[kind]) >= 0.95
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     long = f"🙂 {prose(4, 100_000)} {CARD}"
     docs, card = corpus(spark, [*odd_rows(), (50, long)]), [("card", len(long) - 16, len(long))]
