@@ -3,11 +3,16 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # RFC 4180 quoting, with outer spaces kept. A null is an empty field and empty text is "".
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A line that is empty or a whole record. Spark's line reader would skip one of only white space.
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with CSV parts that each have a header."""
@@ -40,10 +45,14 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """Read CSV files that share one header, inferring types unless a ``schema`` is given.
 
     Columns bind by name and extra ones are ignored. A missing column raises ``ValueError`` at once;
-    a file with another header, or a value of the wrong type, fails the job that reads it.
+    a file with another header, or a value of the wrong type, fails the job that reads it. Large files
+    are split over tasks unless a record may span lines, which one parallel pass finds out.
     """
+    spans_lines = not spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    # Pruned columns would hide a wrong header or a record of the wrong length.
+    options = {**_DIALECT, "multiLine": spans_lines, "enforceSchema": False, "columnPruning": False}
     if schema is None:
-        return spark.read.csv(path, multiLine=True, inferSchema=True, enforceSchema=False, **_DIALECT)
+        return spark.read.options(**options).csv(path, inferSchema=True)
 
     declared = {field.name: field for field in StructType.fromDDL(schema)}
     header = spark.read.csv(path, multiLine=True, **_DIALECT).columns
@@ -53,5 +62,5 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     as_written = StructType([declared.get(name, StructField(name, StringType())) for name in header])
     # Spark's default null marker is the empty string, which would turn "" into null as well.
     # Unquoted empty fields are null under any marker.
-    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.csv(path, as_written, **options, **_DIALECT).select(*(f"`{name}`" for name in declared))
+    rows = spark.read.options(**options).csv(path, as_written, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    return rows.select(*(f"`{name}`" for name in declared))
