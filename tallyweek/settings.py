@@ -7,6 +7,11 @@ from datetime import date
 EXPORT_YEAR = 2024
 EXPORT_YEAR_SETTING = "spark.tallyweek.exportYear"
 
+# Into how many campaign buckets a new incremental table divides each week. More buckets let a small
+# batch read less, and make a large one write more files. A table keeps the number that it began with.
+TABLE_BUCKETS = 4
+TABLE_BUCKETS_SETTING = "spark.tallyweek.tableBuckets"
+
 # The cost per new customer that separates top performers from the red zone.
 NCAC_THRESHOLD = 310
 

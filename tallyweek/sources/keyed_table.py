@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,16 @@ from pyspark.sql.types import DateType, StructType
 
 from tallyweek.functions.dates import monday_of
 from tallyweek.operators.frames import broadcast_if_small, look_up, top_k, union_all
+from tallyweek.settings import TABLE_BUCKETS, TABLE_BUCKETS_SETTING
 from tallyweek.sources.files import finished_folders, matching_names
 
 # The folders that make up each partition.
-Manifest = dict[str, list[str]]
+Partitions = dict[str, list[str]]
+
+
+class Manifest(NamedTuple):
+    buckets: int
+    partitions: Partitions
 
 
 @dataclass(frozen=True)
@@ -24,6 +31,9 @@ class KeyedTable:
     A numbered upsert adds one folder to each partition that it touches, merges the folders of those
     that then have more than ``most_folders``, and commits by writing a manifest. Without ``replaces``
     the caller adds no key twice, and readers need not look for the latest row.
+
+    A new table gets ``buckets``, by default from the session's ``spark.tallyweek.tableBuckets``. The
+    manifest records that number, so a later change cannot send a key to the wrong partition.
     """
 
     spark: SparkSession
@@ -32,7 +42,7 @@ class KeyedTable:
     schema: StructType
     period: str | None = None
     replaces: bool = True
-    buckets: int = 4
+    buckets: int | None = None
     most_folders: int = 8
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -41,12 +51,12 @@ class KeyedTable:
         ``matching`` has some of the keys, among them those that decide the partition. Then only its
         partitions are opened, and only the rows that match one of its rows are returned.
         """
-        manifest = self._manifest(before)
+        buckets, partitions = self._manifest(before)
         if matching is None:
-            return self._current(self._scan(manifest))
+            return self._current(self._scan(partitions))
         wanted = broadcast_if_small(matching.distinct())
-        parts = [row[0] for row in wanted.select(self._part()).distinct().collect()]
-        log = self._scan({part: manifest.get(part, []) for part in parts})
+        parts = [row[0] for row in wanted.select(self._part(buckets)).distinct().collect()]
+        log = self._scan({part: partitions.get(part, []) for part in parts})
         return self._current(look_up(log, wanted, wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None) -> None:
@@ -57,13 +67,13 @@ class KeyedTable:
         changes = rows.select(*self.schema.names, F.lit(False).alias("withdrawn"))
         if withdrawn is not None:
             changes = union_all([changes, withdrawn.select(*self.keys, F.lit(True).alias("withdrawn"))])
-        manifest = self._manifest(before=version)
-        for part, added in self._write(changes, "changes", version).items():
-            manifest[part] = manifest.get(part, []) + added
-        if crowded := {part: folders for part, folders in manifest.items() if len(folders) > self.most_folders}:
+        buckets, partitions = self._manifest(before=version)
+        for part, added in self._write(changes, "changes", version, buckets).items():
+            partitions[part] = partitions.get(part, []) + added
+        if crowded := {part: folders for part, folders in partitions.items() if len(folders) > self.most_folders}:
             merged = self._current(self._scan(crowded)).withColumn("withdrawn", F.lit(False))
-            manifest |= dict.fromkeys(crowded, []) | self._write(merged, "merged", version)
-        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(manifest)))
+            partitions |= dict.fromkeys(crowded, []) | self._write(merged, "merged", version, buckets)
+        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(Manifest(buckets, partitions)._asdict())))
         line.write.mode("overwrite").text(f"{self.folder}/manifests/{version}")
 
     def written_in(self, version: int) -> DataFrame:
@@ -73,22 +83,22 @@ class KeyedTable:
     def next_version(self) -> int:
         return max(map(int, finished_folders(self.spark, f"{self.folder}/manifests")), default=-1) + 1
 
-    def _part(self) -> Column:
-        labels = [F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))]
+    def _part(self, buckets: int) -> Column:
+        labels = [F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets))]
         if self.period is not None:
             labels.append(monday_of(self.period) if self.schema[self.period].dataType == DateType() else self.period)
         return F.concat_ws("_", *labels)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> Manifest:
-        placed = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": self._part()})
+    def _write(self, rows: DataFrame, kind: str, version: int, buckets: int) -> Partitions:
+        placed = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": self._part(buckets)})
         writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite", partitionBy="part")
         names = matching_names(self.spark, f"{self.folder}/{kind}/{version}/part=*")
         return {name.removeprefix("part="): [f"{kind}/{version}/{name}"] for name in names}
 
-    def _scan(self, manifest: Manifest) -> DataFrame:
+    def _scan(self, partitions: Partitions) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, withdrawn boolean, version bigint")
-        return reader.parquet(*(f"{self.folder}/{name}" for folders in manifest.values() for name in folders))
+        return reader.parquet(*(f"{self.folder}/{name}" for folders in partitions.values() for name in folders))
 
     def _current(self, log: DataFrame) -> DataFrame:
         latest = top_k(log, self.keys, [F.desc("version")], 1) if self.replaces else log
@@ -97,5 +107,5 @@ class KeyedTable:
     def _manifest(self, before: int | None) -> Manifest:
         version = (self.next_version() if before is None else before) - 1
         if version < 0:
-            return {}
-        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{version}").first().value)
+            return Manifest(self.buckets or int(self.spark.conf.get(TABLE_BUCKETS_SETTING, str(TABLE_BUCKETS))), {})
+        return Manifest(**json.loads(self.spark.read.text(f"{self.folder}/manifests/{version}").first().value))
