@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
-    return job(spark, args.data, **_parameters(job, args.set))
+    return job(spark, args.data, **job_parameters(job, args.set))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,7 +117,8 @@ def _digest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return digest_of_export(spark, args.csv_path, args.metric, args.week, args.entity, args.brand)
 
 
-def _parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+def job_parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """The keyword arguments of ``job`` for settings of the form ``NAME=VALUE``."""
     settable = {
         name: _CONVERSIONS[parameter.annotation]
         for name, parameter in inspect.signature(job).parameters.items()
