@@ -150,3 +150,17 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, the member that stays, and a digest of the text."""
     texts = one_row_per_id(texts_of(read_table(spark, data_dir, "documents")))
     return exact_duplicates(texts).join(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256")), "doc_id")
+
+
+JOBS = [
+    quality_scores,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    repeated_passages,
+    personal_data_spans,
+    language_mixture,
+    document_shards,
+    piece_round_trip,
+    token_file_contents,
+    nearest_vectors,
+]
