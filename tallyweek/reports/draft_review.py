@@ -83,7 +83,7 @@ def review_drafts(drafts: DataFrame, glossary: DataFrame, growth: DataFrame) ->
     is_sound = (F.greatest(*counts) == 0) & ~F.greatest(*flags) & (F.col("unknown_words") == "") & (F.col("claims") > 0)
     nothing = fill("No figures were reported for {whom}.", whom=or_else(F.col("company"), "this client"))
     return (
-        look_up(drafts.select("draft_id", *CLIENT, "draft").join(findings, "draft_id"), rewrites, CLIENT)
+        look_up(drafts.select("draft_id", *CLIENT, "draft").hint("merge").join(findings, "draft_id"), rewrites, CLIENT)
         .withColumn("omitted_metrics", or_zero("measured") - F.col("covered"))
         .select(
             "draft_id",
@@ -141,7 +141,7 @@ def _checked_segments(drafts: DataFrame, glossary: DataFrame, facts: DataFrame)
     direction = F.coalesce(*(F.when(F.col("kind") == kind, sign) for kind, sign in _DIRECTIONS.items()))
     wrong_direction = direction.isNotNull() & ~direction.eqNullSafe(F.signum("difference"))
     in_claim = F.col("metric").isNotNull()
-    return look_up(placed, facts, [*CLIENT, "metric"]).withColumns(
+    return look_up(placed, facts.hint("merge"), [*CLIENT, "metric"]).withColumns(
         {"wrong_figure": in_claim & wrong_figure, "wrong_direction": in_claim & wrong_direction}
     )
 

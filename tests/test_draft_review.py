@@ -1,5 +1,7 @@
 """Checking drafted client updates. The drafts here are made up, most of them deliberately false."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyweek.plans import insights, reports
@@ -68,3 +70,17 @@ def test_verdicts_depend_on_the_drafts_and_every_rewrite_passes_its_own_review(s
     growth = insights.sheet_last_two_periods(spark, data_dir)
     again = review_drafts(rewrites, Inputs(spark, data_dir)["glossary"], growth)
     assert rows_of(again.where("NOT approved")) == []
+
+
+def test_neither_drafts_nor_their_words_pass_through_a_broadcast(spark, tables, glossary):
+    data = tables(
+        glossary=glossary,
+        sheet_rows=[(1, 1, "Figures", at, cells) for at, cells in enumerate(SHEET, 1)],
+        client_drafts=[(1, 1, "Tea", "Spend fell.")],
+    )
+    inputs = Inputs(spark, data)
+    reviewed = review_drafts(inputs["client_drafts"], inputs["glossary"], insights.sheet_last_two_periods(spark, data))
+    assert len(reviewed.collect()) == 1
+    plan = spark._jvm.PythonSQLUtils.explainString(reviewed._jdf.queryExecution(), "formatted")
+    broadcast = re.findall(r"BroadcastExchange\nInput .*", plan)
+    assert broadcast and not re.search("text_id|draft_id", "".join(broadcast))
