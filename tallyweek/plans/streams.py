@@ -4,14 +4,17 @@ Run again with the same ``output_dir``, a job resumes from its checkpoint. To fo
 the functions in :mod:`tallyweek.streaming` with streams of your own.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.operators.exports import TREE_LAYOUT, TreeLayout
 from tallyweek.plans.inputs import Inputs
 from tallyweek.schemas import Feeds
 from tallyweek.streaming import landing, payouts, scorecard
-from tallyweek.streaming.runs import replay
-from tallyweek.workspace import job_folder, run_together
+from tallyweek.streaming.runs import replay, replay_all
+from tallyweek.workspace import job_folder, session_settings, small_task_settings
 
 
 def stream_landing_ingest(
@@ -33,42 +36,48 @@ def stream_landing_ingest(
 
 def stream_weekly_payouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running weekly spend per affiliate on each campaign's calendar."""
-    inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/weekly_payouts"
-    return payouts.weekly_spend(replay(inputs, "daily_payouts", folder), inputs["campaign_weeks"], folder).result()
+    with _backfill(spark, data_dir, output_dir, "weekly_payouts") as (inputs, folder):
+        return payouts.weekly_spend(replay(inputs, "daily_payouts", folder), inputs["campaign_weeks"], folder).result()
 
 
 def stream_payout_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each payout line once, although overlapping and repeated exports deliver it several times."""
-    inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/payout_dedup"
-    return payouts.distinct_lines(replay(inputs, "daily_payouts", folder), folder).result()
+    with _backfill(spark, data_dir, output_dir, "payout_dedup") as (inputs, folder):
+        return payouts.distinct_lines(replay(inputs, "daily_payouts", folder), folder).result()
 
 
 def stream_week_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each week's spend closed after a grace period, with later rows booked as adjustments."""
-    inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/week_close"
-    return payouts.close_weeks(replay(inputs, "daily_payouts", folder), folder).result()
+    with _backfill(spark, data_dir, output_dir, "week_close") as (inputs, folder):
+        return payouts.close_weeks(replay(inputs, "daily_payouts", folder), folder).result()
 
 
 def stream_daily_ncac(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Payouts and attribution matched by day, giving cost per new customer before the week ends."""
-    inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/daily_ncac"
-    paid, credited = _replay_all(inputs, folder, "daily_payouts", "daily_attribution")
-    return payouts.daily_costs(paid, credited, inputs["campaigns"], folder).result()
+    with _backfill(spark, data_dir, output_dir, "daily_ncac") as (inputs, folder):
+        paid, credited = replay_all(inputs, ["daily_payouts", "daily_attribution"], folder)
+        return payouts.daily_costs(paid, credited, inputs["campaigns"], folder).result()
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The affiliate scorecard, maintained from all four feeds instead of rereading every file each week."""
-    inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/live_scorecard"
-    sums = inputs.weekly_sums(Feeds(*_replay_all(inputs, folder, *Feeds._fields)))
-    return scorecard.live_scorecard(sums, inputs["traffic_sources"], folder).result()
+    with _backfill(spark, data_dir, output_dir, "live_scorecard") as (inputs, folder):
+        sums = inputs.weekly_sums(Feeds(*replay_all(inputs, Feeds._fields, folder)))
+        return scorecard.live_scorecard(sums, inputs["traffic_sources"], folder).result()
 
 
 def stream_red_zone_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The affiliates now in the red zone; alerts that later files overturn are withdrawn."""
-    inputs, folder = Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/red_zone_alerts"
-    sums = inputs.weekly_sums(Feeds(*_replay_all(inputs, folder, *Feeds._fields)))
-    return scorecard.live_alerts(sums, folder).result()
+    with _backfill(spark, data_dir, output_dir, "red_zone_alerts") as (inputs, folder):
+        sums = inputs.weekly_sums(Feeds(*replay_all(inputs, Feeds._fields, folder)))
+        return scorecard.live_alerts(sums, folder).result()
+
 
+@contextmanager
+def _backfill(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> Iterator[tuple[Inputs, str]]:
+    """A job's inputs and folder, with its large batches read in small tasks.
 
-def _replay_all(inputs: Inputs, folder: str, *tables: str) -> list[DataFrame]:
-    return run_together(inputs.spark, lambda table: replay(inputs, table, folder), tables)
+    A stream's files are split by the session that opened it, so the settings must last until the job ends.
+    """
+    with session_settings(spark, small_task_settings()):
+        yield Inputs(spark, data_dir), f"{job_folder(spark, output_dir)}/{name}"

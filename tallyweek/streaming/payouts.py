@@ -1,5 +1,7 @@
 """Streaming jobs over the dated feeds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyweek.operators.spend import dated_payouts, payout_lines
 from tallyweek.schemas import SCORECARD_KEY
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, start, upsert_into_table
+from tallyweek.workspace import small_tasks
 
 
 def weekly_spend(
@@ -38,8 +41,11 @@ def distinct_lines(payouts: DataFrame, folder: str, trigger: Trigger = UNTIL_CAU
     table = KeyedTable(spark, f"{folder}/payout_lines", lines.columns, lines.schema, "report_day", replaces=False)
 
     def append(arrived: DataFrame, batch_id: int) -> None:
-        rivals = table.read(before=batch_id, matching=arrived.select("campaign", "report_day"))
-        table.upsert(_unseen_lines(arrived, rivals), batch_id)
+        # Files are split by the settings of the session that opens them, and a query has its own.
+        stored = replace(table, spark=arrived.sparkSession)
+        with small_tasks(arrived):
+            rivals = stored.read(before=batch_id, matching=arrived.select("campaign", "report_day"))
+            stored.upsert(_unseen_lines(arrived, rivals), batch_id)
 
     query = start(lines.writeStream.foreachBatch(append), spark, folder, "payout_lines", trigger)
     return RunningJob([query], table.read)
