@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from tallyweek.plans import streams
+from tallyweek.sources import published
 from tallyweek.streaming import payouts
 from tallyweek.workspace import session_settings
 from tests.support import tuples_of, write_table
@@ -45,3 +46,9 @@ def test_payout_lines_are_deduplicated_in_small_tasks(spark, inbox, tmp_path, mo
     (replayed / "_SUCCESS").touch()
     assert tuples_of(streams.stream_payout_dedup(spark, "", tmp_path), "payout") == [(5,)]
     assert spread == [True] * 3
+
+
+def test_restatements_are_merged_in_small_tasks(spark, inbox, tmp_path, monkeypatch):
+    spread = watch_tasks(monkeypatch, published, "latest_deliveries")
+    table = published.merge_payouts(spark.read.parquet(inbox), str(tmp_path), "all")
+    assert tuples_of(table.read(), "file_name") == [("23.csv",)] and spread == [True]
