@@ -10,6 +10,7 @@ from tallyweek.operators.exports import LAYOUTS, feed_amounts, feed_files
 from tallyweek.operators.frames import top_k, union_all, with_group_totals, with_parsed
 from tallyweek.operators.spend import dated_payouts, payout_rows
 from tallyweek.schemas import FEED_AMOUNTS, PERIOD, WEEK, Feeds
+from tallyweek.workspace import small_tasks
 
 PAYOUT_DAY = ["campaign", "report_day", "affiliate_id"]
 
@@ -77,11 +78,10 @@ def duplicate_exports(feeds: Feeds) -> DataFrame:
     """
     files = union_all(_fingerprints(feed, rows) for feed, rows in feeds.items())
     original = F.min(F.struct("landed_at", "file_name"))["file_name"]
-    return (
-        with_group_totals(files, ["feed", "campaign", "fingerprint"], original_file_name=original)
-        .where(F.col("file_name") != F.col("original_file_name"))
-        .select("feed", "campaign", "file_name", "original_file_name", "row_count", "amount")
-    )
+    with small_tasks(*feeds):
+        matched = with_group_totals(files, ["feed", "campaign", "fingerprint"], original_file_name=original)
+    copies = matched.where(F.col("file_name") != F.col("original_file_name"))
+    return copies.select("feed", "campaign", "file_name", "original_file_name", "row_count", "amount")
 
 
 def lateness(feeds: Feeds) -> DataFrame:

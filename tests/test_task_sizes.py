@@ -4,7 +4,9 @@ import shutil
 
 import pytest
 
+from tallyweek.operators import deliveries
 from tallyweek.plans import streams
+from tallyweek.plans.inputs import Inputs
 from tallyweek.sources import published
 from tallyweek.streaming import payouts
 from tallyweek.workspace import session_settings
@@ -52,3 +54,10 @@ def test_restatements_are_merged_in_small_tasks(spark, inbox, tmp_path, monkeypa
     spread = watch_tasks(monkeypatch, published, "latest_deliveries")
     table = published.merge_payouts(spark.read.parquet(inbox), str(tmp_path), "all")
     assert tuples_of(table.read(), "file_name") == [("23.csv",)] and spread == [True]
+
+
+def test_exports_are_fingerprinted_in_small_tasks(spark, inbox, tables, monkeypatch):
+    feeds = Inputs(spark, tables()).feeds()._replace(daily_payouts=spark.read.parquet(inbox))
+    spread = watch_tasks(monkeypatch, deliveries, "with_group_totals", feeds.daily_payouts)
+    copies = tuples_of(deliveries.duplicate_exports(feeds), "original_file_name")
+    assert copies == [("00.csv",)] * (FILES - 1) and spread == [True]
