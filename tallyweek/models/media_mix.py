@@ -7,8 +7,11 @@ variation in spend, not from experiments, so read them as guidance.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyweek.models.response_fit import SHAPE_LIMIT, best_split, fit_responses, saturated
 from tallyweek.settings import DEEPEST_CUT, LARGEST_RAISE
@@ -28,6 +31,7 @@ _RESULT = {
     "proposed_weekly_spend": "double",
     "weekly_revenue_gain": "double",
 }
+_ESTIMATES = ["carry_over", "bend", "effect", "caused_revenue", "r_squared"]
 
 
 def channel_mix(channel_weeks: DataFrame, floor: float = DEEPEST_CUT, ceiling: float = LARGEST_RAISE) -> DataFrame:
@@ -58,35 +62,57 @@ def brand_mix(history: DataFrame, floor: float = DEEPEST_CUT, ceiling: float = L
 
 
 def _fit_brands(rows: DataFrame, floor: float, ceiling: float) -> DataFrame:
-    def fit_series(series: pd.DataFrame) -> pd.DataFrame:
-        revenue = series.groupby("week_no")["revenue"].max()
-        booked = series.dropna(subset="channel").pivot(index="week_no", columns="channel", values="spend")
-        spend = booked.reindex(revenue.index).fillna(0.0).clip(lower=0.0)
-        channels = pd.DataFrame({"weekly_spend": spend.mean(), "weeks": revenue.count()}, index=spend.columns)
-        channels[["carry_over", "bend", "effect", "caused_revenue", "r_squared"]] = np.nan
-        varied = spend.loc[:, spend.max() > spend.min()]
-        weeks, relative = revenue.index.to_numpy(float), (varied / varied.mean()).to_numpy()
-        if varied.size and (fit := fit_responses(weeks, relative, revenue.to_numpy())):
-            channels.loc[varied.columns, "carry_over":] = np.column_stack(np.broadcast_arrays(*fit))
-        return channels
-
-    def fit_brand(brand: pd.DataFrame) -> pd.DataFrame:
-        channels = pd.concat(fit_series(series) for _, series in brand.groupby("series"))
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    result = to_arrow_schema(schema)
+
+    # A series has a few dozen rows, so only one of several channels is worth the cost of a data frame.
+    def spend_by_week(booked: dict[str, np.ndarray], weeks: np.ndarray, channels: int) -> np.ndarray:
+        if channels > 1:
+            table = pd.DataFrame(booked).pivot(index="week_no", columns="channel", values="spend")
+            return table.reindex(weeks).fillna(0.0).clip(lower=0.0).to_numpy()
+        spend, dated = np.zeros((len(weeks), channels)), ~np.isnan(booked["week_no"])
+        spend[np.searchsorted(weeks, booked["week_no"][dated])] = np.fmax(booked["spend"][dated, None], 0)
+        return spend
+
+    def fit_series(series: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        dated, named = ~np.isnan(series["week_no"]), np.not_equal(series["channel"], None)
+        weeks, week_at = np.unique(series["week_no"][dated], return_inverse=True)
+        names, revenue = np.unique(series["channel"][named]), np.full(len(weeks), np.nan)
+        np.fmax.at(revenue, week_at, series["revenue"][dated])
+        spend = spend_by_week({name: values[named] for name, values in series.items()}, weeks, len(names))
+        means = spend.sum(axis=0) / (len(weeks) or np.nan)
+
+        estimates, varied = np.full((len(_ESTIMATES), len(names)), np.nan), (spend != spend[:1]).any(axis=0)
+        if varied.any() and (fit := fit_responses(weeks, spend[:, varied] / means[varied], revenue)):
+            estimates[:, varied] = np.broadcast_arrays(*fit)
+        return {
+            "channel": names,
+            "weeks": np.full(len(names), np.count_nonzero(~np.isnan(revenue))),
+            "weekly_spend": means,
+            **dict(zip(_ESTIMATES, estimates, strict=True)),
+        }
+
+    def fit_brand(table: pa.Table) -> pa.Table:
+        brand = {name: table[name].to_numpy() for name in ("series", "week_no", "channel", "spend", "revenue")}
+        members = (brand["series"] == series for series in np.unique(brand["series"]))
+        fits = [fit_series({name: values[own] for name, values in brand.items()}) for own in members]
+        channels = {name: np.concatenate([fit[name] for fit in fits]) for name in fits[0]}
         spend, effect, bend = (channels[name] for name in ("weekly_spend", "effect", "bend"))
-        fitted, factor = effect.notna(), pd.Series(1.0, channels.index)
-        factor[fitted] = best_split(*(part[fitted].to_numpy() for part in (spend, effect, bend)), floor, ceiling)
-        channels = channels.assign(
-            campaign=brand["campaign"].iloc[0],
-            channel=channels.index,
-            half_saturation_spend=(spend * (1 - bend) / bend).where(bend > 0),
-            at_limit=(channels[["carry_over", "bend"]].max(axis=1) >= SHAPE_LIMIT).astype("boolean").where(fitted),
-            caused_revenue_pct=100 * channels["caused_revenue"] / (brand["revenue"].sum() or np.nan),
+        fitted, factor = ~np.isnan(effect), np.ones(len(effect))
+        if fitted.any():
+            factor[fitted] = best_split(spend[fitted], effect[fitted], bend[fitted], floor, ceiling)
+        channels.update(
+            campaign=[table["campaign"][0].as_py()] * len(effect),
+            half_saturation_spend=spend * (1 - bend) / np.where(bend > 0, bend, np.nan),
+            at_limit=np.where(fitted, np.fmax(channels["carry_over"], bend) >= SHAPE_LIMIT, None),
+            caused_revenue_pct=100 * channels["caused_revenue"] / (np.nansum(brand["revenue"]) or np.nan),
             proposed_weekly_spend=factor * spend,
             weekly_revenue_gain=effect * (saturated(factor, bend) - 1),
         )
-        return channels[list(_RESULT)]
+        columns = [pa.array(channels[field.name], field.type, from_pandas=True) for field in result]
+        return pa.table(columns, schema=result)
 
-    numbers = rows.withColumns({name: F.col(name).cast("double") for name in ("spend", "revenue")})
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in ("week_no", "spend", "revenue")})
     # Fitting costs far more than the rows' size suggests, so Spark is told how many tasks to use.
     brands = numbers.repartition(task_count(rows.sparkSession), "campaign").groupBy("campaign")
-    return brands.applyInPandas(fit_brand, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    return brands.applyInArrow(fit_brand, schema)

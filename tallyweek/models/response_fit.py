@@ -37,11 +37,7 @@ def saturated(pressure: np.ndarray, bends: np.ndarray) -> np.ndarray:
 
 def carried_over(spend: np.ndarray, weeks: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """``(1 - rate) * sum(spend[s] * rate ** (week - s))`` over every earlier week, by a doubling scan."""
-    total, decay = spend * (1 - rates), rates ** np.diff(weeks, prepend=weeks[0] - 1)[:, None]
-    for reach in (1 << step for step in range(len(weeks).bit_length())):
-        total[reach:] += decay[reach:] * total[:-reach]
-        decay[reach:] *= decay[:-reach]
-    return total
+    return _carried(spend, _gaps(weeks), rates)
 
 
 def fit_responses(weeks: np.ndarray, spend: np.ndarray, revenue: np.ndarray) -> Fit | None:
@@ -80,7 +76,7 @@ def best_split(spend: np.ndarray, effects: np.ndarray, bends: np.ndarray, floor:
     returns = np.maximum(effects / spend, 1e-9) * (1 - bends)
 
     def factors(log_level: float) -> np.ndarray:
-        return np.clip((np.sqrt(returns / np.exp(log_level)) - 1 + bends) / bends, floor, ceiling)
+        return ((np.sqrt(returns / np.exp(log_level)) - 1 + bends) / bends).clip(floor, ceiling)
 
     low, high = -50.0, 50.0
     for _ in range(70):
@@ -89,6 +85,19 @@ def best_split(spend: np.ndarray, effects: np.ndarray, bends: np.ndarray, floor:
     return factors(high)
 
 
+def _gaps(weeks: np.ndarray) -> np.ndarray:
+    return np.diff(weeks, prepend=weeks[0] - 1)[:, None]
+
+
+def _carried(spend: np.ndarray, gaps: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    total, decay = spend * (1 - rates), rates**gaps
+    for reach in (1 << step for step in range(len(gaps).bit_length())):
+        later, kept = total[reach:], decay[reach:]
+        later += kept * total[:-reach]
+        decay[reach:] = kept * decay[:-reach]
+    return total
+
+
 class _Series:
     """Revenue with baseline and season projected out, scaled so that its total variation is 1.
 
@@ -96,52 +105,65 @@ class _Series:
     """
 
     def __init__(self, weeks: np.ndarray, spend: np.ndarray, revenue: np.ndarray):
-        self.weeks, self.spend, self.known = weeks, spend, ~np.isnan(revenue)
+        self.gaps, self.spend, self.known = _gaps(weeks), spend, ~np.isnan(revenue)
         angles, revenue = 2 * np.pi * weeks[self.known] / SEASON_WEEKS, revenue[self.known]
         waves = [np.sin(angles), np.cos(angles)] if len(angles) >= 0.8 * SEASON_WEEKS else []
         self.background = np.linalg.qr(np.column_stack([np.ones(len(angles)), *waves]))[0]
         self.scale = np.linalg.norm(revenue - revenue.sum() / max(len(revenue), 1)) or 1.0
         self.target = self._detrended(revenue / self.scale)
+        self.pressures: dict[bytes, np.ndarray] = {}
 
     def start(self, rate: float) -> np.ndarray:
         rates, bends = np.full((2, self.spend.shape[1]), [[rate], [0.3]])
-        effects = np.linalg.lstsq(self._responses(rates, bends), self.target)[0]
+        effects = np.linalg.lstsq(self._responses(self._pressure(rates), bends), self.target)[0]
         return np.array([rates, bends, np.maximum(effects, 1e-3)])
 
     def descend(self, shape: np.ndarray, is_free: np.ndarray) -> tuple[np.ndarray, float]:
         """Levenberg-Marquardt within the limits. Gives the best shape and its share of unexplained variation."""
         limits, damping = np.array([[SHAPE_LIMIT], [SHAPE_LIMIT], [np.inf]]), 1e-3
-        responses, errors = self._errors(shape)
+        pressure, responses, errors = self._errors(shape)
+        misfit, slopes = errors @ errors, np.empty((len(errors), *shape.shape))
         for _ in range(100):
             rates, bends, effects = shape
-            nudged = [self._responses(rates + 1e-6, bends), self._responses(rates, bends + 1e-6)]
-            slopes = np.stack([*((other - responses) * effects / 1e-6 for other in nudged), responses], axis=1)
-            pull = np.tensordot(errors, slopes, 1)
+            slopes[:, 0] = (self._responses(self._pressure(rates + 1e-6), bends) - responses) * effects / 1e-6
+            slopes[:, 1] = (self._responses(pressure, bends + 1e-6) - responses) * effects / 1e-6
+            slopes[:, 2] = responses
+            pull = np.dot(errors[None], slopes.reshape(len(errors), -1)).reshape(shape.shape)
             moves = is_free & np.where(pull > 0, shape < limits, shape > 0)
+            if not moves.any():
+                break
             curvature = slopes[:, moves].T @ slopes[:, moves]
             while damping < 1e6:
                 trial = shape.copy()
                 damped = curvature + np.diag(damping * curvature.diagonal() + 1e-14)
                 trial[moves] += np.linalg.solve(damped, pull[moves])
-                trial = np.clip(trial, 0, limits)
-                its_responses, its_errors = self._errors(trial)
-                if its_errors @ its_errors < errors @ errors:
+                trial = trial.clip(0, limits)
+                its_pressure, its_responses, its_errors = self._errors(trial)
+                if (its_misfit := its_errors @ its_errors) < misfit:
                     break
                 damping *= 8
             else:
                 break
-            gain = 1 - its_errors @ its_errors / (errors @ errors)
-            shape, responses, errors, damping = trial, its_responses, its_errors, damping / 8
+            gain = 1 - its_misfit / misfit
+            shape, pressure, responses, errors, misfit = trial, its_pressure, its_responses, its_errors, its_misfit
+            damping /= 8
             if gain < 1e-5:
                 break
-        return shape, errors @ errors
+        return shape, misfit
+
+    def _errors(self, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pressure = self._pressure(shape[0])
+        responses = self._responses(pressure, shape[1])
+        return pressure, responses, self.target - responses @ shape[2]
 
-    def _errors(self, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        responses = self._responses(shape[0], shape[1])
-        return responses, self.target - responses @ shape[2]
+    def _pressure(self, rates: np.ndarray) -> np.ndarray:
+        """Remembered, since rates that are fixed or at a limit come up at every step."""
+        if (key := rates.tobytes()) not in self.pressures:
+            self.pressures[key] = _carried(self.spend, self.gaps, rates)[self.known]
+        return self.pressures[key]
 
-    def _responses(self, rates: np.ndarray, bends: np.ndarray) -> np.ndarray:
-        return self._detrended(saturated(carried_over(self.spend, self.weeks, rates), bends)[self.known])
+    def _responses(self, pressure: np.ndarray, bends: np.ndarray) -> np.ndarray:
+        return self._detrended(saturated(pressure, bends))
 
     def _detrended(self, values: np.ndarray) -> np.ndarray:
         return values - self.background @ (self.background.T @ values)
