@@ -9,7 +9,7 @@ from tallyweek.functions.dates import monday_of
 from tallyweek.functions.numbers import ratio, total_or_zero, totals
 from tallyweek.operators.attribution import affiliate_days
 from tallyweek.operators.deliveries import PAYOUT_DAY
-from tallyweek.operators.frames import union_all
+from tallyweek.operators.frames import shuffle_if_large, union_all
 from tallyweek.operators.spend import dated_payouts, payout_lines
 from tallyweek.schemas import SCORECARD_KEY
 from tallyweek.sources.keyed_table import KeyedTable
@@ -22,7 +22,7 @@ def weekly_spend(
 ) -> RunningJob:
     """Keep each affiliate's spend per calendar week in the table ``weekly_payouts``."""
     weeks = (
-        payout_lines(payouts, calendar)
+        payout_lines(payouts, shuffle_if_large(calendar))
         .groupBy(*SCORECARD_KEY)
         .agg(*totals("spend"), F.count("*").alias("row_count"), F.max("landed_at").alias("last_landed_at"))
     )
