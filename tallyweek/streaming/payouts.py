@@ -14,7 +14,7 @@ from tallyweek.operators.spend import dated_payouts, payout_lines
 from tallyweek.schemas import SCORECARD_KEY
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, start, upsert_into_table
-from tallyweek.workspace import small_tasks
+from tallyweek.workspace import session_settings, small_tasks, task_count
 
 
 def weekly_spend(
@@ -91,7 +91,11 @@ def close_weeks(payouts: DataFrame, folder: str, grace_days: int = 7, trigger: T
         total_or_zero(F.when(late, F.col("spend"))).alias("late_spend"),
     )
     adjustments = append_to_table(rows.where(late), folder, "adjustments", trigger)
-    weeks = upsert_into_table(sums, week, "start_date", folder, "closed_weeks", trigger)
+    # Every state task saves a store in every batch, which costs far more than its few campaign weeks do.
+    spark = payouts.sparkSession
+    state_tasks = min(task_count(spark), spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_tasks)}):
+        weeks = upsert_into_table(sums, week, "start_date", folder, "closed_weeks", trigger)
     return RunningJob([*adjustments.queries, *weeks.queries], weeks.read)
 
 
