@@ -1,10 +1,13 @@
 """A media mix model: how much revenue each channel's spend causes, and the best split of the budget.
 
 :mod:`~tallyweek.models.response_fit` states the model. Spark sums the rows to one per brand, channel
-and week, and each brand's small table is then fitted in a task. The estimates come from observed
+and week, and a task then fits many brands' small tables at once. The estimates come from observed
 variation in spend, not from experiments, so read them as guidance.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyweek.models.response_fit import SHAPE_LIMIT, best_split, fit_responses, saturated
+from tallyweek.models.response_fit import SHAPE_LIMIT, Fit, Series, best_split, fit_all, saturated
 from tallyweek.settings import DEEPEST_CUT, LARGEST_RAISE
 from tallyweek.workspace import task_count
 
@@ -32,6 +35,11 @@ _RESULT = {
     "weekly_revenue_gain": "double",
 }
 _ESTIMATES = ["carry_over", "bend", "effect", "caused_revenue", "r_squared"]
+_BOOKED = ["series", "week_no", "channel", "spend", "revenue"]
+# About how many rows a task unpacks at a time.
+_ROWS_AT_ONCE = 1 << 18
+
+Columns = dict[str, np.ndarray]
 
 
 def channel_mix(channel_weeks: DataFrame, floor: float = DEEPEST_CUT, ceiling: float = LARGEST_RAISE) -> DataFrame:
@@ -66,7 +74,7 @@ def _fit_brands(rows: DataFrame, floor: float, ceiling: float) -> DataFrame:
     result = to_arrow_schema(schema)
 
     # A series has a few dozen rows, so only one of several channels is worth the cost of a data frame.
-    def spend_by_week(booked: dict[str, np.ndarray], weeks: np.ndarray, channels: int) -> np.ndarray:
+    def spend_by_week(booked: Columns, weeks: np.ndarray, channels: int) -> np.ndarray:
         if channels > 1:
             table = pd.DataFrame(booked).pivot(index="week_no", columns="channel", values="spend")
             return table.reindex(weeks).fillna(0.0).clip(lower=0.0).to_numpy()
@@ -74,7 +82,7 @@ def _fit_brands(rows: DataFrame, floor: float, ceiling: float) -> DataFrame:
         spend[np.searchsorted(weeks, booked["week_no"][dated])] = np.fmax(booked["spend"][dated, None], 0)
         return spend
 
-    def fit_series(series: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    def prepare(series: Columns) -> tuple[Columns, Series]:
         dated, named = ~np.isnan(series["week_no"]), np.not_equal(series["channel"], None)
         weeks, week_at = np.unique(series["week_no"][dated], return_inverse=True)
         names, revenue = np.unique(series["channel"][named]), np.full(len(weeks), np.nan)
@@ -82,37 +90,62 @@ def _fit_brands(rows: DataFrame, floor: float, ceiling: float) -> DataFrame:
         spend = spend_by_week({name: values[named] for name, values in series.items()}, weeks, len(names))
         means = spend.sum(axis=0) / (len(weeks) or np.nan)
 
-        estimates, varied = np.full((len(_ESTIMATES), len(names)), np.nan), (spend != spend[:1]).any(axis=0)
-        if varied.any() and (fit := fit_responses(weeks, spend[:, varied] / means[varied], revenue)):
-            estimates[:, varied] = np.broadcast_arrays(*fit)
-        return {
-            "channel": names,
-            "weeks": np.full(len(names), np.count_nonzero(~np.isnan(revenue))),
-            "weekly_spend": means,
-            **dict(zip(_ESTIMATES, estimates, strict=True)),
-        }
-
-    def fit_brand(table: pa.Table) -> pa.Table:
-        brand = {name: table[name].to_numpy() for name in ("series", "week_no", "channel", "spend", "revenue")}
+        varied = (spend != spend[:1]).any(axis=0)
+        known_weeks = np.full(len(names), np.count_nonzero(~np.isnan(revenue)))
+        channels = {"channel": names, "weeks": known_weeks, "weekly_spend": means, "varied": varied}
+        return channels, (weeks, spend[:, varied] / means[varied], revenue)
+
+    def prepare_brand(brand: Columns) -> list[tuple[Columns, Series]]:
         members = (brand["series"] == series for series in np.unique(brand["series"]))
-        fits = [fit_series({name: values[own] for name, values in brand.items()}) for own in members]
+        return [prepare({name: values[own] for name, values in brand.items()}) for own in members]
+
+    def with_estimates(channels: Columns, fit: Fit | None) -> Columns:
+        estimates = np.full((len(_ESTIMATES), len(channels["varied"])), np.nan)
+        if fit:
+            estimates[:, channels["varied"]] = np.broadcast_arrays(*fit)
+        return channels | dict(zip(_ESTIMATES, estimates, strict=True))
+
+    def propose(campaign: str, brand: Columns, fits: list[Columns]) -> Columns:
         channels = {name: np.concatenate([fit[name] for fit in fits]) for name in fits[0]}
         spend, effect, bend = (channels[name] for name in ("weekly_spend", "effect", "bend"))
         fitted, factor = ~np.isnan(effect), np.ones(len(effect))
         if fitted.any():
             factor[fitted] = best_split(spend[fitted], effect[fitted], bend[fitted], floor, ceiling)
         channels.update(
-            campaign=[table["campaign"][0].as_py()] * len(effect),
+            campaign=np.array([campaign] * len(effect), object),
             half_saturation_spend=spend * (1 - bend) / np.where(bend > 0, bend, np.nan),
             at_limit=np.where(fitted, np.fmax(channels["carry_over"], bend) >= SHAPE_LIMIT, None),
             caused_revenue_pct=100 * channels["caused_revenue"] / (np.nansum(brand["revenue"]) or np.nan),
             proposed_weekly_spend=factor * spend,
             weekly_revenue_gain=effect * (saturated(factor, bend) - 1),
         )
-        columns = [pa.array(channels[field.name], field.type, from_pandas=True) for field in result]
-        return pa.table(columns, schema=result)
+        return channels
+
+    def fit_together(batch: pa.RecordBatch) -> pa.RecordBatch:
+        booked = batch["booked"].flatten()
+        every = {name: booked.field(name).to_numpy(zero_copy_only=False) for name in _BOOKED}
+        spans = pairwise([0, *np.cumsum(batch["booked"].value_lengths().to_numpy())])
+        brands = [{name: values[first:end] for name, values in every.items()} for first, end in spans]
+        prepared = list(map(prepare_brand, brands))
+        fits = iter(fit_all([series for own in prepared for _, series in own]))
+        proposals = [
+            propose(campaign, brand, [with_estimates(channels, next(fits)) for channels, _ in own])
+            for campaign, brand, own in zip(batch["campaign"].to_pylist(), brands, prepared, strict=True)
+        ]
+        joined = {name: np.concatenate([proposal[name] for proposal in proposals]) for name in result.names}
+        columns = [pa.array(joined[field.name], field.type, from_pandas=True) for field in result]
+        return pa.record_batch(columns, schema=result)
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.cumsum(batch["booked"].value_lengths().to_numpy()) // _ROWS_AT_ONCE
+            for part in np.unique(parts):
+                yield fit_together(batch.filter(parts == part))
 
     numbers = rows.withColumns({name: F.col(name).cast("double") for name in ("week_no", "spend", "revenue")})
+    brands = numbers.groupBy("campaign").agg(F.collect_list(F.struct(*_BOOKED)).alias("booked"))
+    brands = brands.withColumn("weeks", F.size(F.array_distinct("booked.week_no")))
     # Fitting costs far more than the rows' size suggests, so Spark is told how many tasks to use.
-    brands = numbers.repartition(task_count(rows.sparkSession), "campaign").groupBy("campaign")
-    return brands.applyInArrow(fit_brand, schema)
+    # Only series of equal length are fitted together, so brands of equal length share tasks.
+    alike = brands.repartitionByRange(task_count(rows.sparkSession), F.desc("weeks"), "campaign")
+    return alike.mapInArrow(fit_batches, schema)

@@ -5,9 +5,14 @@
 A channel's ``pressure`` is its spend, in units of its mean, carried over from all earlier weeks at a
 geometric rate. ``bend`` 0 is a straight line, and otherwise half of the channel's greatest possible
 effect is reached at a pressure of ``(1 - bend) / bend``. Rates and bends are continuous, not a grid.
+
+A series has a few dozen weeks, so an array operation on it costs more to call than to compute. Series of
+equal size are therefore stacked and take their steps together. No series affects the result of another.
 """
 
 import sys
+from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +24,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEASON_WEEKS = 52
 # The greatest carry-over rate and bend. Beyond it a channel cannot be told from the baseline.
 SHAPE_LIMIT = 0.98
+# How many weekly amounts are stacked at most, unless a single series has more.
+STACK_VALUES = 1 << 16
+
+_LIMITS = np.array([[SHAPE_LIMIT], [SHAPE_LIMIT], [np.inf]])
+
+# Weeks, spend by week and channel, and revenue by week.
+Series = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Fit(NamedTuple):
@@ -47,26 +59,23 @@ def fit_responses(weeks: np.ndarray, spend: np.ndarray, revenue: np.ndarray) ->
     channel that shows none gets exactly none. A season needs nearly a year of weeks. Gives None if there
     are not two weeks per parameter.
     """
-    model = _Series(weeks, spend, revenue)
-    channels = spend.shape[1]
-    if len(model.target) < 2 * (3 * channels + model.background.shape[1]) or np.ptp(revenue[model.known]) == 0:
-        return None
-
-    is_free = np.ones((3, channels), bool)
-    shape, misfit = min((model.descend(model.start(rate), is_free) for rate in (0.15, 0.6)), key=lambda fit: fit[1])
-    price = len(model.target) ** (1 / len(model.target))
-    for rows in ([0, 1, 2], [1], [0]):
-        for channel in range(channels):
-            fewer = is_free.copy()
-            fewer[rows, channel] = False
-            if dropped := is_free.sum() - fewer.sum():
-                simpler, its_misfit = model.descend(shape * fewer, fewer)
-                if its_misfit <= (misfit + 1e-12) * price**dropped:
-                    shape, misfit, is_free = simpler, its_misfit, fewer
+    return fit_all([(weeks, spend, revenue)])[0]
 
-    rates, bends, effects = shape * [[1], [1], [model.scale]]
-    caused = effects * saturated(carried_over(spend, weeks, rates), bends)[model.known].sum(axis=0)
-    return Fit(rates, bends, effects, caused, 1 - misfit)
+
+def fit_all(series: Sequence[Series]) -> list[Fit | None]:
+    """The :func:`fit_responses` of each series; None also for one without channels."""
+    by_size, fits = defaultdict(list), {}
+    for at, (_, spend, revenue) in enumerate(series):
+        known = revenue[~np.isnan(revenue)]
+        parameters = 3 * spend.shape[1] + 1 + 2 * _has_season(len(known))
+        if spend.size and len(known) >= 2 * parameters and np.ptp(known) != 0:
+            by_size[*spend.shape, len(known)].append(at)
+    for (weeks, channels, _), members in by_size.items():
+        height = max(1, STACK_VALUES // (weeks * channels))
+        for stack in (members[first : first + height] for first in range(0, len(members), height)):
+            arrays = map(np.array, zip(*(series[at] for at in stack), strict=True))
+            fits.update(zip(stack, _fit_stack(*arrays), strict=True))
+    return [fits.get(at) for at in range(len(series))]
 
 
 def best_split(spend: np.ndarray, effects: np.ndarray, bends: np.ndarray, floor: float, ceiling: float) -> np.ndarray:
@@ -85,85 +94,139 @@ def best_split(spend: np.ndarray, effects: np.ndarray, bends: np.ndarray, floor:
     return factors(high)
 
 
+def _has_season(known_weeks: int) -> bool:
+    return known_weeks >= 0.8 * SEASON_WEEKS
+
+
+def _fit_stack(weeks: np.ndarray, spend: np.ndarray, revenue: np.ndarray) -> list[Fit]:
+    """Fit series of equal size, stacked along the first axis."""
+    model, everyone = _Stack(weeks, spend, revenue), np.arange(len(weeks))
+    known_weeks, channels = model.target.shape[1], spend.shape[2]
+
+    is_free = np.ones((len(weeks), 3, channels), bool)
+    (shape, misfit), (other, its_misfit) = (model.descend(everyone, model.start(rate), is_free) for rate in (0.15, 0.6))
+    better = its_misfit < misfit
+    shape[better], misfit[better] = other[better], its_misfit[better]
+
+    price = known_weeks ** (1 / known_weeks)
+    for rows in ([0, 1, 2], [1], [0]):
+        for channel in range(channels):
+            fewer = is_free.copy()
+            fewer[:, rows, channel] = False
+            dropped = (is_free != fewer).sum(axis=(1, 2))
+            if len(tried := np.flatnonzero(dropped)):
+                simpler, its_misfit = model.descend(tried, (shape * fewer)[tried], fewer[tried])
+                will_do = its_misfit <= (misfit[tried] + 1e-12) * price ** dropped[tried]
+                taken = tried[will_do]
+                shape[taken], misfit[taken], is_free[taken] = simpler[will_do], its_misfit[will_do], fewer[taken]
+
+    rates, bends, effects = shape[:, 0], shape[:, 1], shape[:, 2] * model.scale
+    caused = effects * saturated(model.pressure(everyone, rates), bends[:, None]).sum(axis=1)
+    return list(map(Fit, rates, bends, effects, caused, 1 - misfit))
+
+
 def _gaps(weeks: np.ndarray) -> np.ndarray:
-    return np.diff(weeks, prepend=weeks[0] - 1)[:, None]
+    return np.diff(weeks, prepend=weeks[..., :1] - 1)[..., None]
 
 
 def _carried(spend: np.ndarray, gaps: np.ndarray, rates: np.ndarray) -> np.ndarray:
     total, decay = spend * (1 - rates), rates**gaps
-    for reach in (1 << step for step in range(len(gaps).bit_length())):
-        later, kept = total[reach:], decay[reach:]
-        later += kept * total[:-reach]
-        decay[reach:] = kept * decay[:-reach]
+    for reach in (1 << step for step in range(gaps.shape[-2].bit_length())):
+        later, kept = total[..., reach:, :], decay[..., reach:, :]
+        later += kept * total[..., :-reach, :]
+        decay[..., reach:, :] = kept * decay[..., :-reach, :]
     return total
 
 
-class _Series:
-    """Revenue with baseline and season projected out, scaled so that its total variation is 1.
+def _damped_step(slopes: np.ndarray, pull: np.ndarray, moves: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    """Each series' step in the parameters that it ``moves``. Systems of one size are solved together."""
+    step, sizes = np.zeros(pull.shape), moves.sum(axis=(1, 2))
+    for size in set(sizes.tolist()) - {0}:
+        alike = sizes == size
+        chosen, diagonal = moves & alike[:, None, None], np.arange(size)
+        columns = slopes.transpose(0, 2, 3, 1)[chosen].reshape(-1, size, slopes.shape[1])
+        curvature = columns @ columns.copy().mT
+        curvature[:, diagonal, diagonal] += damping[alike, None] * curvature[:, diagonal, diagonal] + 1e-14
+        step[chosen] = np.linalg.solve(curvature, pull[chosen].reshape(-1, size, 1)).ravel()
+    return step
 
-    A *shape* has three rows, of rates, bends and effects, and one column per channel.
+
+class _Stack:
+    """Revenues with baseline and season projected out, each scaled so that its total variation is 1.
+
+    The first axis of every array runs over series, and ``which`` says which of the stack's series those are.
+    A series' *shape* has three rows, of rates, bends and effects, and one column per channel.
     """
 
     def __init__(self, weeks: np.ndarray, spend: np.ndarray, revenue: np.ndarray):
         self.gaps, self.spend, self.known = _gaps(weeks), spend, ~np.isnan(revenue)
-        angles, revenue = 2 * np.pi * weeks[self.known] / SEASON_WEEKS, revenue[self.known]
-        waves = [np.sin(angles), np.cos(angles)] if len(angles) >= 0.8 * SEASON_WEEKS else []
-        self.background = np.linalg.qr(np.column_stack([np.ones(len(angles)), *waves]))[0]
-        self.scale = np.linalg.norm(revenue - revenue.sum() / max(len(revenue), 1)) or 1.0
-        self.target = self._detrended(revenue / self.scale)
+        weeks, revenue = (values[self.known].reshape(len(spend), -1) for values in (weeks, revenue))
+        angles = 2 * np.pi * weeks / SEASON_WEEKS
+        waves = [np.sin(angles), np.cos(angles)] if _has_season(angles.shape[1]) else []
+        self.background = np.linalg.qr(np.stack([np.ones(angles.shape), *waves], axis=2))[0]
+        centred = revenue - revenue.mean(axis=1, keepdims=True)
+        self.scale = np.sqrt(np.vecdot(centred, centred))[:, None]
+        self.scale[self.scale == 0] = 1.0
+        self.target = self._detrended(np.arange(len(spend)), (revenue / self.scale)[..., None])[..., 0]
         self.pressures: dict[bytes, np.ndarray] = {}
 
     def start(self, rate: float) -> np.ndarray:
-        rates, bends = np.full((2, self.spend.shape[1]), [[rate], [0.3]])
-        effects = np.linalg.lstsq(self._responses(self._pressure(rates), bends), self.target)[0]
-        return np.array([rates, bends, np.maximum(effects, 1e-3)])
-
-    def descend(self, shape: np.ndarray, is_free: np.ndarray) -> tuple[np.ndarray, float]:
-        """Levenberg-Marquardt within the limits. Gives the best shape and its share of unexplained variation."""
-        limits, damping = np.array([[SHAPE_LIMIT], [SHAPE_LIMIT], [np.inf]]), 1e-3
-        pressure, responses, errors = self._errors(shape)
-        misfit, slopes = errors @ errors, np.empty((len(errors), *shape.shape))
-        for _ in range(100):
-            rates, bends, effects = shape
-            slopes[:, 0] = (self._responses(self._pressure(rates + 1e-6), bends) - responses) * effects / 1e-6
-            slopes[:, 1] = (self._responses(pressure, bends + 1e-6) - responses) * effects / 1e-6
-            slopes[:, 2] = responses
-            pull = np.dot(errors[None], slopes.reshape(len(errors), -1)).reshape(shape.shape)
-            moves = is_free & np.where(pull > 0, shape < limits, shape > 0)
-            if not moves.any():
-                break
-            curvature = slopes[:, moves].T @ slopes[:, moves]
-            while damping < 1e6:
-                trial = shape.copy()
-                damped = curvature + np.diag(damping * curvature.diagonal() + 1e-14)
-                trial[moves] += np.linalg.solve(damped, pull[moves])
-                trial = trial.clip(0, limits)
-                its_pressure, its_responses, its_errors = self._errors(trial)
-                if (its_misfit := its_errors @ its_errors) < misfit:
-                    break
-                damping *= 8
-            else:
-                break
-            gain = 1 - its_misfit / misfit
-            shape, pressure, responses, errors, misfit = trial, its_pressure, its_responses, its_errors, its_misfit
-            damping /= 8
-            if gain < 1e-5:
-                break
+        which = np.arange(len(self.spend))
+        shape = np.full((len(which), 3, self.spend.shape[2]), [[rate], [0.3], [0.0]])
+        responses = self._responses(which, self.pressure(which, shape[:, 0]), shape[:, 1])
+        shape[:, 2] = np.maximum([np.linalg.lstsq(*pair)[0] for pair in zip(responses, self.target, strict=True)], 1e-3)
+        return shape
+
+    def descend(self, which: np.ndarray, shape: np.ndarray, is_free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Levenberg-Marquardt within the limits. Gives the best shapes and their shares of unexplained variation.
+
+        In each pass, every series that has not stopped tries one step, at a damping of its own.
+        """
+        shape, going = shape.copy(), np.arange(len(which))
+        pressure, responses, errors, misfit = self._errors(which, shape)
+        slopes = self._slopes(which, shape, pressure, responses)
+        damping, steps = np.full(len(which), 1e-3), np.zeros(len(which), int)
+        while len(going):
+            now, its_slopes = shape[going], slopes[going]
+            pull = (errors[going, None] @ its_slopes.reshape(*its_slopes.shape[:2], -1)).reshape(now.shape)
+            moves = is_free[going] & np.where(pull > 0, now < _LIMITS, now > 0)
+            trial = (now + _damped_step(its_slopes, pull, moves, damping[going])).clip(0, _LIMITS)
+            *outcome, its_misfit = self._errors(which[going], trial)
+
+            better, goes_on = its_misfit < misfit[going], moves.any(axis=(1, 2))
+            damping[going] *= np.where(better, 1 / 8, 8)
+            if len(moved := going[better]):
+                steps[moved] += 1
+                goes_on[better] = (1 - its_misfit[better] / misfit[moved] >= 1e-5) & (steps[moved] < 100)
+                reached = (values[better] for values in (trial, *outcome, its_misfit))
+                shape[moved], pressure[moved], responses[moved], errors[moved], misfit[moved] = reached
+            if len(moved := going[better & goes_on]):
+                slopes[moved] = self._slopes(which[moved], shape[moved], pressure[moved], responses[moved])
+            going = going[goes_on & (damping[going] < 1e6)]
         return shape, misfit
 
-    def _errors(self, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pressure = self._pressure(shape[0])
-        responses = self._responses(pressure, shape[1])
-        return pressure, responses, self.target - responses @ shape[2]
-
-    def _pressure(self, rates: np.ndarray) -> np.ndarray:
-        """Remembered, since rates that are fixed or at a limit come up at every step."""
-        if (key := rates.tobytes()) not in self.pressures:
-            self.pressures[key] = _carried(self.spend, self.gaps, rates)[self.known]
-        return self.pressures[key]
-
-    def _responses(self, pressure: np.ndarray, bends: np.ndarray) -> np.ndarray:
-        return self._detrended(saturated(pressure, bends))
-
-    def _detrended(self, values: np.ndarray) -> np.ndarray:
-        return values - self.background @ (self.background.T @ values)
+    def pressure(self, which: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        """In the weeks of known revenue. Remembered, since rates that are fixed or at a limit come up at every step."""
+        if (key := which.tobytes() + rates.tobytes()) not in self.pressures:
+            carried = _carried(self.spend[which], self.gaps[which], rates[:, None])
+            self.pressures[key] = carried[self.known[which]].reshape(len(which), -1, rates.shape[1])
+        return self.pressures[key].copy()
+
+    def _errors(self, which: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        pressure = self.pressure(which, shape[:, 0])
+        responses = self._responses(which, pressure, shape[:, 1])
+        errors = self.target[which] - (responses @ shape[:, 2, :, None])[..., 0]
+        return pressure, responses, errors, np.vecdot(errors, errors)
+
+    def _slopes(self, which: np.ndarray, shape: np.ndarray, pressure: np.ndarray, responses: np.ndarray) -> np.ndarray:
+        rates, bends, effects = shape[:, 0], shape[:, 1], shape[:, 2, None]
+        by_rate = self._responses(which, self.pressure(which, rates + 1e-6), bends) - responses
+        by_bend = self._responses(which, pressure, bends + 1e-6) - responses
+        return np.stack([by_rate * effects / 1e-6, by_bend * effects / 1e-6, responses], axis=2)
+
+    def _responses(self, which: np.ndarray, pressure: np.ndarray, bends: np.ndarray) -> np.ndarray:
+        return self._detrended(which, saturated(pressure, bends[:, None]))
+
+    def _detrended(self, which: np.ndarray, values: np.ndarray) -> np.ndarray:
+        background = self.background[which]
+        return values - background @ (background.mT @ values)

@@ -3,7 +3,19 @@
 import numpy as np
 import pytest
 
-from tallyweek.models import response_fit
+from tallyweek.models import media_mix, response_fit
+from tests.support import tuples_of
+
+
+def noisy_series(seed: int, length: int, channels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weeks with gaps, their spend, and revenue that is unknown in one of them."""
+    random = np.random.default_rng(seed)
+    weeks = np.sort(random.choice(length + 3, length, replace=False)).astype(float)
+    spend, (rates, bends) = random.uniform(0.2, 1.8, (length, channels)), random.uniform(0, 0.8, (2, channels))
+    caused = 100 * response_fit.saturated(response_fit.carried_over(spend, weeks, rates), bends).sum(axis=1)
+    revenue = caused + random.normal(50, 8, length)
+    revenue[random.integers(length)] = np.nan
+    return weeks, spend, revenue
 
 
 def test_a_fit_carries_spend_over_once_per_set_of_rates(monkeypatch):
@@ -15,3 +27,29 @@ def test_a_fit_carries_spend_over_once_per_set_of_rates(monkeypatch):
     assert [fit.rates[0], fit.bends[0], fit.effects[0]] == pytest.approx([0.4, 0.5, 100], rel=1e-4)
     searched = scanned[:-1]
     assert len(searched) == len(set(searched)) > 0
+
+
+def test_stacked_series_get_the_fits_that_they_get_alone_in_far_fewer_scans(monkeypatch):
+    sizes = [(20, 1)] * 60 + [(50, 2), (50, 2), (5, 1)]
+    series = [noisy_series(seed, *size) for seed, size in enumerate(sizes)]
+    scans, scan = [], response_fit._carried
+    monkeypatch.setattr(response_fit, "_carried", lambda *args: scans.append(1) or scan(*args))
+    *stacked, too_short = response_fit.fit_all(series)
+    stacked_scans = len(scans)
+    for fit, alone in zip(stacked, series[:-1], strict=True):
+        assert np.hstack(fit) == pytest.approx(np.hstack(response_fit.fit_responses(*alone)), rel=1e-9)
+    assert too_short is None and 4 * stacked_scans < len(scans) - stacked_scans
+
+
+def test_a_brands_mix_does_not_depend_on_the_brands_beside_it(spark, monkeypatch):
+    rows = [
+        (f"brand {brand}", "search", int(week), float(spend[0]), None if np.isnan(revenue) else float(revenue))
+        for brand in range(40)
+        for week, spend, revenue in zip(*noisy_series(brand, 20, 1), strict=True)
+    ]
+    schema = "campaign string, channel string, week_no int, spend double, all_revenue double"
+    weeks = spark.createDataFrame(rows, schema)
+    together = dict(tuples_of(media_mix.channel_mix(weeks), "campaign", "caused_revenue"))
+    monkeypatch.setattr(media_mix, "_ROWS_AT_ONCE", 1)
+    apart = dict(tuples_of(media_mix.channel_mix(weeks), "campaign", "caused_revenue"))
+    assert len(together) == 40 and together == pytest.approx(apart, rel=1e-9)
