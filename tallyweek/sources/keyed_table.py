@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tallyweek.functions.dates import monday_of
-from tallyweek.operators.frames import broadcast_if_small, look_up, top_k, union_all
+from tallyweek.operators.frames import broadcast_if_small, in_both, look_up, top_k, union_all
 from tallyweek.settings import TABLE_BUCKETS, TABLE_BUCKETS_SETTING
 from tallyweek.sources.files import finished_folders, matching_names
 
@@ -45,30 +45,44 @@ class KeyedTable:
     buckets: int | None = None
     most_folders: int = 8
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None, mostly_new: bool = False) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before`` was written.
 
         ``matching`` has some of the keys, among them those that decide the partition. Then only its
-        partitions are opened, and only the rows that match one of its rows are returned.
+        partitions are opened, and only the rows that match one of its rows are returned. It is read twice.
+
+        Keys that are ``mostly_new`` are first cut down to those that the table has. These fit a broadcast
+        long after a batch's own keys have outgrown one, so the stored rows need not be shuffled.
         """
         buckets, partitions = self._manifest(before)
-        if matching is None:
+        if matching is None or not partitions:
             return self._current(self._scan(partitions))
-        wanted = broadcast_if_small(matching.distinct())
-        parts = [row[0] for row in wanted.select(self._part(buckets)).distinct().collect()]
+        parts = [row[0] for row in matching.select(self._part(buckets)).distinct().collect()]
         log = self._scan({part: partitions.get(part, []) for part in parts})
-        return self._current(look_up(log, wanted, wanted.columns, "left_semi"))
+        wanted = in_both(matching, log.select(*matching.columns)) if mostly_new else matching.distinct()
+        return self._current(look_up(log, broadcast_if_small(wanted), wanted.columns, "left_semi"))
+
+    def cluster(self, rows: DataFrame, version: int, tasks: int) -> DataFrame:
+        """Deal ``rows`` to ``tasks`` in even ranges of partition and keys, adding columns for the partition.
+
+        Grouping by those columns and the keys then takes no shuffle, and nor does a ``clustered`` upsert.
+        """
+        labels = {f"part_{at}": label for at, label in enumerate(self._labels(self._manifest(version).buckets))}
+        return rows.withColumns(labels).repartitionByRange(tasks, *labels, *self.keys)
 
-    def upsert(self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None, clustered: bool = False
+    ) -> None:
         """Insert or replace ``rows`` and remove the keys in ``withdrawn``.
 
         Versions count up from 0. Writing one again replaces it, so a retried batch counts once.
+        Rows that are ``clustered`` by :meth:`cluster` are written by the tasks that hold them.
         """
         changes = rows.select(*self.schema.names, F.lit(False).alias("withdrawn"))
         if withdrawn is not None:
             changes = union_all([changes, withdrawn.select(*self.keys, F.lit(True).alias("withdrawn"))])
         buckets, partitions = self._manifest(before=version)
-        for part, added in self._write(changes, "changes", version, buckets).items():
+        for part, added in self._write(changes, "changes", version, buckets, clustered).items():
             partitions[part] = partitions.get(part, []) + added
         if crowded := {part: folders for part, folders in partitions.items() if len(folders) > self.most_folders}:
             merged = self._current(self._scan(crowded)).withColumn("withdrawn", F.lit(False))
@@ -83,15 +97,21 @@ class KeyedTable:
     def next_version(self) -> int:
         return max(map(int, finished_folders(self.spark, f"{self.folder}/manifests")), default=-1) + 1
 
-    def _part(self, buckets: int) -> Column:
+    def _labels(self, buckets: int) -> list[Column]:
         labels = [F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets))]
         if self.period is not None:
-            labels.append(monday_of(self.period) if self.schema[self.period].dataType == DateType() else self.period)
-        return F.concat_ws("_", *labels)
+            period = F.col(self.period)
+            labels.append(monday_of(period) if self.schema[self.period].dataType == DateType() else period)
+        return labels
+
+    def _part(self, buckets: int) -> Column:
+        return F.concat_ws("_", *self._labels(buckets))
 
-    def _write(self, rows: DataFrame, kind: str, version: int, buckets: int) -> Partitions:
+    def _write(self, rows: DataFrame, kind: str, version: int, buckets: int, clustered: bool = False) -> Partitions:
         placed = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": self._part(buckets)})
-        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "static")
+        if not clustered:
+            placed = placed.hint("rebalance", "part")
+        writer = placed.write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite", partitionBy="part")
         names = matching_names(self.spark, f"{self.folder}/{kind}/{version}/part=*")
         return {name.removeprefix("part="): [f"{kind}/{version}/{name}"] for name in names}

@@ -1,5 +1,6 @@
 """Streaming jobs over the dated feeds."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,14 @@ from tallyweek.functions.dates import monday_of
 from tallyweek.functions.numbers import ratio, total_or_zero, totals
 from tallyweek.operators.attribution import affiliate_days
 from tallyweek.operators.deliveries import PAYOUT_DAY
-from tallyweek.operators.frames import shuffle_if_large, union_all
+from tallyweek.operators.frames import broadcast_if_small, look_up, shuffle_if_large, union_all
 from tallyweek.operators.spend import dated_payouts, payout_lines
 from tallyweek.schemas import SCORECARD_KEY
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.streaming.runs import UNTIL_CAUGHT_UP, RunningJob, Trigger, append_to_table, start, upsert_into_table
-from tallyweek.workspace import session_settings, small_tasks, task_count
+from tallyweek.workspace import SMALL_TASK_ROWS, materialize, session_settings, small_tasks, task_count
+
+_CAMPAIGN_DAY = ["campaign", "report_day"]
 
 
 def weekly_spend(
@@ -44,8 +47,13 @@ def distinct_lines(payouts: DataFrame, folder: str, trigger: Trigger = UNTIL_CAU
         # Files are split by the settings of the session that opens them, and a query has its own.
         stored = replace(table, spark=arrived.sparkSession)
         with small_tasks(arrived):
-            rivals = stored.read(before=batch_id, matching=arrived.select("campaign", "report_day"))
-            stored.upsert(_unseen_lines(arrived, rivals), batch_id)
+            days = materialize(arrived.groupBy(*_CAMPAIGN_DAY).count())
+            total, most_in_a_day = days.agg(F.sum("count"), F.max("count")).fillna(0).first()
+            if most_in_a_day > SMALL_TASK_ROWS:
+                arrived = _without_copies(arrived, days.where(F.col("count") > SMALL_TASK_ROWS))
+            rivals = stored.read(before=batch_id, matching=days.select(*_CAMPAIGN_DAY), mostly_new=True)
+            tasks = max(int(stored.spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / SMALL_TASK_ROWS))
+            stored.upsert(_unseen_lines(arrived, rivals, stored, batch_id, tasks), batch_id, clustered=True)
 
     query = start(lines.writeStream.foreachBatch(append), spark, folder, "payout_lines", trigger)
     return RunningJob([query], table.read)
@@ -99,12 +107,25 @@ def close_weeks(payouts: DataFrame, folder: str, grace_days: int = 7, trigger: T
     return RunningJob([*adjustments.queries, *weeks.queries], weeks.read)
 
 
-def _unseen_lines(arrived: DataFrame, rivals: DataFrame) -> DataFrame:
-    """The distinct arrived lines that are not among the stored ``rivals``."""
+def _without_copies(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Merge equal lines of the given campaign ``days`` on the map side, since no range can split them."""
+    days = broadcast_if_small(days.select(*_CAMPAIGN_DAY))
+    merged = look_up(lines, days, _CAMPAIGN_DAY, "left_semi").distinct()
+    return union_all([look_up(lines, days, _CAMPAIGN_DAY, "left_anti"), merged])
+
+
+def _unseen_lines(arrived: DataFrame, rivals: DataFrame, table: KeyedTable, version: int, tasks: int) -> DataFrame:
+    """The distinct arrived lines that are not among the stored ``rivals``, clustered for ``table``.
+
+    Ranges keep an export's lines side by side, so they compress equally well over any number of tasks.
+    """
+    # The few rivals are gathered from their many files first, or sampling the ranges would scan those again.
+    rivals = rivals.hint("rebalance")
+    lines = union_all([arrived.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
+    lines = table.cluster(lines, version, tasks)
     return (
-        union_all([arrived.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
-        .groupBy(*arrived.columns)
+        lines.groupBy(*lines.drop("is_new").columns)
         .agg(F.bool_and("is_new").alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select(*arrived.columns)
     )

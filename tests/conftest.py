@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyweek import build_session
 from tallyweek.schemas import TABLE_SCHEMAS
@@ -35,6 +36,19 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of everything that is written as Parquet, by folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
