@@ -116,7 +116,9 @@ def latest_deliveries(payouts: DataFrame) -> DataFrame:
         .groupBy(*PAYOUT_DAY, "file_name", "landed_at")
         .agg(*totals("spend"), F.count("*").alias("row_count"))
     )
-    latest = top_k(deliveries, PAYOUT_DAY, [F.desc("landed_at"), F.desc("file_name")], 1)
+    # A day is down to one row per delivery. Ranking before the shuffle too would drop next to nothing,
+    # and would make a task hold its rows twice: hashed for the sums and sorted for the ranks.
+    latest = top_k(deliveries.repartition(*PAYOUT_DAY), PAYOUT_DAY, [F.desc("landed_at"), F.desc("file_name")], 1)
     return latest.select(*PAYOUT_DAY, "spend", "row_count", "file_name", "landed_at")
 
 

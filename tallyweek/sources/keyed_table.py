@@ -13,6 +13,7 @@ from tallyweek.functions.dates import monday_of
 from tallyweek.operators.frames import broadcast_if_small, in_both, look_up, top_k, union_all
 from tallyweek.settings import TABLE_BUCKETS, TABLE_BUCKETS_SETTING
 from tallyweek.sources.files import finished_folders, matching_names
+from tallyweek.workspace import small_task_count
 
 # The folders that make up each partition.
 Partitions = dict[str, list[str]]
@@ -30,7 +31,8 @@ class KeyedTable:
     Rows are partitioned by a bucket of their first key and, if named, by the week of the key ``period``.
     A numbered upsert adds one folder to each partition that it touches, merges the folders of those
     that then have more than ``most_folders``, and commits by writing a manifest. Without ``replaces``
-    the caller adds no key twice, and readers need not look for the latest row.
+    the caller adds no key twice, and readers need not look for the latest row. With ``distinct_upserts``
+    no single upsert has a key twice, and they need to look only in partitions of several folders.
 
     A new table gets ``buckets``, by default from the session's ``spark.tallyweek.tableBuckets``. The
     manifest records that number, so a later change cannot send a key to the wrong partition.
@@ -44,6 +46,7 @@ class KeyedTable:
     replaces: bool = True
     buckets: int | None = None
     most_folders: int = 8
+    distinct_upserts: bool = False
 
     def read(self, before: int | None = None, matching: DataFrame | None = None, mostly_new: bool = False) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before`` was written.
@@ -56,7 +59,7 @@ class KeyedTable:
         """
         buckets, partitions = self._manifest(before)
         if matching is None or not partitions:
-            return self._current(self._scan(partitions))
+            return self._read_whole(partitions)
         parts = [row[0] for row in matching.select(self._part(buckets)).distinct().collect()]
         log = self._scan({part: partitions.get(part, []) for part in parts})
         wanted = in_both(matching, log.select(*matching.columns)) if mostly_new else matching.distinct()
@@ -120,8 +123,21 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, withdrawn boolean, version bigint")
         return reader.parquet(*(f"{self.folder}/{name}" for folders in partitions.values() for name in folders))
 
+    def _read_whole(self, partitions: Partitions) -> DataFrame:
+        if not self.distinct_upserts:
+            return self._current(self._scan(partitions))
+        revised = {part: folders for part, folders in partitions.items() if len(folders) > 1}
+        written_once = self._present(self._scan({part: partitions[part] for part in partitions if part not in revised}))
+        if not revised:
+            return written_once
+        # A key has one row per folder at most, so tasks get even shares and nothing is sorted before the shuffle.
+        log = self._scan(revised)
+        return union_all([written_once, self._current(log.repartition(small_task_count(log), *self.keys))])
+
     def _current(self, log: DataFrame) -> DataFrame:
-        latest = top_k(log, self.keys, [F.desc("version")], 1) if self.replaces else log
+        return self._present(top_k(log, self.keys, [F.desc("version")], 1) if self.replaces else log)
+
+    def _present(self, latest: DataFrame) -> DataFrame:
         return latest.where(~F.col("withdrawn")).select(*self.schema.names)
 
     def _manifest(self, before: int | None) -> Manifest:
