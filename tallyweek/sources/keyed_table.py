@@ -1,8 +1,8 @@
 """Upserts into plain Parquet whose cost follows the batch and not the table."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,9 @@ class KeyedTable:
     the caller adds no key twice, and readers need not look for the latest row. With ``distinct_upserts``
     no single upsert has a key twice, and they need to look only in partitions of several folders.
 
+    ``derived`` gives the formulas of columns that follow from the rest of their row. They are stored like
+    any other, but computed after the shuffle of a write or a read instead of being carried through it.
+
     A new table gets ``buckets``, by default from the session's ``spark.tallyweek.tableBuckets``. The
     manifest records that number, so a later change cannot send a key to the wrong partition.
     """
@@ -47,6 +50,7 @@ class KeyedTable:
     buckets: int | None = None
     most_folders: int = 8
     distinct_upserts: bool = False
+    derived: Mapping[str, Column] = field(default_factory=dict)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None, mostly_new: bool = False) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before`` was written.
@@ -114,7 +118,7 @@ class KeyedTable:
         placed = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": self._part(buckets)})
         if not clustered:
             placed = placed.hint("rebalance", "part")
-        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer = self._with_derived(placed).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite", partitionBy="part")
         names = matching_names(self.spark, f"{self.folder}/{kind}/{version}/part=*")
         return {name.removeprefix("part="): [f"{kind}/{version}/{name}"] for name in names}
@@ -138,7 +142,10 @@ class KeyedTable:
         return self._present(top_k(log, self.keys, [F.desc("version")], 1) if self.replaces else log)
 
     def _present(self, latest: DataFrame) -> DataFrame:
-        return latest.where(~F.col("withdrawn")).select(*self.schema.names)
+        return self._with_derived(latest.where(~F.col("withdrawn")).select(*self.schema.names))
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(self.derived)) if self.derived else rows
 
     def _manifest(self, before: int | None) -> Manifest:
         version = (self.next_version() if before is None else before) - 1

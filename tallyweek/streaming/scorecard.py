@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweek.functions.numbers import kpis
-from tallyweek.operators.scorecard import score
+from tallyweek.operators.scorecard import ratio_formulas, score
 from tallyweek.operators.trends import with_status
 from tallyweek.schemas import PARTNERSHIP, SCORECARD_KEY
 from tallyweek.settings import NCAC_THRESHOLD
@@ -24,9 +24,11 @@ def live_scorecard(
 ) -> RunningJob:
     """Keep the table ``scorecard`` current. ``sums`` is ``weekly_sums`` over streaming feeds.
 
-    Spend that arrives first waits in the aggregation's state until its attribution comes.
+    Spend that arrives first waits in the aggregation's state until its attribution comes. The ratios
+    hardly compress, so only the sums behind them are shuffled.
     """
-    return upsert_into_table(score(sums, traffic_sources), SCORECARD_KEY, "week_name", folder, "scorecard", trigger)
+    scored = score(sums, traffic_sources)
+    return upsert_into_table(scored, SCORECARD_KEY, "week_name", folder, "scorecard", trigger, derived=ratio_formulas())
 
 
 def live_alerts(
