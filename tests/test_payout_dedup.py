@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweek.operators import frames
-from tallyweek.sources import keyed_table
 from tallyweek.sources.keyed_table import KeyedTable
 from tallyweek.streaming import payouts
 from tallyweek.streaming.runs import read_stream
@@ -43,7 +42,6 @@ def test_null_repeated_and_undated_lines_on_ordinary_and_crowded_days(spark, tab
 
 def test_a_crowded_day_is_spread_over_tasks_without_its_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(payouts, "SMALL_TASK_ROWS", 100)
-    monkeypatch.setattr(keyed_table, "SMALL_TASK_ROWS", 100)
     per_task, cluster = Counter(), KeyedTable.cluster
 
     def counted(*args):
